@@ -19,14 +19,13 @@ from clickloom.streaming.health import HealthLog
 from clickloom.streaming.replay import (
     BACKFILL_CLOCK,
     Job,
-    Queries,
     cut_at,
     delivery_bounds,
     in_arrival_order,
     in_order_of,
     replay,
 )
-from clickloom.streaming.run import StreamRun
+from clickloom.streaming.run import Queries, StreamRun
 from clickloom.streaming.unexplained_clicks import UNEXPLAINED_CLICKS, start_unexplained_clicks
 from clickloom.streaming.windows import WINDOW_COUNTS, start_window_counts
 from clickloom.workspace import new_folder

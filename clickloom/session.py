@@ -1,0 +1,28 @@
+"""The Spark session that the command line uses."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
+# Applied only where the deployment has not chosen otherwise.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Keeps the open windows of millions of addresses off the heap.
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Splits a hot join key even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+
+def build_session(name: str, settings: Mapping[str, object] | None = None) -> SparkSession:
+    """A session with ``settings``; the master and the sizing are left to ``spark-submit``."""
+    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -6,15 +6,13 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from clickloom import filesystem
 from clickloom.functions.columns import ColumnOrName, as_column
 from clickloom.streaming.clock import EventClock
-from clickloom.streaming.run import StreamRun, stop_all, wait_for
+from clickloom.streaming.run import Queries, StreamRun, stop_all, wait_for
 from clickloom.workspace import sql_settings, temporary_folder
 
-Queries = Sequence[StreamingQuery]
 Job = Callable[[DataFrame, StreamRun], Queries]
 
 # Stored tables may hold times from before 1970, and a backfill has to count those too.

@@ -10,6 +10,7 @@ from clickloom import filesystem
 from clickloom.sinks.connectors import Connector, Destination
 
 BatchHandler = Callable[[DataFrame, int], None]
+Queries = Sequence[StreamingQuery]
 
 _POLL_S = 5
 
@@ -70,7 +71,7 @@ class StreamRun:
         return writer.trigger(processingTime=f"{self.interval_s} seconds")
 
 
-def wait_for(queries: Sequence[StreamingQuery], poll: Callable[[], None] | None = None) -> None:
+def wait_for(queries: Queries, poll: Callable[[], None] | None = None) -> None:
     """Block until all queries have ended, calling ``poll`` now and then and once at the end.
 
     If one query fails, the others are stopped and its error is raised.
@@ -85,7 +86,7 @@ def wait_for(queries: Sequence[StreamingQuery], poll: Callable[[], None] | None
         stop_all(queries)
 
 
-def stop_all(queries: Sequence[StreamingQuery]) -> None:
+def stop_all(queries: Queries) -> None:
     """Stop the queries that are still running."""
     for query in queries:
         if query.isActive:
