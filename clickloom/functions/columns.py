@@ -1,5 +1,7 @@
 """Small helpers shared by the other expressions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +39,11 @@ def floor_to(value: ColumnOrName, step: int) -> Column:
     return value - F.pmod(value, F.lit(step))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def evaluated_once(value: Column) -> Column:
     """``value`` behind a one-row generator.
 

@@ -11,16 +11,18 @@ parsing close both gaps.
   that element in second place only if the text was exactly one value.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import ColumnOrName, as_column
+from clickloom.functions.columns import ColumnOrName, as_column, let
 
+STRING, NUMBER = "string", "number"
 WHITE_SPACE = " \t\r\n"
 
 _MARK = " "
+_ONE_STRING = r'^[ \t\r\n]*+"(?:[^"\\]++|\\.)*+"[ \t\r\n]*+\z'
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -43,64 +45,52 @@ def quote(text: ColumnOrName) -> Column:
 def unquote(text: ColumnOrName) -> Column:
     """The content of a text that is exactly one JSON string, else null."""
     text = as_column(text)
-    one_string = text.rlike(r'^[ \t\r\n]*+"(?:[^"\\]++|\\.)*+"[ \t\r\n]*+\z')
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return F.when(one_string, F.get(F.from_json(wrapped, "array<string>", _STANDARD_JSON), 0))
+    return F.when(text.rlike(_ONE_STRING), F.try_parse_json(text).cast("string"))
 
 
-def object_tokens(text: ColumnOrName, names: Sequence[str]) -> Column:
-    """A struct with the token of each named field; null unless the text is one JSON object.
+def read_object(text: ColumnOrName, kinds: Mapping[str, str]) -> Column:
+    """A struct of the fields named in ``kinds``; null unless the text is one JSON object.
 
-    White space and one comma may follow the object. Of a repeated name the last counts.
+    A kind is ``STRING`` or ``NUMBER``, which means a 64-bit integer, and a value of any other kind
+    is null. White space and one comma may follow the object. Of a repeated name the last counts.
     """
-    marked = ", ".join(f"`{_MARK}{name}`: string" for name in names)
-    plain = ", ".join(f"`{name}`: string" for name in names)
-    tokens = _parse_object(as_column(text), f"struct<{marked}, _end: string>")
-    return tokens.cast(f"struct<{plain}, _end: string>")
-
-
-def object_fields(text: ColumnOrName) -> Column:
-    """All top-level fields as ``(name, token)``, in order; null unless the text is one object."""
-    return F.transform(
-        F.map_entries(_parse_object(as_column(text), "map<string, string>")),
-        lambda entry: F.struct(
-            string_value(entry["key"]).alias("name"), entry["value"].alias("token")
-        ),
-    )
+    readers = {STRING: _string_value, NUMBER: _integer_value}
+    marked = ", ".join(f"`{_MARK}{name}`: string" for name in kinds)
 
+    def typed(tokens: Column) -> Column:
+        return F.struct(
+            *[readers[kind](tokens[_MARK + name]).alias(name) for name, kind in kinds.items()]
+        )
 
-def string_value(token: Column) -> Column:
-    """The string that a token holds; null for any other kind of value."""
-    return F.when(token.startswith(_MARK), F.substr(token, F.lit(len(_MARK) + 1)))
+    return _parse_object(as_column(text), f"struct<{marked}, _end: string>", typed)
 
 
-def integer_value(token: Column) -> Column:
-    """The 64-bit integer that a token holds; null if it is quoted, fractional or too large."""
-    return F.when(F.btrim(token, F.lit("-0123456789")) == "", token.try_cast("bigint"))
+def field_kinds(text: ColumnOrName) -> Column:
+    """The top-level fields as ``(field_name, value_kind)``; null unless the text is one object.
 
+    The kinds are string, number, boolean, null, object and array.
+    """
 
-def value_kind(token: Column) -> Column:
-    """``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``."""
-    return (
-        F.when(token.isNull(), "null")
-        .when(token.startswith(_MARK), "string")
-        .when(token.startswith("{"), "object")
-        .when(token.startswith("["), "array")
-        .when(token.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
+    def describe(entry: Column) -> Column:
+        name, kind = _string_value(entry["key"]), _value_kind(entry["value"])
+        return F.struct(name.alias("field_name"), kind.alias("value_kind"))
+
+    def described(tokens: Column) -> Column:
+        return F.transform(_last_entries(tokens), describe)
+
+    return _parse_object(as_column(text), "map<string, string>", described)
 
 
-def _parse_object(text: Column, element_type: str) -> Column:
+def _parse_object(text: Column, token_type: str, read: Callable[[Column], Column]) -> Column:
+    """``read`` of the object's tokens, if the text is exactly one object."""
     separator = F.when(F.btrim(text, F.lit(WHITE_SPACE)).endswith(","), "").otherwise(",")
     wrapped = F.concat(F.lit("["), _mark_strings(text), separator, F.lit('{"_end":0}]'))
-    parsed = F.from_json(wrapped, f"array<{element_type}>", _STANDARD_JSON)
 
-    def only_element(elements: Column) -> Column:
-        return F.when(F.get(elements, 1)["_end"].isNotNull(), F.get(elements, 0))
+    def read_first(elements: Column) -> Column:
+        first, second = F.get(elements, 0), F.get(elements, 1)
+        return F.when(first.isNotNull() & second["_end"].isNotNull(), read(first))
 
-    # The lambda names the parsed array, so that using it twice does not parse twice.
-    return F.get(F.transform(F.array(parsed), only_element), 0)
+    return let(F.from_json(wrapped, f"array<{token_type}>", _STANDARD_JSON), read_first)
 
 
 def _mark_strings(text: Column) -> Column:
@@ -108,3 +98,33 @@ def _mark_strings(text: Column) -> Column:
     for old, new in (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', f'"{_MARK}')):
         text = F.replace(text, F.lit(old), F.lit(new))
     return text
+
+
+def _last_entries(tokens: Column) -> Column:
+    """The entries of a parsed map, which keeps repeated names, without the overridden ones."""
+    entries, names = F.map_entries(tokens), F.map_keys(tokens)
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
+
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+
+
+def _string_value(token: Column) -> Column:
+    return F.when(token.startswith(_MARK), F.substr(token, F.lit(len(_MARK) + 1)))
+
+
+def _integer_value(token: Column) -> Column:
+    return F.when(token.rlike(r"^-?\d+\z"), token.try_cast("bigint"))
+
+
+def _value_kind(token: Column) -> Column:
+    return (
+        F.when(token.isNull(), "null")
+        .when(token.startswith(_MARK), STRING)
+        .when(token.startswith("{"), "object")
+        .when(token.startswith("["), "array")
+        .when(token.isin("true", "false"), "boolean")
+        .otherwise(NUMBER)
+    )

@@ -4,24 +4,22 @@ An event is one standard JSON object with the strings ``type`` and ``ip`` and th
 ``unix_time`` and ``category_id``. White space and one comma may follow it, as in event files.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions import json_text
 from clickloom.functions.columns import ColumnOrName, as_column, evaluated_once
+from clickloom.functions.json_text import NUMBER, STRING
 from clickloom.functions.times import in_milliseconds, to_seconds
 
 MESSAGE_KEY = ("topic", "partition_no", "offset_no")
 MAX_AHEAD_S = 60
 
-# The declared fields of an event, in the order in which they are checked: column and value kind.
-EVENT_FIELDS = {
-    "type": ("event_type", "string"),
-    "ip": ("ip", "string"),
-    "unix_time": ("unix_time", "number"),
-    "category_id": ("category_id", "number"),
-}
-EVENT_COLUMNS = tuple(column for column, _ in EVENT_FIELDS.values())
+# The declared fields of an event, in the order in which they are checked, and their columns.
+EVENT_FIELDS = {"type": STRING, "ip": STRING, "unix_time": NUMBER, "category_id": NUMBER}
+EVENT_COLUMNS = ("event_type", "ip", "unix_time", "category_id")
 
 # Why a message is rejected.
 EMPTY, UNPARSABLE, BAD_FIELD, BAD_TIME = "empty", "unparsable", "bad_field", "bad_time"
@@ -29,7 +27,28 @@ EMPTY, UNPARSABLE, BAD_FIELD, BAD_TIME = "empty", "unparsable", "bad_field", "ba
 # The layout of a published event.
 PAYLOAD_FORMAT = '{"unix_time": %d, "category_id": %d, "ip": %s, "type": %s}'
 
-_READERS = {"string": json_text.string_value, "number": json_text.integer_value}
+_COLUMN_OF = dict(zip(EVENT_FIELDS, EVENT_COLUMNS, strict=True))
+_PLAIN_LAYOUT = (
+    re.escape(PAYLOAD_FORMAT)
+    .replace("%d", r"(?:0|[1-9]\d{0,17}+)")
+    .replace("%s", r'"[^"\\\x00-\x1f]*+"')
+)
+
+
+def is_plain_event(payload: ColumnOrName) -> Column:
+    """Whether the payload is in ``PAYLOAD_FORMAT``, with no escapes and no oversized numbers.
+
+    Nearly all messages are. They need no JSON parser, which would take several times as long.
+    """
+    return json_text.utf8_text(payload).rlike(rf"^{_PLAIN_LAYOUT},?\z")
+
+
+def read_event(payload: ColumnOrName) -> Column:
+    """The ``EVENT_FIELDS`` of bytes or text as a struct; null unless it is a JSON object."""
+    text = as_column(payload).cast("string")
+    plain = F.struct(*[_cut_field(text, name).alias(name) for name in EVENT_FIELDS])
+    parsed = json_text.read_object(json_text.utf8_text(payload), EVENT_FIELDS)
+    return F.when(is_plain_event(payload), plain).otherwise(parsed)
 
 
 def decode_events(rows: DataFrame, payload: ColumnOrName = "payload") -> DataFrame:
@@ -38,24 +57,21 @@ def decode_events(rows: DataFrame, payload: ColumnOrName = "payload") -> DataFra
     A missing or mistyped field is null. ``reason`` is null if the payload is a JSON object at all,
     and otherwise ``EMPTY`` or ``UNPARSABLE``.
     """
-    payload = as_column(payload)
-    parsed = json_text.object_tokens(json_text.utf8_text(payload), list(EVENT_FIELDS))
-    tokens = F.col("_tokens")
-    fields = {
-        column: _READERS[kind](tokens[name]) for name, (column, kind) in EVENT_FIELDS.items()
-    }
-    failure = F.when(json_text.is_blank(payload.cast("string")), EMPTY).otherwise(UNPARSABLE)
+    event = F.col("_event")
+    fields = {column: event[name] for name, column in _COLUMN_OF.items()}
+    blank = json_text.is_blank(as_column(payload).cast("string"))
+    failure = F.when(blank, EMPTY).otherwise(UNPARSABLE)
     return (
-        rows.withColumn("_tokens", evaluated_once(parsed))
-        .withColumns({**fields, "reason": F.when(tokens.isNull(), failure)})
-        .drop("_tokens")
+        rows.withColumn("_event", evaluated_once(read_event(payload)))
+        .withColumns({**fields, "reason": F.when(event.isNull(), failure)})
+        .drop("_event")
     )
 
 
 def require_fields(decoded: DataFrame) -> DataFrame:
     """Also reject events that lack a field; ``field_name`` is the first one missing."""
     missing = F.coalesce(
-        *[F.when(F.col(column).isNull(), name) for name, (column, _) in EVENT_FIELDS.items()]
+        *[F.when(F.col(column).isNull(), name) for name, column in _COLUMN_OF.items()]
     )
     named = decoded.withColumn("field_name", F.when(F.col("reason").isNull(), missing))
     return reject_where(named, F.col("field_name").isNotNull(), BAD_FIELD)
@@ -132,3 +148,10 @@ def encode_event() -> Column:
         json_text.quote("ip"),
         json_text.quote("event_type"),
     )
+
+
+def _cut_field(plain_event: Column, name: str) -> Column:
+    if EVENT_FIELDS[name] == STRING:
+        return F.substring_index(F.substring_index(plain_event, f'"{name}": "', -1), '"', 1)
+    digits = F.substring_index(F.substring_index(plain_event, f'"{name}": ', -1), ",", 1)
+    return digits.try_cast("bigint")

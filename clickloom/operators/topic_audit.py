@@ -4,40 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions import json_text
-from clickloom.functions.columns import evaluated_once
-from clickloom.operators.messages import EVENT_FIELDS, MESSAGE_KEY
+from clickloom.operators.messages import EVENT_FIELDS, MESSAGE_KEY, is_plain_event
 from clickloom.operators.ordering import with_previous
 
 _STRETCH_BITS = 18
 
 
 def field_census(messages: DataFrame) -> DataFrame:
-    """Per topic, each top-level field name and value kind that occurs, and whether it is declared."""
-    fields, names = F.col("fields"), F.col("fields.name")
-    last_of_name = F.filter(
-        fields,
-        lambda field, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), field["name"]),
+    """Per topic, each top-level field name and value kind that occurs, and if it is declared."""
+    declared = F.array(
+        *[
+            F.struct(F.lit(name).alias("field_name"), F.lit(kind).alias("value_kind"))
+            for name, kind in EVENT_FIELDS.items()
+        ]
     )
-    no_repeats = F.size(F.array_distinct(names)) == F.size(names)
-    declared = F.lit(False)
-    for name, (_, kind) in EVENT_FIELDS.items():
-        declared |= (F.col("field_name") == name) & (F.col("value_kind") == kind)
+    parsed = json_text.field_kinds(json_text.utf8_text("payload"))
+    fields = F.when(is_plain_event("payload"), declared).otherwise(parsed)
     return (
-        messages.withColumn(
-            "fields", evaluated_once(json_text.object_fields(json_text.utf8_text("payload")))
-        )
-        .select("topic", "arrived_at", F.inline(F.when(no_repeats, fields).otherwise(last_of_name)))
-        .groupBy(
-            "topic",
-            F.col("name").alias("field_name"),
-            json_text.value_kind(F.col("token")).alias("value_kind"),
-        )
+        messages.select("topic", "arrived_at", F.inline(fields))
+        .groupBy("topic", "field_name", "value_kind")
         .agg(
             F.count("*").alias("messages"),
             F.min("arrived_at").alias("first_seen"),
             F.max("arrived_at").alias("last_seen"),
         )
-        .withColumn("declared", declared)
+        .withColumn("declared", F.array_contains(declared, F.struct("field_name", "value_kind")))
     )
 
 

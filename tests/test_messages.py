@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickloom.functions import json_text
 from clickloom.operators.messages import (
     EVENT_COLUMNS,
+    PAYLOAD_FORMAT,
     decode_events,
     encode_event,
     validate_messages,
@@ -38,6 +39,14 @@ def payloads() -> list[bytes | None]:
             cut = rng.randrange(len(text))
             text = text[:cut] + rng.choice(["", text[cut + 1 :]])
         made.append(text)
+    # The published layout, which is read without a parser, with one odd value or ending each.
+    usual = ["5", "0", '"a"', '"view"']
+    layout = PAYLOAD_FORMAT.replace("%d", "%s")
+    for place in range(4):
+        for value in [*VALUES, '"ip"', '"type"', '", "', '": "', '"\t"', '"茶"', "9" * 18]:
+            made.append(layout % (*usual[:place], value, *usual[place + 1 :]))
+    made += [layout % tuple(usual) + ending for ending in [*ENDINGS, "\n", "\nx"]]
+    made.append((layout % ("5", "0", '"\xff"', '"view"')).encode("latin-1"))
     return [as_bytes(payload) for payload in made]
 
 
