@@ -1,21 +1,20 @@
 """The command line.
 
-Each command is a function in :mod:`clickloom.cli.commands`, and its keyword parameters are its
-options. An option comes from a flag or from the command's table in a TOML file; the flag wins. The
-file's ``[spark]`` table configures the session, and ``[rules]`` sets the bot thresholds.
+An option comes from a flag or from the command's table in a TOML file; the flag wins. The file's
+``[spark]`` table configures the session, and ``[rules]`` sets the bot thresholds.
 """
 
 import argparse
 import inspect
 import logging
 import tomllib
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from pathlib import Path
 from typing import get_args
 
 from clickloom.cli.commands import COMMANDS
-from clickloom.session import build_session
+from clickloom.settings import build_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -34,14 +33,14 @@ def parse(argv: Sequence[str] | None) -> tuple[str, dict, dict]:
     config = tomllib.loads(path.read_text(encoding="utf-8")) if path else {}
     options = {**config.get(name, {}), **flags}
 
-    known = _options_of(COMMANDS[name])
+    known = COMMANDS[name].options()
     if unknown := sorted(options.keys() - known.keys()):
         parser.error(f"{name} has no option {', '.join(unknown)}")
     required = [key for key, option in known.items() if option.default is option.empty]
     if missing := [_flag(key) for key in required if key not in options]:
         parser.error(f"{name} needs {', '.join(missing)}")
 
-    if rules := inspect.signature(COMMANDS[name]).parameters.get("rules"):
+    if rules := inspect.signature(COMMANDS[name].function).parameters.get("rules"):
         options["rules"] = replace(rules.default, **config.get("rules", {}))
     return name, options, config.get("spark", {})
 
@@ -50,7 +49,7 @@ def _build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("clickloom", description="Click sessions and bot detection.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
-        description = inspect.getdoc(command)
+        description = command.description()
         subparser = subparsers.add_parser(
             name,
             help=description.splitlines()[0],
@@ -58,7 +57,7 @@ def _build_parser() -> argparse.ArgumentParser:
             argument_default=argparse.SUPPRESS,
         )
         subparser.add_argument("--config", type=Path, help="a TOML file with options")
-        for key, option in _options_of(command).items():
+        for key, option in command.options().items():
             kind = (get_args(option.annotation) or [option.annotation])[0]
             note = "required" if option.default is option.empty else f"default: {option.default}"
             how = {"action": "store_true"} if kind is bool else {"type": kind}
@@ -66,10 +65,5 @@ def _build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _options_of(command: Callable) -> dict[str, inspect.Parameter]:
-    parameters = inspect.signature(command).parameters
-    return {key: option for key, option in parameters.items() if key not in ("spark", "rules")}
-
-
 def _flag(key: str) -> str:
     return f"--{key.replace('_', '-')}"

@@ -1,241 +1,86 @@
-"""The jobs as commands. Streams resume from ``progress``; ``once`` stops them when input runs out."""
+"""All commands by name. The keyword parameters of a command's function are its options."""
 
+import inspect
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import SparkSession
 
-from clickloom import schemas
-from clickloom.cli.locations import alert_destination, open_messages
-from clickloom.functions.rules import DEFAULT_RULES, WHOLE_RATIO_RULES, BotRules
-from clickloom.jobs import alert_tables, click_files, event_files, publish
-from clickloom.jobs.session_report import run_session_report
-from clickloom.jobs.session_table import merge_exports, session_table
-from clickloom.operators.anchored import LENGTH_S
-from clickloom.operators.lateness import LATENESS_S
-from clickloom.operators.sessions import GAP_S
-from clickloom.plans.catalog import named_queries
-from clickloom.sinks.connectors import kafka_topic
-from clickloom.sources.line_files import read_lines
-from clickloom.sources.tail import tail_files
-from clickloom.sources.topics import stream_topic_folder
-from clickloom.streaming.alerts import start_arrival_time_alerts, start_event_time_alerts
-from clickloom.streaming.clock import EventClock
-from clickloom.streaming.file_ingest import run_files_to_alerts, start_line_forwarding
-from clickloom.streaming.health import HealthLog
-from clickloom.streaming.messages import BATCH_S, message_count_table, start_message_counts
-from clickloom.streaming.run import Queries, StreamRun, wait_for
-
-
-def session_report(
-    spark: SparkSession, source: str, output: str, gap_s: int = GAP_S, length_s: int = LENGTH_S
-) -> None:
-    """Cut click CSV files into sessions and write the statistics to a new folder."""
-    run_session_report(spark, source, output, gap_s, length_s)
-
-
-def check_click_files(spark: SparkSession, source: str, output: str, quarantine: str) -> None:
-    """Quarantine the unusable lines of click CSV files and write the counts per file."""
-    click_files.check_click_files(read_lines(spark, source), quarantine).write.parquet(output)
-
-
-def merge_sessions(spark: SparkSession, source: str, table: str, gap_s: int = GAP_S) -> None:
-    """Merge the new exports in a Parquet table of clicks into the session table."""
-    clicks = spark.read.schema(schemas.SHOP_EVENTS).parquet(source)
-    merge_exports(clicks, session_table(spark, table), gap_s)
-
-
-def load_event_files(spark: SparkSession, source: str, table: str, quarantine: str) -> None:
-    """Validate JSON event files and upsert them into the activity table."""
-    event_files.load_event_files(source, event_files.activity_table(spark, table), quarantine)
-
-
-def backfill_alerts(
-    spark: SparkSession, source: str, table: str, rules: BotRules = DEFAULT_RULES
-) -> None:
-    """Recompute the alerts for the days that a Parquet table of events covers."""
-    events = spark.read.schema(schemas.ACTIVITY_EVENTS).parquet(source)
-    alert_tables.backfill_alerts(events, alert_tables.backfill_table(spark, table), rules)
-
-
-def publish_events(
-    spark: SparkSession, source: str, destination: str, unsent: str, topic: str = schemas.PROBE_TOPIC
-) -> None:
-    """Publish a Parquet table of events to a topic folder, each event once."""
-    events = spark.read.schema(schemas.ACTIVITY_EVENTS).parquet(source)
-    publish.publish_events(events, destination, topic, unsent)
-
-
-def forward_files(
-    spark: SparkSession,
-    source: str,
-    destination: str,
-    progress: str,
-    topic: str = schemas.ACTIVITY_TOPIC,
-    interval_s: int = BATCH_S,
-    once: bool = False,
-) -> None:
-    """Follow growing text files and forward their lines to a topic folder."""
-    run = _stream_run(progress, interval_s, once)
-    wait_for(start_line_forwarding(tail_files(spark, source), run, destination, topic))
-
-
-def relay_to_kafka(
-    spark: SparkSession,
-    source: str,
-    brokers: str,
-    topic: str,
-    progress: str,
-    interval_s: int = BATCH_S,
-    once: bool = False,
-) -> None:
-    """Send a topic folder on to Kafka. After a crash the last batch may be sent again."""
-    messages = stream_topic_folder(spark, source, topic)
-    run = _stream_run(progress, interval_s, once)
-    wait_for([run.append(messages, "relay", kafka_topic(brokers, topic))])
-
-
-def count_messages(
-    spark: SparkSession,
-    source: str,
-    table: str,
-    quarantine: str,
-    progress: str,
-    topic: str = schemas.PROBE_TOPIC,
-    interval_s: int = BATCH_S,
-    once: bool = False,
-) -> None:
-    """Count the valid and invalid messages of a topic per five seconds."""
-    messages = open_messages(spark, source, topic)
-    run = _stream_run(progress, interval_s, once)
-    wait_for(start_message_counts(messages, run, message_count_table(spark, table), quarantine))
-
-
-def event_time_alerts(
-    spark: SparkSession,
-    source: str,
-    alerts: str,
-    quarantine: str,
-    progress: str,
-    topic: str = schemas.ACTIVITY_TOPIC,
-    lateness_s: int = LATENESS_S,
-    time_unit: str = "s",
-    estimate_categories: bool = False,
-    health: str | None = None,
-    interval_s: int = BATCH_S,
-    once: bool = False,
-    rules: BotRules = DEFAULT_RULES,
-) -> None:
-    """Alert on addresses by minutes of the events' own time."""
-    queries = start_event_time_alerts(
-        open_messages(spark, source, topic),
-        _stream_run(progress, interval_s, once),
-        alert_destination(alerts),
-        quarantine,
-        rules,
-        EventClock(lateness_s),
-        time_unit,
-        exact=not estimate_categories,
-    )
-    wait_for(queries, _health_recorder(spark, queries, health))
-
-
-def arrival_time_alerts(
-    spark: SparkSession,
-    source: str,
-    alerts: str,
-    quarantine: str,
-    progress: str,
-    topic: str = schemas.ACTIVITY_TOPIC,
-    lateness_s: int = LATENESS_S,
-    health: str | None = None,
-    interval_s: int = BATCH_S,
-    once: bool = False,
-    drain: bool = False,
-    rules: BotRules = WHOLE_RATIO_RULES,
-) -> None:
-    """Alert on addresses by minutes of arrival.
-
-    With --drain the job finishes the input, closes the open minutes and ends for good.
-    """
-    run = _stream_run(progress, interval_s, once or drain)
-
-    def process() -> None:
-        messages, clock = open_messages(spark, source, topic), EventClock(lateness_s)
-        queries = start_arrival_time_alerts(
-            messages, run, alert_destination(alerts), quarantine, rules, clock
-        )
-        wait_for(queries, _health_recorder(spark, queries, health))
-
-    process()
-    if drain:
-        run.signal_end(spark)
-        process()
-
-
-def files_to_alerts(
-    spark: SparkSession,
-    source: str,
-    topic_folder: str,
-    alerts: str,
-    quarantine: str,
-    progress: str,
-    topic: str = schemas.ACTIVITY_TOPIC,
-    lateness_s: int = LATENESS_S,
-    never_late: bool = False,
-    interval_s: int = BATCH_S,
-    once: bool = False,
-    drain: bool = False,
-    rules: BotRules = DEFAULT_RULES,
-) -> None:
-    """Send event files through a topic folder to the bot rules.
-
-    With --never-late minutes stay open until a last run with --drain closes them.
-    """
-    run = _stream_run(progress, interval_s, once or drain)
-    clock = EventClock(None if never_late else lateness_s)
-    destination = alert_destination(alerts)
-    run_files_to_alerts(
-        spark, source, run, topic_folder, topic, destination, quarantine, clock, rules, drain
-    )
-
-
-def query(
-    spark: SparkSession, name: str, data: str, output: str | None = None, rows: int = 20
-) -> None:
-    """Run a named query on a folder of input tables, and write or print its result."""
-    queries = named_queries()
-    if name not in queries:
-        raise SystemExit(f"no query {name!r}; there are: {', '.join(sorted(queries))}")
-    result = queries[name](spark, data)
-    if output is None:
-        result.show(rows, truncate=False)
-    else:
-        result.write.parquet(output)
-
-
-def _stream_run(progress: str, interval_s: int, once: bool) -> StreamRun:
-    return StreamRun(progress, None if once else interval_s)
-
-
-def _health_recorder(
-    spark: SparkSession, queries: Queries, table: str | None
-) -> Callable[[], None] | None:
-    return None if table is None else partial(HealthLog(spark, table).record, queries[0])
+from clickloom.cli import batch, streams
+
+Options = dict[str, inspect.Parameter]
+
+_NOT_OPTIONS = ("spark", "run", "start", "rules")
+
+
+@dataclass(frozen=True)
+class Command:
+    """A job that does its work and returns."""
+
+    function: Callable
+
+    def description(self) -> str:
+        """The text for ``--help``; its first line is the summary."""
+        return inspect.getdoc(self.function)
+
+    def options(self) -> Options:
+        """The parameters that flags or the configuration file can set."""
+        return _options_of(self.function)
+
+    def __call__(self, spark: SparkSession, **options: object) -> None:
+        self.function(spark, **options)
+
+
+class StreamCommand(Command):
+    """A job that starts streaming queries. It also takes the options of ``run_stream``."""
+
+    def description(self) -> str:
+        return f"{super().description()}\n\n{inspect.getdoc(streams.run_stream)}"
+
+    def options(self) -> Options:
+        return super().options() | _options_of(streams.run_stream)
+
+    def __call__(self, spark: SparkSession, **options: object) -> None:
+        shared = {key: options.pop(key) for key in options.keys() & _options_of(streams.run_stream)}
+        streams.run_stream(spark, partial(self.function, spark, **options), **shared)
+
+
+def _options_of(function: Callable) -> Options:
+    parameters = inspect.signature(function).parameters
+    return {key: option for key, option in parameters.items() if key not in _NOT_OPTIONS}
 
 
 COMMANDS = {
-    "session-report": session_report,
-    "check-click-files": check_click_files,
-    "merge-sessions": merge_sessions,
-    "load-event-files": load_event_files,
-    "backfill-alerts": backfill_alerts,
-    "publish-events": publish_events,
-    "forward-files": forward_files,
-    "relay-to-kafka": relay_to_kafka,
-    "count-messages": count_messages,
-    "event-time-alerts": event_time_alerts,
-    "arrival-time-alerts": arrival_time_alerts,
-    "files-to-alerts": files_to_alerts,
-    "query": query,
+    "session-report": Command(batch.session_report),
+    "check-click-files": Command(batch.check_click_files),
+    "export-clicks": Command(batch.export_clicks),
+    "merge-sessions": Command(batch.merge_sessions),
+    "load-event-files": Command(batch.load_event_files),
+    "publish-events": Command(batch.publish_events),
+    "replay-dead-letters": Command(batch.replay_dead_letters),
+    "backfill-alerts": Command(batch.backfill_alerts),
+    "upsert-alerts": Command(batch.upsert_alerts),
+    "train-bot-model": Command(batch.train_bot_model),
+    "score-bots": Command(batch.score_bots),
+    "read-table": Command(batch.read_table),
+    "query": Command(batch.query),
+    "forward-files": StreamCommand(streams.forward_files),
+    "files-to-alerts": StreamCommand(streams.files_to_alerts),
+    "relay-to-kafka": StreamCommand(streams.relay_to_kafka),
+    "count-messages": StreamCommand(streams.count_messages),
+    "archive-messages": StreamCommand(streams.archive_messages),
+    "event-time-alerts": StreamCommand(streams.event_time_alerts),
+    "arrival-time-alerts": StreamCommand(streams.arrival_time_alerts),
+    "sliding-alerts": StreamCommand(streams.sliding_alerts),
+    "early-alerts": StreamCommand(streams.early_alerts),
+    "blocklist": StreamCommand(streams.blocklist),
+    "unexplained-clicks": StreamCommand(streams.unexplained_clicks),
+    "window-counts": StreamCommand(streams.window_counts),
+    "running-totals": StreamCommand(streams.running_totals),
+    "offender-traffic": StreamCommand(streams.offender_traffic),
+    "live-bot-scores": StreamCommand(streams.live_bot_scores),
+    "gap-sessions": StreamCommand(streams.gap_sessions),
+    "anchored-sessions": StreamCommand(streams.anchored_sessions),
+    "product-dwell": StreamCommand(streams.product_dwell),
 }

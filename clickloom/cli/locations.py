@@ -5,6 +5,8 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.sinks.connectors import Destination, cassandra_table, console
+from clickloom.sources.line_files import stream_lines
+from clickloom.sources.tail import tail_files
 from clickloom.sources.topics import kafka_options, stream_kafka, stream_topic_folder
 
 
@@ -23,6 +25,11 @@ def open_messages(spark: SparkSession, source: str, topic: str) -> DataFrame:
     return stream_topic_folder(spark, source, topic)
 
 
+def open_lines(spark: SparkSession, folder: str, growing: bool) -> DataFrame:
+    """The stream of lines in a folder whose files appear complete, or keep ``growing``."""
+    return tail_files(spark, folder) if growing else stream_lines(spark, folder)
+
+
 def alert_destination(text: str) -> Destination:
     """``cassandra://host/keyspace/table``, ``console``, or else a folder."""
     url = urlsplit(text)

@@ -18,6 +18,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def uri_path(spark: SparkSession, folder: str) -> str:
+    """The start of the URIs of the files under ``folder``, from the host to the closing slash."""
+    uri = _path(spark, qualified(spark, folder)).toUri()
+    return f"{uri.getRawAuthority() or ''}{uri.getRawPath().rstrip('/')}/"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _resolve(spark, path)

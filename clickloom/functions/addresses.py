@@ -7,6 +7,8 @@ from clickloom.functions.columns import ColumnOrName, as_column
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _IPV4 = rf"^{_OCTET}(?:\.{_OCTET}){{3}}\z"
+_IPV6 = r"^(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{0,4}\z"
+_WITH_PORT = r"^(?:([\d.]+):\d+|\[([0-9a-f:]+)\](?::\d+)?)\z"
 
 
 def is_ipv4(ip: ColumnOrName) -> Column:
@@ -14,6 +16,16 @@ def is_ipv4(ip: ColumnOrName) -> Column:
     return as_column(ip).rlike(_IPV4)
 
 
+def client_address(ip: ColumnOrName) -> Column:
+    """The first address of a proxy chain, without padding, port or capitals; null if there is none.
+
+    An IPv6 address needs brackets for its port to be told from its last group.
+    """
+    first_hop = F.lower(F.trim(F.substring_index(ip, ",", 1)))
+    bare = F.regexp_replace(first_hop, _WITH_PORT, "$1$2")
+    return F.when(bare.rlike(f"{_IPV4}|{_IPV6}"), bare)
+
+
 def subnet_of(ipv4: ColumnOrName) -> Column:
     """The /24 network of an IPv4 address."""
     return F.concat(F.substring_index(ipv4, ".", 3), F.lit(".0/24"))

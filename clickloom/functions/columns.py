@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -44,10 +44,10 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value`` behind a one-row generator.
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column behind a one-row generator, so that it is computed once a row.
 
     Catalyst copies an expression into each filter that it pushes through a projection, which would
     run a parser several times a row. It pushes no such filter through a generator.
     """
-    return F.explode_outer(F.array(value))
+    return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))

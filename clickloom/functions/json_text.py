@@ -20,6 +20,8 @@ from clickloom.functions.columns import ColumnOrName, as_column, let
 
 STRING, NUMBER = "string", "number"
 WHITE_SPACE = " \t\r\n"
+# The pattern of a text that stands in a JSON string as it is, without any escape.
+PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
 
 _MARK = " "
 _ONE_STRING = r'^[ \t\r\n]*+"(?:[^"\\]++|\\.)*+"[ \t\r\n]*+\z'
@@ -39,7 +41,9 @@ def is_blank(text: ColumnOrName) -> Column:
 
 def quote(text: ColumnOrName) -> Column:
     """``text`` as a JSON string; only quotes, backslashes and control characters are escaped."""
-    return F.btrim(F.to_json(F.array(as_column(text))), F.lit("[]"))
+    text, mark = as_column(text), F.lit('"')
+    escaped = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    return F.when(text.rlike(rf"^{PLAIN_TEXT}\z"), F.concat(mark, text, mark)).otherwise(escaped)
 
 
 def unquote(text: ColumnOrName) -> Column:

@@ -1,17 +1,16 @@
 """Loading JSON event files into the activity table."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import to_seconds
 from clickloom.operators.messages import EMPTY, accepted, decode_events, require_fields
+from clickloom.operators.ordering import with_row_no
 from clickloom.sinks.folders import append_missing
 from clickloom.sinks.keyed_table import KeyedTable
 from clickloom.sources.line_files import read_lines
 from clickloom.workspace import materialize, temporary_folder
 
-REJECTED_LINES = "file_name string, line_no bigint, line_text string, reason string, field_name string"
-
 _LINE_BITS = 38
 _SCHEMA = (
     "file_name string, line_no bigint, id bigint, event_type string, ip string, unix_time bigint, "
@@ -55,9 +54,10 @@ def load_event_files(input_folder: str, table: KeyedTable, quarantine: str) -> N
 
 def _number_files(lines: DataFrame, path: str) -> DataFrame:
     """The register of all files ever loaded, after giving the new ones the next numbers."""
-    register = KeyedTable(lines.sparkSession, path, "file_name string, file_no bigint", ["file_name"])
+    schema = "file_name string, file_no bigint"
+    register = KeyedTable(lines.sparkSession, path, schema, ["file_name"])
     known = register.read()
-    position = F.row_number().over(Window.orderBy("file_name")).cast("bigint")
     new = lines.select("file_name").distinct().join(known, "file_name", "left_anti")
-    register.upsert(new.withColumn("file_no", known.count() + position))
+    numbered = with_row_no(new, ["file_name"])
+    register.upsert(numbered.withColumn("file_no", known.count() + F.col("row_no")))
     return register.read()

@@ -1,16 +1,19 @@
 """The batch report on click files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators.anchored import LENGTH_S, anchor_clicks
-from clickloom.operators.joins import join_null_safe
 from clickloom.operators.runs import cut_product_runs, shortest_viewed_products
-from clickloom.operators.session_stats import bucket_users, mean_durations, pivot_buckets
+from clickloom.operators.session_stats import category_report
 from clickloom.operators.sessions import GAP_S, assign_sessions, summarize_sessions
+from clickloom.sinks.folders import read_folder
 from clickloom.sources.click_csv import read_click_csv
-from clickloom.workspace import materialize, temporary_folder
+from clickloom.workspace import materialize, run_together, temporary_folder
 
+_REPORT = "category_report"
 _PRINTED_ROWS = 50
 
 
@@ -28,22 +31,16 @@ def run_session_report(
     """
     with temporary_folder(spark) as scratch:
         clicks = materialize(read_click_csv(spark, input_path), f"{scratch}/clicks")
-        assign_sessions(clicks, gap_s=gap_s).write.parquet(f"{output_folder}/gap_sessions")
-        anchored = anchor_clicks(clicks, length_s=length_s).drop("row_no")
-        anchored.write.parquet(f"{output_folder}/anchored_sessions")
-        ranking = shortest_viewed_products(cut_product_runs(clicks))
-        ranking.write.parquet(f"{output_folder}/product_ranking")
-        sessions = materialize(summarize_sessions(clicks, gap_s=gap_s), f"{scratch}/sessions")
-        report = materialize(category_report(sessions), f"{output_folder}/category_report")
+        outputs = {
+            "gap_sessions": assign_sessions(clicks, gap_s=gap_s),
+            "anchored_sessions": anchor_clicks(clicks, length_s=length_s).drop("row_no"),
+            "product_ranking": shortest_viewed_products(cut_product_runs(clicks)),
+            _REPORT: category_report(summarize_sessions(clicks, gap_s=gap_s)),
+        }
+        writes = [
+            partial(rows.write.parquet, f"{output_folder}/{name}") for name, rows in outputs.items()
+        ]
+        run_together(spark, writes)
+    report = read_folder(spark, f"{output_folder}/{_REPORT}", outputs[_REPORT].schema)
     report.orderBy(F.desc("sessions"), "category").show(_PRINTED_ROWS, truncate=False)
     return report
-
-
-def category_report(sessions: DataFrame) -> DataFrame:
-    """Per category: all its sessions, their mean duration and the users per duration bucket."""
-    counts = sessions.groupBy("category").agg(F.count("*").alias("sessions"))
-    means = mean_durations(sessions).select(
-        "category", F.col("avg_distinct_s").alias("avg_duration_s")
-    )
-    report = join_null_safe(counts, means, ["category"])
-    return join_null_safe(report, pivot_buckets(bucket_users(sessions)), ["category"])

@@ -1,5 +1,7 @@
 """Telling bots from people beyond the fixed rules: with verdicts, without them, and by type."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,10 +10,17 @@ from pyspark.sql import functions as F
 from clickloom.learning.features import behaviour_features, standardize
 from clickloom.learning.logistic import LogisticModel, fit_logistic
 from clickloom.operators.ordering import with_row_no
+from clickloom.operators.rule_tuning import confusion_matrices
 from clickloom.workspace import materialize
 
 # Features that say different things, so that no one trait is counted several times over.
-_ANOMALY_TRAITS = ("calls", "click_share", "calls_per_minute", "categories_per_minute", "irregularity")
+_ANOMALY_TRAITS = (
+    "calls",
+    "click_share",
+    "calls_per_minute",
+    "categories_per_minute",
+    "irregularity",
+)
 
 
 def train_bot_model(addresses: DataFrame, verdicts: DataFrame) -> LogisticModel:
@@ -25,6 +34,18 @@ def score_bots(addresses: DataFrame, model: LogisticModel) -> DataFrame:
     return addresses.withColumn("bot_score", model.score(behaviour_features()))
 
 
+def sweep_score_thresholds(
+    scored: DataFrame, verdicts: DataFrame, percents: Sequence[int] = range(10, 100, 10)
+) -> DataFrame:
+    """Precision and recall of flagging from each ``min_score`` on, over the given verdicts.
+
+    As with the fixed rules, an address without traffic is not flagged.
+    """
+    score = F.col("bot_score")
+    flags = {percent / 100: score >= percent / 100 for percent in percents}
+    return confusion_matrices(verdicts.join(scored, "ip", "left"), flags, "min_score")
+
+
 def score_anomalies(addresses: DataFrame, flag_percent: int = 5) -> DataFrame:
     """Score described addresses by their distance from the average one, in standard deviations.
 

@@ -15,6 +15,7 @@ from clickloom import filesystem
 
 # Weights are cut to this many decimals, so that the order in which tasks finish does not show.
 _DECIMALS = 6
+_EXAMPLES_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,8 @@ def fit_logistic(
         size, positives = prepared.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if positives in (0, size):
             return LogisticModel({}, log((positives + 1) / (size - positives + 1)), size)
-        fitted = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-4).fit(prepared)
+        packed = prepared.coalesce(size // _EXAMPLES_PER_TASK + 1)
+        fitted = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-4).fit(packed)
     finally:
         prepared.unpersist()
     coefficients = fitted.coefficients.toArray().round(_DECIMALS).tolist()

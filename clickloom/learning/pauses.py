@@ -60,7 +60,9 @@ def pause_histogram(clicks: DataFrame) -> DataFrame:
     )
 
 
-def _maximise_likelihood(counts: np.ndarray, means: np.ndarray, variances: np.ndarray) -> np.ndarray:
+def _maximise_likelihood(
+    counts: np.ndarray, means: np.ndarray, variances: np.ndarray
+) -> np.ndarray:
     """Weights, means and standard deviations of the two components, the smaller mean first."""
     fit = np.array([[0.5, 0.5], _START_MEANS, [1.0, 1.0]])
     for _ in range(_MAX_ITERATIONS):

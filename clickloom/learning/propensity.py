@@ -7,7 +7,15 @@ from clickloom.functions.columns import holds
 from clickloom.functions.times import seconds_between
 from clickloom.learning.logistic import fit_logistic
 from clickloom.operators.journeys import ADD_TO_CART
-from clickloom.operators.sessions import GAP_S, SESSION_KEYS, click_slots, number_sessions, slot_of
+from clickloom.operators.sessions import (
+    GAP_S,
+    SESSION,
+    SESSION_KEYS,
+    SLOT,
+    click_slots,
+    number_sessions,
+    slot_of,
+)
 from clickloom.workspace import materialize
 
 OPENING_CLICKS = 3
@@ -27,21 +35,20 @@ def session_openings(clicks: DataFrame, gap_s: int = GAP_S) -> DataFrame:
 
     ``carted`` tells whether a cart click came later.
     """
-    slot_keys, session_keys = [*SESSION_KEYS, "slot"], [*SESSION_KEYS, "session_id"]
     order = ["event_time", "product", "event_type"]
     is_cart = holds(F.col("event_type") == ADD_TO_CART)
     slots = number_sessions(
         click_slots(clicks, F.bool_or(is_cart).alias("carted"), gap_s=gap_s), gap_s=gap_s
-    ).withColumn("carted", F.max("carted").over(Window.partitionBy(*session_keys)))
+    ).withColumn("carted", F.max("carted").over(Window.partitionBy(*SESSION)))
 
-    def first_clicks(rows: DataFrame, keys: list[str]) -> DataFrame:
+    def first_clicks(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return rows.withColumn("position", position).where(F.col("position") <= OPENING_CLICKS)
 
-    candidates = first_clicks(clicks.withColumn("slot", slot_of(gap_s)), slot_keys)
+    candidates = first_clicks(clicks.withColumn("slot", slot_of(gap_s)), SLOT)
     return (
-        first_clicks(candidates.join(slots, slot_keys), session_keys)
-        .groupBy(*session_keys, "carted")
+        first_clicks(candidates.join(slots, list(SLOT)), SESSION)
+        .groupBy(*SESSION, "carted")
         .agg(
             F.min("event_time").alias("session_start"),
             seconds_between(F.min("event_time"), F.max("event_time")).alias("opening_s"),

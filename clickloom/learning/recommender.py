@@ -1,97 +1,97 @@
-"""Item-based recommendations, after Deshpande and Karypis (2004). An item is a category's product.
+"""Item-based recommendations. An item is a category's product.
 
-The model links each item to the items that users most often open right before or after it. A user's
-score for an unseen item adds up those links from the items they have seen, weighted by their clicks
+Two items are *linked* by the number of times that users opened one right after the other. A user's
+score for an unseen item is its strongest link from an item they have seen, weighted by their clicks
 and viewing time there. Popularity breaks ties and ranks all the items that no link reaches.
+
+The ranking is exact although most items are never scored. A user who has seen n items finds at
+least k unseen ones among the first n + k entries of any ranked list, so no later entry of that list
+can be among their best k.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import HOUR, MINUTE, period_start, seconds_between
-from clickloom.operators.ordering import with_next, with_row_no
+from clickloom.functions.times import MINUTE, seconds_between
+from clickloom.operators.ordering import with_recent_previous, with_row_no
 from clickloom.operators.sessions import GAP_S
 from clickloom.workspace import materialize
 
-_ITEM = ["category", "product"]
-# Added to an item's total link count, so that the few links of a rare item weigh less.
-_SHRINKAGE = 5
+_ITEM = ("category", "product")
+# Above every real score, so that it survives taking the maximum and marks the item for removal.
+_SEEN = float("inf")
 
 
-def recommend_items(
-    clicks: DataFrame, count: int = 10, neighbours: int = 50, gap_s: int = GAP_S
-) -> DataFrame:
+def recommend_items(clicks: DataFrame, count: int = 10, gap_s: int = GAP_S) -> DataFrame:
     """The best ``count`` unseen items of each user, or all their unseen items if there are fewer.
 
-    ``clicks`` must have a user, a category, a product and a time. ``neighbours`` is the size of the
-    model: the number of links that it keeps per item.
+    ``clicks`` must have a user, a category, a product and a time.
     """
     steps = materialize(_user_steps(clicks, gap_s))
-    # Items are numbered by popularity, so a smaller id also wins every tie.
-    popularity = steps.groupBy(*_ITEM).agg(F.count_distinct("user_id").alias("users"))
-    items = with_row_no(popularity, [F.desc("users"), *_ITEM]).select(
-        *_ITEM, F.col("row_no").alias("item")
-    )
-    steps = steps.join(items, _ITEM)
-    seen = materialize(
-        steps.groupBy("user_id", "item").agg(
-            F.log1p(F.sum("clicks") + F.sum("viewing_s") / MINUTE).alias("interest")
-        )
-    )
-    moves = steps.join(items.toDF("to_category", "to_product", "other"), ["to_category", "to_product"])
+    # Items are numbered by popularity, so a smaller number also wins every tie.
+    popularity = steps.groupBy("name").agg(F.count_distinct("user_id").alias("users"))
+    items = with_row_no(popularity, [F.desc("users"), "name"]).drop("users").toDF("name", "item")
+    steps = steps.join(items, "name").join(items.toDF("origin", "other"), "origin", "left")
+    seen, links = materialize(_interests(steps)), materialize(_ranked_links(steps))
 
-    linked = seen.join(_item_links(moves, neighbours), "item").select(
-        "user_id", F.col("other").alias("item"), (F.col("interest") * F.col("weight")).alias("score")
-    )
-    # A user who has seen n items finds their most popular unseen ones among the first n + count.
-    reach = F.least(F.col("count") + count, F.lit(items.count()))
-    popular = (
-        seen.groupBy("user_id")
-        .count()
-        .select("user_id", F.explode(F.sequence(F.lit(1), reach)), F.lit(0.0))
+    users = seen.groupBy("user_id").agg((F.count("*") + count).alias("reach"))
+    linked = (
+        seen.join(users, "user_id")
+        .join(links.groupBy("item").agg(F.count("*").alias("links")), "item")
+        .withColumn("place", _places_within_reach(F.col("links")))
+        .join(links, ["item", "place"])
+        .select("user_id", "other", F.col("interest") * F.col("moves"))
     )
-    excluded = seen.select("user_id", "item", F.lit(float("-inf")))
+    popular = users.select("user_id", _places_within_reach(F.lit(items.count())), F.lit(0.0))
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "item")
     return (
-        linked.union(popular)
-        .union(excluded)
+        seen.select("user_id", "item", F.lit(_SEEN).alias("score"))
+        .union(linked)
+        .union(popular)
         .groupBy("user_id", "item")
-        .agg(F.sum("score").cast("float").alias("score"))
-        .where(F.col("score") >= 0)
+        .agg(F.max("score").alias("score"))
+        .where(F.col("score") < _SEEN)
         .withColumn("item_rank", F.row_number().over(best_first))
         .where(F.col("item_rank") <= count)
         .join(items, "item")
-        .select("user_id", "item_rank", *_ITEM)
+        .select("user_id", "item_rank", "name.*")
     )
 
 
+def _places_within_reach(length: Column) -> Column:
+    return F.explode(F.sequence(F.lit(1), F.least("reach", length)))
+
+
 def _user_steps(clicks: DataFrame, gap_s: int) -> DataFrame:
-    """Clicks and viewing time per user, item and the item that followed within ``gap_s``."""
+    """Per user, item ``name`` and ``origin``, the item just before it: clicks and time between."""
     order = ["event_time", *_ITEM]
     stops = clicks.select("user_id", *order).distinct()
-    pause = seconds_between("event_time", "next.event_time")
+    origin = F.col("previous").dropFields("event_time")
     return (
-        with_next(stops, ["user_id"], order, period_start("event_time", HOUR), order)
-        .withColumn("next", F.when(pause <= gap_s, F.col("next")))
-        .groupBy("user_id", *_ITEM, *[F.col("next")[name].alias(f"to_{name}") for name in _ITEM])
-        .agg(F.count("*").alias("clicks"), F.sum(F.coalesce(pause, F.lit(0))).alias("viewing_s"))
+        with_recent_previous(stops, ["user_id"], order, gap_s)
+        .groupBy("user_id", F.struct(*_ITEM).alias("name"), origin.alias("origin"))
+        .agg(
+            F.count("*").alias("clicks"),
+            F.sum(seconds_between("previous.event_time", "event_time")).alias("origin_s"),
+        )
     )
 
 
-def _item_links(moves: DataFrame, neighbours: int) -> DataFrame:
-    """Each item's strongest links, weighted by the users who moved along them either way."""
-    ends = [
-        F.struct(F.col(one).alias("item"), F.col(two).alias("other"))
-        for one, two in (("item", "other"), ("other", "item"))
-    ]
-    item = Window.partitionBy("item")
+def _interests(steps: DataFrame) -> DataFrame:
+    """Each user's ``interest`` in the items they saw; a click weighs as a minute of viewing."""
+    clicked = steps.select("user_id", "item", (F.col("clicks") * MINUTE).alias("seconds"))
+    viewed = steps.where(F.col("other").isNotNull()).select("user_id", "other", "origin_s")
+    interest = F.log1p(F.sum("seconds") / MINUTE).alias("interest")
+    return clicked.union(viewed).groupBy("user_id", "item").agg(interest)
+
+
+def _ranked_links(steps: DataFrame) -> DataFrame:
+    """The ``moves`` between two items in either direction, and each link's ``place`` per item."""
+    moves = steps.where(F.col("item") != F.col("other")).select("item", "other", "clicks")
+    strongest_first = Window.partitionBy("item").orderBy(F.desc("moves"), "other")
     return (
-        moves.where(F.col("item") != F.col("other"))
-        .select(F.inline(F.array(*ends)))
+        moves.union(moves.select("other", "item", "clicks"))
         .groupBy("item", "other")
-        .count()
-        .withColumn("weight", F.col("count") / (F.sum("count").over(item) + _SHRINKAGE))
-        .withColumn("place", F.row_number().over(item.orderBy(F.desc("count"), "other")))
-        .where(F.col("place") <= neighbours)
-        .select("item", "other", "weight")
+        .agg(F.sum("clicks").alias("moves"))
+        .withColumn("place", F.row_number().over(strongest_first))
     )

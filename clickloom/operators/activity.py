@@ -5,7 +5,7 @@ up numbers, so they combine before their shuffles and need no set of categories
 keeps the distinct count exact on streams too, where ``count_distinct`` is not available.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import ColumnOrName, floor_to, one_if
@@ -36,13 +36,23 @@ def complete_events(events: DataFrame) -> DataFrame:
     return events
 
 
-def count_by_category(events: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """The ``COUNTERS`` per ``keys`` and ``category_id``. Only events with an address are calls."""
-    return events.groupBy(*keys, "category_id").agg(
+def counters() -> list[Column]:
+    """The aggregates behind ``COUNTERS``. Only events with an address are calls."""
+    return [
         F.count("ip").alias("calls"),
         F.sum(one_if(F.col("event_type") == CLICK)).alias("click_count"),
         F.sum(one_if(F.col("event_type") == VIEW)).alias("view_count"),
-    )
+    ]
+
+
+def count_by_category(events: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """The ``COUNTERS`` per ``keys`` and ``category_id``."""
+    return events.groupBy(*keys, "category_id").agg(*counters())
+
+
+def count_by_second(events: DataFrame) -> DataFrame:
+    """The ``COUNTERS`` per address and second, so that the clock bounds an address's rows."""
+    return events.groupBy("ip", "unix_time").agg(*counters())
 
 
 def total_categories(cells: DataFrame, *keys: ColumnOrName) -> DataFrame:

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.addresses import is_ipv4, subnet_of
-from clickloom.functions.columns import divide_whole, floor_to, sum_if
+from clickloom.functions.addresses import client_address, is_ipv4, subnet_of
+from clickloom.functions.columns import divide_whole, floor_to, sum_if, with_column_once
 from clickloom.functions.rules import DEFAULT_RULES, BotRules
 from clickloom.functions.times import DAY, MINUTE, to_seconds
 from clickloom.operators.activity import (
     COUNTERS,
     count_by_category,
     keep_alerts,
+    minute_alerts,
     timed_events,
     total_categories,
 )
@@ -75,6 +76,20 @@ def subnet_alerts(events: DataFrame, rules: BotRules = DEFAULT_RULES) -> DataFra
     return keep_alerts(pools, rules).select("subnet", "window_start", "problem", "ips", "calls")
 
 
+def client_alerts(events: DataFrame, rules: BotRules = DEFAULT_RULES) -> DataFrame:
+    """Alerts per :func:`client_address`, so that a bot cannot hide behind ports and proxies.
+
+    ``missed`` marks the alerts that none of the address's spellings raises on its own.
+    """
+    client = client_address("ip")
+    raised = minute_alerts(events, rules).select(client.alias("ip"), "window_start").distinct()
+    return (
+        minute_alerts(with_column_once(events, "ip", client), rules)
+        .join(raised.withColumn("raised", F.lit(True)), _MINUTE_KEYS, "left")
+        .select(*_MINUTE_KEYS, "problem", "calls", F.col("raised").isNull().alias("missed"))
+    )
+
+
 def flag_shared_ids(alerts: DataFrame) -> DataFrame:
     """Add ``id_shared``: whether a table keyed by ``id`` would mix this alert up with another."""
     shared = alerts.groupBy("id").count().where(F.col("count") > 1)

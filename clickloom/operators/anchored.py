@@ -124,7 +124,7 @@ def _list_routes(blocks: pa.ListArray, length_ms: int) -> pa.ListArray:
     block_of = np.repeat(np.arange(len(blocks)), sizes)
     ends = np.cumsum(sizes)
 
-    # With the blocks laid end to end on one axis, one search finds the start that follows each time.
+    # With the blocks end to end on one axis, one search finds the start that follows each time.
     offset = times % _BLOCK_MS
     axis = block_of * _BLOCK_MS + offset
     following = np.searchsorted(axis, axis + length_ms)

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.overlaps import count_overlaps
-from clickloom.operators.sessions import GAP_S, SESSION_KEYS, click_slots, number_sessions, slot_of
+from clickloom.operators.sessions import (
+    GAP_S,
+    SESSION_KEYS,
+    SLOT,
+    click_slots,
+    number_sessions,
+    slot_of,
+)
 from clickloom.workspace import materialize
 
 
@@ -16,12 +23,11 @@ def co_viewed_products(
     ``lift`` compares that number with what chance would give. ``clicks`` must have a user, a
     category and a time. Sessions of any length count in full.
     """
-    slot_keys = [*SESSION_KEYS, "slot"]
     slots = number_sessions(click_slots(clicks, gap_s=gap_s), gap_s=gap_s)
     baskets = materialize(
         clicks.select(*SESSION_KEYS, slot_of(gap_s).alias("slot"), "product")
         .distinct()
-        .join(slots, slot_keys, "left")
+        .join(slots, list(SLOT), "left")
         .select(
             F.col("category").alias("scope"),
             "user_id",

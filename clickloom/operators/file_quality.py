@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import evaluated_once
+from clickloom.functions.columns import with_column_once
 from clickloom.functions.times import parse_utc
 from clickloom.sources.click_csv import split_click_line
 
@@ -23,7 +23,7 @@ def classify_click_lines(lines: DataFrame) -> DataFrame:
         .otherwise(GOOD)
     )
     return (
-        lines.withColumn("_fields", evaluated_once(split_click_line("line_text")))
+        with_column_once(lines, "_fields", split_click_line("line_text"))
         .withColumn("event_time", parse_utc(fields["event_time"]))
         .withColumn("line_class", line_class)
         .drop("_fields")

@@ -1,8 +1,13 @@
 """Iterative graph computations on edge tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom import filesystem
+from clickloom.settings import settings_for_size, sql_settings
 from clickloom.workspace import materialize, temporary_folder
 
 _ITERATIONS_PER_PLAN = 10
@@ -16,46 +21,41 @@ def propagate(nodes: DataFrame, edges: DataFrame, iterations: int) -> DataFrame:
     ``target`` and ``weight``. The result is ``nodes`` with the final ``value``.
     """
     numbered = _number_nodes(nodes)
-    values = _iterate(numbered, materialize(_number_edges(edges, numbered)), iterations)
-    return numbered.drop("value").join(values, "id").drop("id")
+    flows = _look_up_ends(edges, numbered).select("source.id", "target.id", "weight")
+    return numbered.drop("value").join(_iterate(numbered, flows, iterations), "id").drop("id")
 
 
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, iterations: int = 20
 ) -> DataFrame:
-    """Add ``score`` to ``nodes``: weighted PageRank after ``iterations`` steps from an even start.
+    """Each ``node`` with its ``score``: weighted PageRank after ``iterations`` steps from 1/n.
 
     A node without outgoing edges spreads its score over all nodes. The total score of such sinks
     is itself linear in the previous scores, so it is carried as one more node and no step has to
     stop and sum it.
     """
-    numbered = _number_nodes(nodes)
-    links = materialize(_number_edges(edges, numbered))
-    leaving = links.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    kinds = numbered.join(leaving.withColumnRenamed("source", "id"), "id", "left").select(
-        "id", F.col("leaving").isNull().alias("is_sink")
+    numbered = _number_nodes(
+        edges.select(F.col("source").alias("node"), "weight")
+        .unionByName(nodes.select("node"), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.sum("weight").alias("leaving"))
     )
-    size, sinks = kinds.agg(F.count("*"), F.count_if("is_sink")).first()
+    size, senders = numbered.agg(F.count("*"), F.count("leaving")).first()
     even = 1 / max(size, 1)
-
-    portions = numbered.select("id", F.lit(even).alias("value")).unionByName(
-        nodes.sparkSession.range(_SINKS, _SINKS + 1, 1, 1).withColumn("value", F.lit(sinks * even))
+    all_sinks = nodes.sparkSession.range(_SINKS, _SINKS + 1, numPartitions=1)
+    portions = numbered.select("id", F.lit(even).alias("value")).union(
+        all_sinks.select("id", F.lit((size - senders) * even))
     )
-    targets = F.when(F.col("is_sink"), F.array("id", F.lit(_SINKS))).otherwise(F.array("id"))
-    flows = (
-        links.join(leaving, "source")
-        .withColumnRenamed("target", "id")
-        .join(kinds, "id")
-        .select(
-            "source",
-            F.explode(targets).alias("target"),
-            (damping * F.col("weight") / F.col("leaving")).alias("weight"),
-        )
-        .union(portions.select(F.lit(_SINKS), "id", damping * F.col("value")))
+    into_sinks = F.when(F.col("target.leaving").isNull(), F.array("target.id", F.lit(_SINKS)))
+    along_edges = _look_up_ends(edges, numbered).select(
+        "source.id",
+        F.explode_outer(into_sinks.otherwise(F.array("target.id"))),
+        damping * F.col("weight") / F.col("source.leaving"),
     )
+    flows = along_edges.union(portions.select(F.lit(_SINKS), "id", damping * F.col("value")))
     start = portions.withColumn("base", (1 - damping) * F.col("value"))
-    scores = _iterate(start, materialize(flows), iterations).withColumnRenamed("value", "score")
-    return numbered.join(scores, "id").drop("id")
+    scores = _iterate(start, flows, iterations)
+    return numbered.join(scores, "id").select("node", F.col("value").alias("score"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -66,36 +66,48 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = ("source", "target")
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    with temporary_folder(edges.sparkSession) as folder:
+    with _working_copy(links) as (links, folder):
         step = 0
-        while step == 0 or not _all_stars(links):
+        while not _all_stars(links):
             step += 1
             links = materialize(_small_star(_large_star(links)), f"{folder}/{step}")
         members = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
         return materialize(members.withColumnRenamed("low", "component").distinct())
 
 
+@contextmanager
+def _working_copy(edges: DataFrame) -> Iterator[tuple[DataFrame, str]]:
+    """A stored copy of ``edges`` and a folder for the steps, with shuffles sized for that copy."""
+    spark = edges.sparkSession
+    with temporary_folder(spark) as folder:
+        stored = materialize(edges, f"{folder}/edges")
+        with sql_settings(spark, settings_for_size(spark, filesystem.size_in_bytes(spark, folder))):
+            yield stored, folder
+
+
 def _number_nodes(nodes: DataFrame) -> DataFrame:
     return materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
 
 
-def _number_edges(edges: DataFrame, numbered: DataFrame) -> DataFrame:
+def _look_up_ends(edges: DataFrame, numbered: DataFrame) -> DataFrame:
+    """``edges`` with each end replaced by the row of its node."""
     for end in ("source", "target"):
-        ids = numbered.select("node", F.col("id").alias(end))
-        edges = edges.withColumnRenamed(end, "node").join(ids, "node").drop("node")
+        rows = numbered.select("node", F.struct(*numbered.drop("node").columns).alias(end))
+        edges = edges.withColumnRenamed(end, "node").join(rows, "node").drop("node")
     return edges
 
 
 def _iterate(start: DataFrame, flows: DataFrame, iterations: int) -> DataFrame:
+    """The final ``value`` per ``id``. The columns of ``flows`` are two ids and a weight."""
     base = start.select("id", F.col("base").alias("value"))
-    by_source = flows.withColumnRenamed("source", "id")
     values = start.select("id", "value")
-    for done in range(iterations):
-        if done and done % _ITERATIONS_PER_PLAN == 0:
-            values = materialize(values)
-        inflow = values.join(by_source, "id").select("target", F.col("weight") * F.col("value"))
-        values = base.union(inflow).groupBy("id").agg(F.sum("value").alias("value"))
-    return values
+    with _working_copy(flows.toDF("id", "target", "weight")) as (flows, folder):
+        for done in range(iterations):
+            if done and done % _ITERATIONS_PER_PLAN == 0:
+                values = materialize(values, f"{folder}/{done}")
+            inflow = values.join(flows, "id").select("target", F.col("weight") * F.col("value"))
+            values = base.union(inflow).groupBy("id").agg(F.sum("value").alias("value"))
+        return materialize(values)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How users move through the shop: visits, funnels and steps from product to product.
+"""How users move through the shop: visits across categories, and the funnel to the cart.
 
 All functions expect clicks with a user, a category and a time (see ``complete_clicks``). Copies of
 a click are collapsed before anything is put in order, and order is only ever needed within a
@@ -10,40 +10,31 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import holds
-from clickloom.functions.times import HOUR, period_start, seconds_between
-from clickloom.operators.graphs import pagerank, propagate
-from clickloom.operators.ordering import with_next, with_previous
+from clickloom.functions.times import seconds_between
+from clickloom.operators.ordering import with_recent_previous
 from clickloom.operators.sessions import (
     GAP_S,
+    SESSION,
     SESSION_KEYS,
+    SLOT,
     click_slots,
     number_sessions,
     slot_of,
     span_measures,
     total_sessions,
 )
-from clickloom.workspace import materialize
 
 ADD_TO_CART = "add to cart"
 # The purchase funnel: each step's report column and the event type that reaches it.
 CART_FUNNEL = {"opened": "open details", "checked": "check stock", "carted": ADD_TO_CART}
 
-_SLOT_KEYS = (*SESSION_KEYS, "slot")
-_SESSION = (*SESSION_KEYS, "session_id")
-
 
 def cut_visits(clicks: DataFrame, gap_s: int = GAP_S) -> DataFrame:
     """One row per visit: a user's session across categories, with entry, exit and switches."""
     order = ["event_time", "category"]
-    steps = with_previous(
-        clicks.groupBy("user_id", *order).agg(F.count("*").alias("copies")),
-        ["user_id"],
-        order,
-        period_start("event_time", HOUR),
-        order,
-    )
-    switched = (F.col("previous.category") != F.col("category")) & _follows_within(gap_s)
+    distinct = clicks.groupBy("user_id", *order).agg(F.count("*").alias("copies"))
+    steps = with_recent_previous(distinct, ["user_id"], order, gap_s)
+    switched = F.col("previous.category") != F.col("category")
     spans = click_slots(
         steps, F.sum("copies").alias("clicks"), F.count_if(switched).alias("switches"), gap_s=gap_s
     )
@@ -82,22 +73,22 @@ def funnel_times(
         .distinct()
         .withColumn("slot", slot_of(gap_s))
     )
-    slot = Window.partitionBy(*_SLOT_KEYS)
+    slot = Window.partitionBy(*SLOT)
     for index, name in enumerate(names):
         is_step = F.col("event_type") == steps[name]
         after = [time >= F.col(names[index - 1])[entry] for entry in range(index)] + [F.lit(True)]
         rows = rows.withColumn(
             name, F.array(*[F.min(F.when(is_step & ok, time)).over(slot) for ok in after])
         )
-    slots = rows.groupBy(*_SLOT_KEYS).agg(
+    slots = rows.groupBy(*SLOT).agg(
         *span_measures(), *[F.first(name).alias(name) for name in names]
     )
 
     reached = number_sessions(slots, gap_s=gap_s)
-    session = Window.partitionBy(*_SESSION)
+    session = Window.partitionBy(*SESSION)
     for name, before in zip(names, ["first_event", *names], strict=False):
         reached = reached.withColumn(name, F.min(_earliest_from(name, before)).over(session))
-    return reached.select(*_SESSION, *names).distinct()
+    return reached.select(*SESSION, *names).distinct()
 
 
 def cart_funnel(clicks: DataFrame, gap_s: int = GAP_S) -> DataFrame:
@@ -113,112 +104,5 @@ def cart_funnel(clicks: DataFrame, gap_s: int = GAP_S) -> DataFrame:
     )
 
 
-def count_transitions(clicks: DataFrame, gap_s: int = GAP_S) -> DataFrame:
-    """Moves between different products within a session, with each one's share of its origin.
-
-    A click without a product keeps its session alive but is no stop on the way.
-    """
-    slots = number_sessions(click_slots(clicks, gap_s=gap_s), gap_s=gap_s)
-    order = ["event_time", "product"]
-    stops = _product_stops(clicks, slots.select(*_SLOT_KEYS, "session_id"), order, gap_s)
-    moves = (
-        with_next(stops, _SESSION, order, "slot", ["product"])
-        .where(F.col("next.product") != F.col("product"))
-        .groupBy(
-            "category",
-            F.col("product").alias("from_product"),
-            F.col("next.product").alias("to_product"),
-        )
-        .agg(F.count("*").alias("moves"), F.count_distinct("user_id").alias("users"))
-    )
-    from_origin = F.sum("moves").over(Window.partitionBy("category", "from_product"))
-    return moves.withColumn("move_share", F.col("moves") / from_origin)
-
-
-def score_products_by_pagerank(
-    clicks: DataFrame, gap_s: int = GAP_S, damping: float = 0.85, iterations: int = 20
-) -> DataFrame:
-    """Weighted PageRank of each (category, product) over the moves that users make between them."""
-    order = ["event_time", "category", "product"]
-    stops = clicks.where(F.col("product").isNotNull()).select("user_id", *order).distinct()
-    node = F.struct("category", "product")
-    origin = F.struct("previous.category", "previous.product")
-    # A stop that no move leads to gets a null source, which keeps every node in the one table.
-    arrivals = materialize(
-        with_previous(stops, ["user_id"], order, period_start("event_time", HOUR), order)
-        .groupBy(
-            F.when(_follows_within(gap_s) & (origin != node), origin).alias("source"),
-            node.alias("target"),
-        )
-        .agg(F.count("*").alias("weight"))
-    )
-    nodes = arrivals.select(F.col("target").alias("node")).distinct()
-    edges = arrivals.where(F.col("source").isNotNull())
-    return pagerank(nodes, edges, damping, iterations).select("node.*", "score")
-
-
-def cart_probabilities(clicks: DataFrame, gap_s: int = GAP_S, iterations: int = 20) -> DataFrame:
-    """Per product, the chance of reaching the cart within ``iterations`` further steps.
-
-    Sessions up to their first cart click are read as walks in a Markov chain over the products of
-    a category, with the cart and the session's end as absorbing states.
-    """
-    order = ["event_time", "product", "event_type"]
-    position = F.struct(*order)
-    is_cart = holds(F.col("event_type") == ADD_TO_CART) & F.col("product").isNotNull()
-    slots = number_sessions(
-        click_slots(clicks, F.min(F.when(is_cart, position)).alias("cart"), gap_s=gap_s),
-        gap_s=gap_s,
-    ).select(
-        *_SLOT_KEYS, "session_id", F.min("cart").over(Window.partitionBy(*_SESSION)).alias("cart")
-    )
-    stops = _product_stops(clicks, slots, order, gap_s).where(~holds(position > F.col("cart")))
-
-    # Each copy of a click leads to the next copy, and only the last one leads on.
-    outcomes = F.array(
-        F.struct(F.col("next.product").alias("to"), F.lit(1).cast("bigint").alias("times")),
-        F.struct(
-            F.col("product").alias("to"),
-            F.when(is_cart, 0).otherwise(F.col("copies") - 1).alias("times"),
-        ),
-    )
-    counts = materialize(
-        with_next(stops, _SESSION, order, "slot", ["product"])
-        .select("category", "product", is_cart.alias("carts"), F.inline(outcomes))
-        .where(F.col("times") > 0)
-        .groupBy("category", "product", "carts", "to")
-        .agg(F.sum("times").alias("times"))
-        .withColumn("observations", F.sum("times").over(Window.partitionBy("category", "product")))
-    )
-    node, share = F.struct("category", "product"), F.col("times") / F.col("observations")
-    nodes = counts.groupBy(node.alias("node"), "observations").agg(
-        F.sum(F.when(F.col("carts"), share).otherwise(0.0)).alias("base"),
-        F.lit(0.0).alias("value"),
-    )
-    edges = counts.where(F.col("to").isNotNull()).select(
-        F.struct("category", F.col("to").alias("product")).alias("source"),
-        node.alias("target"),
-        share.alias("weight"),
-    )
-    return propagate(nodes, edges, iterations).select(
-        "node.*", "observations", F.col("value").alias("cart_probability")
-    )
-
-
-def _follows_within(gap_s: int) -> Column:
-    return seconds_between("previous.event_time", "event_time") <= gap_s
-
-
 def _earliest_from(candidates: str, bound: str) -> Column:
     return F.array_min(F.filter(candidates, lambda time: time >= F.col(bound)))
-
-
-def _product_stops(clicks: DataFrame, slots: DataFrame, order: list[str], gap_s: int) -> DataFrame:
-    """The distinct clicks that have a product, with ``copies`` and the columns of their slot."""
-    return (
-        clicks.where(F.col("product").isNotNull())
-        .groupBy(*SESSION_KEYS, *order)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("slot", slot_of(gap_s))
-        .join(slots, list(_SLOT_KEYS), "left")
-    )

@@ -5,12 +5,13 @@ An event is one standard JSON object with the strings ``type`` and ``ip`` and th
 """
 
 import re
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions import json_text
-from clickloom.functions.columns import ColumnOrName, as_column, evaluated_once
+from clickloom.functions.columns import ColumnOrName, as_column, with_column_once
 from clickloom.functions.json_text import NUMBER, STRING
 from clickloom.functions.times import in_milliseconds, to_seconds
 
@@ -31,8 +32,9 @@ _COLUMN_OF = dict(zip(EVENT_FIELDS, EVENT_COLUMNS, strict=True))
 _PLAIN_LAYOUT = (
     re.escape(PAYLOAD_FORMAT)
     .replace("%d", r"(?:0|[1-9]\d{0,17}+)")
-    .replace("%s", r'"[^"\\\x00-\x1f]*+"')
+    .replace("%s", f'"{json_text.PLAIN_TEXT}"')
 )
+_PLAIN_PARTS = PAYLOAD_FORMAT.replace("%s", '""').split('"')
 
 
 def is_plain_event(payload: ColumnOrName) -> Column:
@@ -43,28 +45,22 @@ def is_plain_event(payload: ColumnOrName) -> Column:
     return json_text.utf8_text(payload).rlike(rf"^{_PLAIN_LAYOUT},?\z")
 
 
-def read_event(payload: ColumnOrName) -> Column:
-    """The ``EVENT_FIELDS`` of bytes or text as a struct; null unless it is a JSON object."""
-    text = as_column(payload).cast("string")
-    plain = F.struct(*[_cut_field(text, name).alias(name) for name in EVENT_FIELDS])
-    parsed = json_text.read_object(json_text.utf8_text(payload), EVENT_FIELDS)
-    return F.when(is_plain_event(payload), plain).otherwise(parsed)
-
-
 def decode_events(rows: DataFrame, payload: ColumnOrName = "payload") -> DataFrame:
     """Add the four event columns, as far as ``payload`` (bytes or text) can be read.
 
     A missing or mistyped field is null. ``reason`` is null if the payload is a JSON object at all,
     and otherwise ``EMPTY`` or ``UNPARSABLE``.
     """
-    event = F.col("_event")
+    text, parts, event = as_column(payload).cast("string"), F.col("_parts"), F.col("_event")
+    plain = F.struct(*[_plain_field(parts, name).alias(name) for name in EVENT_FIELDS])
+    parsed = json_text.read_object(json_text.utf8_text(payload), EVENT_FIELDS)
     fields = {column: event[name] for name, column in _COLUMN_OF.items()}
-    blank = json_text.is_blank(as_column(payload).cast("string"))
-    failure = F.when(blank, EMPTY).otherwise(UNPARSABLE)
+    failure = F.when(json_text.is_blank(text), EMPTY).otherwise(UNPARSABLE)
     return (
-        rows.withColumn("_event", evaluated_once(read_event(payload)))
+        rows.withColumn("_parts", F.when(is_plain_event(payload), F.split(text, '"')))
+        .transform(with_column_once, "_event", F.when(parts.isNull(), parsed).otherwise(plain))
         .withColumns({**fields, "reason": F.when(event.isNull(), failure)})
-        .drop("_event")
+        .drop("_parts", "_event")
     )
 
 
@@ -129,7 +125,7 @@ def unquoted_payload() -> Column:
 
 def recover_quoted_events(messages: DataFrame) -> DataFrame:
     """The complete events inside payloads that are JSON strings, once each, timed in seconds."""
-    quoted = messages.withColumn("text", evaluated_once(unquoted_payload()))
+    quoted = with_column_once(messages, "text", unquoted_payload())
     decoded = decode_events(quoted.where(F.col("text").isNotNull()), "text")
     return (
         accepted(require_fields(decoded))
@@ -141,17 +137,19 @@ def recover_quoted_events(messages: DataFrame) -> DataFrame:
 
 def encode_event() -> Column:
     """The payload for an event with all four columns; its time goes out in milliseconds."""
-    return F.format_string(
-        PAYLOAD_FORMAT,
-        F.col("unix_time") * 1000,
-        "category_id",
+    values = [
+        (F.col("unix_time") * 1000).cast("string"),
+        F.col("category_id").cast("string"),
         json_text.quote("ip"),
         json_text.quote("event_type"),
-    )
+    ]
+    *labels, closing = map(F.lit, re.split("%[ds]", PAYLOAD_FORMAT))
+    return F.concat(*chain.from_iterable(zip(labels, values, strict=True)), closing)
 
 
-def _cut_field(plain_event: Column, name: str) -> Column:
+def _plain_field(parts: Column, name: str) -> Column:
+    """A field of a plain event that has been split at its quotes."""
+    place = _PLAIN_PARTS.index(name)
     if EVENT_FIELDS[name] == STRING:
-        return F.substring_index(F.substring_index(plain_event, f'"{name}": "', -1), '"', 1)
-    digits = F.substring_index(F.substring_index(plain_event, f'"{name}": ', -1), ",", 1)
-    return digits.try_cast("bigint")
+        return parts[place + 2]
+    return F.btrim(parts[place + 1], F.lit(":, ")).try_cast("bigint")

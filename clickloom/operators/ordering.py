@@ -1,15 +1,39 @@
 """Order-dependent operations that never put a whole key, or a whole table, into one task."""
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import ColumnOrName, as_column
+from clickloom.functions.columns import ColumnOrName, as_column, floor_to
+from clickloom.functions.times import HOUR, seconds_between
+from clickloom.settings import shuffle_partitions
 from clickloom.workspace import checkpoint, materialize
 
 
+def with_recent_previous(
+    clicks: DataFrame, keys: Sequence[str], order: Sequence[str], reach_s: int
+) -> DataFrame:
+    """Add ``previous``: ``order`` of the key's preceding click, if at most ``reach_s`` earlier.
+
+    ``order`` starts with ``event_time``. Each hour is sorted on its own, together with the clicks
+    from the end of the hour before that are within reach of it.
+    """
+    second, length_s = F.unix_seconds("event_time"), max(HOUR, reach_s)
+    stretches = F.sequence(floor_to(second, length_s), second + reach_s, F.lit(length_s))
+    within = Window.partitionBy("_stretch", *keys).orderBy(*order)
+    in_reach = seconds_between("previous.event_time", "event_time") <= reach_s
+    return (
+        clicks.withColumn("_stretch", F.explode_outer(stretches))
+        .withColumn("previous", F.lag(F.struct(*order)).over(within))
+        .where(second >= F.col("_stretch"))
+        .withColumn("previous", F.when(in_reach, F.col("previous")))
+        .drop("_stretch")
+    )
+
+
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
@@ -17,7 +41,7 @@ def with_previous(
     stretch: ColumnOrName,
     columns: Sequence[str],
 ) -> DataFrame:
-    """Add ``previous``: ``columns`` of the key's preceding row as a struct, null for its first.
+    """Add ``previous``: ``columns`` of the key's preceding row, however far back that is.
 
     ``stretch`` cuts each key's order into unbroken parts, such as hours. Neighbours are found per
     stretch; only the first and last row of each stretch are then brought together by key. Rows
@@ -37,38 +61,21 @@ def with_next(
     return _with_neighbour(rows, keys, order, stretch, columns, "next", -1)
 
 
-def _with_neighbour(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    stretch: ColumnOrName,
-    columns: Sequence[str],
-    name: str,
-    offset: int,
+def with_range_no(
+    rows: DataFrame, order: Sequence[ColumnOrName], folder: str | None = None
 ) -> DataFrame:
-    within = Window.partitionBy(*keys, "_stretch").orderBy(*order)
-    across = Window.partitionBy(*keys).orderBy(*order)
-    neighbour = F.lag(F.struct(*columns), offset)
-    marked = rows.withColumn("_stretch", as_column(stretch)).withColumns(
-        {
-            name: neighbour.over(within),
-            "_far_edge": F.lag(F.lit(False), -offset, True).over(within),
-        }
-    )
-    at_edge = F.col(name).isNull() | F.col("_far_edge")
-    edges = marked.where(at_edge).withColumn(name, F.coalesce(name, neighbour.over(across)))
-    return marked.where(~at_edge).unionByName(edges).drop("_stretch", "_far_edge")
-
-
-def with_range_no(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Add ``range_no``, which cuts ``order`` into ascending parts of about equal size.
 
-    Spark picks the cuts from a sample, so the result is stored to keep them fixed. Use it where no
-    time period is sure to split the data, as in a flood within one second.
+    Spark picks the cuts from a sample, so the result is stored, in ``folder`` if given, to keep
+    them fixed. Use it where no time period is sure to split the data, as in a one-second flood.
     """
-    return materialize(
-        rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
-    )
+    ranged = rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
+    return materialize(ranged, folder)
+
+
+def one_task_per_range(ranged: DataFrame) -> DataFrame:
+    """Partition by ``range_no`` itself; hashing it would give some tasks several ranges."""
+    return ranged.repartitionById(shuffle_partitions(ranged.sparkSession), "range_no")
 
 
 def with_row_no(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -88,27 +95,68 @@ def with_row_no(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 
 
 def with_max_before(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add, as ``name``, the largest non-null integer ``value`` among all earlier rows."""
-    ranged = with_range_no(rows, order)
-    ranges = _per_range(ranged, F.max(value).alias("highest"))
-    carried, highest = {}, None
-    for part in ranges:
-        carried[part["range_no"]] = highest
-        highest = max((v for v in (highest, part["highest"]) if v is not None), default=None)
+    """Add, as ``name``, the largest ``value`` (an integer, never null) of all earlier rows."""
+    ranged, in_range, in_earlier_ranges = _fold_ranges(rows, order, F.max(value), max)
+    return ranged.withColumn(name, F.greatest(in_range, in_earlier_ranges)).drop("range_no")
+
+
+def with_sum_before(
+    rows: DataFrame, order: Sequence[str], value: str, name: str, folder: str | None = None
+) -> DataFrame:
+    """Add, as ``name``, the sum of ``value`` (an integer, never null) over all earlier rows."""
+    ranged, *parts = _fold_ranges(rows, order, F.sum(value), operator.add, folder)
+    in_range, in_earlier_ranges = (F.coalesce(part, F.lit(0)) for part in parts)
+    return ranged.withColumn(name, in_range + in_earlier_ranges).drop("range_no")
+
+
+def _with_neighbour(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    stretch: ColumnOrName,
+    columns: Sequence[str],
+    name: str,
+    offset: int,
+) -> DataFrame:
+    within = Window.partitionBy("_stretch", *keys).orderBy(*order)
+    across = Window.partitionBy(*keys).orderBy(*order)
+    neighbour = F.lag(F.struct(*columns), offset)
+    marked = rows.withColumn("_stretch", as_column(stretch)).withColumns(
+        {
+            name: neighbour.over(within),
+            "_far_edge": F.lag(F.lit(False), -offset, True).over(within),
+        }
+    )
+    at_edge = F.col(name).isNull() | F.col("_far_edge")
+    edges = marked.where(at_edge).withColumn(name, F.coalesce(name, neighbour.over(across)))
+    return marked.where(~at_edge).unionByName(edges).drop("_stretch", "_far_edge")
+
+
+def _fold_ranges(
+    rows: DataFrame,
+    order: Sequence[str],
+    aggregate: Column,
+    combine: Callable[[int, int], int],
+    folder: str | None = None,
+) -> tuple[DataFrame, Column, Column]:
+    """The rows in ranges, and ``aggregate`` over the earlier rows in and before a row's range."""
+    ranged = with_range_no(rows, order, folder)
+    ranges = _per_range(ranged, aggregate.alias("value"))
+    so_far = accumulate((part["value"] for part in ranges), combine)
+    carried = {part["range_no"]: value for part, value in zip(ranges[1:], so_far, strict=False)}
     earlier = (
         Window.partitionBy("range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     )
-    before = F.greatest(F.max(value).over(earlier), _of_range(carried))
-    return ranged.withColumn(name, before).drop("range_no")
+    return one_task_per_range(ranged), aggregate.over(earlier), _of_range(carried)
 
 
-def _per_range(ranged: DataFrame, *measures: Column) -> list:
+def _per_range(ranged: DataFrame, *measures: Column) -> list[Row]:
     """One summary row per range, in order: no more rows than there are shuffle partitions."""
     summaries = ranged.groupBy("range_no").agg(*measures).collect()
     return sorted(summaries, key=lambda summary: summary["range_no"])
 
 
-def _of_range(values: dict[int, int | None]) -> Column:
-    """The integer that ``values`` holds for each row's range."""
+def _of_range(values: dict[int, int]) -> Column:
+    """The integer that ``values`` holds for each row's range, or null."""
     listed = ",".join(str(values.get(no)) for no in range(max(values, default=0) + 1))
     return F.get(F.split(F.lit(listed), ",").try_cast("array<bigint>"), "range_no")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import floor_to, one_if
-from clickloom.functions.times import DAY, HOUR, MINUTE
-from clickloom.operators.activity import CLICK, COUNTERS, VIEW, timed_events
-from clickloom.operators.ordering import with_previous, with_range_no
+from clickloom.functions.times import HOUR, MINUTE
+from clickloom.operators.activity import COUNTERS, count_by_second, timed_events
+from clickloom.operators.ordering import one_task_per_range, with_range_no
 
 MAX_GAP_S = 300
 
@@ -25,34 +25,24 @@ def address_timing(events: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
     """Per address: its counters, the most events in any 60 seconds, and statistics of its gaps.
 
     Gaps are the differences of consecutive times up to ``max_gap_s``, zeros included. Events are
-    totalled per second and read a day at a time, each day with the end of the one before it.
+    totalled per second and read an hour at a time, each hour with the end of the one before it.
     """
-    if max_gap_s > DAY:
-        raise ValueError("gaps of over a day cannot be measured")
     second, calls = F.col("unix_time"), F.col("calls")
-    days = F.sequence(
-        floor_to(second, DAY), floor_to(second + max(max_gap_s, MINUTE), DAY), F.lit(DAY)
-    )
-    in_order = Window.partitionBy("ip", "day").orderBy(second)
+    hours = F.sequence(floor_to(second, HOUR), second + max(max_gap_s, MINUTE), F.lit(HOUR))
+    in_order = Window.partitionBy("ip", "hour").orderBy(second)
     calls_so_far = F.sum(calls).over(in_order)
     calls_long_ago = F.sum(calls).over(in_order.rangeBetween(Window.unboundedPreceding, -MINUTE))
     pause = second - F.lag(second).over(in_order)
     seconds = (
-        timed_events(events)
-        .groupBy("ip", second)
-        .agg(
-            F.count("*").alias("calls"),
-            F.sum(one_if(F.col("event_type") == CLICK)).alias("click_count"),
-            F.sum(one_if(F.col("event_type") == VIEW)).alias("view_count"),
-        )
-        .withColumn("day", F.explode_outer(days))
+        count_by_second(timed_events(events))
+        .withColumn("hour", F.explode_outer(hours))
         .withColumns(
             {
                 "last_60s": calls_so_far - F.coalesce(calls_long_ago, F.lit(0)),
                 "gap": F.when(pause <= max_gap_s, pause),
             }
         )
-        .where(second >= F.col("day"))
+        .where(second >= F.col("hour"))
     )
     gaps = F.sum(calls - 1) + F.count("gap")
     gap = F.coalesce("gap", F.lit(0))
@@ -67,22 +57,32 @@ def address_timing(events: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
 
 
 def category_hopping(events: DataFrame) -> DataFrame:
-    """Per address: its distinct categories, and how often one event's differs from the last."""
-    order = ["unix_time", "event_id"]
-    located = (
-        timed_events(events)
-        .where(F.col("category_id").isNotNull())
-        .select("ip", *order, "category_id")
-    )
-    ranged = with_range_no(located, ["ip", *order])
-    return (
-        with_previous(ranged, ["ip"], order, "range_no", ["category_id"])
-        .groupBy("ip")
+    """Per address: its distinct categories, and how often one event's differs from the last.
+
+    Events are ordered within ranges of equal size, so even a flood in one second is spread out.
+    Each range then reports its first and last category, which settles the switches between ranges.
+    """
+    order, category = ["unix_time", "event_id"], F.col("category_id")
+    located = timed_events(events).where(category.isNotNull()).select("ip", *order, category)
+    in_range = Window.partitionBy("ip", "range_no").orderBy(*order)
+    left_at = F.lag("last_category").over(Window.partitionBy("ip").orderBy("range_no"))
+    switches = (
+        one_task_per_range(with_range_no(located, ["ip", *order]))
+        .withColumns(
+            {"before": F.lag(category).over(in_range), "after": F.lead(category).over(in_range)}
+        )
+        .groupBy("ip", "range_no")
         .agg(
-            F.count_distinct("category_id").alias("categories"),
-            F.count_if(F.col("previous.category_id") != F.col("category_id")).alias("switches"),
+            F.count_if(F.col("before") != category).alias("inside"),
+            F.max(F.when(F.col("before").isNull(), category)).alias("first_category"),
+            F.max(F.when(F.col("after").isNull(), category)).alias("last_category"),
         )
+        .withColumn("on_entry", one_if(left_at != F.col("first_category")))
+        .groupBy("ip")
+        .agg(F.sum(F.col("inside") + F.col("on_entry")).alias("switches"))
     )
+    categories = located.groupBy("ip").agg(F.count_distinct(category).alias("categories"))
+    return categories.join(switches, "ip")
 
 
 def find_spikes(

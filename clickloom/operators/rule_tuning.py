@@ -1,10 +1,10 @@
 """What the bot rules flag under other thresholds, clocks or verdicts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import holds, sum_if
@@ -83,22 +83,28 @@ def score_rules(
         .groupBy("ip")
         .agg(*[F.bool_or(fires).alias(name) for name, fires in checks.items()])
     )
-    bot = F.col("is_bot")
+    judged = verdicts.join(flags, "ip", "left")
+    return confusion_matrices(judged, {name: F.col(name) for name in checks}, "rule_name")
+
+
+def confusion_matrices(judged: DataFrame, flags: Mapping[object, Column], name: str) -> DataFrame:
+    """One row for each of ``flags``, labelled in ``name``: how it fares against ``is_bot``.
+
+    A null flag is not raised, and rows with a null ``is_bot`` are not counted.
+    """
+    bot, hits = F.col("is_bot"), F.col("true_pos")
     matrices = [
         F.struct(
-            F.lit(name).alias("rule_name"),
-            F.count_if(F.col(name) & bot).alias("true_pos"),
-            F.count_if(F.col(name) & ~bot).alias("false_pos"),
-            F.count_if(~holds(F.col(name)) & bot).alias("false_neg"),
-            F.count_if(~holds(F.col(name)) & ~bot).alias("true_neg"),
+            F.lit(label).alias(name),
+            F.count_if(flag & bot).alias("true_pos"),
+            F.count_if(flag & ~bot).alias("false_pos"),
+            F.count_if(~holds(flag) & bot).alias("false_neg"),
+            F.count_if(~holds(flag) & ~bot).alias("true_neg"),
         )
-        for name in checks
+        for label, flag in flags.items()
     ]
-    hits = F.col("true_pos")
     return (
-        verdicts.where(bot.isNotNull())
-        .join(flags, "ip", "left")
-        .agg(F.array(*matrices).alias("matrices"))
+        judged.agg(F.array(*matrices).alias("matrices"))
         .select(F.inline("matrices"))
         .withColumns(
             {

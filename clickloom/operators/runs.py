@@ -11,12 +11,12 @@ One summary row per hour then tells which pieces continue across the hour's edge
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import holds, one_if
+from clickloom.functions.columns import holds, one_if, sum_if
 from clickloom.functions.times import HOUR, period_start, seconds_between
-from clickloom.operators.joins import join_null_safe
 from clickloom.operators.sessions import SESSION_KEYS
 
-_HOUR_KEYS = (*SESSION_KEYS, "hour")
+# ``key`` is the user and category as a struct, in which null matches null when joined.
+_KEY_HOUR = ["hour", "key"]
 _LONGEST_ARRAY = 100_000
 
 
@@ -26,32 +26,19 @@ def cut_product_runs(clicks: DataFrame) -> DataFrame:
     A run ends when the next starts. The last one ends at its last click, or has no end if that is
     its only click. ``ends_blank`` tells whether its last click has no product.
     """
-    pieces = _hourly_pieces(clicks)
-    runs = (
-        join_null_safe(pieces, _link_hours(pieces), _HOUR_KEYS, "left")
-        .withColumn("next_start", F.coalesce("next_start", "next_hour_start"))
-        .groupBy(*SESSION_KEYS, (F.col("run_offset") + F.col("piece_no")).alias("run_no"))
-        .agg(
-            F.max("product").alias("product"),
-            F.min("run_start").alias("run_start"),
-            F.when(
-                (F.count("next_start") > 0) | (F.sum("event_count") > 1),
-                F.max(F.coalesce("next_start", "last_event")),
-            ).alias("run_end"),
-            F.sum("event_count").alias("event_count"),
-            F.bool_or("ends_blank").alias("ends_blank"),
-            F.max("instant_runs").alias("instant_runs"),
-        )
-    )
-    return _spell_out_instant_runs(runs).select(
-        *SESSION_KEYS,
+    # One shuffle of the pieces serves both the hourly summaries and the join with them.
+    pieces = _hourly_pieces(clicks).repartition(*_KEY_HOUR)
+    runs = _split_off_repeated_blanks(_complete_pieces(pieces, _link_hours(pieces)))
+    end = F.coalesce("next_start", F.when(F.col("event_count") > 1, F.col("last_event")))
+    return runs.select(
+        "key.*",
         "run_no",
         "product",
         "run_start",
-        "run_end",
-        seconds_between("run_start", "run_end").alias("duration_s"),
+        end.alias("run_end"),
+        seconds_between("run_start", end).alias("duration_s"),
         "event_count",
-        "ends_blank",
+        (F.col("blanks") > 0).alias("ends_blank"),
     )
 
 
@@ -99,88 +86,116 @@ def _continues(product_before: Column, product: Column) -> Column:
     return holds(F.coalesce(product, product_before) == product_before)
 
 
-def _distinct_steps(clicks: DataFrame) -> DataFrame:
-    """Clicks with their copies collapsed, into two rows where the product is missing.
+def _runs_in(blanks: str) -> Column:
+    """Each further copy of a piece's closing blank follows a blank, and so is a run of its own."""
+    return F.greatest(blanks, F.lit(1))
 
-    Every further copy of such a click is a run of its own. The second row is the last of these
-    runs, and ``instant_runs`` counts the ones before it, which all last no time.
-    """
-    blank, copies, repeat = F.col("product").isNull(), F.col("copies"), F.col("repeat")
+
+def _hourly_pieces(clicks: DataFrame) -> DataFrame:
+    """The runs that each hour would have on its own, with copies of a click collapsed first."""
+    keys = ["hour", *SESSION_KEYS]
+    in_order = Window.partitionBy(*keys).orderBy("event_time", "product")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_piece = Window.partitionBy(*keys).orderBy("piece_no")
+    blank = F.col("product").isNull()
+    piece = F.struct(
+        (F.sum(_runs_in("blanks")).over(by_piece) - _runs_in("blanks")).alias("runs_before"),
+        F.lead("run_start").over(by_piece).alias("next_start"),
+        F.col("run_product").alias("product"),
+        "run_start",
+        "last_event",
+        "event_count",
+        "blanks",
+    )
     return (
         clicks.where(F.col("event_time").isNotNull())
         .groupBy(*SESSION_KEYS, "event_time", "product")
         .agg(F.count("*").alias("copies"))
-        .withColumn(
-            "repeat",
-            F.explode_outer(
-                F.when(blank & (copies > 1), F.lit([False, True])).otherwise(F.lit([False]))
-            ),
+        .withColumn("hour", period_start("event_time", HOUR))
+        .withColumn("before", F.lag("product").over(in_order))
+        .withColumn("opens", one_if(~_continues(F.col("before"), F.col("product"))))
+        .withColumn("piece_no", F.sum("opens").over(so_far))
+        .groupBy(*keys, "piece_no", F.coalesce("product", "before").alias("run_product"))
+        .agg(
+            F.min("event_time").alias("run_start"),
+            F.max("event_time").alias("last_event"),
+            F.sum(F.when(blank, 1).otherwise(F.col("copies"))).alias("event_count"),
+            sum_if(blank, "copies").alias("blanks"),
         )
+        .select("hour", F.struct(*SESSION_KEYS).alias("key"), piece.alias("piece"))
+    )
+
+
+def _link_hours(pieces: DataFrame) -> DataFrame:
+    """Per key and hour: the run ``carried`` into it, its first run number, and what follows it."""
+    in_order = Window.partitionBy("key").orderBy("hour")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    left_open = F.lag(F.when(F.col("tail.blanks") == 0, F.col("tail.product"))).over(in_order)
+    hours = (
+        pieces.groupBy(*_KEY_HOUR)
+        .agg(F.min("piece").alias("head"), F.max("piece").alias("tail"))
         .withColumns(
             {
-                "event_count": F.when(blank, 1).otherwise(copies),
-                "instant_runs": F.when(repeat, copies - 2).otherwise(0),
-                "hour": period_start("event_time", HOUR),
+                "open_product": left_open,
+                "tail_events": F.coalesce(F.sum("tail.event_count").over(earlier), F.lit(0)),
             }
         )
+        .withColumn("joined", _continues(F.col("open_product"), F.col("head.product")))
+    )
+    joined, runs = F.col("joined"), F.col("tail.runs_before") + _runs_in("tail.blanks")
+    # A run may fill whole hours, so its origin is the latest tail that was a new run.
+    is_new = ~joined | (F.col("tail.runs_before") > 0)
+    origin = F.last(F.when(is_new, F.struct("tail.run_start", "tail_events")), ignorenulls=True)
+    carried = F.struct(
+        F.col("open_product").alias("product"),
+        "origin.run_start",
+        (F.col("tail_events") - F.col("origin.tail_events")).alias("event_count"),
+    )
+    return hours.withColumn("origin", origin.over(earlier)).select(
+        *_KEY_HOUR,
+        F.when(joined, carried).alias("carried"),
+        (F.sum(runs - one_if(joined)).over(in_order) - runs).alias("first_run_no"),
+        F.lead("head.run_start").over(in_order).alias("next_hour_start"),
+        F.lead(joined, default=False).over(in_order).alias("goes_on"),
     )
 
 
-def _hourly_pieces(clicks: DataFrame) -> DataFrame:
-    """The runs that each hour would have on its own, numbered from 1."""
-    hour = Window.partitionBy(*_HOUR_KEYS)
-    in_order = hour.orderBy("event_time", "product", "repeat")
-    before = F.lag("product").over(in_order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _complete_pieces(pieces: DataFrame, links: DataFrame) -> DataFrame:
+    """The last piece of each run, extended back over the run's pieces in earlier hours."""
+    carried = F.when(F.col("piece.runs_before") == 0, F.col("carried"))
+    carried_events = F.coalesce(carried["event_count"], F.lit(0))
     return (
-        _distinct_steps(clicks)
-        .withColumn("before", before)
-        .withColumn("opened", one_if(~_continues(F.col("before"), F.col("product"))))
-        .withColumn("piece_no", F.sum(F.col("opened") + F.col("instant_runs")).over(so_far))
-        .groupBy(*_HOUR_KEYS, "piece_no", F.coalesce("product", "before").alias("run_product"))
-        .agg(
-            F.min("event_time").alias("run_start"),
-            F.max("event_time").alias("last_event"),
-            F.sum("event_count").alias("event_count"),
-            F.bool_or(F.col("product").isNull()).alias("ends_blank"),
-            F.max("instant_runs").alias("instant_runs"),
+        pieces.join(links, _KEY_HOUR, "left")
+        .where(F.col("piece.next_start").isNotNull() | ~F.col("goes_on"))
+        .select(
+            "key",
+            (F.col("first_run_no") + F.col("piece.runs_before")).alias("run_no"),
+            F.coalesce(carried["product"], "piece.product").alias("product"),
+            F.coalesce(carried["run_start"], "piece.run_start").alias("run_start"),
+            F.coalesce("piece.next_start", "next_hour_start").alias("next_start"),
+            (carried_events + F.col("piece.event_count")).alias("event_count"),
+            "piece.last_event",
+            "piece.blanks",
         )
-        .withColumnRenamed("run_product", "product")
-        .withColumn("next_start", F.lead("run_start").over(hour.orderBy("piece_no")))
-    )
-
-
-def _link_hours(pieces: DataFrame) -> DataFrame:
-    """Per hour: what turns its piece numbers into run numbers, and the next hour's first time."""
-    left_open = F.col("next_start").isNull() & ~F.col("ends_blank")
-    hours = pieces.groupBy(*_HOUR_KEYS).agg(
-        F.min("run_start").alias("first_event"),
-        F.max("piece_no").alias("pieces"),
-        F.max(F.when(F.col("piece_no") == 1, F.col("product"))).alias("first_product"),
-        F.max(F.when(left_open, F.col("product"))).alias("last_product"),
-    )
-    in_order = Window.partitionBy(*SESSION_KEYS).orderBy("hour")
-    joined = one_if(_continues(F.lag("last_product").over(in_order), F.col("first_product")))
-    runs_so_far = F.sum(F.col("pieces") - F.col("joined")).over(in_order)
-    return hours.withColumn("joined", joined).select(
-        *_HOUR_KEYS,
-        (runs_so_far - F.col("pieces") - 1).alias("run_offset"),
-        F.lead("first_event").over(in_order).alias("next_hour_start"),
     )
 
 
-def _spell_out_instant_runs(runs: DataFrame) -> DataFrame:
-    """Add a row for each of ``instant_runs``; counting in two levels keeps the arrays short."""
-    chunks = F.sequence(F.lit(0), "instant_runs", F.lit(_LONGEST_ARRAY))
-    steps = F.sequence("chunk", F.least(F.col("chunk") + _LONGEST_ARRAY - 1, "instant_runs"))
-    back = F.col("steps_back")
+def _split_off_repeated_blanks(runs: DataFrame) -> DataFrame:
+    """Add the runs that :func:`_runs_in` counts; counting in two levels keeps the arrays short."""
+    repeat, repeats = F.col("repeat"), _runs_in("blanks") - 1
+    chunks = F.sequence(F.lit(0), repeats, F.lit(_LONGEST_ARRAY))
+    in_chunk = F.sequence("chunk", F.least(F.col("chunk") + _LONGEST_ARRAY - 1, repeats))
+    blank_time = F.col("last_event")
     return (
         runs.withColumn("chunk", F.explode_outer(chunks))
-        .withColumn("steps_back", F.explode_outer(steps))
+        .withColumn("repeat", F.explode_outer(in_chunk))
         .withColumns(
             {
-                "run_no": F.col("run_no") - back,
-                "run_end": F.when(back > 0, F.col("run_start")).otherwise(F.col("run_end")),
+                "run_no": F.col("run_no") + repeat,
+                "product": F.when(repeat == 0, F.col("product")),
+                "run_start": F.when(repeat == 0, F.col("run_start")).otherwise(blank_time),
+                "event_count": F.when(repeat == 0, F.col("event_count")).otherwise(1),
+                "next_start": F.when(repeat == repeats, F.col("next_start")).otherwise(blank_time),
             }
         )
     )

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import holds
+from clickloom.functions.columns import holds, one_if
 from clickloom.functions.rules import DEFAULT_RULES, BotRules
 from clickloom.functions.times import DAY, MINUTE, period_start, utc_day
 from clickloom.operators.anchored import LENGTH_S, anchor_clicks
@@ -17,7 +17,8 @@ from clickloom.operators.sessions import (
     total_sessions,
 )
 
-# The duration buckets, in minutes, and the report column of each.
+# The duration buckets: their bounds, their labels in minutes, and the report column of each.
+SHORT_S, LONG_S = 60, 300
 SHORT, MEDIUM, LONG = "<1", "1 to 5", ">5"
 BUCKET_COLUMNS = {SHORT: "users_under_1", MEDIUM: "users_1_to_5", LONG: "users_over_5"}
 
@@ -42,19 +43,15 @@ def mean_durations(sessions: DataFrame) -> DataFrame:
     )
 
 
-def bucket_users(sessions: DataFrame, short_s: int = 60, long_s: int = 300) -> DataFrame:
+def bucket_users(sessions: DataFrame, short_s: int = SHORT_S, long_s: int = LONG_S) -> DataFrame:
     """Label each user in each category by the sum of their distinct session durations.
 
     Both bounds belong to the middle bucket. A user with no duration at all counts as long.
     """
-    total = F.col("total_s")
     return (
         sessions.groupBy("category", "user_id")
         .agg(F.sum_distinct("duration_s").alias("total_s"))
-        .withColumn(
-            "duration_bucket",
-            F.when(total < short_s, SHORT).when(total <= long_s, MEDIUM).otherwise(LONG),
-        )
+        .withColumn("duration_bucket", _bucket_of(F.col("total_s"), short_s, long_s))
     )
 
 
@@ -68,6 +65,26 @@ def pivot_buckets(buckets: DataFrame) -> DataFrame:
     )
 
 
+def category_report(sessions: DataFrame) -> DataFrame:
+    """Per category: all its sessions, their mean distinct duration and the users per bucket."""
+    bucket, known = _bucket_of(F.col("total_s")), one_if(F.col("user_id").isNotNull())
+    users = [F.sum(F.when(bucket == of, known)).alias(name) for of, name in BUCKET_COLUMNS.items()]
+    return (
+        sessions.groupBy(*SESSION_KEYS)
+        .agg(
+            F.count("*").alias("sessions"),
+            F.sum_distinct("duration_s").alias("total_s"),
+            F.count_distinct("duration_s").alias("durations"),
+        )
+        .groupBy("category")
+        .agg(
+            F.sum("sessions").alias("sessions"),
+            F.try_divide(F.sum("total_s"), F.sum("durations")).alias("avg_duration_s"),
+            *users,
+        )
+    )
+
+
 def active_time_percentiles(
     sessions: DataFrame, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
@@ -186,6 +203,20 @@ def daily_metrics(sessions: DataFrame) -> DataFrame:
     )
 
 
+def retention_cohorts(clicks: DataFrame) -> DataFrame:
+    """Of the users first seen on each UTC day, how many were active so many ``days_later``."""
+    day = utc_day(F.unix_seconds("event_time")).alias("day")
+    cohort_size = F.max("users").over(Window.partitionBy("cohort_day"))
+    return (
+        clicks.select("user_id", day)
+        .distinct()
+        .withColumn("cohort_day", F.min("day").over(Window.partitionBy("user_id")))
+        .groupBy("cohort_day", F.datediff("day", "cohort_day").alias("days_later"))
+        .agg(F.count("*").alias("users"))
+        .withColumn("retention", F.col("users") / cohort_size)
+    )
+
+
 def peak_concurrency(sessions: DataFrame) -> DataFrame:
     """Per category and UTC day, the most sessions open at a second in which one starts.
 
@@ -254,3 +285,7 @@ def stats_without_users(sessions: DataFrame, flagged: DataFrame) -> DataFrame:
             (F.sum(F.when(clean, F.col("active_s"))) / clean_sessions).alias("clean_avg_active_s"),
         )
     )
+
+
+def _bucket_of(total_s: Column, short_s: int = SHORT_S, long_s: int = LONG_S) -> Column:
+    return F.when(total_s < short_s, SHORT).when(total_s <= long_s, MEDIUM).otherwise(LONG)

@@ -19,6 +19,9 @@ from clickloom.operators.joins import join_null_safe
 
 GAP_S = 300
 SESSION_KEYS = ("user_id", "category")
+# The columns that identify a slot and a session.
+SLOT = ("slot", *SESSION_KEYS)
+SESSION = (*SESSION_KEYS, "session_id")
 
 
 def complete_clicks(clicks: DataFrame, *also: str) -> DataFrame:
@@ -127,7 +130,7 @@ def assign_sessions(
         F.max("reach").over(session).alias("session_end"),
     )
     slotted = clicks.withColumn("slot", slot_of(gap_s))
-    return join_null_safe(slotted, bounds, [*keys, "slot"], "left").drop("slot")
+    return join_null_safe(slotted, bounds, ["slot", *keys], "left").drop("slot")
 
 
 def extend_sessions(sessions: DataFrame, clicks: DataFrame, gap_s: int = GAP_S) -> DataFrame:

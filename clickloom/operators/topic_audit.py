@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions import json_text
-from clickloom.operators.messages import EVENT_FIELDS, MESSAGE_KEY, is_plain_event
+from clickloom.functions.columns import floor_to, one_if
+from clickloom.operators.messages import EVENT_FIELDS, is_plain_event
 from clickloom.operators.ordering import with_previous
 
-_STRETCH_BITS = 18
+_WORD_OFFSETS = 64
+_STRETCH_OFFSETS = 1024 * _WORD_OFFSETS
 
 
 def field_census(messages: DataFrame) -> DataFrame:
@@ -33,22 +35,33 @@ def field_census(messages: DataFrame) -> DataFrame:
 
 
 def audit_offsets(messages: DataFrame) -> DataFrame:
-    """Per topic partition: its offset range, the redelivered records and the holes in the range."""
+    """Per topic partition: its offset range, the redelivered records and the holes in the range.
+
+    Offsets are packed into 64-bit words before the shuffle. A hole is then a run of zeros inside a
+    word, or lies between the last offset of one word and the first of the next.
+    """
     partition, offset = ["topic", "partition_no"], F.col("offset_no")
-    offsets = with_previous(
-        messages.groupBy(*MESSAGE_KEY).count(),
-        partition,
-        ["offset_no"],
-        F.shiftright(offset, _STRETCH_BITS),
-        ["offset_no"],
-    )
-    skipped = F.coalesce(offset - F.col("previous.offset_no") - 1, F.lit(0))
-    return offsets.groupBy(*partition).agg(
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(offset, _WORD_OFFSETS))
+    words = messages.groupBy(*partition, floor_to(offset, _WORD_OFFSETS).alias("word")).agg(
         F.min(offset).alias("first_offset"),
         F.max(offset).alias("last_offset"),
-        F.sum("count").alias("deliveries"),
-        F.sum(F.col("count") - 1).alias("redeliveries"),
-        F.sum(skipped).alias("missing_offsets"),
-        F.count_if(skipped > 0).alias("gaps"),
-        F.max(skipped).alias("longest_gap"),
+        F.count("*").alias("deliveries"),
+        F.bit_or(bit).alias("present"),
+    )
+    stretch = floor_to("word", _STRETCH_OFFSETS)
+    holes = F.regexp_extract_all(F.btrim(F.bin("present"), F.lit("0")), F.lit("(0+)"))
+    skipped = F.coalesce(F.col("first_offset") - F.col("previous.last_offset") - 1, F.lit(0))
+    distinct = F.sum(F.bit_count("present"))
+    return (
+        with_previous(words, partition, ["word"], stretch, ["last_offset"])
+        .groupBy(*partition)
+        .agg(
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
+            F.sum("deliveries").alias("deliveries"),
+            (F.sum("deliveries") - distinct).alias("redeliveries"),
+            (F.max("last_offset") - F.min("first_offset") + 1 - distinct).alias("missing_offsets"),
+            F.sum(F.size(holes) + one_if(skipped > 0)).alias("gaps"),
+            F.max(F.greatest(F.length(F.array_max(holes)), skipped)).alias("longest_gap"),
+        )
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.jobs import alert_tables
-from clickloom.operators import alerts, lateness, rule_tuning
+from clickloom.operators import alerts, blocks, lateness, rule_tuning
 from clickloom.operators.activity import timed_events, window_activity
 from clickloom.sources.tables import read_table
 from clickloom.workspace import new_folder
@@ -51,6 +51,17 @@ def subnet_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.subnet_alerts(_events(spark, data_dir))
 
 
+def client_address_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts per client once padding, ports and proxies are stripped from its address."""
+    return alerts.client_alerts(_events(spark, data_dir))
+
+
+def block_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic of known bots, known people and others that ten-minute blocks would stop."""
+    verdicts = read_table(spark, data_dir, "ip_verdicts")
+    return blocks.measure_block_impact(_events(spark, data_dir), verdicts)
+
+
 def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that the stored alerts show coming back on three days or more."""
     return alerts.find_repeat_offenders(read_table(spark, data_dir, "alert_history"))

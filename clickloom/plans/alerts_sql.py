@@ -4,6 +4,7 @@ from clickloom.plans.sql_parts import (
     ALERT_MINUTES,
     ARRIVAL_MINUTE,
     TIMED_EVENTS,
+    anchored,
     floor_to,
     in_seconds,
     problem,
@@ -64,15 +65,47 @@ SELECT category_id, {floor_to("unix_time", 86400)} AS day_start, count(*) AS cal
 FROM {TIMED_EVENTS} LEFT JOIN {ALERT_MINUTES} USING (ip, window_start)
 GROUP BY category_id, day_start"""
 
+_FOUR_OCTETS = """len(parts) = 4
+    AND len([part FOR part IN parts IF try_cast(part AS UTINYINT)::VARCHAR = part]) = 4"""
+
 SUBNET_WINDOW_ALERTS = f"""
 SELECT array_to_string(parts[1:3], '.') || '.0/24' AS subnet, window_start, {problem()} AS problem,
     count(DISTINCT ip) AS ips, count(*) AS calls
 FROM (SELECT *, string_split(ip, '.') AS parts FROM {TIMED_EVENTS})
     ANTI JOIN {ALERT_MINUTES} USING (ip, window_start)
-WHERE len(parts) = 4
-    AND len([part FOR part IN parts IF try_cast(part AS UTINYINT)::VARCHAR = part]) = 4
+WHERE {_FOUR_OCTETS}
 GROUP BY subnet, window_start HAVING problem IS NOT NULL"""
 
+CLIENT_ADDRESS_ALERTS = rf"""
+WITH hops AS (
+    SELECT *, lower(trim(split_part(ip, ',', 1), ' ')) AS hop FROM {TIMED_EVENTS}
+), clients AS (
+    SELECT *, CASE WHEN regexp_full_match(hop, '[\d.]+:\d+') THEN split_part(hop, ':', 1)
+        WHEN regexp_full_match(hop, '\[[0-9a-f:]+\](:\d+)?') THEN split_part(hop[2:], ']', 1)
+        ELSE hop END AS client,
+        string_split(client, '.') AS parts
+    FROM hops
+)
+SELECT client AS ip, window_start, {problem()} AS problem, count(*) AS calls,
+    count(raised) = 0 AS missed
+FROM clients
+    LEFT JOIN (SELECT ip, window_start, 1 AS raised FROM {ALERT_MINUTES}) USING (ip, window_start)
+WHERE regexp_full_match(client, '([0-9a-f]{{0,4}}:){{2,7}}[0-9a-f]{{0,4}}') OR {_FOUR_OCTETS}
+GROUP BY client, window_start HAVING problem IS NOT NULL"""
+
+BLOCKS = f"""
+SELECT ip, anchor AS blocked_from, anchor + 600 AS blocked_until, count(*) - 1 AS suppressed
+FROM {anchored(f"(SELECT ip, window_start + 60 AS t FROM {ALERT_MINUTES})", "ip", 600)}
+GROUP BY ip, anchor"""
+
+BLOCK_IMPACT = f"""
+SELECT {floor_to("unix_time", 86400)} AS day_start, is_bot, count(DISTINCT e.ip) AS ips,
+    count(DISTINCT b.ip) AS blocked_ips, count(*) AS calls, count(b.ip) AS blocked_calls
+FROM {TIMED_EVENTS} e LEFT JOIN ip_verdicts v ON e.ip = v.ip
+    LEFT JOIN ({BLOCKS}) b
+    ON e.ip = b.ip AND unix_time >= blocked_from AND unix_time < blocked_until
+GROUP BY ALL"""
+
 REPEAT_OFFENDERS = f"""
 WITH alerts AS (
     SELECT ip, problem, {floor_to("sec", 60)} AS minute, {floor_to("sec", 86400)} // 86400 AS day,

@@ -1,4 +1,7 @@
-"""The file jobs, run on the files that the line tables hold."""
+"""Reading, checking and exporting files. The jobs run on the files that the line tables hold."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,22 +10,23 @@ from clickloom import filesystem
 from clickloom.jobs.click_files import check_click_files, export_sorted
 from clickloom.jobs.event_files import activity_table, load_event_files
 from clickloom.jobs.session_report import run_session_report
+from clickloom.operators.click_audit import find_spelling_variants, profile_export_delays
 from clickloom.schemas import ACTIVITY_TOPIC
+from clickloom.settings import sql_settings
 from clickloom.sinks.folders import read_folder
 from clickloom.sources.click_csv import read_click_csv
-from clickloom.sources.line_files import restore_click_csv, restore_files
+from clickloom.sources.line_files import restore_click_csv, restore_files, stream_lines
 from clickloom.sources.tables import read_for_parsing, read_table
-from clickloom.sources.tail import tail_files
 from clickloom.streaming.alerts import COUNTED_ALERTS
 from clickloom.streaming.clock import EventClock
 from clickloom.streaming.file_ingest import (
     FORWARDED_LINES,
-    run_files_to_alerts,
+    start_files_to_alerts,
     start_line_forwarding,
 )
 from clickloom.streaming.replay import BACKFILL_CLOCK, replay_settings
 from clickloom.streaming.run import StreamRun, wait_for
-from clickloom.workspace import new_folder, sql_settings, temporary_folder
+from clickloom.workspace import new_folder, temporary_folder
 
 
 def click_session_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +54,16 @@ def click_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_sorted(read_table(spark, data_dir, "shop_events"), new_folder(spark, "export"))
 
 
+def export_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each day's clicks are after each further daily export."""
+    return profile_export_delays(read_table(spark, data_dir, "shop_events"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names and accounts that come in another case, padding or Unicode form than usual."""
+    return find_spelling_variants(read_table(spark, data_dir, "shop_events"))
+
+
 def event_file_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the JSON event files and upsert them into the activity table."""
     output = new_folder(spark, "event-load")
@@ -62,9 +76,7 @@ def event_file_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_tail_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the event files and forward each line to a three-partition topic as a JSON string."""
     topic_folder = new_folder(spark, "topic")
-    with temporary_folder(spark) as scratch:
-        lines = tail_files(spark, _event_files(spark, data_dir, scratch))
-        run = StreamRun(f"{scratch}/progress")
+    with _event_line_stream(spark, data_dir) as (lines, run):
         wait_for(start_line_forwarding(lines, run, topic_folder, ACTIVITY_TOPIC))
     messages = read_folder(spark, topic_folder, FORWARDED_LINES)
     return messages.withColumn("payload", F.col("payload").cast("string"))
@@ -74,20 +86,18 @@ def file_to_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the event files through a topic of quoted lines to the bot rules."""
     output = new_folder(spark, "file-alerts")
     clock = EventClock(lateness_s=None, origin_s=BACKFILL_CLOCK.origin_s)
-    with temporary_folder(spark) as scratch:
-        files = _event_files(spark, data_dir, scratch)
-        with sql_settings(spark, replay_settings(spark, filesystem.size_in_bytes(spark, files))):
-            run_files_to_alerts(
-                spark,
-                files,
-                StreamRun(f"{scratch}/progress"),
-                topic_folder=f"{scratch}/topic",
-                topic=ACTIVITY_TOPIC,
-                alerts=f"{output}/alerts",
-                quarantine=f"{output}/dead_letters",
-                clock=clock,
-                drain=True,
-            )
+    with _event_line_stream(spark, data_dir) as (lines, run):
+        run.signal_end(spark)
+        queries = start_files_to_alerts(
+            lines,
+            run,
+            topic_folder=f"{output}/topic",
+            topic=ACTIVITY_TOPIC,
+            alerts=f"{output}/alerts",
+            quarantine=f"{output}/dead_letters",
+            clock=clock,
+        )
+        wait_for(queries)
     return read_folder(spark, f"{output}/alerts", COUNTED_ALERTS)
 
 
@@ -95,3 +105,11 @@ def _event_files(spark: SparkSession, data_dir: str, scratch: str) -> str:
     folder = f"{scratch}/files"
     restore_files(read_table(spark, data_dir, "activity_file_lines"), folder)
     return folder
+
+
+@contextmanager
+def _event_line_stream(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, StreamRun]]:
+    with temporary_folder(spark) as scratch:
+        files = _event_files(spark, data_dir, scratch)
+        with sql_settings(spark, replay_settings(spark, filesystem.size_in_bytes(spark, files))):
+            yield stream_lines(spark, files), StreamRun(f"{scratch}/progress")

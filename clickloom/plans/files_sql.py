@@ -1,7 +1,15 @@
 """The results of :mod:`clickloom.plans.files` in DuckDB SQL."""
 
 from clickloom.plans.sessions_sql import bucket_pivot
-from clickloom.plans.sql_parts import decoded, floor_to, in_seconds, problem, sessions
+from clickloom.plans.sql_parts import (
+    decoded,
+    floor_to,
+    in_seconds,
+    problem,
+    seconds,
+    sessions,
+    utc_day,
+)
 
 _CSV_LINES = r"""(
     SELECT file_name, line_no, trim(line_text, ' ') = '' AS is_blank, len(fields) AS width,
@@ -33,7 +41,8 @@ FROM ({bucket_pivot(_CSV_CLICKS)}) p JOIN (
 
 CLICK_FILE_QUALITY = f"""
 SELECT file_name, count(*) FILTER (kind <> 'header') AS data_lines,
-    count(*) FILTER (kind = 'blank') AS blank_lines, count(*) FILTER (kind = 'width') AS wrong_width,
+    count(*) FILTER (kind = 'blank') AS blank_lines,
+    count(*) FILTER (kind = 'width') AS wrong_width,
     count(*) FILTER (kind = 'time') AS bad_time, count(*) FILTER (kind = 'key') AS missing_key,
     count(*) FILTER (kind = 'good') AS good_lines,
     min(event_time) FILTER (kind = 'good') AS first_time,
@@ -51,6 +60,27 @@ SELECT row_number() OVER (ORDER BY event_time NULLS FIRST, user_id NULLS FIRST,
     category, product, user_id, event_time, event_type, count(*) AS copies
 FROM shop_events GROUP BY category, product, user_id, event_time, event_type"""
 
+EXPORT_DELAY_PROFILE = f"""
+SELECT click_day, days_late, count(*) AS clicks, count(*) FILTER (exports > 1) AS exported_again,
+    sum(clicks) OVER (PARTITION BY click_day ORDER BY days_late)
+        / sum(clicks) OVER (PARTITION BY click_day) AS complete_share
+FROM (
+    SELECT {utc_day(seconds("event_time"))} AS click_day,
+        (min(export_day) - click_day)::INT AS days_late, count(DISTINCT export_day) AS exports
+    FROM shop_events WHERE event_time IS NOT NULL
+    GROUP BY category, product, user_id, event_time, event_type)
+GROUP BY click_day, days_late"""
+
+SPELLING_VARIANTS = """
+SELECT column_name, spelling, count(*) AS clicks, first(spelling) OVER alike AS usual_spelling,
+    first(clicks) OVER alike AS usual_clicks
+FROM shop_events UNPIVOT (spelling FOR column_name IN (category, product, user_id, event_type))
+GROUP BY column_name, spelling
+WINDOW alike AS (
+    PARTITION BY column_name, lower(nfc_normalize(trim(spelling, ' ')))
+    ORDER BY clicks DESC, spelling)
+QUALIFY spelling <> usual_spelling"""
+
 EVENT_FILE_LOAD_JOB = f"""
 SELECT file_name, line_no, (dense_rank() OVER (ORDER BY file_name) << 38) + line_no AS id,
     event_type, ip, {in_seconds("unix_time")} AS unix_time, category_id

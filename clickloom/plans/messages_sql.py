@@ -51,7 +51,8 @@ SELECT topic, field_name, value_kind, count(*) AS messages, min(arrived_at) AS f
         OR (field_name IN ('unix_time', 'category_id') AND value_kind = 'number') AS declared
 FROM (
     SELECT *, CASE WHEN kind = 'VARCHAR' THEN 'string'
-        WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(kind) END AS value_kind
+        WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        ELSE lower(kind) END AS value_kind
     FROM (
         SELECT topic, arrived_at, unnest(json_keys(doc)) AS field_name,
             unnest(json_type(doc, '$.*')) AS kind

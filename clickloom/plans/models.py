@@ -34,6 +34,14 @@ def bot_classifier(
     )
 
 
+def bot_score_thresholds(
+    spark: SparkSession, data_dir: str, train_before: date = VERDICT_CUTOFF
+) -> DataFrame:
+    """The bot model's precision and recall at nine scores, on the verdicts it was not fitted to."""
+    later = read_table(spark, data_dir, "ip_verdicts").where(F.col("reviewed_on") >= train_before)
+    return addresses.sweep_score_thresholds(bot_classifier(spark, data_dir, train_before), later)
+
+
 def ip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each address's behaviour is, judged without any labels."""
     events = read_table(spark, data_dir, "activity_events")

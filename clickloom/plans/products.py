@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.operators import journeys, runs
+from clickloom.operators import journeys, product_paths, runs
 from clickloom.operators.co_views import co_viewed_products
 from clickloom.operators.sessions import complete_clicks
 from clickloom.sources.tables import read_table
@@ -35,7 +35,7 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often users move from one product to another within a session."""
-    return journeys.count_transitions(_known_clicks(spark, data_dir))
+    return product_paths.count_transitions(_known_clicks(spark, data_dir))
 
 
 def product_co_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +45,17 @@ def product_co_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each product is in the paths through the shop."""
-    return journeys.score_products_by_pagerank(_known_clicks(spark, data_dir))
+    return product_paths.score_products_by_pagerank(_known_clicks(spark, data_dir))
 
 
 def cart_reach_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the chance that browsing on from it reaches the cart."""
-    return journeys.cart_probabilities(_known_clicks(spark, data_dir))
+    return product_paths.cart_probabilities(_known_clicks(spark, data_dir))
+
+
+def cart_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carts that each product gets credit for: as the first seen, as the last, and evenly."""
+    return product_paths.attribute_carts(_known_clicks(spark, data_dir))
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,8 +134,26 @@ WITH RECURSIVE placed AS (
     UNION ALL
     SELECT c.step + 1, w.category, w.product, count(*),
         avg(CASE WHEN carts THEN 1 WHEN next_product IS NULL THEN 0 ELSE c.chance END)
-    FROM walks w JOIN chances c
-        ON w.category = c.category AND coalesce(if(carts, NULL, next_product), w.product) = c.product
+    FROM walks w JOIN chances c ON w.category = c.category
+        AND coalesce(if(carts, NULL, next_product), w.product) = c.product
     WHERE c.step < 20 GROUP BY c.step, w.category, w.product
 )
 SELECT category, product, observations, chance AS cart_probability FROM chances WHERE step = 20"""
+
+CART_ATTRIBUTION = f"""
+WITH placed AS (
+    SELECT *, row_number() OVER ({_SESSION} ORDER BY event_time, product, event_type NULLS FIRST)
+        AS place
+    FROM {_SESSION_CLICKS} WHERE product IS NOT NULL
+), walks AS (
+    SELECT *, min(place) FILTER (event_type = 'add to cart') OVER ({_SESSION}) AS cart_place
+    FROM placed QUALIFY place <= cart_place
+), touches AS (
+    SELECT category, product, min(place) = 1 AS entered, max(place) = cart_place AS carted,
+        1 / count(*) OVER ({_SESSION}) AS credit
+    FROM walks GROUP BY user_id, category, session_id, product, cart_place
+)
+SELECT category, product, count(*) FILTER (entered) AS first_touch,
+    count(*) FILTER (carted) AS last_touch, count(*) FILTER (NOT carted) AS assists,
+    sum(credit) AS even_credit
+FROM touches GROUP BY category, product"""

@@ -82,6 +82,11 @@ def daily_session_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_stats.daily_metrics(_known_sessions(spark, data_dir))
 
 
+def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users first seen on each day, the share that is back on each later day."""
+    return session_stats.retention_cohorts(complete_clicks(_clicks(spark, data_dir)))
+
+
 def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most sessions open at once, per category and day."""
     return session_stats.peak_concurrency(_known_sessions(spark, data_dir))

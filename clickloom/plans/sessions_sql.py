@@ -118,6 +118,18 @@ SELECT session_day, category, count(*) AS sessions, count(DISTINCT user_id) AS u
 FROM (SELECT *, min(session_day) OVER (PARTITION BY user_id, category) AS first_day FROM scoped)
 GROUP BY ALL"""
 
+USER_RETENTION_COHORTS = f"""
+WITH days AS (
+    SELECT user_id, {utc_day(seconds("event_time"))} AS day,
+        min(day) OVER (PARTITION BY user_id) AS cohort_day
+    FROM {KNOWN_CLICKS}
+), cohorts AS (
+    SELECT cohort_day, count(DISTINCT user_id) AS size FROM days GROUP BY cohort_day
+)
+SELECT cohort_day, (day - cohort_day)::INT AS days_later, count(DISTINCT user_id) AS users,
+    users / size AS retention
+FROM days JOIN cohorts USING (cohort_day) GROUP BY cohort_day, day, size"""
+
 PEAK_CONCURRENT_SESSIONS = f"""
 WITH spans AS MATERIALIZED {sessions(KNOWN_CLICKS)}, starts AS (
     SELECT a.category, a.first_sec, count(*) AS open_now

@@ -66,7 +66,7 @@ def sessions(clicks: str) -> str:
 
 
 def anchored(moments: str, keys: str, length: int) -> str:
-    """``moments``, distinct in ``keys`` and the integer ``t``, with ``session_no`` and ``anchor``."""
+    """``moments``, distinct in ``keys`` and ``t``, with their ``session_no`` and ``anchor``."""
     return f"""(
     WITH RECURSIVE keyed AS MATERIALIZED (
         SELECT *, dense_rank() OVER (ORDER BY {keys}) AS key_no FROM {moments}

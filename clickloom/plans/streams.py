@@ -67,7 +67,7 @@ def stream_health_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_window_counts_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls per address and closed minute in real arrival order; late events are dropped."""
     output = new_folder(spark, "window-counts")
-    health = HealthLog(spark, f"{output}/health")
+    health = HealthLog(spark, f"{output}/health", clock=BACKFILL_CLOCK)
     replay(
         _by_arrival(_events(spark, data_dir).dropna(subset=["ip", "unix_time"]), hours=12),
         partial(start_window_counts, counts=f"{output}/counts", clock=BACKFILL_CLOCK),
@@ -134,8 +134,9 @@ def stream_online_bot_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
         traffic, labels = stream.where(is_event), stream.where(~is_event).select(verdicts.columns)
         return start_bot_scoring(traffic, labels, run, f"{output}/models", f"{output}/scores")
 
-    # Each table keeps its own order, and the two advance side by side.
+    # Each table keeps its own order, and the verdicts follow one delivery behind the traffic.
     labels = in_order_of(verdicts, F.unix_date("reviewed_on"))
+    labels = labels.withColumn("delivery", F.col("delivery") + 1)
     replay(in_arrival_order(events).unionByName(labels, allowMissingColumns=True), job, drain=True)
     return read_folder(spark, f"{output}/scores", BOT_SCORES)
 

@@ -1,13 +1,11 @@
 """The results of :mod:`clickloom.plans.streams` in DuckDB SQL, as batch queries."""
 
-from clickloom.plans.alerts_sql import STORED_ALERTS
+from clickloom.plans.alerts_sql import BLOCKS, STORED_ALERTS
 from clickloom.plans.sql_parts import (
-    ALERT_MINUTES,
     ARRIVAL_MINUTE,
     DECODED_MESSAGES,
     KNOWN_CLICKS,
     TIMED_EVENTS,
-    anchored,
     anchored_clicks,
     floor_to,
     problem,
@@ -64,10 +62,7 @@ FROM (
 WHERE categories > 5 OR calls_so_far > 1000
 QUALIFY calls_so_far = min(calls_so_far) OVER (PARTITION BY ip, window_start)"""
 
-STREAM_IP_BLOCKLIST = f"""
-SELECT ip, anchor AS blocked_from, anchor + 600 AS blocked_until, count(*) - 1 AS suppressed
-FROM {anchored(f"(SELECT ip, window_start + 60 AS t FROM {ALERT_MINUTES})", "ip", 600)}
-GROUP BY ip, anchor"""
+STREAM_IP_BLOCKLIST = BLOCKS
 
 STREAM_CLICKS_WITHOUT_VIEW = f"""
 SELECT event_id, ip, category_id, unix_time FROM {TIMED_EVENTS} c

@@ -29,7 +29,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def write_once(rows: DataFrame, table: str, name: str, note: str | None = None) -> None:
-    """Write ``rows`` as the subfolder ``name`` unless it exists, with ``note`` in a ``_note`` file."""
+    """Write ``rows`` as the subfolder ``name`` unless it exists, and ``note`` along with them."""
     spark = rows.sparkSession
     if filesystem.exists(spark, f"{table}/{name}"):
         return
@@ -57,7 +57,8 @@ def append_missing(
     ``within`` is a condition that all of ``rows`` meet. It narrows the search of the table.
     """
     spark = rows.sparkSession
-    held = read_folder(spark, table, rows.schema)
+    # Spark reads an empty string back from a folder name as null.
+    held = read_folder(spark, table, rows.schema).fillna("", list(partition_by))
     if within is not None:
         held = held.where(within)
     missing = rows.join(held, list(key), "left_anti").select(*rows.columns)

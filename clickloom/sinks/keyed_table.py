@@ -105,7 +105,7 @@ class KeyedTable:
             self._write(content if retain is None else content.where(retain), version, _FULL, note)
 
     def accumulate(self, increments: DataFrame, version: int, peaks: Sequence[str] = ()) -> None:
-        """Add ``increments`` to the stored counters. The columns in ``peaks`` keep their maximum."""
+        """Add ``increments`` to the stored counters; those in ``peaks`` keep their maximum."""
         if not self._needed(version):
             self.upsert(increments, version)
             return

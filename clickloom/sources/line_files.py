@@ -18,25 +18,37 @@ _SEGMENT_PATH = r"^file_name=([^/]+)/first_line=(-?\d+)/"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file under ``folder``. A large file is read by many tasks."""
-    root = filesystem.qualified(spark, folder)
-    # Both scans of this plan see the same splits in the same order, and so the same positions.
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
-    )
-    relative = F.substr(_unescape(F.col("path")), F.lit(len(root) + 2))
-    blocks = index_blocks(lines, relative)
-    return number_lines(lines, blocks).select("file_name", "line_no", "line_text")
+    """Every line under ``folder``, without its LF or CRLF. A large file is read by many tasks."""
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    lines = with_position(_lines_by_block(text, folder))
+    without_break = F.regexp_replace("line_text", r"\r\z", "").alias("line_text")
+    return number_lines(lines, index_blocks(lines)).select("file_name", "line_no", without_break)
+
+
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow ``folder`` for files that appear complete; ``tail_files`` follows growing ones.
+
+    A row has its file's ``path`` as a relative URI, its split's ``block_start`` and ``line_text``.
+    """
+    folder = filesystem.make_folder(spark, folder)
+    text = spark.readStream.text(folder, lineSep="\n", recursiveFileLookup=True)
+    return _lines_by_block(text, folder)
+
 
+def with_position(lines: DataFrame) -> DataFrame:
+    """Add ``position``, which counts up along each block of freshly read lines.
 
-def index_blocks(lines: DataFrame, relative_path: Column) -> DataFrame:
+    Every scan of a plan sees the same splits in the same order, and so the same positions.
+    """
+    return lines.withColumn("position", F.monotonically_increasing_id())
+
+
+def index_blocks(lines: DataFrame) -> DataFrame:
     """One row per ``path`` and ``block_start`` of lines that know only their ``position``.
 
     It has the block's ``file_name``, its ``first_line_no`` and its number of ``lines``.
     """
+    relative_path = _unescape(F.col("path"))
     segment_file = F.nullif(F.regexp_extract(relative_path, _SEGMENT_PATH, 1), F.lit(""))
     segment_start = F.regexp_extract(relative_path, _SEGMENT_PATH, 2).try_cast("bigint")
     so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("block_start"))
@@ -63,10 +75,11 @@ def number_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def restore_files(lines: DataFrame, folder: str, segment_lines: int = SEGMENT_LINES) -> None:
     """Write a table of lines to a new folder, as segments of consecutive lines."""
-    part = ["file_name", divide_whole("line_no", segment_lines)]
+    part = ["file_name", "part"]
     rank = F.row_number().over(Window.partitionBy(*part).orderBy("line_no"))
     (
-        lines.withColumn("shift", F.col("line_no") - rank)
+        lines.withColumn("part", divide_whole("line_no", segment_lines))
+        .withColumn("shift", F.col("line_no") - rank)
         .withColumn("first_line", F.min("line_no").over(Window.partitionBy(*part, "shift")))
         .sortWithinPartitions("file_name", "first_line", "line_no")
         .select("file_name", "first_line", "line_text")
@@ -81,7 +94,18 @@ def restore_click_csv(lines: DataFrame, folder: str) -> None:
     # The low 33 bits of the id count the rows of a task.
     opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
     text = F.concat(F.when(opens_file, f"{HEADER}\n").otherwise(""), "line_text")
-    lines.where(F.col("line_no") != 1).select(text).write.option("maxRecordsPerFile", 0).text(folder)
+    records = lines.where(F.col("line_no") != 1).select(text)
+    records.write.option("maxRecordsPerFile", 0).text(folder)
+
+
+def _lines_by_block(text: DataFrame, folder: str) -> DataFrame:
+    root = filesystem.uri_path(text.sparkSession, folder)
+    path = F.col("_metadata.file_path")
+    return text.select(
+        F.substr(path, F.instr(path, root) + len(root)).alias("path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line_text"),
+    )
 
 
 def _unescape(text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The input tables, stored as ``<name>.parquet`` in one folder."""
+"""Parquet tables with declared schemas, read whole or followed as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,10 +10,16 @@ _SMALL_BYTES_PER_CORE = 4 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the ``TABLES``, whether it is a single file or a folder of them."""
+    """Read one of the ``TABLES`` from ``<name>.parquet``, a single file or a folder of them."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Follow the Parquet files that appear anywhere under ``folder``."""
+    reader = spark.readStream.schema(schema)
+    return reader.parquet(filesystem.make_folder(spark, folder), recursiveFileLookup=True)
+
+
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """As :func:`read_table`, but a table too small to be scanned in parallel is spread first.
 

@@ -1,6 +1,7 @@
 """A stream of the lines added to text files. Spark's own file source notices only new files."""
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,9 +22,9 @@ _LOOK_BACK_BYTES = 4096
 def tail_files(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Follow all files under ``folder`` as they appear and grow.
 
-    The stream's offset is the length of each file, and new bytes are read in parallel blocks. A row
-    has the file's relative ``path``, its ``block_start``, its ``position`` in the block and
-    ``line_text``. A line is delivered once its line break has been written.
+    The stream's offset is the length of each file, and new bytes are read in parallel blocks. A
+    line is delivered, in the columns of ``stream_lines``, once its line break has been written.
+    The files are read by Arrow, so they must be on a mounted path or a store that Arrow can open.
     """
     spark.dataSource.register(TailSource)
     reader = spark.readStream.format(TailSource.name()).option("block_bytes", block_bytes)
@@ -38,7 +39,7 @@ class TailSource(DataSource):
         return "file_tail"
 
     def schema(self) -> str:
-        return "path string, block_start bigint, position bigint, line_text string"
+        return "path string, block_start bigint, line_text string"
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
         return TailReader(self.options["path"], int(self.options["block_bytes"]))
@@ -87,9 +88,8 @@ class TailReader(DataSourceStreamReader):
                 lines = (_line_so_far(file, first) + whole).decode(errors="replace").split("\n")
             yield pa.record_batch(
                 {
-                    "path": pa.repeat(path, len(lines)),
+                    "path": pa.repeat(quote(path), len(lines)),
                     "block_start": pa.repeat(first, len(lines)),
-                    "position": pa.array(range(len(lines)), pa.int64()),
                     "line_text": pa.array(lines, pa.string()),
                 }
             )

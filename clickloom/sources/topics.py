@@ -6,8 +6,8 @@ Both have the columns of ``schemas.MESSAGES``, so every job can run on either.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom import filesystem
 from clickloom.schemas import MESSAGES
+from clickloom.sources.tables import stream_table
 
 
 def kafka_options(
@@ -40,5 +40,4 @@ def stream_kafka(spark: SparkSession, options: dict[str, str]) -> DataFrame:
 
 def stream_topic_folder(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     """Follow one topic in a folder of Parquet message files."""
-    reader = spark.readStream.schema(MESSAGES).option("recursiveFileLookup", True)
-    return reader.parquet(filesystem.make_folder(spark, folder)).where(F.col("topic") == topic)
+    return stream_table(spark, folder, MESSAGES).where(F.col("topic") == topic)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.addresses import digit_alert_id
-from clickloom.functions.columns import evaluated_once
+from clickloom.functions.columns import with_column_once
 from clickloom.functions.rules import DEFAULT_RULES, WHOLE_RATIO_RULES, BotRules
 from clickloom.functions.times import MINUTE, to_seconds
 from clickloom.operators.activity import keep_alerts
@@ -27,7 +27,9 @@ from clickloom.operators.messages import (
 from clickloom.sinks.connectors import Destination
 from clickloom.streaming.clock import DEFAULT_CLOCK, EventClock
 from clickloom.streaming.run import StreamRun
-from clickloom.streaming.windows import closed_arrival_minutes, closed_windows
+from clickloom.streaming.windows import closed_arrival_minutes, closed_windows, stamp_events
+
+SLIDE_S = 15
 
 TIMED_ALERTS = "ip string, window_start bigint, problem string, ts bigint, id bigint"
 COUNTED_ALERTS = "ip string, window_start bigint, problem string, calls bigint"
@@ -52,7 +54,8 @@ def start_event_time_alerts(
     write time in seconds and ``id`` the address's digits plus ``ts``.
     """
     decoded = require_plausible_time(decode_events(messages), time_unit)
-    stamped = clock.stamp(_observed_events(decoded), F.unix_seconds("event_time"))
+    events = _observed_events(decoded).select(*EVENT_COLUMNS)
+    stamped = clock.stamp(events, to_seconds("unix_time", time_unit), run)
     found = (
         keep_alerts(closed_windows(stamped, clock, exact=exact), rules)
         .select("ip", "window_start", "problem", F.unix_seconds(F.current_timestamp()).alias("ts"))
@@ -100,8 +103,7 @@ def start_quoted_line_alerts(
     oldest file still to come, or none at all and signal the end of the input.
     """
     text = F.coalesce(unquoted_payload(), F.col("payload").cast("string"))
-    decoded = decode_events(messages.withColumn("text", evaluated_once(text)), "text")
-    decoded = require_fields(decoded)
+    decoded = require_fields(decode_events(with_column_once(messages, "text", text), "text"))
     if clock.lateness_s is not None:
         decoded = require_plausible_time(decoded)
     decoded = decoded.withColumn("unix_time", to_seconds("unix_time"))
@@ -118,10 +120,10 @@ def start_sliding_alerts(
     alerts: Destination,
     rules: BotRules = DEFAULT_RULES,
     clock: EventClock = DEFAULT_CLOCK,
-    slide_s: int = 15,
+    slide_s: int = SLIDE_S,
 ) -> list[StreamingQuery]:
     """Judge typed events over overlapping minutes, to catch bursts across a minute's boundary."""
-    stamped = clock.stamp(events.where(F.col("ip").isNotNull()), "unix_time")
+    stamped = stamp_events(events, run, clock)
     found = keep_alerts(closed_windows(stamped, clock, MINUTE, slide_s), rules)
     return [run.append(found.select("ip", "window_start", "problem", "calls"), "alerts", alerts)]
 

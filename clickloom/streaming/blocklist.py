@@ -1,20 +1,16 @@
-"""Temporary blocks for addresses that alert."""
+"""A live table of temporary blocks."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.rules import DEFAULT_RULES, BotRules
-from clickloom.functions.times import MINUTE
 from clickloom.operators.activity import keep_alerts
-from clickloom.operators.anchored import anchor_moments
-from clickloom.operators.messages import EVENT_COLUMNS
+from clickloom.operators.blocks import BLOCK_S, alert_times, open_blocks
 from clickloom.sinks.keyed_table import KeyedTable
 from clickloom.streaming.clock import DEFAULT_CLOCK, EventClock
 from clickloom.streaming.run import StreamRun
-from clickloom.streaming.windows import closed_windows
-
-BLOCK_S = 600
+from clickloom.streaming.windows import closed_windows, stamp_events
 
 
 def block_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -33,28 +29,15 @@ def start_blocklist(
 ) -> list[StreamingQuery]:
     """Block an address for ``block_s`` from the end of an alerting minute.
 
-    Alerts during a block are counted as suppressed and do not extend it, which makes blocks
-    fixed-length sessions of alerts. Blocks that may still be open are read back from the table.
+    Blocks that may still be open are read back from the table, each standing for the alerts that it
+    has had so far, and are cut anew together with the delivery's alerts.
     """
 
     def update(alerts: DataFrame, batch_id: int) -> None:
         earliest = alerts.agg(F.min("time")).first()[0]
         still_open = blocks.read(before=batch_id).where(F.col("blocked_from") > earliest - block_s)
-        moments = (
-            still_open.select("ip", "blocked_from", F.col("suppressed") + 1)
-            .union(alerts.select("ip", "time", F.lit(1)))
-            .toDF("ip", "time", "event_count")
-            .withColumn("event_time", F.timestamp_seconds("time"))
-        )
-        changed = (
-            anchor_moments(moments, ["ip"], block_s)
-            .groupBy("ip", F.unix_seconds("session_start").alias("blocked_from"))
-            .agg((F.sum("event_count") - 1).alias("suppressed"))
-            .withColumn("blocked_until", F.col("blocked_from") + block_s)
-        )
-        blocks.upsert(changed, batch_id)
-
-    addressed = events.where(F.col("ip").isNotNull()).select(*EVENT_COLUMNS)
-    minutes = closed_windows(clock.stamp(addressed, "unix_time", run), clock)
-    alerts = keep_alerts(minutes, rules).select("ip", (F.col("window_start") + MINUTE).alias("time"))
-    return [run.each_batch(alerts, "blocks", update, hold=True)]
+        earlier = still_open.select("ip", "blocked_from", F.col("suppressed") + 1)
+        blocks.upsert(open_blocks(alerts.union(earlier), block_s), batch_id)
+
+    minutes = closed_windows(stamp_events(events, run, clock), clock)
+    return [run.each_batch(alert_times(keep_alerts(minutes, rules)), "blocks", update, hold=True)]

@@ -11,8 +11,8 @@ from clickloom.streaming.run import StreamRun
 
 # A clock covers some 126,000 years. The end of the input lies so far beyond them that it closes
 # every window even when nothing else may, and still within the range of a Spark timestamp.
-_SPAN_S = 4 * 10**12
-_NEVER_LATE_S = _SPAN_S
+SPAN_S = 4 * 10**12
+_NEVER_LATE_S = SPAN_S
 _END_S = 9 * 10**12
 
 
@@ -29,24 +29,20 @@ class EventClock:
 
     def can_tell(self, seconds: ColumnOrName) -> Column:
         """Whether an epoch second lies in the range of this clock."""
-        return as_column(seconds).between(self.origin_s, self.origin_s + _SPAN_S)
+        return as_column(seconds).between(self.origin_s, self.origin_s + SPAN_S)
 
-    def stamp(
-        self, rows: DataFrame, seconds: ColumnOrName, ends_with: StreamRun | None = None
-    ) -> DataFrame:
+    def stamp(self, rows: DataFrame, seconds: ColumnOrName, run: StreamRun) -> DataFrame:
         """Add the watermarked column ``clock``. Rows with a time that it cannot tell are left out.
 
-        Given ``ends_with``, the end signal of that run moves the watermark past all windows.
+        The end signal of ``run`` moves the watermark past all windows.
         """
         stamped = rows.where(self.can_tell(seconds)).withColumn(
             "clock", F.timestamp_seconds(as_column(seconds) - self.origin_s)
         )
         delay = f"{_NEVER_LATE_S if self.lateness_s is None else self.lateness_s} seconds"
-        if ends_with is None:
-            return stamped.withWatermark("clock", delay)
         end = F.timestamp_seconds(F.lit(_END_S))
         # No column is null, or a null check pushed down from a join would drop the signal early.
-        signal = ends_with.end_signal(rows.sparkSession).select(
+        signal = run.end_signal(rows.sparkSession).select(
             *[F.lit(0).cast(field.dataType) for field in rows.schema], end
         )
         return stamped.union(signal).withWatermark("clock", delay).where(F.col("clock") < end)

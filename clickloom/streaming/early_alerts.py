@@ -8,10 +8,10 @@ from clickloom.functions.columns import holds, one_if
 from clickloom.functions.rules import DEFAULT_RULES, BotRules
 from clickloom.functions.times import MINUTE
 from clickloom.operators.activity import timed_events
+from clickloom.settings import sql_settings
 from clickloom.sinks.folders import append_batch
 from clickloom.sinks.keyed_table import KeyedTable
 from clickloom.streaming.run import StreamRun
-from clickloom.workspace import sql_settings
 
 EARLY_ALERTS = (
     "ip string, window_start bigint, problem string, event_id bigint, arrived_at timestamp, "

@@ -1,21 +1,22 @@
-"""From growing event files to a topic, and on to alerts."""
+"""From event files to a topic, and on to alerts."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions import json_text
 from clickloom.functions.columns import divide_whole
 from clickloom.functions.rules import DEFAULT_RULES, BotRules
+from clickloom.operators.ordering import with_sum_before
 from clickloom.sinks.connectors import Destination
 from clickloom.sinks.folders import append_batch
 from clickloom.sinks.keyed_table import KeyedTable
-from clickloom.sources.line_files import index_blocks, number_lines
-from clickloom.sources.tail import tail_files
+from clickloom.sources.line_files import index_blocks, number_lines, with_position
 from clickloom.sources.topics import stream_topic_folder
 from clickloom.streaming.alerts import start_quoted_line_alerts
 from clickloom.streaming.clock import EventClock
 from clickloom.streaming.run import StreamRun, wait_for
+from clickloom.workspace import temporary_folder
 
 TOPIC_PARTITIONS = 3
 FORWARDED_LINES = (
@@ -23,6 +24,9 @@ FORWARDED_LINES = (
     "payload binary"
 )
 
+_LINES_READ = "path string, done bigint"
+_BLOCK_ORDER = ("file_name", "first_line_no", "path")
+
 
 def start_line_forwarding(
     lines: DataFrame,
@@ -31,27 +35,16 @@ def start_line_forwarding(
     topic: str,
     partitions: int = TOPIC_PARTITIONS,
 ) -> list[StreamingQuery]:
-    """Send every line that :func:`tail_files` finds, unchecked, to a topic as a JSON string.
+    """Send each line of ``stream_lines`` or ``tail_files``, unchecked, to a topic as a JSON string.
 
     Lines are dealt to the partitions in turn, so offsets have no gaps and a file keeps its order
     within each partition. Their places follow from one count per block; no lines are sorted.
     """
-    read_so_far = KeyedTable(
-        lines.sparkSession, f"{run.progress}/lines_read", "path string, done bigint", ["path"]
-    )
+    spark, turn = lines.sparkSession, F.col("turn")
+    lines_read = KeyedTable(spark, f"{run.progress}/lines_read", _LINES_READ, ["path"])
 
-    def forward(batch: DataFrame, batch_id: int) -> None:
-        before = read_so_far.read(before=batch_id)
-        sent = before.agg(F.sum("done")).first()[0] or 0
-        blocks = index_blocks(batch, F.col("path"))
-        in_turn = Window.orderBy("file_name", "first_line_no", "path")
-        placed = (
-            blocks.join(before, "path", "left")
-            .withColumn("first_line_no", F.col("first_line_no") + F.coalesce("done", F.lit(0)))
-            .withColumn("first_turn", sent + F.sum("lines").over(in_turn) - F.col("lines"))
-        )
-        turn = F.col("first_turn") + F.col("index")
-        messages = number_lines(batch, placed).select(
+    def as_messages(numbered: DataFrame) -> DataFrame:
+        return numbered.select(
             "file_name",
             "line_no",
             F.lit(topic).alias("topic"),
@@ -60,15 +53,28 @@ def start_line_forwarding(
             F.current_timestamp().alias("arrived_at"),
             json_text.quote("line_text").cast("binary").alias("payload"),
         )
-        append_batch(messages, topic_folder, batch_id)
-        read_so_far.accumulate(batch.groupBy("path").agg(F.count("*").alias("done")), batch_id)
 
-    return [run.each_batch(lines, "forward", forward, hold=True)]
+    def forward(batch: DataFrame, batch_id: int) -> None:
+        batch, before = with_position(batch), lines_read.read(before=batch_id)
+        sent = before.agg(F.sum("done")).first()[0] or 0
+        blocks = (
+            index_blocks(batch)
+            .join(before, "path", "left")
+            .withColumn("first_line_no", F.col("first_line_no") + F.coalesce("done", F.lit(0)))
+        )
+        with temporary_folder(spark) as scratch:
+            blocks = with_sum_before(blocks, _BLOCK_ORDER, "lines", "ahead", f"{scratch}/blocks")
+            numbered = number_lines(batch, blocks)
+            numbered = numbered.withColumn("turn", sent + F.col("ahead") + F.col("index"))
+            append_batch(as_messages(numbered), topic_folder, batch_id)
+            added = blocks.groupBy("path").agg(F.sum("lines").alias("done"))
+            lines_read.accumulate(added, batch_id)
+
+    return [run.each_batch(lines, "forward", forward)]
 
 
-def run_files_to_alerts(
-    spark: SparkSession,
-    input_folder: str,
+def start_files_to_alerts(
+    lines: DataFrame,
     run: StreamRun,
     topic_folder: str,
     topic: str,
@@ -76,19 +82,14 @@ def run_files_to_alerts(
     quarantine: Destination,
     clock: EventClock,
     rules: BotRules = DEFAULT_RULES,
-    drain: bool = False,
-) -> None:
-    """Run both stages: files to the topic, and the topic through the bot rules to ``alerts``.
+) -> list[StreamingQuery]:
+    """Start both stages: files to the topic, and the topic through the bot rules to ``alerts``.
 
-    With an interval the stages run side by side until stopped. Without one they run in turn over
-    what is there, and ``drain`` then closes all minutes.
+    With an interval the stages run side by side. Without one the second starts when the first has
+    finished, so that it sees all the lines that were there.
     """
-    if drain and run.interval_s is not None:
-        raise ValueError("only a run that stops by itself can be drained")
-    queries = start_line_forwarding(tail_files(spark, input_folder), run, topic_folder, topic)
+    forwarding = start_line_forwarding(lines, run, topic_folder, topic)
     if run.interval_s is None:
-        wait_for(queries)
-    if drain:
-        run.signal_end(spark)
-    messages = stream_topic_folder(spark, topic_folder, topic)
-    wait_for(queries + start_quoted_line_alerts(messages, run, alerts, quarantine, rules, clock))
+        wait_for(forwarding)
+    messages = stream_topic_folder(lines.sparkSession, topic_folder, topic)
+    return start_quoted_line_alerts(messages, run, alerts, quarantine, rules, clock) + forwarding

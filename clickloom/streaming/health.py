@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable
 from datetime import datetime
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +15,15 @@ from pyspark.sql.types import StructType
 
 from clickloom.sinks.folders import append_batch, read_folder
 from clickloom.streaming.alerts import MESSAGE_METRICS
+from clickloom.streaming.clock import DEFAULT_CLOCK, SPAN_S, EventClock
 
 logger = logging.getLogger(__name__)
 
 HEALTH = (
     "batch_id bigint, triggered_at timestamp, duration_ms bigint, input_rows bigint, "
     "rejected_rows bigint, input_rows_per_s double, processed_rows_per_s double, "
-    "backlog_rows bigint, state_rows bigint, state_bytes bigint, latest_event_time string, "
-    "watermark string, late_groups_dropped bigint"
+    "backlog_rows bigint, state_rows bigint, state_bytes bigint, latest_event_time timestamp, "
+    "watermark timestamp, late_groups_dropped bigint"
 )
 
 
@@ -34,11 +36,16 @@ class HealthLog:
     """
 
     def __init__(
-        self, spark: SparkSession, table: str, source_rows: Callable[[], int] | None = None
+        self,
+        spark: SparkSession,
+        table: str,
+        source_rows: Callable[[], int] | None = None,
+        clock: EventClock = DEFAULT_CLOCK,
     ) -> None:
         self.spark = spark
         self.table = table
         self.source_rows = source_rows
+        self.clock = clock
         last_batch, consumed = self.read().agg(F.max("batch_id"), F.sum("input_rows")).first()
         self._last_batch = -1 if last_batch is None else last_batch
         self._consumed = consumed or 0
@@ -58,7 +65,7 @@ class HealthLog:
         if not reports:
             return
         received = self.source_rows() if self.source_rows else None
-        rows = [vital_signs(report) for report in reports]
+        rows = [vital_signs(report, self.clock) for report in reports]
         for row in rows:
             self._consumed += row["input_rows"]
             self._last_batch = row["batch_id"]
@@ -72,7 +79,7 @@ class HealthLog:
         append_batch(self.spark.createDataFrame(table).coalesce(1), self.table, self._last_batch)
 
 
-def vital_signs(report: dict) -> dict:
+def vital_signs(report: dict, clock: EventClock = DEFAULT_CLOCK) -> dict:
     """The ``HEALTH`` columns of one of Spark's progress reports."""
     sources, state = report["sources"], report["stateOperators"]
     event_time = report.get("eventTime", {})
@@ -87,12 +94,18 @@ def vital_signs(report: dict) -> dict:
         "backlog_rows": _broker_backlog(sources),
         "state_rows": sum(operator["numRowsTotal"] for operator in state),
         "state_bytes": sum(operator["memoryUsedBytes"] for operator in state),
-        "latest_event_time": event_time.get("max"),
-        "watermark": event_time.get("watermark"),
+        "latest_event_time": _epoch_micros(event_time.get("max"), clock),
+        "watermark": _epoch_micros(event_time.get("watermark"), clock),
         "late_groups_dropped": sum(operator["numRowsDroppedByWatermark"] for operator in state),
     }
 
 
+def _epoch_micros(stamp: str | None, clock: EventClock) -> int | None:
+    """The time that a reported stamp stands for; none before the first event or after the end."""
+    ticks = int(np.datetime64(stamp.removesuffix("Z"), "s").astype(np.int64)) if stamp else 0
+    return (ticks + clock.origin_s) * 1_000_000 if 0 < ticks <= SPAN_S else None
+
+
 def _broker_backlog(sources: list[dict]) -> int | None:
     lags = [
         latest - source["endOffset"].get(topic, {}).get(partition, 0)

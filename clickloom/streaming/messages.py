@@ -1,4 +1,4 @@
-"""Jobs on raw message streams: counting, archiving and relaying."""
+"""Jobs on raw message streams: counting and archiving."""
 
 import logging
 
@@ -8,14 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.times import period_start, utc_day
 from clickloom.operators.messages import MESSAGE_KEY, dead_letters, decode_events, require_fields
-from clickloom.sinks.folders import append_batch, append_missing
+from clickloom.sinks.folders import append_batch, append_missing, read_folder
 from clickloom.sinks.keyed_table import KeyedTable
 from clickloom.streaming.run import StreamRun
 
 logger = logging.getLogger(__name__)
 
 BATCH_S = 5
-ARCHIVE = (
+
+_ARCHIVE = (
     "topic string, partition_no int, offset_no bigint, arrived_at timestamp, arrival_day date, "
     "payload binary"
 )
@@ -40,7 +41,8 @@ def start_message_counts(
     def count(batch: DataFrame, batch_id: int) -> None:
         append_batch(dead_letters(batch), quarantine, batch_id)
         counts.accumulate(batch.groupBy("batch_start").agg(valid, invalid), batch_id)
-        logger.info("delivery %d: %d valid, %d invalid", batch_id, *batch.agg(valid, invalid).first())
+        totals = batch.agg(valid, invalid).first()
+        logger.info("delivery %d: %d valid, %d invalid", batch_id, *totals)
 
     checked = require_fields(decode_events(messages)).select(
         *MESSAGE_KEY,
@@ -52,6 +54,11 @@ def start_message_counts(
     return [run.each_batch(checked, "counts", count, hold=True)]
 
 
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """The records that :func:`start_archive` has stored."""
+    return read_folder(spark, archive, _ARCHIVE).fillna("", ["topic"])
+
+
 def start_archive(messages: DataFrame, run: StreamRun, archive: str) -> list[StreamingQuery]:
     """Store each broker record once, in folders by topic and UTC day of arrival.
 

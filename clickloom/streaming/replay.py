@@ -1,7 +1,6 @@
 """Backfills: a stored table is fed through a streaming job, one delivery after another."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +8,10 @@ from pyspark.sql import functions as F
 
 from clickloom import filesystem
 from clickloom.functions.columns import ColumnOrName, as_column
+from clickloom.settings import settings_for_size, sql_settings
 from clickloom.streaming.clock import EventClock
-from clickloom.streaming.run import Queries, StreamRun, stop_all, wait_for
-from clickloom.workspace import sql_settings, temporary_folder
+from clickloom.streaming.run import Queries, StreamRun, wait_for
+from clickloom.workspace import temporary_folder
 
 Job = Callable[[DataFrame, StreamRun], Queries]
 
@@ -20,7 +20,7 @@ BACKFILL_CLOCK = EventClock(origin_s=-(10**12))
 
 _ROWS_PER_CORE = 2_000_000
 _MAX_DELIVERIES = 1000
-_STATE_PARTITION_BYTES = 1 << 20
+_CLOSING_BATCH = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 # The progress folder of a replay has one writer and lasts for one call, so it can do without the
 # slower file manager that guards against rival writers, and without checksum files.
@@ -47,7 +47,7 @@ class Deliveries:
         self.stream = reader.parquet(self.inbox, recursiveFileLookup=True)
 
     def deliver(self) -> None:
-        """Make the next delivery visible, all of it at once."""
+        """Move the next delivery into the folder that ``stream`` reads."""
         if self.pending:
             staged = self.pending.pop(0)
             filesystem.publish(self.spark, staged, f"{self.inbox}/{_number_of(staged)}")
@@ -55,15 +55,16 @@ class Deliveries:
 
 def delivery_bounds(rows: DataFrame, order: ColumnOrName) -> list[int]:
     """Values of the integer ``order`` that cut ``rows`` into deliveries that fit the cluster."""
-    shares = F.expr(f"array({','.join(str(i / _MAX_DELIVERIES) for i in range(_MAX_DELIVERIES))})")
-    size, quantiles = rows.agg(F.count("*"), F.percentile_approx(order, shares)).first()
+    shares = ",".join(str(step / _MAX_DELIVERIES) for step in range(_MAX_DELIVERIES))
+    sketch = F.percentile_approx(order, F.expr(f"array({shares})"), 2 * _MAX_DELIVERIES)
+    size, quantiles = rows.agg(F.count("*"), sketch).first()
     capacity = _ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
     count = min(max(ceil(size / capacity), 2), _MAX_DELIVERIES)
     return [quantiles[i * _MAX_DELIVERIES // count] for i in range(1, count) if quantiles]
 
 
 def cut_at(rows: DataFrame, order: ColumnOrName, bounds: Sequence[int]) -> DataFrame:
-    """Add ``delivery`` by ascending ``bounds``. Equal values stay together, and nulls come first."""
+    """Add ``delivery`` by ascending ``bounds``. Equal values stay together; nulls come first."""
     order = as_column(order)
     delivery = F.when(order.isNull(), 0)
     for number, bound in enumerate(bounds):
@@ -92,52 +93,36 @@ def replay(
     ``drain`` signals the end of the input with the last delivery. ``observe`` is shown the job's
     queries after each of its runs, to read their progress.
 
-    All deliveries but the last go through one run that skips the batches without data, since the
-    next delivery closes the same windows. A second run resumes from there and finishes.
+    The job is resumed for each delivery and stops after it, so it never sees half of one, even on
+    a store without an atomic rename. Only the last run ends with a batch that has no data: before
+    that, the next delivery closes the same windows.
     """
     spark = rows.sparkSession
     with temporary_folder(spark) as folder:
         deliveries = Deliveries(rows, folder)
         run = StreamRun(f"{folder}/progress")
-        with sql_settings(spark, replay_settings(spark, deliveries.size_in_bytes)):
-            if len(deliveries.pending) > 1:
-                with sql_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-                    queries = job(deliveries.stream, replace(run, interval_s=0))
-                _feed_all_but_last(deliveries, queries)
-                if observe is not None:
-                    observe(queries)
+        settings = replay_settings(spark, deliveries.size_in_bytes)
+        is_last = False
+        while not is_last:
             deliveries.deliver()
-            if drain:
+            is_last = not deliveries.pending
+            if is_last and drain:
                 run.signal_end(spark)
-            queries = job(deliveries.stream, run)
-            wait_for(queries)
+            with sql_settings(spark, {**settings, _CLOSING_BATCH: str(is_last)}):
+                queries = job(deliveries.stream, run)
+                wait_for(queries)
             if observe is not None:
                 observe(queries)
 
 
 def replay_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
-    """Settings for a stream whose input has a known size and whose progress is thrown away.
-
-    Adaptive execution cannot merge state partitions, so a small input is given fewer of them.
-    """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(configured, input_bytes // _STATE_PARTITION_BYTES + 1)
+    """Settings for a stream whose input has a known size and whose progress is thrown away."""
     return {
         **_PRIVATE_PROGRESS,
-        "spark.sql.shuffle.partitions": str(partitions),
+        **settings_for_size(spark, input_bytes),
         "spark.sql.streaming.numRecentProgressUpdates": str(2 * _MAX_DELIVERIES),
     }
 
 
-def _feed_all_but_last(deliveries: Deliveries, queries: Queries) -> None:
-    try:
-        while len(deliveries.pending) > 1:
-            deliveries.deliver()
-            for query in queries:
-                query.processAllAvailable()
-    finally:
-        stop_all(queries)
-
-
 def _number_of(staged: str) -> int:
     return int(staged.rpartition("=")[2])

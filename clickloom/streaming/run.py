@@ -83,11 +83,6 @@ def wait_for(queries: Queries, poll: Callable[[], None] | None = None) -> None:
             if poll is not None:
                 poll()
     finally:
-        stop_all(queries)
-
-
-def stop_all(queries: Queries) -> None:
-    """Stop the queries that are still running."""
-    for query in queries:
-        if query.isActive:
-            query.stop()
+        for query in queries:
+            if query.isActive:
+                query.stop()

@@ -14,11 +14,11 @@ from clickloom.operators.anchored import LENGTH_S, anchor_moments
 from clickloom.operators.ordering import with_next
 from clickloom.operators.runs import rank_products
 from clickloom.operators.sessions import GAP_S, SESSION_KEYS, complete_clicks
+from clickloom.settings import sql_settings
 from clickloom.sinks.connectors import Destination
 from clickloom.sinks.keyed_table import KeyedTable
 from clickloom.streaming.clock import DEFAULT_CLOCK, EventClock
 from clickloom.streaming.run import StreamRun
-from clickloom.workspace import sql_settings
 
 CLOSED_SESSIONS = (
     "user_id string, category string, session_start timestamp, last_event timestamp, "
@@ -43,7 +43,8 @@ def start_gap_sessions(
     clock: EventClock = DEFAULT_CLOCK,
 ) -> list[StreamingQuery]:
     """Append each inactivity session, with times cut to seconds, once no click can extend it."""
-    stamped = clock.stamp(complete_clicks(clicks), F.unix_seconds("event_time"))
+    needed = complete_clicks(clicks).select(*_KEYS, "event_time")
+    stamped = clock.stamp(needed, F.unix_seconds("event_time"), run)
     start, last = F.min(F.unix_seconds("event_time")), F.max(F.unix_seconds("event_time"))
     closed = (
         stamped.groupBy(F.session_window("clock", f"{gap_s} seconds"), *_KEYS)

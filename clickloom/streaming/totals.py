@@ -6,7 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.columns import floor_to
 from clickloom.functions.times import DAY, HOUR
-from clickloom.operators.activity import CLICK, address_totals, complete_events, timed_events
+from clickloom.operators.activity import (
+    address_totals,
+    complete_events,
+    count_by_second,
+    timed_events,
+)
 from clickloom.operators.alerts import stored_alerts
 from clickloom.operators.joins import daily_timeline, join_as_of
 from clickloom.sinks.keyed_table import KeyedTable
@@ -62,12 +67,8 @@ def start_offender_traffic(
     timeline = materialize(daily_timeline(alerts, "ip", "ts", "problem", memory_s))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        seconds = batch.groupBy("ip", "unix_time").agg(
-            F.count("*").alias("calls"),
-            F.count_if(F.col("event_type") == CLICK).alias("click_count"),
-        )
         hours = (
-            join_as_of(seconds, timeline, "ip", "unix_time", "known_problem")
+            join_as_of(count_by_second(batch), timeline, "ip", "unix_time", "known_problem")
             .groupBy(floor_to("unix_time", HOUR).alias("hour_start"), "known_problem")
             .agg(F.sum("calls").alias("calls"), F.sum("click_count").alias("click_count"))
         )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.times import MINUTE
-from clickloom.operators.activity import CLICK, VIEW, count_by_category, total_categories
+from clickloom.operators.activity import count_by_category, counters, total_categories
+from clickloom.operators.messages import EVENT_COLUMNS
 from clickloom.sinks.connectors import Destination
 from clickloom.streaming.clock import DEFAULT_CLOCK, EventClock
 from clickloom.streaming.run import StreamRun
@@ -13,6 +14,12 @@ from clickloom.streaming.run import StreamRun
 WINDOW_COUNTS = "ip string, window_start bigint, calls bigint"
 
 
+def stamp_events(events: DataFrame, run: StreamRun, clock: EventClock) -> DataFrame:
+    """The typed events that have an address, on the clock of their own ``unix_time``."""
+    addressed = events.where(F.col("ip").isNotNull()).select(*EVENT_COLUMNS)
+    return clock.stamp(addressed, "unix_time", run)
+
+
 def closed_windows(
     stamped: DataFrame,
     clock: EventClock,
@@ -28,12 +35,8 @@ def closed_windows(
     if exact:
         totals = total_categories(count_by_category(stamped, window, "ip"), "window", "ip")
     else:
-        totals = stamped.groupBy(window, "ip").agg(
-            F.count("ip").alias("calls"),
-            F.approx_count_distinct("category_id").alias("categories"),
-            F.count_if(F.col("event_type") == CLICK).alias("click_count"),
-            F.count_if(F.col("event_type") == VIEW).alias("view_count"),
-        )
+        estimate = F.approx_count_distinct("category_id").alias("categories")
+        totals = stamped.groupBy(window, "ip").agg(*counters(), estimate)
     return totals.withColumn("window_start", clock.seconds("window.start")).drop("window")
 
 
@@ -47,7 +50,7 @@ def start_window_counts(
     events: DataFrame, run: StreamRun, counts: Destination, clock: EventClock = DEFAULT_CLOCK
 ) -> list[StreamingQuery]:
     """Append each address's calls per minute as the minute closes. Later events are dropped."""
-    stamped = clock.stamp(events.where(F.col("ip").isNotNull()), "unix_time")
+    stamped = stamp_events(events, run, clock)
     closed = (
         stamped.groupBy(clock.window(MINUTE), "ip")
         .agg(F.count("*").alias("calls"))

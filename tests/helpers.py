@@ -95,7 +95,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
     """Equal names, types and rows, in any order; floats may differ in their last digits."""
     actual = result.toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(rows_of(actual), rows_of(expected), strict=True):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"

@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 from clickloom.functions.times import DAY
 from clickloom.operators.graphs import connected_components, pagerank
 from clickloom.operators.joins import daily_timeline, join_as_of
-from clickloom.operators.ordering import with_max_before, with_next, with_previous, with_row_no
+from clickloom.operators.ordering import (
+    with_max_before,
+    with_next,
+    with_previous,
+    with_recent_previous,
+    with_row_no,
+    with_sum_before,
+)
 from clickloom.operators.overlaps import count_overlaps
-from clickloom.workspace import sql_settings
-from tests.helpers import in_order, rows_of, table
+from clickloom.settings import sql_settings
+from tests.helpers import at, clicks_of_one_user, in_order, rows_of, table
 
 
 @pytest.fixture
@@ -23,10 +30,13 @@ def many_partitions(spark):
         yield
 
 
-@pytest.mark.parametrize(("add", "name", "step"), [(with_previous, "previous", -1), (with_next, "next", 1)])
+@pytest.mark.parametrize(
+    ("add", "name", "step"), [(with_previous, "previous", -1), (with_next, "next", 1)]
+)
 def test_neighbours_are_found_across_stretches(spark, add, name, step):
     rng = random.Random(1)
-    times = {key: sorted(rng.sample(range(300), n)) for key, n in [("a", 200), (None, 12), ("b", 1)]}
+    sizes = {"a": 200, None: 12, "b": 1}
+    times = {key: sorted(rng.sample(range(300), size)) for key, size in sizes.items()}
     rows = table(spark, [(key, t) for key in times for t in times[key]], "key string, t int")
     found = add(rows, ["key"], ["t"], F.floor(F.col("t") / 10), ["t"])
     assert rows_of(found.select("key", "t", F.col(name)["t"])) == in_order(
@@ -36,6 +46,26 @@ def test_neighbours_are_found_across_stretches(spark, add, name, step):
     )
 
 
+@pytest.mark.parametrize("reach_s", [300, 5000])
+def test_a_recent_previous_click_is_found_across_hours(spark, reach_s):
+    pauses = random.Random(reach_s).choices([1, 40, reach_s, reach_s + 1], k=400)
+    seconds = list(accumulate(pauses, initial=0))
+    clicks = clicks_of_one_user(spark, *seconds)
+    found = with_recent_previous(clicks, ["user_id"], ["event_time"], reach_s)
+    assert rows_of(found, "event_time", "previous.event_time") == [
+        (at(second), at(second - pause) if pause <= reach_s else None)
+        for second, pause in zip(seconds, [DAY, *pauses], strict=True)
+    ]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_the_running_sum_carries_across_partitions(spark):
+    values = random.Random(8).choices(range(100), k=500)
+    rows = table(spark, enumerate(values), "place int, value bigint")
+    found = rows_of(with_sum_before(rows, ["place"], "value", "before"), "place", "before")
+    assert found == list(enumerate(accumulate(values[:-1], initial=0)))
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_rows_are_numbered_across_partitions_and_stay_sorted(spark):
     values = [None, *range(0, 1500, 3)]
@@ -58,12 +88,15 @@ def test_the_as_of_join_takes_the_latest_fact_that_still_holds(spark):
     rng = random.Random(4)
     moments = [(key, step * DAY // 4) for key in "ab" for step in range(-40, 60)]
     facts = [(key, t, f"{key}{t}") for key, t in sorted(rng.sample(moments, 25))]
-    timeline = daily_timeline(table(spark, facts, "k string, t long, v string"), "k", "t", "v", 2 * DAY)
+    stored = table(spark, facts, "k string, t long, v string")
+    timeline = daily_timeline(stored, "k", "t", "v", 2 * DAY)
     found = join_as_of(table(spark, moments, "k string, t long"), timeline, "k", "t", "v")
-    assert rows_of(found) == [
-        (key, t, [None, *(v for k, since, v in facts if k == key and 0 <= t - since <= 2 * DAY)][-1])
-        for key, t in moments
-    ]
+
+    def latest(key: str, t: int) -> str | None:
+        holding = [v for k, since, v in facts if k == key and 0 <= t - since <= 2 * DAY]
+        return holding[-1] if holding else None
+
+    assert rows_of(found) == [(key, t, latest(key, t)) for key, t in moments]
 
 
 @pytest.mark.parametrize(("at_least", "best"), [(2, 3), (3, None)])

@@ -1,18 +1,76 @@
 """The command line. Hosts and file contents are made up."""
 
+import json
+from datetime import date
+
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom import schemas
 from clickloom.cli import parse
-from clickloom.cli.commands import COMMANDS
+from clickloom.cli.commands import COMMANDS, StreamCommand
 from clickloom.cli.locations import alert_destination, broker_options
 from clickloom.functions.rules import CLICK_RATIO, BotRules
+from clickloom.settings import sql_settings
 from clickloom.sinks.connectors import cassandra_table
 from clickloom.sources.click_csv import HEADER
 from clickloom.sources.topics import from_kafka_records
 from clickloom.streaming.messages import message_count_table
-from clickloom.workspace import sql_settings
-from tests.helpers import at, events, rows_of, table
+from tests.helpers import T0, at, clicks_of_one_user, event_json, events, messages, rows_of, table
+
+# Command lines that each leave one row in OUT, and the kind of table if OUT is a keyed one.
+ONE_ROW_JOBS = [
+    ("export-clicks --source IN/clicks --output OUT", None),
+    ("merge-sessions --source IN/clicks --table OUT", "sessions"),
+    ("load-event-files --source IN/files/one --table OUT --quarantine OUT-bad", "activity"),
+    ("replay-dead-letters --source IN/topic --table OUT", None),
+    ("backfill-alerts --source IN/events --table OUT", "backfilled-alerts"),
+    (
+        "upsert-alerts --source IN/events --history IN/history --table OUT --quarantine OUT-bad",
+        "minute-alerts",
+    ),
+    (
+        "files-to-alerts --source IN/files --topic-folder OUT-topic --alerts OUT "
+        "--quarantine OUT-bad",
+        None,
+    ),
+    ("archive-messages --source IN/topic/part=plain --archive OUT", None),
+    ("event-time-alerts --source IN/topic --alerts OUT --quarantine OUT-bad --health OUT-h", None),
+    ("sliding-alerts --source IN/events --alerts OUT --slide-s 60", None),
+    ("early-alerts --source IN/events --alerts OUT --config IN/strict.toml", None),
+    ("blocklist --source IN/events --table OUT", "blocks"),
+    ("unexplained-clicks --source IN/events --output OUT", None),
+    ("window-counts --source IN/events --output OUT", None),
+    ("running-totals --source IN/events --table OUT", "address-totals"),
+    ("offender-traffic --source IN/events --history IN/history --table OUT", "offender-traffic"),
+    ("live-bot-scores --source IN/events --verdicts IN/verdicts --models OUT-m --output OUT", None),
+    ("gap-sessions --source IN/clicks --output OUT", None),
+    ("anchored-sessions --source IN/clicks --table OUT", "sessions"),
+    ("product-dwell --source IN/clicks --table OUT", "product-ranking"),
+]
+
+
+@pytest.fixture(scope="module")
+def inputs(spark, tmp_path_factory):
+    """One burst of a bot and one repeated shop click, in every form that a command reads."""
+    folder = tmp_path_factory.mktemp("inputs")
+    click = event_json("click", "bot", T0)
+    burst = [("click", "bot", 0, 2), ("view", "bot", 0, 1), *[("click", "bot", 0, 1)] * 3]
+    tables = {
+        "events": events(spark, burst),
+        "clicks": clicks_of_one_user(spark, 0, 0).withColumn("export_day", F.current_date()),
+        "history": table(spark, [("bot", CLICK_RATIO, T0 + 60, 1)], schemas.ALERTS),
+        "verdicts": table(spark, [("bot", True, date(2025, 3, 20))], schemas.VERDICTS),
+        "topic/part=plain": messages(spark, [(0, click)] * 4).replace([1, 2, 3], 0, "offset_no"),
+        "topic/part=quoted": messages(spark, [(0, json.dumps(click))], first_offset=1),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}")
+    (folder / "files/one").mkdir(parents=True)
+    (folder / "files/one/event.json").write_text(click)
+    (folder / "files/three.json").write_text(f"{click},\n" * 3)
+    (folder / "strict.toml").write_text("[rules]\nmax_calls = 4\n")
+    return folder
 
 
 def run(spark, command_line: str) -> None:
@@ -49,11 +107,13 @@ def test_locations():
         "kafka.group.id": "bots",
     }
     assert alert_destination("hdfs://data/alerts") == "hdfs://data/alerts"
-    assert alert_destination("cassandra://db/site/alerts") == cassandra_table("db", "site", "alerts")
+    assert alert_destination("cassandra://db/site/bots") == cassandra_table("db", "site", "bots")
 
 
 def test_kafka_records_become_messages(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
     found = from_kafka_records(table(spark, [(None, b"{}", "events", 2, 9, at(0))], schema))
     assert found.dtypes == table(spark, [], schemas.MESSAGES).dtypes
     assert rows_of(found) == [("events", 2, 9, at(0), b"{}")]
@@ -80,9 +140,9 @@ def test_click_files_are_checked_and_reported(spark, tmp_path, capsys):
 
 
 def test_published_events_are_counted_and_raise_alerts(spark, tmp_path):
-    events(spark, [("click", "bot", 0, 1)] * 4).write.parquet(f"{tmp_path}/events")
-    topic = f"{tmp_path}/topic"
-    run(spark, f"publish-events --source {tmp_path}/events --destination {topic} --unsent {topic}-x")
+    source, topic = f"{tmp_path}/events", f"{tmp_path}/topic"
+    events(spark, [("click", "bot", 0, 1)] * 4).write.parquet(source)
+    run(spark, f"publish-events --source {source} --destination {topic} --unsent {topic}-x")
 
     def consume(command: str, folder: str) -> None:
         shared = f"--source {topic} --topic {schemas.PROBE_TOPIC} --quarantine {folder}-bad"
@@ -94,3 +154,29 @@ def test_published_events_are_counted_and_raise_alerts(spark, tmp_path):
     assert rows_of(counts, "valid_messages", "invalid_messages") == [(4, 0)]
     alerts = spark.read.parquet(f"{tmp_path}/alerts")
     assert rows_of(alerts, "ip", "problem") == [("bot", CLICK_RATIO)]
+
+
+@pytest.mark.parametrize(
+    ("line", "kind"), ONE_ROW_JOBS, ids=[line.split()[0] for line, _ in ONE_ROW_JOBS]
+)
+def test_command_writes_its_result(spark, inputs, tmp_path, line, kind):
+    if isinstance(COMMANDS[line.split()[0]], StreamCommand):
+        line += " --progress OUT-progress --drain"
+    output = f"{tmp_path}/output"
+    run(spark, line.replace(" IN/", f" {inputs}/").replace(" OUT", f" {output}"))
+    if kind is not None:
+        run(spark, f"read-table --kind {kind} --table {output} --output {output}-plain")
+        output += "-plain"
+    assert spark.read.parquet(output).count() == 1
+
+
+def test_a_saved_model_scores_later(spark, inputs, tmp_path):
+    shared = f"--source {inputs}/events --model {tmp_path}/model.json"
+    run(spark, f"train-bot-model {shared} --verdicts {inputs}/verdicts")
+    run(spark, f"score-bots {shared} --output {tmp_path}/scores")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/scores")) == [("bot", 5, pytest.approx(2 / 3))]
+
+
+def test_a_named_query_is_printed(spark, awkward_dir, capsys):
+    run(spark, f"query --name topic_offset_audit --data {awkward_dir}")
+    assert "longest_gap" in capsys.readouterr().out

@@ -14,8 +14,8 @@ from clickloom.jobs.dead_letters import capture_dead_letters, replay_dead_letter
 from clickloom.jobs.event_files import activity_table, load_event_files
 from clickloom.jobs.publish import publish_events
 from clickloom.jobs.session_table import merge_exports, session_table
+from clickloom.settings import sql_settings
 from clickloom.sources.line_files import read_lines, restore_files
-from clickloom.workspace import sql_settings
 from tests.helpers import T0, at, clicks_of_one_user, event_json, events, messages, rows_of, table
 
 
@@ -46,8 +46,8 @@ def test_loading_files_again_keeps_their_ids_and_their_quarantine(spark, tmp_pat
     load_event_files(str(files), activity, quarantine)
     added, kept = rows_of(activity.read())
     assert kept == first and added[2] != kept[2] and added[3:] == kept[3:] == ("view", "x", T0, 1)
-    rejected = rows_of(spark.read.parquet(quarantine), "file_name", "line_no", "line_text", "reason")
-    assert rejected == [("b.json", 3, "{broken", "unparsable")]
+    rejected = spark.read.parquet(quarantine).select("file_name", "line_no", "line_text", "reason")
+    assert rows_of(rejected) == [("b.json", 3, "{broken", "unparsable")]
 
 
 def test_the_export_is_in_order_across_its_files(spark, tmp_path):
@@ -60,7 +60,8 @@ def test_the_export_is_in_order_across_its_files(spark, tmp_path):
 
 
 def test_publishing_again_sends_only_what_is_new(spark, tmp_path):
-    rows = [("view", "a", 0, 1), ("view", None, 0, 1), ("view", "a", -T0 - 1, 1), ("view", "a", 0, 1)]
+    good = ("view", "a", 0, 1)
+    rows = [good, ("view", None, 0, 1), ("view", "a", -T0 - 1, 1), good]
     for known in (rows[:3], rows):
         publish_events(events(spark, known), f"{tmp_path}/topic", "probe", f"{tmp_path}/unsent")
     assert rows_of(spark.read.parquet(f"{tmp_path}/topic"), "event_id") == [(0,), (3,)]
@@ -89,7 +90,8 @@ def test_a_backfill_replaces_the_days_it_covers_and_no_others(spark, tmp_path):
 
 def test_upserting_the_same_alerts_again_changes_nothing(spark, tmp_path):
     alerts = alert_tables.minute_alert_table(spark, f"{tmp_path}/alerts")
-    history = table(spark, [(ip, EVENT_RATE, T0 + 61, 1) for ip in ("a", "b", None)], schemas.ALERTS)
+    stored = [(ip, EVENT_RATE, T0 + 61, 1) for ip in ("a", "b", None)]
+    history = table(spark, stored, schemas.ALERTS)
     for _ in range(2):
         alert_tables.import_history(history, alerts, f"{tmp_path}/quarantine")
         alert_tables.upsert_alerts(events(spark, [("click", ip, 0, 1) for ip in "bc" * 4]), alerts)

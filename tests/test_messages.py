@@ -1,4 +1,4 @@
-"""Strict JSON handling, against Python's parser. All payloads are made up, and broken on purpose."""
+"""Strict JSON handling, against Python's parser. Payloads are made up and broken on purpose."""
 
 import json
 import random
@@ -18,7 +18,8 @@ from clickloom.operators.messages import (
 from clickloom.operators.topic_audit import field_census
 from tests.helpers import T0, as_bytes, at, event_json, events, messages, rows_of, table
 
-TEXTS = ["", " ", "[x]", '"', "\\", '\\"', '" ', "\\u0022 ", "\t\n\x00\x1f\x7f", "%s", "茶 \U0001f4a1"]
+TEXTS = ["", " ", "[x]", '"', "\\", '\\"', '" ', "\\u0022 ", "\t\n\x00\x1f\x7f"]
+TEXTS += ["%s", "茶 \U0001f4a1"]
 VALUES = [
     *map(json.dumps, TEXTS),
     *["7", "-0", "-7", '"7"', "1.0", "1e3", "1e999", str(2**63 - 1), str(2**63), str(-(2**63))],
@@ -106,7 +107,8 @@ def test_an_encoded_event_decodes_to_itself(spark):
 
 
 @pytest.mark.parametrize(
-    ("unit", "times"), [("s", [60, None]), ("ms", [(T0 + 60) / 1000 - T0, 0.25]), ("auto", [60, 0.25])]
+    ("unit", "times"),
+    [("s", [60, None]), ("ms", [(T0 + 60) / 1000 - T0, 0.25]), ("auto", [60, 0.25])],
 )
 def test_time_units(spark, unit, times):
     records = [(0, event_json("view", "a", time)) for time in (T0 + 60, T0 * 1000 + 250)]

@@ -1,8 +1,10 @@
 """The learned jobs, judged on data that they did not see or against a brute-force fit."""
 
+import random
 import shutil
 from collections import Counter, defaultdict
-from math import ceil
+from itertools import pairwise
+from math import ceil, log1p
 
 import numpy as np
 import pandas as pd
@@ -41,10 +43,24 @@ def test_the_classifier_predicts_later_verdicts_without_seeing_them(spark, sampl
 
     shutil.copy(f"{sample_dir}/activity_events.parquet", tmp_path)
     flipped = f"SELECT * REPLACE (is_bot = (reviewed_on < '{models.VERDICT_CUTOFF}') AS is_bot)"
-    pq.write_table(run_sql(sample_dir, f"{flipped} FROM ip_verdicts"), tmp_path / "ip_verdicts.parquet")
+    verdicts = run_sql(sample_dir, f"{flipped} FROM ip_verdicts")
+    pq.write_table(verdicts, tmp_path / "ip_verdicts.parquet")
     assert rows_of(models.bot_classifier(spark, str(tmp_path))) == rows_of(scores)
 
 
+def test_score_thresholds_are_judged_on_the_later_verdicts(spark, awkward_dir):
+    score_of = dict(rows_of(models.bot_classifier(spark, awkward_dir), "ip", "bot_score"))
+    sql = f"SELECT ip, is_bot FROM ip_verdicts WHERE reviewed_on >= '{models.VERDICT_CUTOFF}'"
+    later = rows_of(run_sql(awkward_dir, sql))
+    found = sorted(rows_of(models.bot_score_thresholds(spark, awkward_dir)))
+    assert [row[0] for row in found] == [tenths / 10 for tenths in range(1, 10)]
+    for min_score, true_pos, false_pos, false_neg, true_neg, _, recall in found:
+        cells = Counter((score_of.get(ip, 0) >= min_score, is_bot) for ip, is_bot in later)
+        assert (true_pos, false_pos) == (cells[True, True], cells[True, False])
+        assert (false_neg, true_neg) == (cells[False, True], cells[False, False])
+        assert recall == true_pos / (true_pos + false_neg)
+
+
 def test_one_class_gives_a_base_rate_model_that_survives_saving(spark, tmp_path):
     examples = table(spark, [(1.0, True), (2.0, True)], "x double, y boolean")
     model = fit_logistic(examples, {"x": F.col("x")}, "y")
@@ -79,7 +95,10 @@ def test_clusters_are_tight_and_settled(spark, sample_dir):
     assert_same_rows(result.drop("cluster_no"), run_sql(sample_dir, sql))
     found = result.toPandas()
     points = np.c_[
-        np.log(found.calls), found.click_share, np.log(found.peak_calls), np.log1p(found.peak_categories)
+        np.log(found.calls),
+        found.click_share,
+        np.log(found.peak_calls),
+        np.log1p(found.peak_categories),
     ]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     centres = np.array([points[found.cluster_no == number].mean(axis=0) for number in range(5)])
@@ -103,7 +122,8 @@ def test_the_pause_mixture_equals_a_fit_to_the_single_pauses(spark, awkward_dir)
 
     between, within = rows_of(models.session_timeout_fit(spark, awkward_dir))
     assert (within[:2], between[:2]) == (("within", len(pauses)), ("between", len(pauses)))
-    assert np.array([within[2:], between[2:]]) == pytest.approx(np.c_[weight, mean, spread], rel=1e-6)
+    fitted = np.array([within[2:], between[2:]])
+    assert fitted == pytest.approx(np.c_[weight, mean, spread], rel=1e-6)
 
 
 def test_propensity_scores_exactly_the_later_eligible_sessions(spark, awkward_dir):
@@ -144,10 +164,32 @@ def test_recommendations_are_new_and_beat_popularity(spark, sample_dir):
         assert list(ranks.values()) == list(range(1, 11))
         assert ranks.keys() <= users_of.keys() - seen[user]
         hits += len(later[user].intersection(ranks))
-        popular_hits += len(later[user].intersection([i for i in popular if i not in seen[user]][:10]))
+        unseen = [item for item in popular if item not in seen[user]]
+        popular_hits += len(later[user].intersection(unseen[:10]))
     assert hits > 1.2 * popular_hits
 
 
+def test_recommendations_equal_scoring_every_item(spark):
+    rng, products = random.Random(9), [f"p{number:02d}" for number in range(30)]
+    paths = {f"u{user}": rng.choices(products, k=rng.choice([1, 3, 8, 60])) for user in range(40)}
+    moves = Counter(frozenset(move) for path in paths.values() for move in pairwise(path))
+    users_of = Counter(product for path in paths.values() for product in set(path))
+    expected = []
+    for user, path in paths.items():
+        # Clicks are a minute apart, so each but the last also brings a minute of viewing.
+        interest = {seen: log1p(weight) for seen, weight in Counter(path + path[:-1]).items()}
+        score = {
+            item: max(interest[seen] * moves[frozenset((seen, item))] for seen in interest)
+            for item in users_of.keys() - path
+        }
+        best = sorted((-score[item], -users_of[item], item) for item in score)[:3]
+        expected += [(user, rank, item) for rank, (*_, item) in enumerate(best, 1)]
+
+    rows = [("c", p, user, at(60 * n), None) for user in paths for n, p in enumerate(paths[user])]
+    found = recommend_items(table(spark, rows, schemas.CLICKS), count=3)
+    assert rows_of(found.drop("category")) == sorted(expected)
+
+
 def test_a_user_gets_all_unseen_items_when_few_are_left(spark):
     views = {"all": "ABC", "most": "AB", "one": "CC"}
     rows = [("c", p, user, at(n), None) for user in views for n, p in enumerate(views[user])]

@@ -7,7 +7,7 @@ import pytest
 
 from clickloom.plans import streams, streams_sql
 from clickloom.plans.catalog import named_queries
-from clickloom.streaming import replay
+from clickloom.streaming.replay import Deliveries
 from tests.helpers import assert_same_rows, crash_before_commit, rows_of, run_sql
 
 QUERIES = named_queries()
@@ -22,13 +22,14 @@ STATEMENTS = {
 @pytest.fixture(autouse=True)
 def crash_midway(monkeypatch):
     """Make every replayed stream repeat a batch whose output it has already written."""
-    feed = replay._feed_all_but_last
+    deliver = Deliveries.deliver
 
-    def feed_and_crash(deliveries, queries):
-        feed(deliveries, queries)
-        crash_before_commit(deliveries.inbox.removesuffix("inbox") + "progress")
+    def crash_and_deliver(deliveries):
+        if len(deliveries.pending) == 1:
+            crash_before_commit(deliveries.inbox.removesuffix("inbox") + "progress")
+        deliver(deliveries)
 
-    monkeypatch.setattr(replay, "_feed_all_but_last", feed_and_crash)
+    monkeypatch.setattr(Deliveries, "deliver", crash_and_deliver)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -42,7 +43,8 @@ def test_event_time_alerts_carry_their_write_time_and_digit_id(spark, awkward_di
     alerts = streams.event_time_alert_job(spark, awkward_dir)
     expected = run_sql(awkward_dir, streams_sql.EVENT_TIME_ALERT_LABELS)
     assert_same_rows(alerts.drop("ts", "id"), expected)
-    digits = {ip: alert_id and alert_id - ts for ip, ts, alert_id in rows_of(alerts, "ip", "ts", "id")}
+    written = rows_of(alerts, "ip", "ts", "id")
+    digits = {ip: alert_id and alert_id - ts for ip, ts, alert_id in written}
     assert digits["1.23.4.5"] == digits["12.3.4.5"] == 12345
     assert digits["fe80::1"] is digits[None] is digits[""] is digits["1.2.3.4\n"] is None
     assert all(10**9 < ts < 10**11 for (ts,) in rows_of(alerts, "ts"))

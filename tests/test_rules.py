@@ -1,9 +1,15 @@
-"""The bot rules at their thresholds."""
+"""The bot rules at their thresholds, and what follows from an alert. Addresses are made up."""
 
+from datetime import date
+
+from clickloom import schemas
+from clickloom.functions.addresses import client_address
 from clickloom.functions.rules import CATEGORY_SWITCH, CLICK_RATIO, EVENT_RATE, BotRules
 from clickloom.operators.activity import minute_alerts, timed_events, window_activity
+from clickloom.operators.alerts import client_alerts
+from clickloom.operators.blocks import measure_block_impact
 from clickloom.operators.rule_tuning import label_both_ways, sweep_thresholds
-from tests.helpers import events, rows_of
+from tests.helpers import T0, events, rows_of, table
 
 # Clicks, views and categories of one minute, and its label by the real and the whole ratio.
 CASES = [
@@ -40,3 +46,31 @@ def test_the_sweep_lists_settings_that_flag_nothing(spark):
     activity = window_activity(timed_events(events(spark, [("click", "a", 0, 1)] * 3)))
     sweep = sweep_thresholds(activity, [5], [1000], [2, 3])
     assert rows_of(sweep) == [(5, 1000, 2, 1, 1, 3), (5, 1000, 3, 0, 0, 0)]
+
+
+def test_the_client_is_the_bare_first_address(spark):
+    clients = {
+        " 192.0.2.1 ": "192.0.2.1",
+        "192.0.2.1:8443, 192.0.2.9": "192.0.2.1",
+        "[2001:DB8::1]:443": "2001:db8::1",
+        "2001:db8::1:443": "2001:db8::1:443",
+        "192.0.2.256": None,
+        "unknown, 192.0.2.1": None,
+        "": None,
+    }
+    found = table(spark, zip(clients), "ip string").select("ip", client_address("ip"))
+    assert dict(rows_of(found)) == clients
+
+
+def test_a_bot_that_changes_its_port_is_caught_as_one_client(spark):
+    rows = [("click", ip, 0, 1) for port in range(4) for ip in (f"192.0.2.1:{port}", "192.0.2.2")]
+    assert rows_of(client_alerts(events(spark, rows)), "ip", "missed") == [
+        ("192.0.2.1", True),
+        ("192.0.2.2", False),
+    ]
+
+
+def test_a_block_stops_calls_for_ten_minutes_from_the_end_of_the_alerting_minute(spark):
+    rows = [("click", "a", 0, 1)] * 4 + [("view", "a", second, 1) for second in (59, 60, 659, 660)]
+    verdicts = table(spark, [("a", False, date(2025, 3, 20))], schemas.VERDICTS)
+    assert rows_of(measure_block_impact(events(spark, rows), verdicts)) == [(T0, False, 1, 1, 8, 2)]

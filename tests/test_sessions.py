@@ -11,7 +11,7 @@ from clickloom.operators.anchored import anchor_clicks, session_timeline
 from clickloom.operators.journeys import funnel_times
 from clickloom.operators.runs import cut_product_runs, shortest_viewed_products
 from clickloom.operators.sessions import assign_sessions, extend_sessions, summarize_sessions
-from clickloom.workspace import sql_settings
+from clickloom.settings import sql_settings
 from tests.helpers import at, clicks_of_one_user, in_order, rows_of, table
 
 
@@ -89,7 +89,8 @@ def test_anchored_sessions_equal_a_sequential_scan(spark, length_s):
         for row_no, ms in enumerate(sorted(times), 1):
             if start is None or ms - start >= length_s * 1000:
                 start, number = ms, number + 1
-            expected.append((user, None, at(ms / 1000), times[ms], number, at(start / 1000), row_no))
+            session = (number, at(start / 1000))
+            expected.append((user, None, at(ms / 1000), times[ms], *session, row_no))
     rows = [(None, None, u, at(ms / 1000), None) for u in clicks for ms in clicks[u].elements()]
     with sql_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
         found = rows_of(anchor_clicks(table(spark, rows, schemas.CLICKS), length_s=length_s))

@@ -1,5 +1,6 @@
 """Writes can be repeated or interrupted without harm."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -7,10 +8,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from clickloom.settings import settings_for_size, sql_settings
 from clickloom.sinks.connectors import Connector, cassandra_table, kafka_topic
 from clickloom.sinks.folders import append_missing, read_folder
 from clickloom.sinks.keyed_table import KeyedTable
-from clickloom.workspace import checkpoint_root, sql_settings, temporary_folder
+from clickloom.workspace import checkpoint_root, run_together, temporary_folder
 from tests.helpers import rows_of, table
 
 SCHEMA = "key string, value bigint"
@@ -24,8 +26,8 @@ def keyed(spark, tmp_path):
 def test_the_latest_write_of_a_key_wins_across_full_versions(spark, keyed):
     assert rows_of(keyed.read()) == []
     keyed.upsert(table(spark, [("a", 1), ("b", 1), (None, 1)], SCHEMA))
-    keyed.upsert(table(spark, [(None, 2), ("c", 2)], SCHEMA), delete=table(spark, [("a", 0)], SCHEMA))
-    keyed.upsert(table(spark, [("a", 3)], SCHEMA), delete=table(spark, [("c", 0)], SCHEMA))
+    for rows, gone in [([(None, 2), ("c", 2)], "a"), ([("a", 3)], "c")]:
+        keyed.upsert(table(spark, rows, SCHEMA), delete=table(spark, [(gone, 0)], SCHEMA))
     assert rows_of(keyed.read()) == [(None, 2), ("a", 3), ("b", 1)]
 
     keyed.upsert(table(spark, [("d", 4)], SCHEMA), retain=F.col("value") > 1)
@@ -47,7 +49,7 @@ def test_a_repeated_batch_is_not_added_twice_and_an_old_one_is_refused(spark, ke
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, keyed):
     keyed.upsert(table(spark, [("a", 1)], SCHEMA))
-    rows = spark.range(8).select(F.col("id").cast("string").alias("key"), F.col("id").alias("value"))
+    rows = spark.range(8).selectExpr("string(id) AS key", "id AS value")
     failing = F.when(F.col("value") == 7, F.raise_error("stop")).otherwise(F.col("value"))
     with pytest.raises((PySparkException, Py4JJavaError)):
         keyed.upsert(rows.withColumn("value", failing))
@@ -59,7 +61,8 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, keyed):
 def test_only_missing_keys_are_appended(spark, tmp_path):
     for rows in ([], [("a/b", 1), ("a/b", 1)], [("a/b", 1), ("c d", 2)], [("c d", 2)]):
         append_missing(table(spark, rows, SCHEMA), str(tmp_path), ["value"], partition_by=["key"])
-    assert rows_of(read_folder(spark, str(tmp_path), SCHEMA)) == [("a/b", 1), ("a/b", 1), ("c d", 2)]
+    held = read_folder(spark, str(tmp_path), SCHEMA)
+    assert rows_of(held) == [("a/b", 1), ("a/b", 1), ("c d", 2)]
 
 
 @pytest.mark.parametrize(
@@ -90,3 +93,20 @@ def test_settings_are_restored(spark):
     with sql_settings(spark, dict.fromkeys(names, "3")):
         assert [spark.conf.get(name) for name in names] == ["3", "3"]
     assert [spark.conf.get(name) for name in names] == before
+
+
+def test_only_a_small_input_gets_fewer_partitions_and_no_replanning(spark):
+    partitions, adaptive = "spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled"
+    with sql_settings(spark, {partitions: "4000"}):
+        assert settings_for_size(spark, 1000) == {partitions: "1", adaptive: "false"}
+        assert settings_for_size(spark, 10**14) == {partitions: "4000"}
+
+
+def test_a_failure_among_concurrent_writes_is_raised_after_the_others_finish(spark, tmp_path):
+    def write(folder: str) -> None:
+        spark.range(3).write.parquet(folder)
+
+    write(f"{tmp_path}/taken")
+    with pytest.raises(PySparkException, match="already exists"):
+        run_together(spark, [partial(write, f"{tmp_path}/{name}") for name in ("taken", "free")])
+    assert spark.read.parquet(f"{tmp_path}/free").count() == 3

@@ -55,7 +55,8 @@ def test_delay_quantiles(spark, data_dir):
 
 def test_heavy_hitters(spark, data_dir):
     sql = f"""SELECT {DAY_START} AS day, ip, count(*) AS calls,
-        (sum(calls) OVER (PARTITION BY day))::BIGINT AS total FROM {TIMED_EVENTS} GROUP BY day, ip"""
+        (sum(calls) OVER (PARTITION BY day))::BIGINT AS total
+        FROM {TIMED_EVENTS} GROUP BY day, ip"""
     found = {row[:2]: row[2:] for row in rows_of(traffic.heavy_hitter_ips(spark, data_dir))}
     for day, ip, calls, total in rows_of(run_sql(data_dir, sql)):
         if (day, ip) in found:

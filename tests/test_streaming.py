@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.rules import CATEGORY_SWITCH, CLICK_RATIO, EVENT_RATE, BotRules
 from clickloom.jobs.session_table import session_table
+from clickloom.settings import sql_settings
+from clickloom.sources.line_files import stream_lines
 from clickloom.sources.tail import tail_files
 from clickloom.streaming.alerts import start_event_time_alerts
 from clickloom.streaming.blocklist import block_table, start_blocklist
 from clickloom.streaming.early_alerts import start_early_alerts
 from clickloom.streaming.file_ingest import start_line_forwarding
 from clickloom.streaming.health import HealthLog, vital_signs
-from clickloom.streaming.messages import start_archive
-from clickloom.streaming.replay import Deliveries
+from clickloom.streaming.messages import read_archive, start_archive
+from clickloom.streaming.replay import BACKFILL_CLOCK, Deliveries
 from clickloom.streaming.run import StreamRun, wait_for
 from clickloom.streaming.sessions import start_anchored_sessions, start_gap_sessions
 from clickloom.streaming.unexplained_clicks import start_unexplained_clicks
-from clickloom.workspace import sql_settings
+from clickloom.streaming.windows import start_window_counts
 from tests.helpers import (
     T0,
     at,
@@ -44,7 +46,8 @@ def feed(spark, tmp_path):
     def run_job(rows, numbers, job, drain=False, observe=None):
         position = F.monotonically_increasing_id().cast("int")
         numbered = rows.coalesce(1).withColumn("delivery", F.lit(numbers)[position])
-        deliveries, run = Deliveries(numbered, f"{tmp_path}/feed"), StreamRun(f"{tmp_path}/progress")
+        deliveries = Deliveries(numbered, f"{tmp_path}/feed")
+        run = StreamRun(f"{tmp_path}/progress")
         with sql_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
             while deliveries.pending:
                 deliveries.deliver()
@@ -84,7 +87,8 @@ def test_a_future_time_is_quarantined_and_late_events_are_dropped(spark, feed, o
 
     feed(messages(spark, records), numbers, job, observe=lambda query: health_log().record(query))
     assert rows_of(spark.read.parquet(output), "ip", "problem") == [("bot", CLICK_RATIO)]
-    assert rows_of(spark.read.parquet(f"{output}-bad"), "reason") == [("bad_time",), ("unparsable",)]
+    quarantined = spark.read.parquet(f"{output}-bad")
+    assert rows_of(quarantined, "reason") == [("bad_time",), ("unparsable",)]
     health = health_log().read().toPandas().sort_values("batch_id")
     assert list(health.batch_id) == list(range(len(health)))
     assert (health.input_rows.sum(), health.rejected_rows.sum()) == (len(records), 2)
@@ -92,6 +96,27 @@ def test_a_future_time_is_quarantined_and_late_events_are_dropped(spark, feed, o
     assert (health.late_groups_dropped.sum(), health.state_rows.iloc[-1]) == (1, 1)
 
 
+def test_a_crash_after_every_write_loses_and_repeats_nothing(spark, feed, output, tmp_path):
+    rows = [("view", "a", second, 1) for second in (0, 200, 210, 400, 600)]
+    job = partial(start_window_counts, counts=output)
+
+    def crash(_):
+        crash_before_commit(tmp_path / "progress")
+
+    feed(events(spark, rows), [0, 0, 1, 1, 2], job, drain=True, observe=crash)
+    assert rows_of(spark.read.parquet(output), "window_start", "calls") == [
+        (T0 + start, calls) for start, calls in [(0, 1), (180, 2), (360, 1), (600, 1)]
+    ]
+
+
+def test_the_health_log_tells_real_time_on_a_backfill_clock(spark, feed, output):
+    health = HealthLog(spark, f"{output}-health", clock=BACKFILL_CLOCK)
+    job = partial(start_window_counts, counts=output, clock=BACKFILL_CLOCK)
+    feed(events(spark, [("view", "a", 90, 1)]), [0], job, observe=health.record)
+    found = rows_of(health.read(), "batch_id", "latest_event_time", "watermark")
+    assert found == [(0, at(90), None), (1, None, at(30))]
+
+
 def test_the_backlog_of_a_broker_is_the_distance_to_its_latest_offsets():
     source = {
         "description": "KafkaV2[Subscribe[events]]",
@@ -123,7 +148,8 @@ def test_early_alerts_count_on_from_earlier_deliveries_and_fire_once(spark, feed
 
 
 def test_a_view_explains_a_click_that_arrived_before_it_and_is_then_forgotten(spark, feed, output):
-    rows = [("click", "a", 20, 1), ("view", "a", 10, 1), ("click", "a", 310, 1), ("click", "a", 311, 1)]
+    steps = [("click", 20), ("view", 10), ("click", 310), ("click", 311)]
+    rows = [(kind, "a", second, 1) for kind, second in steps]
     job = partial(start_unexplained_clicks, clicks=output)
     query = feed(events(spark, rows), [0, 1, 1, 1], job, drain=True)
     assert rows_of(spark.read.parquet(output), "event_id") == [(3,)]
@@ -133,8 +159,12 @@ def test_a_view_explains_a_click_that_arrived_before_it_and_is_then_forgotten(sp
 def test_an_open_block_suppresses_alerts_of_later_deliveries(spark, feed, output):
     blocks = block_table(spark, output)
     rows = [("click", "bot", 60 * minute, 1) for minute in (0, 3, 9, 10) for _ in range(4)]
-    feed(events(spark, rows), [0] * 8 + [1] * 8, partial(start_blocklist, blocks=blocks), drain=True)
-    assert rows_of(blocks.read()) == [("bot", T0 + 60, T0 + 660, 2), ("bot", T0 + 660, T0 + 1260, 0)]
+    job = partial(start_blocklist, blocks=blocks)
+    feed(events(spark, rows), [0] * 8 + [1] * 8, job, drain=True)
+    assert rows_of(blocks.read()) == [
+        ("bot", T0 + 60, T0 + 660, 2),
+        ("bot", T0 + 660, T0 + 1260, 0),
+    ]
 
 
 def test_a_gap_session_spans_deliveries_and_closes_six_minutes_after_its_end(spark, feed, output):
@@ -159,6 +189,23 @@ def test_the_archive_recognises_a_redelivery_days_later(spark, feed, output, tmp
     assert len(list(tmp_path.glob("output/topic=*/arrival_day=*"))) == 2
 
 
+def test_the_archive_keeps_a_topic_without_a_name(spark, feed, output):
+    twice = messages(spark, [(0, b"")]).withColumn("topic", F.explode(F.lit(["", ""])))
+    feed(twice, [0, 1], partial(start_archive, archive=output))
+    assert rows_of(read_archive(spark, output), "topic", "offset_no") == [("", 0)]
+
+
+def test_files_that_appear_later_continue_the_offsets(spark, output, tmp_path):
+    files, run = tmp_path / "ü files+%", StreamRun(f"{tmp_path}/progress")
+    files.mkdir()
+    for name in ("b %20", "a"):
+        (files / name).write_text("one\ntwo")
+        wait_for(start_line_forwarding(stream_lines(spark, str(files)), run, output, "lines"))
+        crash_before_commit(run.progress)
+    sent = rows_of(spark.read.parquet(output), "offset_no", "partition_no", "file_name", "line_no")
+    assert sent == [(0, 0, "b %20", 1), (0, 1, "b %20", 2), (0, 2, "a", 1), (1, 0, "a", 2)]
+
+
 def test_growing_files_are_forwarded_once_and_in_order(spark, output, tmp_path):
     files, run = tmp_path / "event files", StreamRun(f"{tmp_path}/progress")
     files.mkdir()
