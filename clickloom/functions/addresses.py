@@ -21,9 +21,9 @@ def client_address(ip: ColumnOrName) -> Column:
 
     An IPv6 address needs brackets for its port to be told from its last group.
     """
-    first_hop = F.lower(F.trim(F.substring_index(ip, ",", 1)))
+    first_hop = F.translate(F.trim(F.substring_index(ip, ",", 1)), "ABCDEF", "abcdef")
     bare = F.regexp_replace(first_hop, _WITH_PORT, "$1$2")
-    return F.when(bare.rlike(f"{_IPV4}|{_IPV6}"), bare)
+    return F.when(is_ipv4(ip), as_column(ip)).when(bare.rlike(f"{_IPV4}|{_IPV6}"), bare)
 
 
 def subnet_of(ipv4: ColumnOrName) -> Column:

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.file_quality import classify_click_lines, quality_by_file, rejected_lines
+from clickloom.operators.file_quality import (
+    classify_click_lines,
+    quality_by_file,
+    rejected_lines,
+    tally_lines,
+)
 from clickloom.operators.ordering import with_row_no
 from clickloom.sinks.folders import append_missing
 from clickloom.sources.click_csv import CLICK_COLUMNS
@@ -14,9 +19,9 @@ EXPORT_ORDER = ("event_time", "user_id", "category", "product", "event_type")
 
 def check_click_files(lines: DataFrame, quarantine: str) -> DataFrame:
     """Quarantine the lines that cannot be put into sessions, and report the counts per file."""
-    classified = classify_click_lines(lines)
-    append_missing(rejected_lines(classified), quarantine, ["file_name", "line_no"])
-    return quality_by_file(classified)
+    tally = materialize(tally_lines(classify_click_lines(lines)))
+    append_missing(rejected_lines(tally), quarantine, ["file_name", "line_no"])
+    return quality_by_file(tally)
 
 
 def export_sorted(clicks: DataFrame, output_folder: str) -> DataFrame:

@@ -36,12 +36,13 @@ def complete_events(events: DataFrame) -> DataFrame:
     return events
 
 
-def counters() -> list[Column]:
-    """The aggregates behind ``COUNTERS``. Only events with an address are calls."""
+def counters(among: Column | bool = True, prefix: str = "") -> list[Column]:
+    """The ``COUNTERS`` of the events that meet ``among``. Only those with an address are calls."""
+    kind = F.col("event_type")
+    counted = [F.col("ip").isNotNull(), kind == CLICK, kind == VIEW]
     return [
-        F.count("ip").alias("calls"),
-        F.sum(one_if(F.col("event_type") == CLICK)).alias("click_count"),
-        F.sum(one_if(F.col("event_type") == VIEW)).alias("view_count"),
+        F.sum(one_if(condition & among)).alias(prefix + name)
+        for name, condition in zip(COUNTERS, counted, strict=True)
     ]
 
 

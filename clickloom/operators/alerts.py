@@ -11,7 +11,6 @@ from clickloom.operators.activity import (
     COUNTERS,
     count_by_category,
     keep_alerts,
-    minute_alerts,
     timed_events,
     total_categories,
 )
@@ -81,12 +80,20 @@ def client_alerts(events: DataFrame, rules: BotRules = DEFAULT_RULES) -> DataFra
 
     ``missed`` marks the alerts that none of the address's spellings raises on its own.
     """
-    client = client_address("ip")
-    raised = minute_alerts(events, rules).select(client.alias("ip"), "window_start").distinct()
+    cells, alerts = _cells_and_alerts(timed_events(events), rules)
+    cells, alerts = (with_column_once(rows, "ip", client_address("ip")) for rows in (cells, alerts))
+    pooled = (
+        cells.where(F.col("ip").isNotNull())
+        .groupBy(*_MINUTE_KEYS)
+        .agg(
+            F.count_distinct("category_id").alias("categories"),
+            *[F.sum(counter).alias(counter) for counter in COUNTERS],
+        )
+    )
     return (
-        minute_alerts(with_column_once(events, "ip", client), rules)
-        .join(raised.withColumn("raised", F.lit(True)), _MINUTE_KEYS, "left")
-        .select(*_MINUTE_KEYS, "problem", "calls", F.col("raised").isNull().alias("missed"))
+        keep_alerts(pooled, rules)
+        .join(alerts.groupBy(*_MINUTE_KEYS).count(), _MINUTE_KEYS, "left")
+        .select(*_MINUTE_KEYS, "problem", "calls", F.col("count").isNull().alias("missed"))
     )
 
 

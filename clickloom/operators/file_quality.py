@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import with_column_once
+from clickloom.functions.columns import sum_if, with_column_once
 from clickloom.functions.times import parse_utc
 from clickloom.sources.click_csv import split_click_line
 
@@ -30,20 +30,32 @@ def classify_click_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def rejected_lines(classified: DataFrame) -> DataFrame:
+def tally_lines(classified: DataFrame) -> DataFrame:
+    """Count the lines per file and class, but keep each rejected one as a row of its own.
+
+    This is all that the quarantine and the report need, so the files are parsed only once.
+    """
+    rejected = F.when(F.col("line_class").isin(*REJECTED), F.struct("line_no", "line_text"))
+    return classified.groupBy("file_name", "line_class", rejected.alias("rejected")).agg(
+        F.count("*").alias("lines"),
+        F.min("event_time").alias("first_time"),
+        F.max("event_time").alias("last_time"),
+    )
+
+
+def rejected_lines(tally: DataFrame) -> DataFrame:
     """The non-blank lines that cannot be put into sessions."""
-    return classified.where(F.col("line_class").isin(*REJECTED)).select(
-        "file_name", "line_no", "line_class", "line_text"
+    return tally.where(F.col("rejected").isNotNull()).select(
+        "file_name", "rejected.line_no", "line_class", "rejected.line_text"
     )
 
 
-def quality_by_file(classified: DataFrame) -> DataFrame:
+def quality_by_file(tally: DataFrame) -> DataFrame:
     """Per file, the number of lines in each class and the time range of the good ones."""
     line_class = F.col("line_class")
-    good_time = F.when(line_class == GOOD, F.col("event_time"))
-    return classified.groupBy("file_name").agg(
-        F.count(line_class).alias("data_lines"),
-        *[F.count_if(line_class == name).alias(name) for name in (BLANK, *REJECTED, GOOD)],
-        F.min(good_time).alias("first_time"),
-        F.max(good_time).alias("last_time"),
+    return tally.groupBy("file_name").agg(
+        sum_if(line_class.isNotNull(), "lines").alias("data_lines"),
+        *[sum_if(line_class == name, "lines").alias(name) for name in (BLANK, *REJECTED, GOOD)],
+        F.min(F.when(line_class == GOOD, F.col("first_time"))).alias("first_time"),
+        F.max(F.when(line_class == GOOD, F.col("last_time"))).alias("last_time"),
     )

@@ -12,6 +12,8 @@ from clickloom.workspace import materialize, temporary_folder
 
 _ITERATIONS_PER_PLAN = 10
 _SINKS = -1
+# Lets the stages of all iterations share one compiled class instead of each compiling its own.
+_SHARED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
 
 
 def propagate(nodes: DataFrame, edges: DataFrame, iterations: int) -> DataFrame:
@@ -81,7 +83,8 @@ def _working_copy(edges: DataFrame) -> Iterator[tuple[DataFrame, str]]:
     spark = edges.sparkSession
     with temporary_folder(spark) as folder:
         stored = materialize(edges, f"{folder}/edges")
-        with sql_settings(spark, settings_for_size(spark, filesystem.size_in_bytes(spark, folder))):
+        sized = settings_for_size(spark, filesystem.size_in_bytes(spark, folder))
+        with sql_settings(spark, {**sized, **_SHARED_CODE}):
             yield stored, folder
 
 

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import sum_if
 from clickloom.functions.rules import DEFAULT_RULES, BotRules
 from clickloom.functions.times import MINUTE
-from clickloom.operators.activity import COUNTERS, count_by_category, timed_events
+from clickloom.operators.activity import COUNTERS, counters, timed_events
 from clickloom.operators.ordering import with_max_before
 
 LATENESS_S = 60
@@ -37,16 +36,8 @@ def correct_alerts(
     """The address-minutes whose label changes once the events that arrived too late are counted."""
     keys = ["ip", "window_start"]
     deadline = F.col("window_start") + MINUTE + lateness_s
-    timed = timed_events(events).withColumn("in_time", F.unix_seconds("arrived_at") < deadline)
-    in_time = F.col("in_time")
-    cells = (
-        count_by_category(timed, *keys, "in_time")
-        .groupBy(*keys, "category_id")
-        .agg(
-            *[F.sum(counter).alias(counter) for counter in COUNTERS],
-            *[sum_if(in_time, counter).alias(f"first_{counter}") for counter in COUNTERS],
-        )
-    )
+    in_time = counters(F.unix_seconds("arrived_at") < deadline, prefix="first_")
+    cells = timed_events(events).groupBy(*keys, "category_id").agg(*counters(), *in_time)
     sums = [*COUNTERS, *[f"first_{counter}" for counter in COUNTERS]]
     minutes = cells.groupBy(*keys).agg(
         *[F.sum(name).alias(name) for name in sums],

@@ -2,12 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import holds, sum_if
+from clickloom.functions.columns import holds
 from clickloom.functions.rules import DEFAULT_RULES, BotRules, click_ratio
 from clickloom.functions.times import MINUTE, period_start
 from clickloom.operators.activity import (
@@ -36,31 +35,21 @@ def sweep_thresholds(
     max_ratio: Sequence[int] = (2, 3, 5),
 ) -> DataFrame:
     """Alerts, addresses and calls flagged by every combination of thresholds, in one pass."""
-    settings = [BotRules(*limits) for limits in product(max_categories, max_calls, max_ratio)]
-    strictest = BotRules(min(max_categories), min(max_calls), min(max_ratio))
-    broken = F.array(*[F.when(rules.broken(), no) for no, rules in enumerate(settings)])
-    flagged = activity.where(strictest.broken()).select(
-        F.explode(F.array_compact(broken)).alias("setting"), "ip", "calls"
-    )
-    # A row without an address for each setting keeps the ones that flag nothing in the result.
-    unflagged = activity.sparkSession.range(0, len(settings), 1, 1).toDF("setting")
-    setting = F.col("setting").cast("int")
+    limits = {"max_categories": max_categories, "max_calls": max_calls, "max_ratio": max_ratio}
+    strictest = BotRules(*map(min, limits.values()))
+    # One row of nulls keeps the combinations that flag nothing in the result.
+    blank = activity.sparkSession.range(0, 1, numPartitions=1).select()
+    candidates = activity.where(strictest.broken()).unionByName(blank, allowMissingColumns=True)
+    for name, values in limits.items():
+        candidates = candidates.withColumn(name, F.explode(F.lit(sorted(set(values)))))
+    fires = BotRules(*map(F.col, limits)).broken()
     return (
-        flagged.unionByName(unflagged, allowMissingColumns=True)
-        .groupBy("setting")
+        candidates.where(fires | F.col("calls").isNull())
+        .groupBy(*limits)
         .agg(
-            F.count("ip").alias("alerts"),
+            F.count("calls").alias("alerts"),
             F.count_distinct("ip").alias("ips"),
-            sum_if(F.col("ip").isNotNull(), "calls").alias("calls"),
-        )
-        .select(
-            *[
-                F.lit([getattr(rules, name) for rules in settings])[setting].alias(name)
-                for name in ("max_categories", "max_calls", "max_ratio")
-            ],
-            "alerts",
-            "ips",
-            "calls",
+            F.coalesce(F.sum("calls"), F.lit(0)).alias("calls"),
         )
     )
 

@@ -43,14 +43,18 @@ def mean_durations(sessions: DataFrame) -> DataFrame:
     )
 
 
-def bucket_users(sessions: DataFrame, short_s: int = SHORT_S, long_s: int = LONG_S) -> DataFrame:
-    """Label each user in each category by the sum of their distinct session durations.
+def bucket_users(
+    sessions: DataFrame, short_s: int = SHORT_S, long_s: int = LONG_S, distinct: bool = True
+) -> DataFrame:
+    """Label each user in each category by the sum of their session durations.
 
-    Both bounds belong to the middle bucket. A user with no duration at all counts as long.
+    With ``distinct`` equal durations count once. Both bounds belong to the middle bucket, and a
+    user with no duration at all counts as long.
     """
+    total = F.sum_distinct("duration_s") if distinct else F.sum("duration_s")
     return (
         sessions.groupBy("category", "user_id")
-        .agg(F.sum_distinct("duration_s").alias("total_s"))
+        .agg(total.alias("total_s"))
         .withColumn("duration_bucket", _bucket_of(F.col("total_s"), short_s, long_s))
     )
 

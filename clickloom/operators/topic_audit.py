@@ -9,7 +9,7 @@ from clickloom.operators.messages import EVENT_FIELDS, is_plain_event
 from clickloom.operators.ordering import with_previous
 
 _WORD_OFFSETS = 64
-_STRETCH_OFFSETS = 1024 * _WORD_OFFSETS
+_STRETCH_OFFSETS = 100_000 * _WORD_OFFSETS
 
 
 def field_census(messages: DataFrame) -> DataFrame:

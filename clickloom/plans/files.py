@@ -16,7 +16,7 @@ from clickloom.settings import sql_settings
 from clickloom.sinks.folders import read_folder
 from clickloom.sources.click_csv import read_click_csv
 from clickloom.sources.line_files import restore_click_csv, restore_files, stream_lines
-from clickloom.sources.tables import read_for_parsing, read_table
+from clickloom.sources.tables import read_spread, read_table
 from clickloom.streaming.alerts import COUNTED_ALERTS
 from clickloom.streaming.clock import EventClock
 from clickloom.streaming.file_ingest import (
@@ -45,7 +45,7 @@ def click_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine unusable lines of the click files, and count each file's lines by class."""
-    lines = read_for_parsing(spark, data_dir, "shop_file_lines")
+    lines = read_spread(spark, data_dir, "shop_file_lines")
     return check_click_files(lines, new_folder(spark, "rejected-lines"))
 
 
@@ -74,7 +74,7 @@ def event_file_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_tail_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the event files and forward each line to a three-partition topic as a JSON string."""
+    """Stream the event files and forward each line to a three-partition topic as a JSON string."""
     topic_folder = new_folder(spark, "topic")
     with _event_line_stream(spark, data_dir) as (lines, run):
         wait_for(start_line_forwarding(lines, run, topic_folder, ACTIVITY_TOPIC))

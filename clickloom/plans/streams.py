@@ -10,7 +10,7 @@ from clickloom.jobs.session_table import session_table
 from clickloom.operators.messages import decode_events
 from clickloom.schemas import ACTIVITY_TOPIC
 from clickloom.sinks.folders import read_folder
-from clickloom.sources.tables import read_for_parsing, read_table
+from clickloom.sources.tables import read_spread, read_table
 from clickloom.streaming import alerts, sessions, totals
 from clickloom.streaming.blocklist import block_table, start_blocklist
 from clickloom.streaming.bot_scoring import BOT_SCORES, start_bot_scoring
@@ -164,11 +164,11 @@ def stream_product_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "activity_events")
+    return read_spread(spark, data_dir, "activity_events")
 
 
 def _activity_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = read_for_parsing(spark, data_dir, "topic_messages")
+    messages = read_spread(spark, data_dir, "topic_messages")
     return messages.where(F.col("topic") == ACTIVITY_TOPIC)
 
 
@@ -182,5 +182,5 @@ def _by_arrival(rows: DataFrame, hours: int) -> DataFrame:
 
 
 def _replay_clicks(spark: SparkSession, data_dir: str, job: Job) -> None:
-    clicks = read_table(spark, data_dir, "shop_events")
+    clicks = read_spread(spark, data_dir, "shop_events")
     replay(in_order_of(clicks, F.unix_seconds("event_time")), job)

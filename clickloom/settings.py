@@ -8,6 +8,15 @@ from pyspark.sql import SparkSession
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
+# Fixed when Spark starts, so only the ``settings`` of :func:`build_session` can change them.
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording each expression's call site would slow the plans that are built per micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch of a job can use more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # Applied only where the deployment has not chosen otherwise.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -27,7 +36,8 @@ _MAX_TASK_BYTES = 32 << 20
 
 def build_session(name: str, settings: Mapping[str, object] | None = None) -> SparkSession:
     """A session with ``settings``; the master and the sizing are left to ``spark-submit``."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    spark = builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
     for key, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

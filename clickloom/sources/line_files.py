@@ -13,6 +13,7 @@ from clickloom.sources.click_csv import HEADER
 
 SEGMENT_LINES = 1_000_000
 
+_BYTE_ORDER_MARK = "\ufeff"
 _BLOCK = ["path", "block_start"]
 _SEGMENT_PATH = r"^file_name=([^/]+)/first_line=(-?\d+)/"
 
@@ -77,12 +78,16 @@ def restore_files(lines: DataFrame, folder: str, segment_lines: int = SEGMENT_LI
     """Write a table of lines to a new folder, as segments of consecutive lines."""
     part = ["file_name", "part"]
     rank = F.row_number().over(Window.partitionBy(*part).orderBy("line_no"))
+    # Readers drop a byte order mark at the start of a file, so one that belongs there is doubled.
+    text = F.col("line_text")
+    marked = (F.col("line_no") == F.col("first_line")) & text.startswith(_BYTE_ORDER_MARK)
+    text = F.concat(F.when(marked, _BYTE_ORDER_MARK).otherwise(""), text)
     (
         lines.withColumn("part", divide_whole("line_no", segment_lines))
         .withColumn("shift", F.col("line_no") - rank)
         .withColumn("first_line", F.min("line_no").over(Window.partitionBy(*part, "shift")))
         .sortWithinPartitions("file_name", "first_line", "line_no")
-        .select("file_name", "first_line", "line_text")
+        .select("file_name", "first_line", text)
         .write.partitionBy("file_name", "first_line")
         .option("maxRecordsPerFile", 0)
         .text(folder)

@@ -20,10 +20,10 @@ def stream_table(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return reader.parquet(filesystem.make_folder(spark, folder), recursiveFileLookup=True)
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """As :func:`read_table`, but a table too small to be scanned in parallel is spread first.
 
-    Parsing text costs far more per row than shuffling a few megabytes does.
+    Parsing or rewriting rows costs far more than shuffling a few megabytes does.
     """
     rows = read_table(spark, data_dir, name)
     size = filesystem.size_in_bytes(spark, f"{data_dir}/{name}.parquet")

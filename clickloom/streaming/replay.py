@@ -18,7 +18,8 @@ Job = Callable[[DataFrame, StreamRun], Queries]
 # Stored tables may hold times from before 1970, and a backfill has to count those too.
 BACKFILL_CLOCK = EventClock(origin_s=-(10**12))
 
-_ROWS_PER_CORE = 2_000_000
+# The windows of a whole delivery stay in the state until the next one closes them.
+_ROWS_PER_CORE = 500_000
 _MAX_DELIVERIES = 1000
 _CLOSING_BATCH = "spark.sql.streaming.noDataMicroBatches.enabled"
 

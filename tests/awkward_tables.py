@@ -136,6 +136,7 @@ def activity_file_lines() -> Rows:
         lines += [event_json("click", "clock", time) + ","] * 4
     for name in ("007", "a b+c%20=d.json", "ü/nested.json"):
         yield from ((name, 1 + index + index // 7, text) for index, text in enumerate(lines))
+    yield "marked.json", 1, "\ufeff{}"
 
 
 def alert_history(rng: random.Random) -> Rows:

@@ -43,6 +43,12 @@ def test_equal_durations_of_a_user_count_once_in_the_distinct_mean(spark):
     assert rows_of(means) == [("lights", 3, 200.0, pytest.approx(800 / 3))]
 
 
+@pytest.mark.parametrize(("distinct", "total"), [(True, 400), (False, 800)])
+def test_equal_durations_count_once_or_each_time_in_a_users_total(spark, distinct, total):
+    sessions = summarize_sessions(clicks_of_one_user(spark, 0, 400, 800))
+    assert rows_of(session_stats.bucket_users(sessions, distinct=distinct), "total_s") == [(total,)]
+
+
 def test_bucket_bounds_and_empty_buckets(spark):
     totals = [("a", "u1", 59), ("a", "u2", 60), ("a", "u3", 300), ("b", "u4", 301)]
     totals += [("b", "u5", None), ("b", None, 0)]

@@ -1,18 +1,22 @@
 """Streams over several deliveries, with a restart after each. Broken messages are made up."""
 
 import json
+from datetime import date
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom import schemas
 from clickloom.functions.rules import CATEGORY_SWITCH, CLICK_RATIO, EVENT_RATE, BotRules
 from clickloom.jobs.session_table import session_table
 from clickloom.settings import sql_settings
 from clickloom.sources.line_files import stream_lines
+from clickloom.sources.tables import stream_table
 from clickloom.sources.tail import tail_files
 from clickloom.streaming.alerts import start_event_time_alerts
 from clickloom.streaming.blocklist import block_table, start_blocklist
+from clickloom.streaming.bot_scoring import start_bot_scoring
 from clickloom.streaming.early_alerts import start_early_alerts
 from clickloom.streaming.file_ingest import start_line_forwarding
 from clickloom.streaming.health import HealthLog, vital_signs
@@ -31,6 +35,7 @@ from tests.helpers import (
     events,
     messages,
     rows_of,
+    table,
 )
 
 
@@ -167,6 +172,31 @@ def test_an_open_block_suppresses_alerts_of_later_deliveries(spark, feed, output
     ]
 
 
+def test_a_new_model_takes_over_while_the_stream_keeps_running(spark, output, tmp_path):
+    def traffic(minute: int):
+        rows = [("click", "bot", 0, 1)] * 9 + [("view", "person", 0, 1)]
+        return events(spark, rows).withColumn("arrived_at", F.lit(at(60 * minute))), "events"
+
+    day = date(2025, 3, 14)
+    verdicts = table(spark, [("bot", True, day), ("person", False, day)], schemas.VERDICTS)
+    with sql_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        [query] = start_bot_scoring(
+            stream_table(spark, f"{tmp_path}/events", schemas.ACTIVITY_EVENTS),
+            stream_table(spark, f"{tmp_path}/verdicts", schemas.VERDICTS),
+            StreamRun(f"{tmp_path}/progress", interval_s=0),
+            f"{tmp_path}/models",
+            output,
+        )
+    try:
+        for rows, folder in [traffic(0), traffic(5), (verdicts, "verdicts"), traffic(10)]:
+            rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/{folder}")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    scores = spark.read.parquet(output).select("model_examples", "ip", F.round("bot_score", 1))
+    assert rows_of(scores) == [(0, "bot", 0.5), (0, "person", 0.5), (2, "bot", 1), (2, "person", 0)]
+
+
 def test_a_gap_session_spans_deliveries_and_closes_six_minutes_after_its_end(spark, feed, output):
     clicks = clicks_of_one_user(spark, 0, 300.9, 660)
     query = feed(clicks, [0, 1, 2], partial(start_gap_sessions, sessions=output))
