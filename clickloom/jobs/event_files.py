@@ -8,8 +8,8 @@ from clickloom.operators.messages import EMPTY, accepted, decode_events, require
 from clickloom.operators.ordering import with_row_no
 from clickloom.sinks.folders import append_missing
 from clickloom.sinks.keyed_table import KeyedTable
-from clickloom.sources.line_files import read_lines
-from clickloom.workspace import materialize, temporary_folder
+from clickloom.sources.line_files import scan_lines, with_line_numbers
+from clickloom.workspace import temporary_folder
 
 _LINE_BITS = 38
 _SCHEMA = (
@@ -31,8 +31,8 @@ def load_event_files(input_folder: str, table: KeyedTable, quarantine: str) -> N
     """
     reason = F.col("reason")
     with temporary_folder(table.spark) as scratch:
-        checked = require_fields(decode_events(read_lines(table.spark, input_folder), "line_text"))
-        checked = materialize(
+        checked = require_fields(decode_events(scan_lines(table.spark, input_folder), "line_text"))
+        checked = with_line_numbers(
             checked.withColumn("line_text", F.when(reason.isNotNull(), F.col("line_text"))),
             f"{scratch}/lines",
         )

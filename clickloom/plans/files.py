@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom import filesystem
 from clickloom.jobs.click_files import check_click_files, export_sorted
 from clickloom.jobs.event_files import activity_table, load_event_files
 from clickloom.jobs.session_report import run_session_report
@@ -111,5 +110,5 @@ def _event_files(spark: SparkSession, data_dir: str, scratch: str) -> str:
 def _event_line_stream(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, StreamRun]]:
     with temporary_folder(spark) as scratch:
         files = _event_files(spark, data_dir, scratch)
-        with sql_settings(spark, replay_settings(spark, filesystem.size_in_bytes(spark, files))):
+        with sql_settings(spark, replay_settings(spark, scratch)):
             yield stream_lines(spark, files), StreamRun(f"{scratch}/progress")

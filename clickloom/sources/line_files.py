@@ -10,37 +10,46 @@ from pyspark.sql import functions as F
 from clickloom import filesystem
 from clickloom.functions.columns import divide_whole
 from clickloom.sources.click_csv import HEADER
+from clickloom.workspace import materialize
 
 SEGMENT_LINES = 1_000_000
 
 _BYTE_ORDER_MARK = "\ufeff"
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _BLOCK = ["path", "block_start"]
 _SEGMENT_PATH = r"^file_name=([^/]+)/first_line=(-?\d+)/"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line under ``folder``, without its LF or CRLF. A large file is read by many tasks."""
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    lines = with_position(_lines_by_block(text, folder))
     without_break = F.regexp_replace("line_text", r"\r\z", "").alias("line_text")
-    return number_lines(lines, index_blocks(lines)).select("file_name", "line_no", without_break)
+    numbered = with_line_numbers(scan_lines(spark, folder))
+    return numbered.select("file_name", "line_no", without_break)
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow ``folder`` for files that appear complete; ``tail_files`` follows growing ones.
+def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``line_text`` with its ``path``, a relative URI, and its split's ``block_start``."""
+    return _lines_by_block(spark.read.text(folder, **_TEXT_OPTIONS), folder)
 
-    A row has its file's ``path`` as a relative URI, its split's ``block_start`` and ``line_text``.
-    """
+
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """As :func:`scan_lines`, for new, complete files; ``tail_files`` follows growing ones."""
     folder = filesystem.make_folder(spark, folder)
-    text = spark.readStream.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return _lines_by_block(text, folder)
+    return _lines_by_block(spark.readStream.text(folder, **_TEXT_OPTIONS), folder)
 
 
-def with_position(lines: DataFrame) -> DataFrame:
-    """Add ``position``, which counts up along each block of freshly read lines.
+def with_line_numbers(scanned: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Add ``file_name`` and ``line_no`` to the rows of :func:`scan_lines`, all still in place.
 
-    Every scan of a plan sees the same splits in the same order, and so the same positions.
+    They are stored first, because a second scan could be split differently if executors have come
+    or gone in between.
     """
+    lines = materialize(with_position(scanned), scratch)
+    return number_lines(lines, index_blocks(lines))
+
+
+def with_position(lines: DataFrame) -> DataFrame:
+    """Add ``position``, which counts up along each block of freshly read lines."""
     return lines.withColumn("position", F.monotonically_increasing_id())
 
 

@@ -55,7 +55,9 @@ def start_line_forwarding(
         )
 
     def forward(batch: DataFrame, batch_id: int) -> None:
-        batch, before = with_position(batch), lines_read.read(before=batch_id)
+        # The splits of a micro-batch are fixed, so both passes over it see the same positions.
+        batch = with_position(batch)
+        before = lines_read.read(before=batch_id)
         sent = before.agg(F.sum("done")).first()[0] or 0
         blocks = (
             index_blocks(batch)

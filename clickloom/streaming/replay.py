@@ -21,11 +21,18 @@ BACKFILL_CLOCK = EventClock(origin_s=-(10**12))
 # The windows of a whole delivery stay in the state until the next one closes them.
 _ROWS_PER_CORE = 500_000
 _MAX_DELIVERIES = 1000
-_CLOSING_BATCH = "spark.sql.streaming.noDataMicroBatches.enabled"
 
-# The progress folder of a replay has one writer and lasts for one call, so it can do without the
-# slower file manager that guards against rival writers, and without checksum files.
-_PRIVATE_PROGRESS = {
+# While more deliveries follow, no batch without data is needed to close windows. The state is
+# saved whole and released, or each run would have to redo the changes of all the runs before it.
+_MORE_TO_COME = {
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.stateStore.minDeltasForSnapshot": "1",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
+
+# On a local file system Hadoop starts a process for each file that the default checkpoint manager
+# touches. Progress that lasts for one call can do with the plain manager and without checksums.
+_LOCAL_PROGRESS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
         "FileSystemBasedCheckpointFileManager"
@@ -41,7 +48,6 @@ class Deliveries:
         self.spark = rows.sparkSession
         staged = f"{folder}/staged"
         rows.write.partitionBy("delivery").parquet(staged)
-        self.size_in_bytes = filesystem.size_in_bytes(self.spark, staged)
         self.pending = sorted(filesystem.glob(self.spark, f"{staged}/delivery=*"), key=_number_of)
         self.inbox = filesystem.make_folder(self.spark, f"{folder}/inbox")
         reader = self.spark.readStream.schema(rows.drop("delivery").schema)
@@ -95,34 +101,30 @@ def replay(
     queries after each of its runs, to read their progress.
 
     The job is resumed for each delivery and stops after it, so it never sees half of one, even on
-    a store without an atomic rename. Only the last run ends with a batch that has no data: before
-    that, the next delivery closes the same windows.
+    a store without an atomic rename.
     """
     spark = rows.sparkSession
     with temporary_folder(spark) as folder:
         deliveries = Deliveries(rows, folder)
         run = StreamRun(f"{folder}/progress")
-        settings = replay_settings(spark, deliveries.size_in_bytes)
+        settings = replay_settings(spark, folder)
         is_last = False
         while not is_last:
             deliveries.deliver()
             is_last = not deliveries.pending
             if is_last and drain:
                 run.signal_end(spark)
-            with sql_settings(spark, {**settings, _CLOSING_BATCH: str(is_last)}):
+            with sql_settings(spark, settings if is_last else {**settings, **_MORE_TO_COME}):
                 queries = job(deliveries.stream, run)
                 wait_for(queries)
             if observe is not None:
                 observe(queries)
 
 
-def replay_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
-    """Settings for a stream whose input has a known size and whose progress is thrown away."""
-    return {
-        **_PRIVATE_PROGRESS,
-        **settings_for_size(spark, input_bytes),
-        "spark.sql.streaming.numRecentProgressUpdates": str(2 * _MAX_DELIVERIES),
-    }
+def replay_settings(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Settings for a stream whose whole input lies in the temporary ``folder`` of its progress."""
+    sized = settings_for_size(spark, filesystem.size_in_bytes(spark, folder))
+    return {**sized, **_LOCAL_PROGRESS} if folder.startswith("file:") else sized
 
 
 def _number_of(staged: str) -> int:
