@@ -158,5 +158,6 @@ def _per_range(ranged: DataFrame, *measures: Column) -> list[Row]:
 
 def _of_range(values: dict[int, int]) -> Column:
     """The integer that ``values`` holds for each row's range, or null."""
+    # One string reaches the JVM in one call, where a list would take several for each range.
     listed = ",".join(str(values.get(no)) for no in range(max(values, default=0) + 1))
     return F.get(F.split(F.lit(listed), ",").try_cast("array<bigint>"), "range_no")

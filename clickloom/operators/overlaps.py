@@ -20,7 +20,7 @@ from clickloom.workspace import materialize
 ship_with_tasks(__name__)
 
 SMALL_GROUP = 64
-TILE_PAIRS = 4_000_000
+TILE_PAIRS = 1_000_000
 
 _SHARD_MEMBERSHIPS = 500_000
 

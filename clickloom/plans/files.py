@@ -13,8 +13,9 @@ from clickloom.operators.click_audit import find_spelling_variants, profile_expo
 from clickloom.schemas import ACTIVITY_TOPIC
 from clickloom.settings import sql_settings
 from clickloom.sinks.folders import read_folder
+from clickloom.sinks.text_files import restore_click_csv, restore_files, with_stored_line_numbers
 from clickloom.sources.click_csv import read_click_csv
-from clickloom.sources.line_files import restore_click_csv, restore_files, stream_lines
+from clickloom.sources.line_files import stream_lines
 from clickloom.sources.tables import read_spread, read_table
 from clickloom.streaming.alerts import COUNTED_ALERTS
 from clickloom.streaming.clock import EventClock
@@ -69,7 +70,7 @@ def event_file_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table = activity_table(spark, f"{output}/activity")
     with temporary_folder(spark) as scratch:
         load_event_files(_event_files(spark, data_dir, scratch), table, f"{output}/quarantine")
-    return table.read()
+    return with_stored_line_numbers(table.read(), _event_lines(spark, data_dir))
 
 
 def file_tail_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +79,7 @@ def file_tail_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     with _event_line_stream(spark, data_dir) as (lines, run):
         wait_for(start_line_forwarding(lines, run, topic_folder, ACTIVITY_TOPIC))
     messages = read_folder(spark, topic_folder, FORWARDED_LINES)
+    messages = with_stored_line_numbers(messages, _event_lines(spark, data_dir))
     return messages.withColumn("payload", F.col("payload").cast("string"))
 
 
@@ -100,9 +102,13 @@ def file_to_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_folder(spark, f"{output}/alerts", COUNTED_ALERTS)
 
 
+def _event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "activity_file_lines")
+
+
 def _event_files(spark: SparkSession, data_dir: str, scratch: str) -> str:
     folder = f"{scratch}/files"
-    restore_files(read_table(spark, data_dir, "activity_file_lines"), folder)
+    restore_files(_event_lines(spark, data_dir), folder)
     return folder
 
 

@@ -82,9 +82,11 @@ WINDOW alike AS (
 QUALIFY spelling <> usual_spelling"""
 
 EVENT_FILE_LOAD_JOB = f"""
-SELECT file_name, line_no, (dense_rank() OVER (ORDER BY file_name) << 38) + line_no AS id,
+SELECT file_name, line_no, (dense_rank() OVER (ORDER BY file_name) << 38)
+        + min(line_no) OVER segment + row_number() OVER segment - 1 AS id,
     event_type, ip, {in_seconds("unix_time")} AS unix_time, category_id
-FROM {decoded("activity_file_lines", "line_text")} QUALIFY complete"""
+FROM {decoded("activity_file_lines", "line_text")}
+WINDOW segment AS (PARTITION BY file_name, line_no // 1000000 ORDER BY line_no) QUALIFY complete"""
 
 FILE_TAIL_INGEST_JOB = """
 SELECT file_name, line_no, 'site.activity' AS topic, (turn % 3)::INT AS partition_no,

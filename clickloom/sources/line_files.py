@@ -1,4 +1,4 @@
-"""Text files as rows of ``file_name``, ``line_no`` and ``line_text``, and back.
+"""Text files as rows of ``file_name``, ``line_no`` and ``line_text``.
 
 A file is either a plain file or, if it is too large for one writer, a folder of *segments* laid out
 as ``file_name=<name>/first_line=<number>/<part>``.
@@ -8,13 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom import filesystem
-from clickloom.functions.columns import divide_whole
-from clickloom.sources.click_csv import HEADER
 from clickloom.workspace import materialize
 
-SEGMENT_LINES = 1_000_000
-
-_BYTE_ORDER_MARK = "\ufeff"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _BLOCK = ["path", "block_start"]
 _SEGMENT_PATH = r"^file_name=([^/]+)/first_line=(-?\d+)/"
@@ -83,35 +78,6 @@ def number_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
-def restore_files(lines: DataFrame, folder: str, segment_lines: int = SEGMENT_LINES) -> None:
-    """Write a table of lines to a new folder, as segments of consecutive lines."""
-    part = ["file_name", "part"]
-    rank = F.row_number().over(Window.partitionBy(*part).orderBy("line_no"))
-    # Readers drop a byte order mark at the start of a file, so one that belongs there is doubled.
-    text = F.col("line_text")
-    marked = (F.col("line_no") == F.col("first_line")) & text.startswith(_BYTE_ORDER_MARK)
-    text = F.concat(F.when(marked, _BYTE_ORDER_MARK).otherwise(""), text)
-    (
-        lines.withColumn("part", divide_whole("line_no", segment_lines))
-        .withColumn("shift", F.col("line_no") - rank)
-        .withColumn("first_line", F.min("line_no").over(Window.partitionBy(*part, "shift")))
-        .sortWithinPartitions("file_name", "first_line", "line_no")
-        .select("file_name", "first_line", text)
-        .write.partitionBy("file_name", "first_line")
-        .option("maxRecordsPerFile", 0)
-        .text(folder)
-    )
-
-
-def restore_click_csv(lines: DataFrame, folder: str) -> None:
-    """Write a table of click file lines to a new folder of CSV files, one per task."""
-    # The low 33 bits of the id count the rows of a task.
-    opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
-    text = F.concat(F.when(opens_file, f"{HEADER}\n").otherwise(""), "line_text")
-    records = lines.where(F.col("line_no") != 1).select(text)
-    records.write.option("maxRecordsPerFile", 0).text(folder)
-
-
 def _lines_by_block(text: DataFrame, folder: str) -> DataFrame:
     root = filesystem.uri_path(text.sparkSession, folder)
     path = F.col("_metadata.file_path")

@@ -29,7 +29,7 @@ class StreamRun:
     def append(self, rows: DataFrame, name: str, destination: Destination) -> StreamingQuery:
         """Append a stream to a Parquet folder, exactly once, or to a connector."""
         if isinstance(destination, Connector):
-            return self.each_batch(rows, name, lambda batch, _: destination.append(batch))
+            return self.each_batch(rows, name, lambda part, _: destination.append(part), hold=True)
         return self._writer(rows, name).format("parquet").start(destination)
 
     def each_batch(

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from clickloom import schemas
@@ -15,7 +16,8 @@ from clickloom.jobs.event_files import activity_table, load_event_files
 from clickloom.jobs.publish import publish_events
 from clickloom.jobs.session_table import merge_exports, session_table
 from clickloom.settings import sql_settings
-from clickloom.sources.line_files import read_lines, restore_files
+from clickloom.sinks.text_files import restore_files, with_stored_line_numbers
+from clickloom.sources.line_files import read_lines
 from tests.helpers import T0, at, clicks_of_one_user, event_json, events, messages, rows_of, table
 
 
@@ -27,11 +29,13 @@ def test_lines_keep_their_numbers_when_a_file_is_read_by_many_tasks(spark, tmp_p
     assert found == [("a b+c%.txt", number, text) for number, text in enumerate(lines, 1)]
 
 
-def test_a_large_file_is_restored_in_segments_and_read_back_whole(spark, tmp_path):
-    rows = [("big", number, f"text {number}") for number in range(1, 40) if number != 17]
-    restore_files(table(spark, reversed(rows), schemas.FILE_LINES), f"{tmp_path}/files", 10)
-    assert len(list(tmp_path.glob("files/*/first_line=*"))) == 5
-    assert rows_of(read_lines(spark, f"{tmp_path}/files")) == rows
+@pytest.mark.parametrize("step", [1, 2])
+def test_a_large_file_is_restored_in_few_segments_whatever_lines_it_lacks(spark, tmp_path, step):
+    rows = [("big", number, f"text {number}") for number in range(1, 40, step) if number != 17]
+    lines, folder = table(spark, reversed(rows), schemas.FILE_LINES), f"{tmp_path}/files"
+    restore_files(lines, folder, 10)
+    assert len(list(tmp_path.glob("files/*/first_line=*"))) == 4
+    assert rows_of(with_stored_line_numbers(read_lines(spark, folder), lines, 10)) == rows
 
 
 def test_loading_files_again_keeps_their_ids_and_their_quarantine(spark, tmp_path):

@@ -11,6 +11,7 @@ from clickloom import schemas
 from clickloom.functions.rules import CATEGORY_SWITCH, CLICK_RATIO, EVENT_RATE, BotRules
 from clickloom.jobs.session_table import session_table
 from clickloom.settings import sql_settings
+from clickloom.sinks.connectors import console
 from clickloom.sources.line_files import stream_lines
 from clickloom.sources.tables import stream_table
 from clickloom.sources.tail import tail_files
@@ -114,6 +115,13 @@ def test_a_crash_after_every_write_loses_and_repeats_nothing(spark, feed, output
     ]
 
 
+def test_the_console_shows_the_first_rows_and_all_state_is_still_saved(spark, feed):
+    rows = [("view", str(ip), 0, 1) for ip in range(200)]
+    job = partial(start_window_counts, counts=console())
+    query = feed(events(spark, rows), [0] * len(rows), job, drain=True)
+    assert query.lastProgress.stateOperators[0].numRowsRemoved == len(rows)
+
+
 def test_the_health_log_tells_real_time_on_a_backfill_clock(spark, feed, output):
     health = HealthLog(spark, f"{output}-health", clock=BACKFILL_CLOCK)
     job = partial(start_window_counts, counts=output, clock=BACKFILL_CLOCK)
