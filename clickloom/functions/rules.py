@@ -24,9 +24,9 @@ class BotRules:
     fraction first, so 7 clicks with 2 views pass.
     """
 
-    max_categories: int = 5
-    max_calls: int = 1000
-    max_ratio: int = 3
+    max_categories: int | Column = 5
+    max_calls: int | Column = 1000
+    max_ratio: int | Column = 3
     whole_ratio: bool = False
 
     def too_many_categories(self) -> Column:

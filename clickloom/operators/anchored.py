@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.columns import floor_to
 from clickloom.functions.times import HOUR, utc_text
-from clickloom.operators.joins import join_null_safe
 from clickloom.operators.sessions import SESSION_KEYS
 from clickloom.shipping import ship_with_tasks
 
@@ -31,6 +30,8 @@ ship_with_tasks(__name__)
 LENGTH_S = 300
 
 _BLOCK_MS = HOUR * 1000
+# ``key`` is the key columns as a struct, in which null matches null when joined.
+_BLOCK = ["block", "key"]
 _ROUTES = "array<struct<latest_entry: bigint, last_start: bigint, sessions: bigint>>"
 
 
@@ -56,7 +57,7 @@ def anchor_moments(
         moments.where(F.col("event_time").isNotNull())
         .groupBy(*keys, F.unix_millis("event_time").alias("ms"))
         .agg(F.sum("event_count").alias("event_count"))
-        .groupBy(*keys, floor_to("ms", _BLOCK_MS).alias("block"))
+        .groupBy(floor_to("ms", _BLOCK_MS).alias("block"), F.struct(*keys).alias("key"))
         .agg(F.sort_array(F.collect_list(F.struct("ms", "event_count"))).alias("moments"))
     )
 
@@ -64,14 +65,13 @@ def anchor_moments(
         due = ms >= F.element_at(starts, -1) + length_ms
         return F.when(due, F.array_append(starts, ms)).otherwise(starts)
 
-    entered = join_null_safe(
-        blocks, _block_entries(blocks, keys, length_ms), [*keys, "block"], "left"
-    ).withColumn("starts", F.aggregate("moments.ms", F.array("start_before"), add_start))
     return (
-        entered.select("*", F.posexplode_outer("moments").alias("position", "moment"))
+        blocks.join(_block_entries(blocks, length_ms), _BLOCK, "left")
+        .withColumn("starts", F.aggregate("moments.ms", F.array("start_before"), add_start))
+        .select("*", F.posexplode_outer("moments").alias("position", "moment"))
         .withColumn("begun", F.filter("starts", lambda start: start <= F.col("moment.ms")))
         .select(
-            *keys,
+            "key.*",
             F.timestamp_millis("moment.ms").alias("event_time"),
             "moment.event_count",
             (F.col("sessions_before") + F.size("begun") - 2).alias("session_no"),
@@ -100,19 +100,19 @@ def session_timeline(
     )
 
 
-def _block_entries(blocks: DataFrame, keys: Sequence[str], length_ms: int) -> DataFrame:
+def _block_entries(blocks: DataFrame, length_ms: int) -> DataFrame:
     """Per block: the last session start before it, and how many sessions and rows precede it."""
     routes_of = F.arrow_udf(lambda times: _list_routes(times, length_ms), _ROUTES)
-    in_order = Window.partitionBy(*keys).orderBy("latest_entry")
+    in_order = Window.partitionBy("key").orderBy("latest_entry")
     routes = (
         blocks.withColumn("routes", routes_of("moments.ms"))
-        .select(*keys, "block", F.size("moments").alias("rows"), F.inline_outer("routes"))
+        .select(*_BLOCK, F.size("moments").alias("rows"), F.inline_outer("routes"))
         .withColumn("opens_key", F.row_number().over(in_order) == 1)
-        .sortWithinPartitions(*keys, "latest_entry")
+        .sortWithinPartitions("key", "latest_entry")
     )
-    schema = routes.select(*keys, "block").schema.toDDL()
+    schema = routes.select(*_BLOCK).schema.toDDL()
     return routes.mapInArrow(
-        partial(_follow_routes, keys=list(keys), length_ms=length_ms),
+        partial(_follow_routes, length_ms=length_ms),
         f"{schema}, start_before bigint, sessions_before bigint, rows_before bigint",
     )
 
@@ -149,9 +149,7 @@ def _list_routes(blocks: pa.ListArray, length_ms: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds, routes)
 
 
-def _follow_routes(
-    batches: Iterator[pa.RecordBatch], keys: list[str], length_ms: int
-) -> Iterator[pa.RecordBatch]:
+def _follow_routes(batches: Iterator[pa.RecordBatch], length_ms: int) -> Iterator[pa.RecordBatch]:
     """Walk routes sorted by key and time in constant memory, noting the state at each block."""
     names = ("opens_key", "block", "rows", "latest_entry", "last_start", "sessions")
     current_block = start = sessions_so_far = rows_so_far = None
@@ -169,6 +167,6 @@ def _follow_routes(
                 start, sessions_so_far = last_start, sessions_so_far + sessions
         if positions:
             yield pa.record_batch(
-                [*batch.select([*keys, "block"]).take(positions).columns, *np.array(states).T],
-                [*keys, "block", "start_before", "sessions_before", "rows_before"],
+                [*batch.select(_BLOCK).take(positions).columns, *np.array(states).T],
+                [*_BLOCK, "start_before", "sessions_before", "rows_before"],
             )

@@ -67,8 +67,9 @@ def start_offender_traffic(
     timeline = materialize(daily_timeline(alerts, "ip", "ts", "problem", memory_s))
 
     def add(batch: DataFrame, batch_id: int) -> None:
+        relevant = timeline.join(batch.select("ip").distinct(), "ip", "left_semi")
         hours = (
-            join_as_of(count_by_second(batch), timeline, "ip", "unix_time", "known_problem")
+            join_as_of(count_by_second(batch), relevant, "ip", "unix_time", "known_problem")
             .groupBy(floor_to("unix_time", HOUR).alias("hour_start"), "known_problem")
             .agg(F.sum("calls").alias("calls"), F.sum("click_count").alias("click_count"))
         )
