@@ -32,10 +32,8 @@ def load_event_files(input_folder: str, table: KeyedTable, quarantine: str) -> N
     reason = F.col("reason")
     with temporary_folder(table.spark) as scratch:
         checked = require_fields(decode_events(scan_lines(table.spark, input_folder), "line_text"))
-        checked = with_line_numbers(
-            checked.withColumn("line_text", F.when(reason.isNotNull(), F.col("line_text"))),
-            f"{scratch}/lines",
-        )
+        checked = checked.withColumn("line_text", F.when(reason.isNotNull(), F.col("line_text")))
+        checked = with_line_numbers(checked, scratch)
         rejected = checked.where(reason != EMPTY).select(
             "file_name", "line_no", "line_text", "reason", "field_name"
         )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom import filesystem
-from clickloom.workspace import materialize
+from clickloom.workspace import materialize, new_folder
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _BLOCK = ["path", "block_start"]
@@ -39,8 +39,9 @@ def with_line_numbers(scanned: DataFrame, scratch: str | None = None) -> DataFra
     They are stored first, because a second scan could be split differently if executors have come
     or gone in between.
     """
-    lines = materialize(with_position(scanned), scratch)
-    return number_lines(lines, index_blocks(lines))
+    scratch = scratch or new_folder(scanned.sparkSession, "lines")
+    lines = materialize(with_position(scanned), f"{scratch}/lines")
+    return number_lines(lines, materialize(index_blocks(lines), f"{scratch}/blocks"))
 
 
 def with_position(lines: DataFrame) -> DataFrame:
