@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import floor_to
 from clickloom.functions.times import DAY
+from clickloom.settings import shuffle_partitions
 
 
 def join_null_safe(
@@ -18,6 +19,21 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column, how: str = "inner"
+) -> DataFrame:
+    """Look up ``rows`` in ``table`` when one key may hold much of ``rows``. Null matches null.
+
+    The rows of a key are dealt over all partitions by the value of ``spread_by``. A row of
+    ``table`` is copied only to the salts that its key really has, so rare keys cost no copies.
+    ``rows`` is read twice and should be cheap to compute.
+    """
+    salts = shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    copies = join_null_safe(salted.select(*keys, "_salt").distinct(), table, keys)
+    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def daily_timeline(facts: DataFrame, key: str, time: str, value: str, valid_s: int) -> DataFrame:
     """Prepare ``facts`` for :func:`join_as_of`.
 
