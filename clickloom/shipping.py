@@ -1,13 +1,28 @@
-"""Lets executors run the library's few Python helpers without having the package installed."""
+"""Lets executors run the library's Python helpers without having the package installed."""
 
+import pickle
 import sys
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send the code of a module's functions along with the tasks that call them.
+    """Send the code of a module or package along with the tasks that call its functions.
 
-    Those functions may use other libraries, but no other module of this package.
+    Those functions may use other libraries, and of this package only what is shipped too.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of a shipped class. A plain broadcast would send only the class's name."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self._value),)
