@@ -1,19 +1,11 @@
 """Iterative graph computations on edge tables."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom import filesystem
-from clickloom.settings import settings_for_size, sql_settings
 from clickloom.workspace import materialize, temporary_folder
 
-_ITERATIONS_PER_PLAN = 10
-_SINKS = -1
-# Lets the stages of all iterations share one compiled class instead of each compiling its own.
-_SHARED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
+_ITERATIONS_PER_PLAN = 5
 
 
 def propagate(nodes: DataFrame, edges: DataFrame, iterations: int) -> DataFrame:
@@ -32,9 +24,8 @@ def pagerank(
 ) -> DataFrame:
     """Each ``node`` with its ``score``: weighted PageRank after ``iterations`` steps from 1/n.
 
-    A node without outgoing edges spreads its score over all nodes. The total score of such sinks
-    is itself linear in the previous scores, so it is carried as one more node and no step has to
-    stop and sum it.
+    A node without outgoing edges spreads its score over all nodes. Scores add up to 1, so whatever
+    does not flow along the edges in a step is shared evenly, and one sum per step tells how much.
     """
     numbered = _number_nodes(
         edges.select(F.col("source").alias("node"), "weight")
@@ -42,22 +33,18 @@ def pagerank(
         .groupBy("node")
         .agg(F.sum("weight").alias("leaving"))
     )
-    size, senders = numbered.agg(F.count("*"), F.count("leaving")).first()
-    even = 1 / max(size, 1)
-    all_sinks = nodes.sparkSession.range(_SINKS, _SINKS + 1, numPartitions=1)
-    portions = numbered.select("id", F.lit(even).alias("value")).union(
-        all_sinks.select("id", F.lit((size - senders) * even))
-    )
-    into_sinks = F.when(F.col("target.leaving").isNull(), F.array("target.id", F.lit(_SINKS)))
-    along_edges = _look_up_ends(edges, numbered).select(
-        "source.id",
-        F.explode_outer(into_sinks.otherwise(F.array("target.id"))),
-        damping * F.col("weight") / F.col("source.leaving"),
-    )
-    flows = along_edges.union(portions.select(F.lit(_SINKS), "id", damping * F.col("value")))
-    start = portions.withColumn("base", (1 - damping) * F.col("value"))
-    scores = _iterate(start, flows, iterations)
-    return numbered.join(scores, "id").select("node", F.col("value").alias("score"))
+    size = max(numbered.count(), 1)
+    share = (damping * F.col("weight") / F.col("source.leaving")).alias("share")
+    flows = _look_up_ends(edges, numbered).select("source.id", F.col("target.id").alias("to"), share)
+    inflow, score = numbered.select("id", F.lit(0.0).alias("inflow")), F.lit(1 / size)
+    with temporary_folder(nodes.sparkSession) as folder:
+        flows = materialize(flows, f"{folder}/flows")
+        for step in range(iterations):
+            passed = flows.join(inflow, "id", "left").groupBy("to").agg(F.sum(F.col("share") * score))
+            inflow = materialize(passed.toDF("id", "inflow"), f"{folder}/{step}")
+            along_edges = inflow.agg(F.sum("inflow")).first()[0] or 0.0
+            score = F.coalesce("inflow", F.lit(0.0)) + (1 - along_edges) / size
+        return materialize(numbered.join(inflow, "id", "left").select("node", score.alias("score")))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -68,8 +55,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = ("source", "target")
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    with _working_copy(links) as (links, folder):
-        step = 0
+    with temporary_folder(edges.sparkSession) as folder:
+        links, step = materialize(links, f"{folder}/edges"), 0
         while not _all_stars(links):
             step += 1
             links = materialize(_small_star(_large_star(links)), f"{folder}/{step}")
@@ -77,17 +64,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(members.withColumnRenamed("low", "component").distinct())
 
 
-@contextmanager
-def _working_copy(edges: DataFrame) -> Iterator[tuple[DataFrame, str]]:
-    """A stored copy of ``edges`` and a folder for the steps, with shuffles sized for that copy."""
-    spark = edges.sparkSession
-    with temporary_folder(spark) as folder:
-        stored = materialize(edges, f"{folder}/edges")
-        sized = settings_for_size(spark, filesystem.size_in_bytes(spark, folder))
-        with sql_settings(spark, {**sized, **_SHARED_CODE}):
-            yield stored, folder
-
-
 def _number_nodes(nodes: DataFrame) -> DataFrame:
     return materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
 
@@ -104,7 +80,8 @@ def _iterate(start: DataFrame, flows: DataFrame, iterations: int) -> DataFrame:
     """The final ``value`` per ``id``. The columns of ``flows`` are two ids and a weight."""
     base = start.select("id", F.col("base").alias("value"))
     values = start.select("id", "value")
-    with _working_copy(flows.toDF("id", "target", "weight")) as (flows, folder):
+    with temporary_folder(start.sparkSession) as folder:
+        flows = materialize(flows.toDF("id", "target", "weight"), f"{folder}/flows")
         for done in range(iterations):
             if done and done % _ITERATIONS_PER_PLAN == 0:
                 values = materialize(values, f"{folder}/{done}")

@@ -3,17 +3,19 @@
 A group of up to ``small_group`` members adds a bounded number of pairs per member, and those are
 totalled before the shuffle. Larger groups are never expanded. Their members are hashed into shards,
 and each task takes one *tile*, a shard against a shard, of the member-by-member count matrix. It
-adds the small groups' totals for that tile and emits only the pairs that were asked for. The number
-of shards follows the measured load, so a tile's input and work stay about constant.
+adds the small groups' totals for that tile, and emits either each member's best partners or only
+link counts and a spanning forest. The number of shards follows the measured load, so a tile's input
+and work stay about constant.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from clickloom.operators.forests import Forest
 from clickloom.shipping import ship_with_tasks
 from clickloom.workspace import materialize
 
@@ -39,30 +41,77 @@ def count_overlaps(
     ``group`` columns; it is read twice. ``shared`` is the number of common groups. With ``best``,
     each member keeps that many partners, ranked in ``pair_rank`` by ``shared`` and then by name.
     """
+    pairs, tiles = _pairs_and_tiles(memberships, group, at_least, small_group, tile_pairs)
+    if tiles is not None:
+        counted = tiles.applyInPandas(
+            lambda tile: _list_pairs(tile, at_least, best),
+            "scope string, member string, other string, shared bigint",
+        )
+        pairs = counted.unionByName(pairs)
+    if best is None:
+        return pairs
+    by_strength = Window.partitionBy("scope", "member").orderBy(F.desc("shared"), "other")
+    ranked = pairs.withColumn("pair_rank", F.row_number().over(by_strength))
+    return ranked.where(F.col("pair_rank") <= best)
+
+
+def summarize_links(
+    memberships: DataFrame,
+    group: Sequence[str],
+    at_least: int,
+    small_group: int = SMALL_GROUP,
+    tile_pairs: int = 100 * TILE_PAIRS,
+) -> DataFrame:
+    """What degrees and components need to know of the members that share ``at_least`` groups.
+
+    ``memberships`` is as for :func:`count_overlaps`, with each member's integer ``weight``. Over a
+    ``member``'s rows, ``partners`` adds up to the weight of all that are linked to it. The rows with
+    an ``other`` are edges that connect the members as the links do. A tile emits at most two rows
+    for each of its members, however many of them are linked.
+    """
+    pairs, tiles = _pairs_and_tiles(memberships, group, at_least, small_group, tile_pairs, "weight")
+    links = pairs.select("scope", "member", "other", F.col("weight").alias("partners"))
+    if tiles is None:
+        return links
+    summaries = tiles.applyInPandas(
+        lambda tile: _summarize_tile(tile, at_least),
+        "scope string, member string, other string, partners bigint",
+    )
+    return summaries.unionByName(links)
+
+
+def _pairs_and_tiles(
+    memberships: DataFrame,
+    group: Sequence[str],
+    at_least: int,
+    small_group: int,
+    tile_pairs: int,
+    *carried: str,
+) -> tuple[DataFrame, GroupedData | None]:
+    """The pairs that the small groups settle, and the tiles for all others if any group is large.
+
+    The ``carried`` columns of a member come along wherever it is the ``other``.
+    """
     sized = _sized_memberships(memberships, group, at_least)
-    is_large = F.col("size") > small_group
+    is_large, is_enough = F.col("size") > small_group, F.col("shared") >= at_least
     pairs = (
         sized.where(~is_large)
         .groupBy("scope", *group)
-        .agg(F.collect_list("member").alias("members"))
-        .select("scope", "members", F.explode("members").alias("member"))
-        .select("scope", "member", F.explode("members").alias("other"))
+        .agg(F.collect_list(F.struct(F.col("member").alias("other"), *carried)).alias("members"))
+        .select("scope", "members", F.explode("members.other").alias("member"))
+        .select("scope", "member", F.inline("members"))
         .where(F.col("member") != F.col("other"))
-        .groupBy("scope", "member", "other")
+        .groupBy("scope", "member", "other", *carried)
         .agg(F.count("*").alias("shared"))
     )
     large = sized.where(is_large).select(
-        "scope", "member", F.to_json(F.struct(*group)).alias("group")
+        "scope", "member", *carried, F.to_json(F.struct(*group)).alias("group")
     )
-    if not large.isEmpty():
-        shards = materialize(_shard_members(sized, small_group, tile_pairs))
-        pairs = _add_large_groups(pairs, large, shards, at_least, best)
-    pairs = pairs.where(F.col("shared") >= at_least)
-    if best is None:
-        return pairs
-    by_strength = Window.partitionBy("scope", "member").orderBy(F.desc("shared"), "other")
-    ranked = pairs.withColumn("pair_rank", F.row_number().over(by_strength))
-    return ranked.where(F.col("pair_rank") <= best)
+    if large.isEmpty():
+        return pairs.where(is_enough), None
+    shards = materialize(_shard_members(sized, small_group, tile_pairs))
+    untiled, tiles = _deal_to_tiles(pairs, large, shards)
+    return untiled.where(is_enough), tiles
 
 
 def _sized_memberships(memberships: DataFrame, group: Sequence[str], at_least: int) -> DataFrame:
@@ -87,9 +136,9 @@ def _shard_members(sized: DataFrame, small_group: int, tile_pairs: int) -> DataF
     )
 
 
-def _add_large_groups(
-    pairs: DataFrame, large: DataFrame, shards: DataFrame, at_least: int, best: int | None
-) -> DataFrame:
+def _deal_to_tiles(
+    pairs: DataFrame, large: DataFrame, shards: DataFrame
+) -> tuple[DataFrame, GroupedData]:
     as_other = {"member": "other", "shard": "other_shard"}
     placed = pairs.join(shards, ["scope", "member"], "left").join(
         shards.withColumnsRenamed(as_other), ["scope", "other"], "left"
@@ -102,47 +151,26 @@ def _add_large_groups(
     tile_rows = copies.withColumnRenamed("reach", "other_shard")
     tile_columns = copies.withColumnsRenamed(as_other).withColumnRenamed("reach", "shard")
 
-    counted = (
+    tiles = (
         placed.where(in_tile)
         .unionByName(tile_rows, allowMissingColumns=True)
         .unionByName(tile_columns, allowMissingColumns=True)
         .groupBy("scope", "shard", "other_shard")
-        .applyInPandas(
-            lambda tile: _count_tile(tile, at_least, best),
-            "scope string, member string, other string, shared bigint",
-        )
     )
-    return counted.unionByName(placed.where(~in_tile).drop("shard", "other_shard"))
+    return placed.where(~in_tile).drop("shard", "other_shard"), tiles
 
 
-def _count_tile(tile: pd.DataFrame, at_least: int, best: int | None) -> pd.DataFrame:
-    """Multiply a tile's (member, group) entries with its (group, other) entries, row by row."""
+def _list_pairs(tile: pd.DataFrame, at_least: int, best: int | None) -> pd.DataFrame:
     member_no, members = pd.factorize(tile["member"])
     other_no, others = pd.factorize(tile["other"], sort=True)
-    group_no, groups = pd.factorize(tile["group"])
-    # A total from the small groups acts as a weighted group that holds just its two members.
-    group_no = np.where(group_no < 0, len(groups) + np.arange(len(tile)), group_no)
-    weight = tile["shared"].fillna(1).to_numpy(dtype=float)
-
-    partners = np.flatnonzero(other_no >= 0)
-    partners = partners[np.argsort(group_no[partners], kind="stable")]
-    group_size = np.bincount(group_no[partners], minlength=group_no.max() + 1)
-    group_end = np.cumsum(group_size)
-
-    entries = np.flatnonzero(member_no >= 0)
-    entries = entries[np.argsort(member_no[entries], kind="stable")]
     found, counts = [], []
-    for own in np.split(group_no[entries], np.cumsum(np.bincount(member_no[entries]))[:-1]):
-        sizes = group_size[own]
-        met = partners[np.repeat(group_end[own] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())]
-        shared = np.bincount(other_no[met], weight[met]).astype(np.int64)
+    for shared in _matrix_rows(tile, member_no, other_no):
         chosen = np.flatnonzero(shared >= at_least)
         if best is not None:
             # One more than asked for, as the member may meet itself here.
             chosen = chosen[np.argsort(-shared[chosen], kind="stable")[: best + 1]]
         found.append(chosen)
         counts.append(shared[chosen])
-
     result = pd.DataFrame(
         {
             "scope": tile["scope"].iloc[0],
@@ -152,3 +180,45 @@ def _count_tile(tile: pd.DataFrame, at_least: int, best: int | None) -> pd.DataF
         }
     )
     return result[result["member"] != result["other"]]
+
+
+def _summarize_tile(tile: pd.DataFrame, at_least: int) -> pd.DataFrame:
+    # Both sides are numbered together, the members first, so that the forest can span them.
+    numbers, names = pd.factorize(pd.concat([tile["member"], tile["other"]]))
+    member_no, other_no = numbers.reshape(2, -1)
+    weights, partners = np.zeros((2, len(names)), np.int64)
+    weights[other_no[other_no >= 0]] = tile["weight"].to_numpy()[other_no >= 0]
+    forest = Forest(len(names))
+    for own, shared in enumerate(_matrix_rows(tile, member_no, other_no)):
+        linked = np.flatnonzero(shared >= at_least)
+        partners[own] = weights[linked[linked != own]].sum()
+        forest.unite(np.full_like(linked, own), linked)
+    children, roots = forest.edges()
+    others = np.full(len(names), None)
+    others[children] = names[roots]
+    result = pd.DataFrame(
+        {"scope": tile["scope"].iloc[0], "member": names, "other": others, "partners": partners}
+    )
+    return result[result["other"].notna() | (partners > 0)]
+
+
+def _matrix_rows(
+    tile: pd.DataFrame, member_no: np.ndarray, other_no: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Multiply a tile's (member, group) entries with its (group, other) entries, row by row."""
+    group_no, groups = pd.factorize(tile["group"])
+    # A total from the small groups acts as a weighted group that holds just its two members.
+    group_no = np.where(group_no < 0, len(groups) + np.arange(len(tile)), group_no)
+    weight = tile["shared"].fillna(1).to_numpy(dtype=float)
+
+    partners = np.flatnonzero(other_no >= 0)
+    partners = partners[np.argsort(group_no[partners], kind="stable")]
+    group_size = np.bincount(group_no[partners], minlength=group_no.max() + 1)
+    group_end = np.cumsum(group_size)
+
+    entries = np.flatnonzero(member_no >= 0)
+    entries = entries[np.argsort(member_no[entries], kind="stable")]
+    for own in np.split(group_no[entries], np.cumsum(np.bincount(member_no[entries]))[:-1]):
+        sizes = group_size[own]
+        met = partners[np.repeat(group_end[own] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())]
+        yield np.bincount(other_no[met], weight[met]).astype(np.int64)

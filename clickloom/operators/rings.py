@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.activity import CLICK, timed_events
 from clickloom.operators.graphs import connected_components
-from clickloom.operators.overlaps import count_overlaps
+from clickloom.operators.joins import join_salted
+from clickloom.operators.overlaps import summarize_links
 from clickloom.workspace import materialize
 
 _TARGET = ["category_id", "window_start"]
@@ -18,27 +19,20 @@ def find_click_rings(events: DataFrame, max_clicks: int = 3, min_shared: int = 3
     with ``min_shared`` common targets are linked, and a ring is a connected set of links.
 
     Addresses under one script hit the very same targets. One *leader* stands in for all such twins,
-    so a botnet of any size costs one node instead of a link between every two of its members.
+    and the links among many near-twins are counted and spanned without being listed.
     """
     hits = _shared_hits(events, max_clicks)
     members = _group_twins(hits, min_shared)
     leaders = members.where(F.col("ip") == F.col("leader")).select("leader", "twins")
     memberships = (
         hits.withColumnRenamed("ip", "leader")
-        .join(leaders, "leader", "left_semi")
-        .select(F.lit("").alias("scope"), F.col("leader").alias("member"), *_TARGET)
+        .join(leaders.toDF("leader", "weight"), "leader")
+        .select(F.lit("").alias("scope"), F.col("leader").alias("member"), "weight", *_TARGET)
     )
-    links = materialize(
-        count_overlaps(memberships, _TARGET, min_shared).select(
-            F.col("member").alias("source"), F.col("other").alias("target")
-        )
-    )
-    linked = (
-        links.join(leaders.toDF("target", "twins"), "target")
-        .groupBy(F.col("source").alias("leader"))
-        .agg(F.sum("twins").alias("linked"))
-    )
-    components = connected_components(links.where(F.col("source") < F.col("target")))
+    links = materialize(summarize_links(memberships, _TARGET, min_shared))
+    linked = links.groupBy(F.col("member").alias("leader")).agg(F.sum("partners").alias("linked"))
+    edges = links.select(F.col("member").alias("source"), F.col("other").alias("target"))
+    components = connected_components(edges.dropna())
     placed = (
         leaders.join(linked, "leader", "left")
         .join(components.toDF("leader", "component"), "leader", "left")
@@ -50,10 +44,11 @@ def find_click_rings(events: DataFrame, max_clicks: int = 3, min_shared: int = 3
         )
         .where(F.col("links") > 0)
     )
+    placed = materialize(placed)
     sizes = placed.groupBy("ring").agg(F.sum("twins").alias("ring_size"))
-    return members.join(placed.join(sizes, "ring"), "leader").select(
-        "ip", "ring", "ring_size", "links"
-    )
+    sized = join_salted(placed, sizes, ["ring"], F.col("leader"))
+    ringed = join_salted(members.drop("twins"), sized, ["leader"], F.col("ip"))
+    return ringed.select("ip", "ring", "ring_size", "links")
 
 
 def _shared_hits(events: DataFrame, max_clicks: int) -> DataFrame:
@@ -82,7 +77,9 @@ def _group_twins(hits: DataFrame, min_shared: int) -> DataFrame:
         )
         .where(F.col("targets") >= min_shared)
     )
+    prints = materialize(prints)
     twins = prints.groupBy(*fingerprint).agg(
         F.min("ip").alias("leader"), F.count("*").alias("twins")
     )
-    return materialize(prints.join(twins, fingerprint).select("ip", "leader", "twins"))
+    grouped = join_salted(prints, twins, fingerprint, F.col("ip"))
+    return materialize(grouped.select("ip", "leader", "twins"))

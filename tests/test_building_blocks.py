@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.times import DAY
 from clickloom.operators.graphs import connected_components, pagerank
-from clickloom.operators.joins import daily_timeline, join_as_of
+from clickloom.operators.joins import daily_timeline, join_as_of, join_salted
 from clickloom.operators.ordering import (
     with_max_before,
     with_next,
@@ -19,7 +19,8 @@ from clickloom.operators.ordering import (
     with_row_no,
     with_sum_before,
 )
-from clickloom.operators.overlaps import count_overlaps
+from clickloom.operators.overlaps import count_overlaps, summarize_links
+from clickloom.operators.rings import find_click_rings
 from clickloom.settings import sql_settings
 from tests.helpers import at, clicks_of_one_user, in_order, rows_of, table
 
@@ -121,6 +122,56 @@ def test_overlaps_are_exact_when_large_groups_are_tiled(spark, at_least, best):
     )
 
 
+def test_link_summaries_give_exact_degrees_and_components(spark):
+    rng = random.Random(9)
+    weights = {f"{side}{n}": rng.randint(1, 5) for side in "ab" for n in range(40)}
+    groups = [
+        rng.sample([name for name in weights if name[0] == side], size)
+        for side in "ab"
+        for size in [2, 3, 4] * 20 + [9, 14, 20]
+    ]
+    shared = Counter(pair for members in groups for pair in permutations(members, 2))
+    links, degrees = [pair for pair, count in shared.items() if count >= 2], Counter()
+    for member, other in links:
+        degrees[member] += weights[other]
+
+    rows = [("", n, name, weights[name]) for n, members in enumerate(groups) for name in members]
+    memberships = table(spark, rows, "scope string, number int, member string, weight long")
+    found = summarize_links(memberships, ["number"], 2, small_group=4, tile_pairs=300).toArrow()
+    found = spark.createDataFrame(found)
+    assert dict(rows_of(found.groupBy("member").sum("partners"))) == degrees
+    forest = found.select("member", "other").dropna().toDF("source", "target")
+    all_links = table(spark, links, "source string, target string")
+    assert rows_of(connected_components(forest)) == rows_of(connected_components(all_links))
+
+
+def test_five_thousand_near_twins_form_a_ring_without_being_paired(spark):
+    # Each address hits three common targets, and one with either neighbour.
+    targets = F.array(*map(F.lit, (-1, -2, -3)), F.col("id"), (F.col("id") + 1) % 5000)
+    hits = spark.range(5000).select(
+        F.format_string("bot %04d", "id").alias("ip"), F.explode(targets).alias("category_id")
+    )
+    clicks = hits.withColumns({"event_type": F.lit("click"), "unix_time": F.explode(F.lit([0] * 4))})
+    rings = find_click_rings(clicks).groupBy("ring", "ring_size", "links").count()
+    assert rows_of(rings) == [("bot 0000", 5000, 4999, 5000)]
+
+    memberships = hits.selectExpr("'' AS scope", "ip AS member", "1L AS weight", "category_id")
+    assert summarize_links(memberships, ["category_id"], 3).count() == 5000
+
+
+def test_a_salted_join_equals_a_plain_one(spark):
+    rows = [(None if n % 7 == 0 else n % 3 and n, n) for n in range(100)]
+    facts = {None: "none", 0: "hot", 5: "cold", 1000: "unused"}
+    joined = join_salted(
+        table(spark, rows, "key int, n int"),
+        table(spark, facts.items(), "key int, fact string"),
+        ["key"],
+        F.col("n"),
+        "left",
+    )
+    assert rows_of(joined) == in_order((key, n, facts.get(key)) for key, n in rows)
+
+
 def test_components_follow_long_chains(spark):
     chain = random.Random(6).sample(range(10, 90), 80)
     edges = [*zip(chain, chain[1:], strict=False), (3, 1), (1, 3), (2, 3), (1, 2), (7, 5)]
