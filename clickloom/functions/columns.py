@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+_LONGEST_ARRAY = 100_000
+
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
@@ -51,3 +53,10 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     run a parser several times a row. It pushes no such filter through a generator.
     """
     return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))
+
+
+def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
+    """Each row ``times`` times, numbered from 0 in ``name``. Two levels keep the arrays short."""
+    chunks = F.sequence(F.lit(0), times - 1, F.lit(_LONGEST_ARRAY))
+    in_chunk = F.sequence(name, F.least(F.col(name) + _LONGEST_ARRAY - 1, times - 1))
+    return rows.withColumn(name, F.explode_outer(chunks)).withColumn(name, F.explode_outer(in_chunk))

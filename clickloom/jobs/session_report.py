@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators.anchored import LENGTH_S, anchor_clicks
-from clickloom.operators.runs import cut_product_runs, shortest_viewed_products
+from clickloom.operators.runs import shortest_viewed_products
 from clickloom.operators.session_stats import category_report
 from clickloom.operators.sessions import GAP_S, assign_sessions, summarize_sessions
 from clickloom.sinks.folders import read_folder
@@ -14,7 +14,6 @@ from clickloom.sources.click_csv import read_click_csv
 from clickloom.workspace import materialize, run_together, temporary_folder
 
 _REPORT = "category_report"
-_PRINTED_ROWS = 50
 
 
 def run_session_report(
@@ -34,7 +33,7 @@ def run_session_report(
         outputs = {
             "gap_sessions": assign_sessions(clicks, gap_s=gap_s),
             "anchored_sessions": anchor_clicks(clicks, length_s=length_s).drop("row_no"),
-            "product_ranking": shortest_viewed_products(cut_product_runs(clicks)),
+            "product_ranking": shortest_viewed_products(clicks),
             _REPORT: category_report(summarize_sessions(clicks, gap_s=gap_s)),
         }
         writes = [
@@ -42,5 +41,12 @@ def run_session_report(
         ]
         run_together(spark, writes)
     report = read_folder(spark, f"{output_folder}/{_REPORT}", outputs[_REPORT].schema)
-    report.orderBy(F.desc("sessions"), "category").show(_PRINTED_ROWS, truncate=False)
+    _print_rows(report.orderBy(F.desc("sessions"), "category"))
     return report
+
+
+def _print_rows(rows: DataFrame) -> None:
+    """Print every row, tab-separated, fetching one partition at a time."""
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*("NULL" if value is None else value for value in row), sep="\t")

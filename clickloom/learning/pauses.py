@@ -76,5 +76,5 @@ def _maximise_likelihood(
         previous = fit
         fit = np.array([total / counts.sum(), centre, np.sqrt(np.maximum(variance, _MIN_VARIANCE))])
         if np.abs(fit - previous).max() < _TOLERANCE:
-            break
-    return fit[:, np.argsort(fit[1], kind="stable")]
+            return fit[:, np.argsort(fit[1], kind="stable")]
+    raise ArithmeticError(f"the pause mixture has not converged in {_MAX_ITERATIONS} iterations")

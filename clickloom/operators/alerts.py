@@ -7,25 +7,20 @@ from clickloom.functions.addresses import client_address, is_ipv4, subnet_of
 from clickloom.functions.columns import divide_whole, floor_to, sum_if, with_column_once
 from clickloom.functions.rules import DEFAULT_RULES, BotRules
 from clickloom.functions.times import DAY, MINUTE, to_seconds
-from clickloom.operators.activity import (
-    COUNTERS,
-    count_by_category,
-    keep_alerts,
-    timed_events,
-    total_categories,
-)
+from clickloom.operators.activity import COUNTERS, count_by_category, keep_alerts, timed_events
+from clickloom.workspace import materialize
 
 _MINUTE_KEYS = ["ip", "window_start"]
 
 
 def merge_episodes(events: DataFrame, rules: BotRules = DEFAULT_RULES) -> DataFrame:
     """One row per unbroken run of an address's alerting minutes, whichever rules fired."""
-    cells, alerts = _cells_and_alerts(timed_events(events), rules)
+    cells = materialize(_judged_cells(timed_events(events), rules).where("alerts"))
     position = F.row_number().over(Window.partitionBy("ip").orderBy("window_start"))
-    minutes = alerts.select(
-        *_MINUTE_KEYS,
-        F.col("calls").alias("minute_calls"),
-        (divide_whole("window_start", MINUTE) - position).alias("episode"),
+    minutes = (
+        cells.groupBy(*_MINUTE_KEYS)
+        .agg(F.sum("calls").alias("minute_calls"))
+        .withColumn("episode", divide_whole("window_start", MINUTE) - position)
     )
     return (
         cells.join(minutes, _MINUTE_KEYS)
@@ -43,10 +38,9 @@ def merge_episodes(events: DataFrame, rules: BotRules = DEFAULT_RULES) -> DataFr
 
 def clean_traffic(events: DataFrame, rules: BotRules = DEFAULT_RULES) -> DataFrame:
     """Traffic per category and UTC day, with the events of alerting address-minutes set apart."""
-    cells, alerts = _cells_and_alerts(timed_events(events), rules)
-    clean = F.col("problem").isNull()
+    clean = ~F.col("alerts")
     return (
-        cells.join(alerts.select(*_MINUTE_KEYS, "problem"), _MINUTE_KEYS, "left")
+        _judged_cells(timed_events(events), rules)
         .groupBy("category_id", floor_to("window_start", DAY).alias("day_start"))
         .agg(
             F.sum("calls").alias("calls"),
@@ -60,9 +54,9 @@ def clean_traffic(events: DataFrame, rules: BotRules = DEFAULT_RULES) -> DataFra
 
 def subnet_alerts(events: DataFrame, rules: BotRules = DEFAULT_RULES) -> DataFrame:
     """The /24 networks whose individually harmless addresses together break a rule in a minute."""
-    cells, alerts = _cells_and_alerts(timed_events(events).where(is_ipv4("ip")), rules)
     pools = (
-        cells.join(alerts, _MINUTE_KEYS, "left_anti")
+        _judged_cells(timed_events(events).where(is_ipv4("ip")), rules)
+        .where(~F.col("alerts"))
         .withColumn("subnet", subnet_of("ip"))
         .groupBy("subnet", "window_start")
         .agg(
@@ -80,21 +74,17 @@ def client_alerts(events: DataFrame, rules: BotRules = DEFAULT_RULES) -> DataFra
 
     ``missed`` marks the alerts that none of the address's spellings raises on its own.
     """
-    cells, alerts = _cells_and_alerts(timed_events(events), rules)
-    cells, alerts = (with_column_once(rows, "ip", client_address("ip")) for rows in (cells, alerts))
+    cells = with_column_once(_judged_cells(timed_events(events), rules), "ip", client_address("ip"))
     pooled = (
         cells.where(F.col("ip").isNotNull())
         .groupBy(*_MINUTE_KEYS)
         .agg(
             F.count_distinct("category_id").alias("categories"),
             *[F.sum(counter).alias(counter) for counter in COUNTERS],
+            (~F.bool_or("alerts")).alias("missed"),
         )
     )
-    return (
-        keep_alerts(pooled, rules)
-        .join(alerts.groupBy(*_MINUTE_KEYS).count(), _MINUTE_KEYS, "left")
-        .select(*_MINUTE_KEYS, "problem", "calls", F.col("count").isNull().alias("missed"))
-    )
+    return keep_alerts(pooled, rules).select(*_MINUTE_KEYS, "problem", "calls", "missed")
 
 
 def flag_shared_ids(alerts: DataFrame) -> DataFrame:
@@ -141,6 +131,15 @@ def find_repeat_offenders(history: DataFrame, min_days: int = 3) -> DataFrame:
     )
 
 
-def _cells_and_alerts(timed: DataFrame, rules: BotRules) -> tuple[DataFrame, DataFrame]:
-    cells = count_by_category(timed, *_MINUTE_KEYS)
-    return cells, keep_alerts(total_categories(cells, *_MINUTE_KEYS), rules)
+def _judged_cells(timed: DataFrame, rules: BotRules) -> DataFrame:
+    """The counters per address, minute and category, and whether that minute ``alerts``."""
+    minute = Window.partitionBy(*_MINUTE_KEYS)
+    return (
+        count_by_category(timed, *_MINUTE_KEYS)
+        .select(
+            F.struct("*").alias("cell"),
+            F.count("category_id").over(minute).alias("categories"),
+            *[F.sum(counter).over(minute).alias(counter) for counter in COUNTERS],
+        )
+        .select("cell.*", rules.broken().alias("alerts"))
+    )

@@ -29,20 +29,21 @@ EMPTY, UNPARSABLE, BAD_FIELD, BAD_TIME = "empty", "unparsable", "bad_field", "ba
 PAYLOAD_FORMAT = '{"unix_time": %d, "category_id": %d, "ip": %s, "type": %s}'
 
 _COLUMN_OF = dict(zip(EVENT_FIELDS, EVENT_COLUMNS, strict=True))
-_PLAIN_LAYOUT = (
-    re.escape(PAYLOAD_FORMAT)
-    .replace("%d", r"(?:0|[1-9]\d{0,17}+)")
-    .replace("%s", f'"{json_text.PLAIN_TEXT}"')
-)
+_PLAIN_VALUES = {"%d": r"(?:0|[1-9]\d{0,17}+)", "%s": f'"{json_text.PLAIN_TEXT}"'}
+_PLAIN_TOKENS = [
+    _PLAIN_VALUES.get(token, re.escape(token))
+    for token in re.findall(r'"\w+"|%\w|\S', PAYLOAD_FORMAT)
+]
+_PLAIN_LAYOUT = r"[ \t\r\n]*+".join(["^", *_PLAIN_TOKENS, ",?", r"\z"])
 _PLAIN_PARTS = PAYLOAD_FORMAT.replace("%s", '""').split('"')
 
 
 def is_plain_event(payload: ColumnOrName) -> Column:
-    """Whether the payload is in ``PAYLOAD_FORMAT``, with no escapes and no oversized numbers.
+    """Whether the payload is ``PAYLOAD_FORMAT`` in any spacing, with no escape or huge number.
 
     Nearly all messages are. They need no JSON parser, which would take several times as long.
     """
-    return json_text.utf8_text(payload).rlike(rf"^{_PLAIN_LAYOUT},?\z")
+    return json_text.utf8_text(payload).rlike(_PLAIN_LAYOUT)
 
 
 def decode_events(rows: DataFrame, payload: ColumnOrName = "payload") -> DataFrame:
@@ -152,4 +153,4 @@ def _plain_field(parts: Column, name: str) -> Column:
     place = _PLAIN_PARTS.index(name)
     if EVENT_FIELDS[name] == STRING:
         return parts[place + 2]
-    return F.btrim(parts[place + 1], F.lit(":, ")).try_cast("bigint")
+    return F.btrim(parts[place + 1], F.lit(f":,{json_text.WHITE_SPACE}")).try_cast("bigint")

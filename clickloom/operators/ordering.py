@@ -14,14 +14,18 @@ from clickloom.workspace import checkpoint, materialize
 
 
 def with_recent_previous(
-    clicks: DataFrame, keys: Sequence[str], order: Sequence[str], reach_s: int
+    clicks: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    reach_s: int,
+    stretch_s: int = HOUR,
 ) -> DataFrame:
     """Add ``previous``: ``order`` of the key's preceding click, if at most ``reach_s`` earlier.
 
-    ``order`` starts with ``event_time``. Each hour is sorted on its own, together with the clicks
-    from the end of the hour before that are within reach of it.
+    ``order`` starts with ``event_time``. Each stretch of time is sorted on its own, together with
+    the clicks from the end of the one before that are within reach of it.
     """
-    second, length_s = F.unix_seconds("event_time"), max(HOUR, reach_s)
+    second, length_s = F.unix_seconds("event_time"), max(stretch_s, reach_s)
     stretches = F.sequence(floor_to(second, length_s), second + reach_s, F.lit(length_s))
     within = Window.partitionBy("_stretch", *keys).orderBy(*order)
     in_reach = seconds_between("previous.event_time", "event_time") <= reach_s

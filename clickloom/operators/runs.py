@@ -5,29 +5,29 @@ click, after a click without a product, and at a product unlike the previous one
 product thus closes the run that it follows.
 
 Runs are first cut into *pieces* within each hour, so that a busy user is spread over many tasks.
-One summary row per hour then tells which pieces continue across the hour's edge.
+One summary row per hour then tells which pieces continue across the hour's edge. Where even an hour
+of one user is too much for a task, pass a shorter ``stretch_s``.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import holds, one_if, sum_if
+from clickloom.functions.columns import holds, one_if, repeat_rows, sum_if
 from clickloom.functions.times import HOUR, period_start, seconds_between
 from clickloom.operators.sessions import SESSION_KEYS
 
 # ``key`` is the user and category as a struct, in which null matches null when joined.
 _KEY_HOUR = ["hour", "key"]
-_LONGEST_ARRAY = 100_000
 
 
-def cut_product_runs(clicks: DataFrame) -> DataFrame:
+def cut_product_runs(clicks: DataFrame, stretch_s: int = HOUR) -> DataFrame:
     """One row per run, numbered from 0 per user and category; clicks without a time are ignored.
 
     A run ends when the next starts. The last one ends at its last click, or has no end if that is
-    its only click. ``ends_blank`` tells whether its last click has no product.
+    its only click.
     """
     # One shuffle of the pieces serves both the hourly summaries and the join with them.
-    pieces = _hourly_pieces(clicks).repartition(*_KEY_HOUR)
+    pieces = _hourly_pieces(clicks, stretch_s).repartition(*_KEY_HOUR)
     runs = _split_off_repeated_blanks(_complete_pieces(pieces, _link_hours(pieces)))
     end = F.coalesce("next_start", F.when(F.col("event_count") > 1, F.col("last_event")))
     return runs.select(
@@ -38,7 +38,6 @@ def cut_product_runs(clicks: DataFrame) -> DataFrame:
         end.alias("run_end"),
         seconds_between("run_start", end).alias("duration_s"),
         "event_count",
-        (F.col("blanks") > 0).alias("ends_blank"),
     )
 
 
@@ -52,26 +51,32 @@ def rank_products(totals: DataFrame, max_rank: int, longest_first: bool) -> Data
     return totals.withColumn("product_rank", rank).where(F.col("product_rank") <= max_rank)
 
 
-def shortest_viewed_products(runs: DataFrame, max_rank: int = 9) -> DataFrame:
+def shortest_viewed_products(
+    clicks: DataFrame, max_rank: int = 9, stretch_s: int = HOUR
+) -> DataFrame:
     """The products of each category with the least total run time.
 
     The missing product takes part, and is credited with every run that holds such a click.
     """
-    credited = F.when(
-        F.col("ends_blank") & F.col("product").isNotNull(), F.array("product", F.lit(None))
-    ).otherwise(F.array("product"))
+    own = F.struct("product", "duration_s")
+    missing = F.struct(F.lit(None).alias("product"), F.col("blank_s").alias("duration_s"))
+    credits = F.array(F.when(F.col("product").isNotNull(), own), F.when(F.col("blanks") > 0, missing))
     totals = (
-        runs.withColumn("product", F.explode(credited))
+        _run_times(clicks, stretch_s)
+        .select("category", F.inline_outer(F.array_compact(credits)))
         .groupBy("category", "product")
         .agg(F.sum("duration_s").alias("total_s"))
     )
     return rank_products(totals, max_rank, longest_first=False)
 
 
-def longest_viewed_products(runs: DataFrame, max_rank: int = 10) -> DataFrame:
+def longest_viewed_products(
+    clicks: DataFrame, max_rank: int = 10, stretch_s: int = HOUR
+) -> DataFrame:
     """The products of each category with the most total run time, with their runs and users."""
     totals = (
-        runs.dropna(subset=["category", "product", "duration_s"])
+        _run_times(clicks, stretch_s)
+        .dropna(subset=["category", "product", "duration_s"])
         .groupBy("category", "product")
         .agg(
             F.sum("duration_s").alias("total_s"),
@@ -91,7 +96,7 @@ def _runs_in(blanks: str) -> Column:
     return F.greatest(blanks, F.lit(1))
 
 
-def _hourly_pieces(clicks: DataFrame) -> DataFrame:
+def _hourly_pieces(clicks: DataFrame, stretch_s: int) -> DataFrame:
     """The runs that each hour would have on its own, with copies of a click collapsed first."""
     keys = ["hour", *SESSION_KEYS]
     in_order = Window.partitionBy(*keys).orderBy("event_time", "product")
@@ -111,7 +116,7 @@ def _hourly_pieces(clicks: DataFrame) -> DataFrame:
         clicks.where(F.col("event_time").isNotNull())
         .groupBy(*SESSION_KEYS, "event_time", "product")
         .agg(F.count("*").alias("copies"))
-        .withColumn("hour", period_start("event_time", HOUR))
+        .withColumn("hour", period_start("event_time", stretch_s))
         .withColumn("before", F.lag("product").over(in_order))
         .withColumn("opens", one_if(~_continues(F.col("before"), F.col("product"))))
         .withColumn("piece_no", F.sum("opens").over(so_far))
@@ -126,6 +131,50 @@ def _hourly_pieces(clicks: DataFrame) -> DataFrame:
     )
 
 
+def _run_times(clicks: DataFrame, stretch_s: int) -> DataFrame:
+    """Each run's ``duration_s``, and as ``blank_s`` its time together with its repeated blanks.
+
+    Runs need no numbers here, so only the first and last piece of each hour meet by key.
+    """
+    opens_hour = F.col("runs_before") == 0
+    is_inner = ~opens_hour & F.col("next_start").isNotNull()
+    in_order = Window.partitionBy("key", "inner_hour").orderBy("hour", "runs_before")
+    left_open = F.lag(F.when(F.col("blanks") == 0, F.col("product"))).over(in_order)
+    goes_on = opens_hour & _continues(left_open, F.col("product"))
+    repeats_blank = F.col("blanks") > 1
+    has_length = repeats_blank | (F.col("event_count") > 1)
+    end = F.coalesce("next_start", F.when(has_length, F.col("last_event")))
+    own_end = F.when(repeats_blank, F.col("last_event")).otherwise(end)
+    return (
+        _hourly_pieces(clicks, stretch_s)
+        .select("hour", "key", "piece.*")
+        .withColumn("inner_hour", F.when(is_inner, F.col("hour")))
+        .withColumns(
+            {
+                "opens": one_if(~goes_on),
+                "run_product": F.when(goes_on, left_open).otherwise(F.col("product")),
+                "following": F.coalesce("next_start", F.lead("run_start").over(in_order)),
+            }
+        )
+        .withColumn("run", F.sum("opens").over(in_order))
+        .groupBy("key", "inner_hour", "run", "run_product")
+        .agg(
+            F.min("run_start").alias("run_start"),
+            F.max("last_event").alias("last_event"),
+            F.max_by("following", "hour").alias("next_start"),
+            F.sum("event_count").alias("event_count"),
+            F.sum("blanks").alias("blanks"),
+        )
+        .select(
+            "key.*",
+            F.col("run_product").alias("product"),
+            "blanks",
+            seconds_between("run_start", own_end).alias("duration_s"),
+            seconds_between("run_start", end).alias("blank_s"),
+        )
+    )
+
+
 def _link_hours(pieces: DataFrame) -> DataFrame:
     """Per key and hour: the run ``carried`` into it, its first run number, and what follows it."""
     in_order = Window.partitionBy("key").orderBy("hour")
@@ -181,21 +230,15 @@ def _complete_pieces(pieces: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _split_off_repeated_blanks(runs: DataFrame) -> DataFrame:
-    """Add the runs that :func:`_runs_in` counts; counting in two levels keeps the arrays short."""
+    """Add the runs that :func:`_runs_in` counts."""
     repeat, repeats = F.col("repeat"), _runs_in("blanks") - 1
-    chunks = F.sequence(F.lit(0), repeats, F.lit(_LONGEST_ARRAY))
-    in_chunk = F.sequence("chunk", F.least(F.col("chunk") + _LONGEST_ARRAY - 1, repeats))
     blank_time = F.col("last_event")
-    return (
-        runs.withColumn("chunk", F.explode_outer(chunks))
-        .withColumn("repeat", F.explode_outer(in_chunk))
-        .withColumns(
-            {
-                "run_no": F.col("run_no") + repeat,
-                "product": F.when(repeat == 0, F.col("product")),
-                "run_start": F.when(repeat == 0, F.col("run_start")).otherwise(blank_time),
-                "event_count": F.when(repeat == 0, F.col("event_count")).otherwise(1),
-                "next_start": F.when(repeat == repeats, F.col("next_start")).otherwise(blank_time),
-            }
-        )
+    return repeat_rows(runs, _runs_in("blanks"), "repeat").withColumns(
+        {
+            "run_no": F.col("run_no") + repeat,
+            "product": F.when(repeat == 0, F.col("product")),
+            "run_start": F.when(repeat == 0, F.col("run_start")).otherwise(blank_time),
+            "event_count": F.when(repeat == 0, F.col("event_count")).otherwise(1),
+            "next_start": F.when(repeat == repeats, F.col("next_start")).otherwise(blank_time),
+        }
     )

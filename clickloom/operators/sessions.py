@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import holds, one_if
+from clickloom.functions.columns import holds, one_if, repeat_rows
 from clickloom.functions.times import period_start, seconds_between
 from clickloom.operators.joins import join_null_safe
 
@@ -114,7 +114,7 @@ def assign_sessions(
     """Every click with its ``session_id``, ``session_start`` and ``session_end``.
 
     The end is as in :func:`summarize_sessions`. Each click joins exactly one slot, so a busy key
-    is spread over its slots and adaptive execution can split a slot that is still too large.
+    is spread over its slots. Copies of a click pass the join as one row.
     """
     slots = number_sessions(click_slots(clicks, keys=keys, gap_s=gap_s), keys, gap_s)
     reach = F.col("last_event")
@@ -129,8 +129,10 @@ def assign_sessions(
         F.min("first_event").over(session).alias("session_start"),
         F.max("reach").over(session).alias("session_end"),
     )
-    slotted = clicks.withColumn("slot", slot_of(gap_s))
-    return join_null_safe(slotted, bounds, ["slot", *keys], "left").drop("slot")
+    distinct = clicks.groupBy(*clicks.columns).agg(F.count("*").alias("_copies"))
+    slotted = distinct.withColumn("slot", slot_of(gap_s))
+    joined = join_null_safe(slotted, bounds, ["slot", *keys], "left")
+    return repeat_rows(joined, F.col("_copies"), "_copy").drop("slot", "_copies", "_copy")
 
 
 def extend_sessions(sessions: DataFrame, clicks: DataFrame, gap_s: int = GAP_S) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators import journeys, product_paths, runs
+from clickloom.operators.action_patterns import mine_action_patterns
 from clickloom.operators.co_views import co_viewed_products
 from clickloom.operators.sessions import complete_clicks
 from clickloom.sources.tables import read_table
@@ -10,17 +11,17 @@ from clickloom.sources.tables import read_table
 
 def product_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's unbroken stays on one product, and how long they lasted."""
-    return _runs(spark, data_dir).drop("ends_blank")
+    return runs.cut_product_runs(_clicks(spark, data_dir))
 
 
 def product_rank_shortest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products of each category with the least viewing time, ranks one to nine."""
-    return runs.shortest_viewed_products(_runs(spark, data_dir))
+    return runs.shortest_viewed_products(_clicks(spark, data_dir))
 
 
 def top_products_by_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products of each category with the most viewing time."""
-    return runs.longest_viewed_products(_runs(spark, data_dir))
+    return runs.longest_viewed_products(_clicks(spark, data_dir))
 
 
 def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +59,14 @@ def cart_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_paths.attribute_carts(_known_clicks(spark, data_dir))
 
 
-def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runs.cut_product_runs(read_table(spark, data_dir, "shop_events"))
+def session_action_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequences of two to five actions that at least 1% of all sessions contain."""
+    return mine_action_patterns(_known_clicks(spark, data_dir))
+
+
+def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "shop_events")
 
 
 def _known_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return complete_clicks(read_table(spark, data_dir, "shop_events"))
+    return complete_clicks(_clicks(spark, data_dir))

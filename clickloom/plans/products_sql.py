@@ -157,3 +157,29 @@ SELECT category, product, count(*) FILTER (entered) AS first_touch,
     count(*) FILTER (carted) AS last_touch, count(*) FILTER (NOT carted) AS assists,
     sum(credit) AS even_credit
 FROM touches GROUP BY category, product"""
+
+# Each level extends a session's patterns by one action, taken at its earliest possible time.
+_LONGER_PATTERNS = "".join(
+    f""", level_{steps} AS (
+    SELECT p.session, list_append(steps, a.event_type) AS steps, c.event_time AS reached
+    FROM level_{steps - 1} p JOIN actions a USING (session) ASOF JOIN clicks c
+        ON c.session = p.session AND c.event_type = a.event_type AND p.reached < c.event_time)"""
+    for steps in range(2, 6)
+)
+
+SESSION_ACTION_PATTERNS = f"""
+WITH clicks AS MATERIALIZED (
+    SELECT DISTINCT dense_rank() OVER (ORDER BY user_id, category, session_id) AS session,
+        event_type, event_time
+    FROM {with_session_id(KNOWN_CLICKS)}
+), actions AS MATERIALIZED (
+    SELECT session, event_type, min(event_time) AS first_time FROM clicks
+    WHERE event_type IS NOT NULL GROUP BY ALL
+), level_1 AS (
+    SELECT session, [event_type] AS steps, first_time AS reached FROM actions
+){_LONGER_PATTERNS}
+SELECT steps[1] AS step_1, steps[2] AS step_2, steps[3] AS step_3, steps[4] AS step_4,
+    steps[5] AS step_5, count(*) AS sessions,
+    count(*) / (SELECT max(session) FROM clicks) AS session_share
+FROM (FROM level_2 UNION ALL FROM level_3 UNION ALL FROM level_4 UNION ALL FROM level_5)
+GROUP BY steps HAVING 100 * count(*) >= (SELECT max(session) FROM clicks)"""

@@ -78,7 +78,10 @@ def largest_shuffle_read(spark, log_dir: Path, build: Callable[[], DataFrame]) -
 @pytest.mark.parametrize(
     "name",
     [
+        "gap_sessions",
         "session_summary",
+        "session_action_patterns",
+        "product_rank_shortest",
         "anchored_sessions",
         "product_runs",
         "user_visits",
@@ -86,6 +89,7 @@ def largest_shuffle_read(spark, log_dir: Path, build: Callable[[], DataFrame]) -
         "product_transitions",
         "click_sorted_export",
         "alert_episodes",
+        "category_clean_traffic",
         "ip_behaviour_profile",
         "late_event_audit",
     ],
@@ -107,7 +111,10 @@ def test_no_task_gets_half_of_a_busy_key_or_of_a_rows_copies(
         ("session_summary", 1, 2),
         ("user_duration_buckets", 1, 2),
         ("product_runs", 1, 5),
-        ("product_rank_shortest", 1, 7),
+        ("product_rank_shortest", 1, 5),
+        ("top_products_by_dwell", 1, 6),
+        ("category_clean_traffic", 1, 3),
+        ("subnet_window_alerts", 1, 3),
     ],
 )
 def test_scans_and_shuffles(plan_of, name, scans, shuffles):

@@ -109,8 +109,8 @@ def test_a_last_run_of_one_click_has_no_duration(spark):
 
 
 def test_the_missing_product_shares_the_run_that_it_closes(spark):
-    runs = cut_product_runs(clicks_of_one_user(spark, (0, "A"), (10, None), (30, "B")))
-    ranking = rows_of(shortest_viewed_products(runs), "product", "total_s", "product_rank")
+    clicks = clicks_of_one_user(spark, (0, "A"), (10, None), (30, "B"))
+    ranking = rows_of(shortest_viewed_products(clicks), "product", "total_s", "product_rank")
     assert ranking == [(None, 30, 2), ("A", 30, 2), ("B", None, 1)]
 
 
