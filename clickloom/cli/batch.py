@@ -1,10 +1,22 @@
 """The commands that run once. A ``source`` is a Parquet table unless a command says otherwise."""
 
+import time
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom import schemas
+from clickloom.cli.locations import open_whole_topic, topic_destination
 from clickloom.functions.rules import DEFAULT_RULES, BotRules
-from clickloom.jobs import alert_tables, click_files, dead_letters, event_files, publish
+from clickloom.jobs import (
+    alert_retention,
+    alert_review,
+    alert_tables,
+    click_files,
+    dead_letters,
+    event_files,
+    publish,
+)
 from clickloom.jobs.session_report import run_session_report
 from clickloom.jobs.session_table import merge_exports, session_table
 from clickloom.learning import addresses
@@ -16,6 +28,7 @@ from clickloom.plans.catalog import named_queries
 from clickloom.sources.line_files import read_lines
 from clickloom.streaming.blocklist import block_table
 from clickloom.streaming.messages import message_count_table
+from clickloom.streaming.probe import run_probe
 from clickloom.streaming.sessions import ranking_table
 from clickloom.streaming.totals import address_total_table, offender_traffic_table
 
@@ -24,6 +37,9 @@ KEYED_TABLES = {
     "activity": event_files.activity_table,
     "backfilled-alerts": alert_tables.backfill_table,
     "minute-alerts": alert_tables.minute_alert_table,
+    "current-alerts": alert_retention.current_alert_table,
+    "review-queue": alert_review.queue_table,
+    "review-evidence": alert_review.evidence_table,
     "message-counts": message_count_table,
     "blocks": block_table,
     "address-totals": address_total_table,
@@ -65,9 +81,25 @@ def publish_events(
     destination: str,
     unsent: str,
     topic: str = schemas.PROBE_TOPIC,
+    ledger: str | None = None,
+) -> None:
+    """Publish typed events once each: to a topic folder, or to Kafka with a --ledger folder."""
+    target = topic_destination(destination, topic)
+    publish.publish_events(_events(spark, source), target, topic, unsent, ledger)
+
+
+def probe(
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    progress: str,
+    output: str,
+    topic: str = schemas.PROBE_TOPIC,
 ) -> None:
-    """Publish typed events to a topic folder, each event once."""
-    publish.publish_events(_events(spark, source), destination, topic, unsent)
+    """Publish typed events to a topic, stream them back and compare the numbers."""
+    target = topic_destination(destination, topic)
+    open_topic = partial(open_whole_topic, spark, destination, topic)
+    run_probe(_events(spark, source), target, open_topic, topic, progress, output)
 
 
 def replay_dead_letters(spark: SparkSession, source: str, table: str) -> None:
@@ -97,6 +129,41 @@ def upsert_alerts(
     alert_tables.upsert_alerts(_events(spark, source), alerts, rules)
 
 
+def expire_alerts(
+    spark: SparkSession,
+    table: str,
+    history: str | None = None,
+    now: int | None = None,
+    retention_s: int = alert_retention.RETENTION_S,
+) -> None:
+    """Add any --history to the table of current alerts, expire the old ones and compact it."""
+    alerts = alert_retention.current_alert_table(spark, table)
+    if history is not None:
+        added = _read(spark, history, schemas.ALERTS)
+        alert_retention.store_alerts(added, alerts, f"{table}/quarantine")
+    alert_retention.expire_alerts(alerts, int(time.time()) if now is None else now, retention_s)
+
+
+def queue_for_review(
+    spark: SparkSession,
+    source: str,
+    history: str,
+    verdicts: str,
+    queue: str,
+    evidence: str,
+    rules: BotRules = DEFAULT_RULES,
+) -> None:
+    """Queue the alerted addresses that have no verdict, with the events behind their alerts."""
+    alert_review.queue_for_review(
+        _events(spark, source),
+        _read(spark, history, schemas.ALERTS),
+        _read(spark, verdicts, schemas.VERDICTS),
+        alert_review.queue_table(spark, queue),
+        alert_review.evidence_table(spark, evidence),
+        rules,
+    )
+
+
 def train_bot_model(spark: SparkSession, source: str, verdicts: str, model: str) -> None:
     """Fit a bot model to events and verdicts, and save it as a new JSON file."""
     described = describe_addresses(_events(spark, source))

@@ -58,9 +58,12 @@ COMMANDS = {
     "merge-sessions": Command(batch.merge_sessions),
     "load-event-files": Command(batch.load_event_files),
     "publish-events": Command(batch.publish_events),
+    "probe": Command(batch.probe),
     "replay-dead-letters": Command(batch.replay_dead_letters),
     "backfill-alerts": Command(batch.backfill_alerts),
     "upsert-alerts": Command(batch.upsert_alerts),
+    "expire-alerts": Command(batch.expire_alerts),
+    "queue-for-review": Command(batch.queue_for_review),
     "train-bot-model": Command(batch.train_bot_model),
     "score-bots": Command(batch.score_bots),
     "read-table": Command(batch.read_table),
@@ -72,6 +75,7 @@ COMMANDS = {
     "archive-messages": StreamCommand(streams.archive_messages),
     "event-time-alerts": StreamCommand(streams.event_time_alerts),
     "arrival-time-alerts": StreamCommand(streams.arrival_time_alerts),
+    "redelivery-safe-alerts": StreamCommand(streams.redelivery_safe_alerts),
     "sliding-alerts": StreamCommand(streams.sliding_alerts),
     "early-alerts": StreamCommand(streams.early_alerts),
     "blocklist": StreamCommand(streams.blocklist),

@@ -4,7 +4,7 @@ from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.sinks.connectors import Destination, cassandra_table, console
+from clickloom.sinks.connectors import Destination, cassandra_table, console, kafka_topic
 from clickloom.sources.line_files import stream_lines
 from clickloom.sources.tail import tail_files
 from clickloom.sources.topics import kafka_options, stream_kafka, stream_topic_folder
@@ -18,16 +18,29 @@ def broker_options(source: str, topic: str) -> dict[str, str] | None:
     return {**kafka_options(url.netloc, topic), **dict(parse_qsl(url.query))}
 
 
-def open_messages(spark: SparkSession, source: str, topic: str) -> DataFrame:
-    """The stream of ``topic`` at a Kafka address or in a topic folder."""
+def open_messages(spark: SparkSession, source: str, topic: str, **limits: int) -> DataFrame:
+    """The stream of ``topic`` at a Kafka address, or in a topic folder within ``limits``."""
     if options := broker_options(source, topic):
         return stream_kafka(spark, options)
-    return stream_topic_folder(spark, source, topic)
+    return stream_topic_folder(spark, source, topic, **limits)
 
 
-def open_lines(spark: SparkSession, folder: str, growing: bool) -> DataFrame:
+def open_lines(spark: SparkSession, folder: str, growing: bool, **limits: int) -> DataFrame:
     """The stream of lines in a folder whose files appear complete, or keep ``growing``."""
-    return tail_files(spark, folder) if growing else stream_lines(spark, folder)
+    return tail_files(spark, folder) if growing else stream_lines(spark, folder, **limits)
+
+
+def topic_destination(text: str, topic: str) -> Destination:
+    """``kafka://host:port``, or else a topic folder."""
+    url = urlsplit(text)
+    return kafka_topic(url.netloc, topic) if url.scheme == "kafka" else text
+
+
+def open_whole_topic(spark: SparkSession, source: str, topic: str) -> DataFrame:
+    """As :func:`open_messages`, but a broker's topic is read from its beginning."""
+    if options := broker_options(source, topic):
+        return stream_kafka(spark, options | {"startingOffsets": "earliest"})
+    return stream_topic_folder(spark, source, topic)
 
 
 def alert_destination(text: str) -> Destination:

@@ -1,7 +1,7 @@
 """The commands that follow their input. Each starts its queries, and :func:`run_stream` waits.
 
 A ``source`` of messages is a Kafka address or a topic folder. Any other is a folder in which new
-files appear.
+files appear. Where ``quarantine`` is optional, it defaults to ``quarantined`` under ``progress``.
 """
 
 from collections.abc import Callable
@@ -18,13 +18,13 @@ from clickloom.operators.blocks import BLOCK_S
 from clickloom.operators.lateness import LATENESS_S
 from clickloom.operators.sessions import GAP_S
 from clickloom.sinks.connectors import kafka_topic
-from clickloom.sources.tables import stream_table
 from clickloom.sources.topics import stream_topic_folder
 from clickloom.streaming import messages, sessions, totals
 from clickloom.streaming.alerts import (
     SLIDE_S,
     start_arrival_time_alerts,
     start_event_time_alerts,
+    start_redelivery_safe_alerts,
     start_sliding_alerts,
 )
 from clickloom.streaming.blocklist import block_table, start_blocklist
@@ -33,7 +33,7 @@ from clickloom.streaming.clock import EventClock
 from clickloom.streaming.early_alerts import start_early_alerts
 from clickloom.streaming.file_ingest import start_files_to_alerts, start_line_forwarding
 from clickloom.streaming.health import HealthLog
-from clickloom.streaming.run import Queries, StreamRun, wait_for
+from clickloom.streaming.run import TRIGGER_BYTES, Queries, StreamRun, wait_for
 from clickloom.streaming.unexplained_clicks import LOOK_BACK_S, start_unexplained_clicks
 from clickloom.streaming.windows import start_window_counts
 
@@ -46,18 +46,20 @@ def run_stream(
     once: bool = False,
     drain: bool = False,
     health: str | None = None,
+    trigger_bytes: int = TRIGGER_BYTES,
 ) -> None:
     """The job resumes from --progress and looks for input every --interval-s seconds.
 
     With --once it stops when the input runs out. With --drain it then also closes all open windows
-    and ends for good. --health names a table that gets one row for each trigger.
+    and ends for good. --health names a table that gets one row for each trigger. A trigger takes
+    about --trigger-bytes of a folder's new files, and leaves the others for the next.
     """
-    run = StreamRun(progress, None if once or drain else interval_s)
+    run = StreamRun(progress, None if once or drain else interval_s, trigger_bytes)
     log = None if health is None else HealthLog(spark, health)
 
     def process() -> None:
         queries = start(run)
-        wait_for(queries, None if log is None else partial(log.record, queries[0]))
+        wait_for(queries, None if log is None else partial(log.record, queries))
 
     process()
     if drain:
@@ -74,7 +76,8 @@ def forward_files(
     growing: bool = False,
 ) -> Queries:
     """Forward the lines of new text files, or of --growing ones, to a topic folder."""
-    return start_line_forwarding(open_lines(spark, source, growing), run, destination, topic)
+    lines = open_lines(spark, source, growing, **run.file_limits)
+    return start_line_forwarding(lines, run, destination, topic)
 
 
 def files_to_alerts(
@@ -94,7 +97,7 @@ def files_to_alerts(
 
     With --never-late minutes stay open until a last run with --drain closes them.
     """
-    lines = open_lines(spark, source, growing)
+    lines = open_lines(spark, source, growing, **run.file_limits)
     clock = EventClock(None if never_late else lateness_s)
     return start_files_to_alerts(lines, run, topic_folder, topic, alerts, quarantine, clock, rules)
 
@@ -103,7 +106,7 @@ def relay_to_kafka(
     spark: SparkSession, run: StreamRun, source: str, brokers: str, topic: str
 ) -> Queries:
     """Send a topic folder on to Kafka. After a crash the last batch may be sent again."""
-    stored = stream_topic_folder(spark, source, topic)
+    stored = stream_topic_folder(spark, source, topic, **run.file_limits)
     return [run.append(stored, "relay", kafka_topic(brokers, topic))]
 
 
@@ -116,7 +119,7 @@ def count_messages(
     topic: str = schemas.PROBE_TOPIC,
 ) -> Queries:
     """Count the valid and invalid messages of a topic per five seconds."""
-    received = open_messages(spark, source, topic)
+    received = _messages(spark, run, source, topic)
     counts = messages.message_count_table(spark, table)
     return messages.start_message_counts(received, run, counts, quarantine)
 
@@ -129,7 +132,7 @@ def archive_messages(
     topic: str = schemas.ACTIVITY_TOPIC,
 ) -> Queries:
     """Store each broker record once, in folders by topic and day of arrival."""
-    return messages.start_archive(open_messages(spark, source, topic), run, archive)
+    return messages.start_archive(_messages(spark, run, source, topic), run, archive)
 
 
 def event_time_alerts(
@@ -146,7 +149,7 @@ def event_time_alerts(
 ) -> Queries:
     """Alert on the addresses in messages, by minutes of the events' own time."""
     return start_event_time_alerts(
-        open_messages(spark, source, topic),
+        _messages(spark, run, source, topic),
         run,
         alert_destination(alerts),
         quarantine,
@@ -168,23 +171,39 @@ def arrival_time_alerts(
     rules: BotRules = WHOLE_RATIO_RULES,
 ) -> Queries:
     """Alert on the addresses in messages, by minutes of arrival at the broker."""
-    received, destination = open_messages(spark, source, topic), alert_destination(alerts)
+    received, destination = _messages(spark, run, source, topic), alert_destination(alerts)
     clock = EventClock(lateness_s)
     return start_arrival_time_alerts(received, run, destination, quarantine, rules, clock)
 
 
+def redelivery_safe_alerts(
+    spark: SparkSession,
+    run: StreamRun,
+    source: str,
+    alerts: str,
+    quarantine: str,
+    topic: str = schemas.ACTIVITY_TOPIC,
+    lateness_s: int = LATENESS_S,
+    rules: BotRules = DEFAULT_RULES,
+) -> Queries:
+    """Alert by minutes of the events' own time, counting a redelivered record only once."""
+    received, clock = _messages(spark, run, source, topic), EventClock(lateness_s)
+    return start_redelivery_safe_alerts(received, run, alerts, quarantine, rules, clock)
+
+
 def sliding_alerts(
     spark: SparkSession,
     run: StreamRun,
     source: str,
     alerts: str,
+    quarantine: str | None = None,
     slide_s: int = SLIDE_S,
     lateness_s: int = LATENESS_S,
     rules: BotRules = DEFAULT_RULES,
 ) -> Queries:
     """Alert on typed events over overlapping minutes."""
-    clock = EventClock(lateness_s)
-    return start_sliding_alerts(_events(spark, source), run, alerts, rules, clock, slide_s)
+    events, clock = _events(spark, run, source), EventClock(lateness_s)
+    return start_sliding_alerts(events, run, alerts, rules, clock, slide_s, quarantine)
 
 
 def early_alerts(
@@ -192,11 +211,10 @@ def early_alerts(
     run: StreamRun,
     source: str,
     alerts: str,
-    max_delay_s: int = 2 * LATENESS_S,
     rules: BotRules = DEFAULT_RULES,
 ) -> Queries:
     """Alert at the very event that crosses the category or the rate threshold."""
-    return start_early_alerts(_events(spark, source), run, alerts, rules, max_delay_s)
+    return start_early_alerts(_events(spark, run, source), run, alerts, rules)
 
 
 def blocklist(
@@ -204,13 +222,15 @@ def blocklist(
     run: StreamRun,
     source: str,
     table: str,
+    quarantine: str | None = None,
     block_s: int = BLOCK_S,
     lateness_s: int = LATENESS_S,
     rules: BotRules = DEFAULT_RULES,
 ) -> Queries:
     """Keep a table of temporary blocks for the addresses that alert."""
     blocks, clock = block_table(spark, table), EventClock(lateness_s)
-    return start_blocklist(_events(spark, source), run, blocks, rules, block_s, clock)
+    events = _events(spark, run, source)
+    return start_blocklist(events, run, blocks, rules, block_s, clock, quarantine)
 
 
 def unexplained_clicks(
@@ -218,25 +238,32 @@ def unexplained_clicks(
     run: StreamRun,
     source: str,
     output: str,
+    quarantine: str | None = None,
     look_back_s: int = LOOK_BACK_S,
     lateness_s: int = LATENESS_S,
 ) -> Queries:
     """Append the clicks that no recent view explains."""
-    clock = EventClock(lateness_s)
-    return start_unexplained_clicks(_events(spark, source), run, output, look_back_s, clock)
+    events, clock = _events(spark, run, source), EventClock(lateness_s)
+    return start_unexplained_clicks(events, run, output, look_back_s, clock, quarantine)
 
 
 def window_counts(
-    spark: SparkSession, run: StreamRun, source: str, output: str, lateness_s: int = LATENESS_S
+    spark: SparkSession,
+    run: StreamRun,
+    source: str,
+    output: str,
+    quarantine: str | None = None,
+    lateness_s: int = LATENESS_S,
 ) -> Queries:
     """Append each address's calls per minute as the minute closes."""
-    return start_window_counts(_events(spark, source), run, output, EventClock(lateness_s))
+    events, clock = _events(spark, run, source), EventClock(lateness_s)
+    return start_window_counts(events, run, output, clock, quarantine)
 
 
 def running_totals(spark: SparkSession, run: StreamRun, source: str, table: str) -> Queries:
     """Keep each address's totals over all minutes of arrival."""
     stored = totals.address_total_table(spark, table)
-    return totals.start_running_totals(_events(spark, source), run, stored)
+    return totals.start_running_totals(_events(spark, run, source), run, stored)
 
 
 def offender_traffic(
@@ -245,15 +272,15 @@ def offender_traffic(
     """Keep hourly traffic totals by each address's latest stored alert."""
     alerts = spark.read.schema(schemas.ALERTS).parquet(history)
     stored = totals.offender_traffic_table(spark, table)
-    return totals.start_offender_traffic(_events(spark, source), run, alerts, stored)
+    return totals.start_offender_traffic(_events(spark, run, source), run, alerts, stored)
 
 
 def live_bot_scores(
     spark: SparkSession, run: StreamRun, source: str, verdicts: str, models: str, output: str
 ) -> Queries:
     """Score live traffic with a model that is retrained as verdicts arrive."""
-    labels = stream_table(spark, verdicts, schemas.VERDICTS)
-    return start_bot_scoring(_events(spark, source), labels, run, models, output)
+    labels = run.follow(spark, verdicts, schemas.VERDICTS)
+    return start_bot_scoring(_events(spark, run, source), labels, run, models, output)
 
 
 def gap_sessions(
@@ -261,31 +288,43 @@ def gap_sessions(
     run: StreamRun,
     source: str,
     output: str,
+    quarantine: str | None = None,
     gap_s: int = GAP_S,
     lateness_s: int = LATENESS_S,
 ) -> Queries:
     """Append inactivity sessions as they close."""
-    clock = EventClock(lateness_s)
-    return sessions.start_gap_sessions(_clicks(spark, source), run, output, gap_s, clock)
+    clicks, clock = _clicks(spark, run, source), EventClock(lateness_s)
+    return sessions.start_gap_sessions(clicks, run, output, gap_s, clock, quarantine)
 
 
 def anchored_sessions(
-    spark: SparkSession, run: StreamRun, source: str, table: str, length_s: int = LENGTH_S
+    spark: SparkSession,
+    run: StreamRun,
+    source: str,
+    table: str,
+    quarantine: str | None = None,
+    length_s: int = LENGTH_S,
 ) -> Queries:
     """Keep a table of fixed-length sessions, open ones included."""
-    stored = session_table(spark, table)
-    return sessions.start_anchored_sessions(_clicks(spark, source), run, stored, length_s)
+    clicks, stored = _clicks(spark, run, source), session_table(spark, table)
+    return sessions.start_anchored_sessions(clicks, run, stored, length_s, quarantine)
 
 
-def product_dwell(spark: SparkSession, run: StreamRun, source: str, table: str) -> Queries:
+def product_dwell(
+    spark: SparkSession, run: StreamRun, source: str, table: str, quarantine: str | None = None
+) -> Queries:
     """Keep the top ten products of each category by viewing time."""
-    ranking = sessions.ranking_table(spark, table)
-    return sessions.start_product_dwell(_clicks(spark, source), run, ranking)
+    clicks, ranking = _clicks(spark, run, source), sessions.ranking_table(spark, table)
+    return sessions.start_product_dwell(clicks, run, ranking, quarantine=quarantine)
+
+
+def _messages(spark: SparkSession, run: StreamRun, source: str, topic: str) -> DataFrame:
+    return open_messages(spark, source, topic, **run.file_limits)
 
 
-def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_table(spark, folder, schemas.ACTIVITY_EVENTS)
+def _events(spark: SparkSession, run: StreamRun, folder: str) -> DataFrame:
+    return run.follow(spark, folder, schemas.ACTIVITY_EVENTS)
 
 
-def _clicks(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_table(spark, folder, schemas.CLICKS)
+def _clicks(spark: SparkSession, run: StreamRun, folder: str) -> DataFrame:
+    return run.follow(spark, folder, schemas.CLICKS)

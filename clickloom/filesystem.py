@@ -1,5 +1,7 @@
 """Folder operations on whatever file system Spark is configured for (HDFS, cloud store, local)."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -43,12 +45,6 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The total length of the files at or under ``path``."""
-    system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file. An existing one is an error."""
     system, location = _resolve(spark, path)
@@ -77,3 +73,34 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
     system.mkdirs(location.getParent())
     if not system.rename(_path(spark, staged), location):
         raise OSError(f"could not rename {staged} to {target}")
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file appear whole or not at all. An existing one is an error."""
+    staged = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    write_text(spark, staged, text)
+    publish(spark, staged, path)
+
+
+class OwnFolder:
+    """A folder that this object creates under a fresh random name. The library removes no other."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.name = uuid.uuid4().hex
+        self._spark = spark
+        self._path = qualified(spark, make_folder(spark, f"{parent}/{self.name}"))
+
+    @property
+    def path(self) -> str:
+        """Where the folder is now."""
+        return self._path
+
+    def publish(self, target: str) -> None:
+        """Give the folder its final name, which must be unused."""
+        publish(self._spark, self._path, target)
+        self._path = target
+
+    def remove(self) -> None:
+        """Delete the folder with all that has been written into it."""
+        system, location = _resolve(self._spark, self._path)
+        system.delete(location, True)

@@ -11,37 +11,47 @@ from clickloom.operators.activity import minute_alerts, timed_events
 from clickloom.operators.alerts import stored_alerts
 from clickloom.schemas import ALERTS
 from clickloom.sinks.folders import append_batch
-from clickloom.sinks.keyed_table import KeyedTable
+from clickloom.sinks.keyed_table import KeyedTable, by_day
+from clickloom.workspace import materialize, temporary_folder
 
 KEPT, INSERTED, REPLACED = "kept", "inserted", "replaced"
 
 
 def backfill_table(spark: SparkSession, path: str) -> KeyedTable:
     """Alerts in the traditional layout, by address and the end of their minute."""
-    return KeyedTable(spark, path, ALERTS, ["ip", "ts"])
+    return KeyedTable(spark, path, ALERTS, ["ip", "ts"], by_day(F.col("ts") - MINUTE))
 
 
 def minute_alert_table(spark: SparkSession, path: str) -> KeyedTable:
     """One alert per address and minute; ``outcome`` relates it to the imported history."""
     schema = "ip string, alert_minute bigint, problem string, outcome string"
-    return KeyedTable(spark, path, schema, ["ip", "alert_minute"])
+    return KeyedTable(spark, path, schema, ["ip", "alert_minute"], by_day("alert_minute"))
 
 
 def backfill_alerts(events: DataFrame, table: KeyedTable, rules: BotRules = DEFAULT_RULES) -> None:
-    """Replace the table's alerts for every UTC day on which ``events`` has an event."""
+    """Replace the table's alerts for every UTC day on which ``events`` has an event.
+
+    The other days are neither read nor rewritten.
+    """
     alerts = (
         minute_alerts(events, rules)
         .withColumn("ts", F.col("window_start") + MINUTE)
         .withColumn("id", digit_alert_id("ip", "ts"))
     )
-    days = timed_events(events, DAY).select(F.col("window_start").alias("day")).distinct()
-    withdrawn = (
-        table.read()
-        .withColumn("day", floor_to(F.col("ts") - MINUTE, DAY))
-        .join(days, "day", "left_semi")
-        .join(alerts, table.key, "left_anti")
-    )
-    table.upsert(alerts, delete=withdrawn)
+    if table.next_version() == 0:
+        table.replace(alerts)
+        return
+    # Each covered day, as the end of its first minute.
+    days = timed_events(events, DAY).select((F.col("window_start") + MINUTE).alias("ts")).distinct()
+    with temporary_folder(table.spark) as scratch:
+        alerts, days = materialize(alerts, f"{scratch}/alerts"), materialize(days, f"{scratch}/days")
+        withdrawn = (
+            table.read(near=days)
+            .withColumn("day", floor_to(F.col("ts") - MINUTE, DAY) + MINUTE)
+            .join(days.toDF("day"), "day", "left_semi")
+            .join(alerts, table.key, "left_anti")
+        )
+        table.upsert(alerts, delete=withdrawn)
 
 
 def import_history(history: DataFrame, table: KeyedTable, quarantine: str) -> None:
@@ -63,10 +73,9 @@ def import_history(history: DataFrame, table: KeyedTable, quarantine: str) -> No
 
 def upsert_alerts(events: DataFrame, table: KeyedTable, rules: BotRules = DEFAULT_RULES) -> None:
     """Write the alerts of ``events`` under the end of their minute, over whatever is there."""
-    imported = table.read().where(F.col("outcome") != INSERTED)
-    table.upsert(
-        minute_alerts(events, rules)
-        .withColumn("alert_minute", F.col("window_start") + MINUTE)
-        .join(imported.select(*table.key, F.lit(REPLACED).alias("outcome")), table.key, "left")
-        .fillna({"outcome": INSERTED})
-    )
+    alerts = minute_alerts(events, rules).withColumn("alert_minute", F.col("window_start") + MINUTE)
+    with temporary_folder(table.spark) as scratch:
+        alerts = materialize(alerts, f"{scratch}/alerts")
+        imported = table.lookup(alerts).where(F.col("outcome") != INSERTED)
+        replaced = imported.select(*table.key, F.lit(REPLACED).alias("outcome"))
+        table.upsert(alerts.join(replaced, table.key, "left").fillna({"outcome": INSERTED}))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import to_seconds
+from clickloom.operators.joins import join_salted
 from clickloom.operators.messages import EMPTY, accepted, decode_events, require_fields
 from clickloom.operators.ordering import with_row_no
 from clickloom.sinks.folders import append_missing
@@ -19,8 +20,11 @@ _SCHEMA = (
 
 
 def activity_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Events by ``id``, timed in seconds, with the file and line they came from."""
-    return KeyedTable(spark, path, _SCHEMA, ["id"])
+    """Events by ``id``, timed in seconds, with the file and line they came from.
+
+    Each part holds 1,024 files in the order of their loading, so a load leaves old parts alone.
+    """
+    return KeyedTable(spark, path, _SCHEMA, ["id"], F.shiftright("id", _LINE_BITS + 10))
 
 
 def load_event_files(input_folder: str, table: KeyedTable, quarantine: str) -> None:
@@ -38,16 +42,10 @@ def load_event_files(input_folder: str, table: KeyedTable, quarantine: str) -> N
             "file_name", "line_no", "line_text", "reason", "field_name"
         )
         append_missing(rejected, quarantine, ["file_name", "line_no"])
-        table.upsert(
-            accepted(checked)
-            .join(_number_files(checked, f"{table.path}/files"), "file_name")
-            .withColumns(
-                {
-                    "id": F.shiftleft("file_no", _LINE_BITS) + F.col("line_no"),
-                    "unix_time": to_seconds("unix_time"),
-                }
-            )
-        )
+        files = _number_files(checked, f"{table.path}/files")
+        events = join_salted(accepted(checked), files, ["file_name"], F.col("line_no"))
+        event_id = F.shiftleft("file_no", _LINE_BITS) + F.col("line_no")
+        table.upsert(events.withColumns({"id": event_id, "unix_time": to_seconds("unix_time")}))
 
 
 def _number_files(lines: DataFrame, path: str) -> DataFrame:

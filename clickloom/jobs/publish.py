@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.columns import divide_whole
 from clickloom.functions.times import MILLISECONDS_FROM
 from clickloom.operators.messages import (
     BAD_TIME,
@@ -11,27 +12,54 @@ from clickloom.operators.messages import (
     reject_where,
     require_fields,
 )
-from clickloom.sinks.folders import append_missing
+from clickloom.operators.ordering import with_row_no
+from clickloom.schemas import TOPIC_PARTITIONS
+from clickloom.sinks.connectors import Connector, Destination
+from clickloom.sinks.folders import append_missing, read_folder, write_once
 
 PUBLISHED = "event_id bigint, topic string, message_key string, payload binary"
 
 
-def publish_events(events: DataFrame, topic_folder: str, topic: str, unsent: str) -> None:
-    """Add one keyless message for each event that ``topic`` in the folder does not hold yet.
+def publish_events(
+    events: DataFrame,
+    destination: Destination,
+    topic: str,
+    unsent: str,
+    ledger: str | None = None,
+    partitions: int = TOPIC_PARTITIONS,
+) -> int:
+    """Send one keyless message for each event not sent before, and return how many ever were.
 
-    The event's id serves as its offset. Events that lack a field, or whose time cannot be in
-    seconds, are recorded in ``unsent`` with the reason.
+    In a topic folder the messages are dealt to the partitions in turn, so offsets have no gaps, and
+    the folder itself tells what has been sent. A connector needs a ``ledger`` folder for that. It is
+    written after sending, so a crash in between sends that run's messages again.
+
+    Events that lack a field, or whose time cannot be in seconds, go to ``unsent`` with the reason.
     """
+    is_connector = isinstance(destination, Connector)
+    if is_connector and ledger is None:
+        raise ValueError("publishing to a connector needs a ledger folder")
+    record = ledger if is_connector else destination
     checked = require_fields(events.withColumn("reason", F.lit(None).cast("string")))
     checked = reject_where(checked, ~F.col("unix_time").between(0, MILLISECONDS_FROM - 1), BAD_TIME)
     append_missing(checked.where(F.col("reason").isNotNull()), unsent, ["event_id"])
-    messages = accepted(checked).select(
+
+    recorded, of_topic = read_folder(events.sparkSession, record, PUBLISHED), F.col("topic") == topic
+    held, sent = recorded.agg(F.count("*"), F.count_if(of_topic)).first()
+    new = accepted(checked).join(recorded.where(of_topic), "event_id", "left_anti")
+    turn = F.col("row_no") - 1 + sent
+    messages = with_row_no(new, ["event_id"]).select(
         "event_id",
         F.lit(topic).alias("topic"),
-        F.lit(0).alias("partition_no"),
-        F.col("event_id").alias("offset_no"),
+        (turn % partitions).cast("int").alias("partition_no"),
+        divide_whole(turn, partitions).alias("offset_no"),
         F.current_timestamp().alias("arrived_at"),
         F.lit(None).cast("string").alias("message_key"),
         encode_event().cast("binary").alias("payload"),
     )
-    append_missing(messages, topic_folder, ["event_id"], within=F.col("topic") == topic)
+    if added := messages.count():
+        if is_connector:
+            destination.append(messages)
+            messages = messages.select("event_id", "topic")
+        write_once(messages, record, f"load={held}")
+    return sent + added

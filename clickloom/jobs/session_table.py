@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators.sessions import GAP_S, SESSION_KEYS, complete_clicks, extend_sessions
-from clickloom.sinks.keyed_table import KeyedTable
+from clickloom.sinks.keyed_table import KeyedTable, by_hash
 from clickloom.workspace import materialize, temporary_folder
 
 INSERTED, UPDATED, DELETED, UNCHANGED = "inserted", "updated", "deleted", "unchanged"
@@ -20,7 +20,7 @@ _SCHEMA = (
 
 def session_table(spark: SparkSession, path: str) -> KeyedTable:
     """Sessions by user, category and start."""
-    return KeyedTable(spark, path, _SCHEMA, _KEY)
+    return KeyedTable(spark, path, _SCHEMA, _KEY, by_hash(*SESSION_KEYS))
 
 
 def merge_exports(clicks: DataFrame, table: KeyedTable, gap_s: int = GAP_S) -> None:
@@ -36,8 +36,7 @@ def merge_exports(clicks: DataFrame, table: KeyedTable, gap_s: int = GAP_S) -> N
         return
     chosen = F.col("export_day").isin([F.lit(day).cast("date") for day in days])
     fresh = complete_clicks(clicks).where(chosen)
-    keys = list(SESSION_KEYS)
-    affected = table.read().join(fresh.select(*keys).distinct(), keys, "left_semi")
+    affected = table.lookup(fresh.select(*SESSION_KEYS))
     outcome = F.col("outcome")
     with temporary_folder(table.spark) as scratch:
         compared = compare_sessions(affected, extend_sessions(affected, fresh, gap_s))

@@ -1,8 +1,9 @@
 """The bot rules applied to stored events, and reports on their alerts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickloom.jobs import alert_tables
+from clickloom.jobs import alert_retention, alert_review, alert_tables
 from clickloom.operators import alerts, blocks, lateness, rule_tuning
 from clickloom.operators.activity import timed_events, window_activity
 from clickloom.sources.tables import read_table
@@ -36,6 +37,34 @@ def alert_table_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def alert_table_retention(
+    spark: SparkSession, data_dir: str, now: int = 1_742_040_000, writes: int = 3
+) -> DataFrame:
+    """Store the alert history in several writes, then keep only the week before ``now``."""
+    output = new_folder(spark, "alert-retention")
+    table = alert_retention.current_alert_table(spark, f"{output}/alerts")
+    history = read_table(spark, data_dir, "alert_history")
+    for write in range(writes):
+        share = history.where(F.pmod(F.hash("ts"), F.lit(writes)) == write)
+        alert_retention.store_alerts(share, table, f"{output}/quarantine")
+    alert_retention.expire_alerts(table, now)
+    return table.read()
+
+
+def alert_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue the alerted addresses that have no verdict, and store the events behind their alerts."""
+    output = new_folder(spark, "alert-review")
+    queue = alert_review.queue_table(spark, f"{output}/queue")
+    alert_review.queue_for_review(
+        _events(spark, data_dir),
+        read_table(spark, data_dir, "alert_history"),
+        read_table(spark, data_dir, "ip_verdicts"),
+        queue,
+        alert_review.evidence_table(spark, f"{output}/evidence"),
+    )
+    return queue.read()
+
+
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's consecutive alerting minutes, merged into incidents."""
     return alerts.merge_episodes(_events(spark, data_dir))

@@ -47,6 +47,20 @@ FROM (
 FULL JOIN (SELECT ip, window_start + 60 AS alert_minute, problem FROM {ALERT_MINUTES}) n
     USING (ip, alert_minute)"""
 
+ALERT_TABLE_RETENTION = f"""
+SELECT ip, {floor_to("sec", 60)} AS alert_minute, problem, sec AS ts, id
+FROM (SELECT ip, problem, id, {in_seconds("ts")} AS sec FROM alert_history WHERE ip IS NOT NULL)
+QUALIFY sec >= 1742040000 - 604800 AND row_number() OVER (
+    PARTITION BY ip, alert_minute ORDER BY sec DESC, problem, id NULLS LAST) = 1"""
+
+ALERT_REVIEW_JOB = f"""
+SELECT ip, row_number() OVER (ORDER BY count(*) DESC, sum(calls) DESC, ip) AS queue_no,
+    count(*) AS alerts, sum(calls)::BIGINT AS evidence_events,
+    first(window_start ORDER BY calls DESC, window_start) AS busiest_minute,
+    ip IN (SELECT ip FROM {STORED_ALERTS}) AS in_history
+FROM {ALERT_MINUTES} ANTI JOIN (FROM ip_verdicts WHERE is_bot IS NOT NULL) USING (ip)
+GROUP BY ip"""
+
 ALERT_EPISODES = f"""
 SELECT ip, min(window_start) AS episode_start, max(window_start) + 60 AS episode_end,
     count(*) AS calls, max(m.calls) AS peak_calls, count(DISTINCT category_id) AS categories

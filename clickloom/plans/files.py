@@ -1,7 +1,6 @@
 """Reading, checking and exporting files. The jobs run on the files that the line tables hold."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from clickloom.sinks.folders import read_folder
 from clickloom.sinks.text_files import restore_click_csv, restore_files, with_stored_line_numbers
 from clickloom.sources.click_csv import read_click_csv
 from clickloom.sources.line_files import stream_lines
-from clickloom.sources.tables import read_spread, read_table
+from clickloom.sources.tables import read_table
 from clickloom.streaming.alerts import COUNTED_ALERTS
 from clickloom.streaming.clock import EventClock
 from clickloom.streaming.file_ingest import (
@@ -24,7 +23,7 @@ from clickloom.streaming.file_ingest import (
     start_files_to_alerts,
     start_line_forwarding,
 )
-from clickloom.streaming.replay import BACKFILL_CLOCK, replay_settings
+from clickloom.streaming.replay import TEMPORARY_PROGRESS
 from clickloom.streaming.run import StreamRun, wait_for
 from clickloom.workspace import new_folder, temporary_folder
 
@@ -45,7 +44,7 @@ def click_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine unusable lines of the click files, and count each file's lines by class."""
-    lines = read_spread(spark, data_dir, "shop_file_lines")
+    lines = read_table(spark, data_dir, "shop_file_lines")
     return check_click_files(lines, new_folder(spark, "rejected-lines"))
 
 
@@ -74,31 +73,41 @@ def event_file_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_tail_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the event files and forward each line to a three-partition topic as a JSON string."""
-    topic_folder = new_folder(spark, "topic")
-    with _event_line_stream(spark, data_dir) as (lines, run):
-        wait_for(start_line_forwarding(lines, run, topic_folder, ACTIVITY_TOPIC))
+    """Stream the event files and forward each line to a three-partition topic as a JSON string.
+
+    About half the files appear only after the job has forwarded the others and been stopped.
+    """
+    topic_folder, lines = new_folder(spark, "topic"), _event_lines(spark, data_dir)
+    is_early = F.md5("file_name") < "8"
+    with temporary_folder(spark) as scratch, sql_settings(spark, TEMPORARY_PROGRESS):
+        run = StreamRun(f"{scratch}/progress")
+        for appearing in (is_early, ~is_early):
+            restore_files(lines.where(appearing), f"{scratch}/files")
+            stream = stream_lines(spark, f"{scratch}/files")
+            wait_for(start_line_forwarding(stream, run, topic_folder, ACTIVITY_TOPIC))
     messages = read_folder(spark, topic_folder, FORWARDED_LINES)
-    messages = with_stored_line_numbers(messages, _event_lines(spark, data_dir))
+    messages = with_stored_line_numbers(messages, lines)
     return messages.withColumn("payload", F.col("payload").cast("string"))
 
 
 def file_to_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the event files through a topic of quoted lines to the bot rules."""
     output = new_folder(spark, "file-alerts")
-    clock = EventClock(lateness_s=None, origin_s=BACKFILL_CLOCK.origin_s)
-    with _event_line_stream(spark, data_dir) as (lines, run):
-        run.signal_end(spark)
-        queries = start_files_to_alerts(
-            lines,
+    with temporary_folder(spark) as scratch, sql_settings(spark, TEMPORARY_PROGRESS):
+        run = StreamRun(f"{scratch}/progress")
+        start = partial(
+            start_files_to_alerts,
+            stream_lines(spark, _event_files(spark, data_dir, scratch), **run.file_limits),
             run,
             topic_folder=f"{output}/topic",
             topic=ACTIVITY_TOPIC,
             alerts=f"{output}/alerts",
             quarantine=f"{output}/dead_letters",
-            clock=clock,
+            clock=EventClock(lateness_s=None),
         )
-        wait_for(queries)
+        wait_for(start())
+        run.signal_end(spark)
+        wait_for(start())
     return read_folder(spark, f"{output}/alerts", COUNTED_ALERTS)
 
 
@@ -110,11 +119,3 @@ def _event_files(spark: SparkSession, data_dir: str, scratch: str) -> str:
     folder = f"{scratch}/files"
     restore_files(_event_lines(spark, data_dir), folder)
     return folder
-
-
-@contextmanager
-def _event_line_stream(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, StreamRun]]:
-    with temporary_folder(spark) as scratch:
-        files = _event_files(spark, data_dir, scratch)
-        with sql_settings(spark, replay_settings(spark, scratch)):
-            yield stream_lines(spark, files), StreamRun(f"{scratch}/progress")

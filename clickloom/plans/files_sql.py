@@ -92,7 +92,7 @@ FILE_TAIL_INGEST_JOB = """
 SELECT file_name, line_no, 'site.activity' AS topic, (turn % 3)::INT AS partition_no,
     turn // 3 AS offset_no, to_json(line_text)::VARCHAR AS payload
 FROM (
-    SELECT *, row_number() OVER (ORDER BY file_name, line_no) - 1 AS turn
+    SELECT *, row_number() OVER (ORDER BY md5(file_name) >= '8', file_name, line_no) - 1 AS turn
     FROM activity_file_lines)"""
 
 FILE_TO_ALERTS_JOB = f"""

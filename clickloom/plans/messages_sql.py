@@ -78,6 +78,13 @@ FROM activity_events
 WHERE event_type IS NOT NULL AND ip IS NOT NULL AND category_id IS NOT NULL
     AND unix_time >= 0 AND unix_time < 100000000000"""
 
+PROBE_ROUND_TRIP_JOB = f"""
+SELECT ((row_number() OVER sent - 1) % 3)::INT AS partition_no,
+    (row_number() OVER sent - 1) // 3 AS offset_no, event_type, ip, unix_time * 1000 AS time_ms,
+    category_id
+FROM activity_events SEMI JOIN ({PUBLISH_EVENTS_JOB}) USING (event_id)
+WINDOW sent AS (ORDER BY event_id)"""
+
 VALID_MESSAGE_COUNT_JOB = f"""
 SELECT {floor_to(seconds("arrived_at"), 5)} AS batch_start,
     count(*) FILTER (complete) AS valid_messages, count(*) FILTER (NOT complete) AS invalid_messages

@@ -2,27 +2,26 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import HOUR, period_start
+from clickloom.functions.times import DAY, HOUR
 from clickloom.jobs.session_table import session_table
 from clickloom.operators.messages import decode_events
 from clickloom.schemas import ACTIVITY_TOPIC
 from clickloom.sinks.folders import read_folder
-from clickloom.sources.tables import read_spread, read_table
+from clickloom.sources.tables import read_table
 from clickloom.streaming import alerts, sessions, totals
 from clickloom.streaming.blocklist import block_table, start_blocklist
 from clickloom.streaming.bot_scoring import BOT_SCORES, start_bot_scoring
 from clickloom.streaming.early_alerts import EARLY_ALERTS, start_early_alerts
+from clickloom.streaming.far_times import FarTimes
 from clickloom.streaming.health import HealthLog
 from clickloom.streaming.replay import (
     BACKFILL_CLOCK,
     Job,
-    cut_at,
-    delivery_bounds,
+    delivery_by_own_time,
     in_arrival_order,
-    in_order_of,
     replay,
 )
 from clickloom.streaming.run import Queries, StreamRun
@@ -34,15 +33,18 @@ from clickloom.workspace import new_folder
 def event_time_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the activity topic through the bot rules, by minutes of the events' own time."""
     folders = _alert_folders(spark)
-    messages = _activity_topic(spark, data_dir)
-    # Delivered in event-time order, so that the backfill loses nothing as late.
-    bounds = delivery_bounds(messages, F.unix_seconds("arrived_at"))
-    deliveries = cut_at(decode_events(messages), "unix_time", bounds)
-    job = partial(alerts.start_event_time_alerts, **folders)
-    replay(deliveries.select(*messages.columns, "delivery"), job)
+    replay(_topic_by_event_time(spark, data_dir), partial(alerts.start_event_time_alerts, **folders))
     return read_folder(spark, folders["alerts"], alerts.TIMED_ALERTS)
 
 
+def stream_redelivery_safe_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bot rules over the activity topic, with each broker record counted only once."""
+    folders = _alert_folders(spark)
+    job = partial(alerts.start_redelivery_safe_alerts, **folders, clock=BACKFILL_CLOCK)
+    replay(_topic_by_event_time(spark, data_dir), job, drain=True)
+    return read_folder(spark, folders["alerts"], alerts.COUNTED_ALERTS)
+
+
 def arrival_time_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the activity topic through the whole-number bot rules, by minutes of arrival."""
     folders = _alert_folders(spark)
@@ -53,35 +55,33 @@ def arrival_time_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_health_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate, backlog, state size, watermark and late drops per trigger of the alert stream."""
-    messages = _activity_topic(spark, data_dir)
-    size = messages.count()
-    health = HealthLog(spark, new_folder(spark, "health"), source_rows=lambda: size)
+    health = HealthLog(spark, new_folder(spark, "health"))
     replay(
-        _by_arrival(messages, hours=24),
+        in_arrival_order(_activity_topic(spark, data_dir), 12 * HOUR),
         partial(alerts.start_event_time_alerts, **_alert_folders(spark)),
-        observe=lambda queries: health.record(queries[0]),
+        observe=lambda queries, source: health.record(queries, source.delivered_rows()),
     )
     return health.read()
 
 
 def stream_window_counts_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls per address and closed minute in real arrival order; late events are dropped."""
-    output = new_folder(spark, "window-counts")
-    health = HealthLog(spark, f"{output}/health", clock=BACKFILL_CLOCK)
+    output, times = new_folder(spark, "window-counts"), _timed_events(spark, data_dir)
+    health = HealthLog(spark, f"{output}/health", BACKFILL_CLOCK)
     replay(
-        _by_arrival(_events(spark, data_dir).dropna(subset=["ip", "unix_time"]), hours=12),
+        in_arrival_order(times.folded, 12 * HOUR),
         partial(start_window_counts, counts=f"{output}/counts", clock=BACKFILL_CLOCK),
-        observe=lambda queries: health.record(queries[0]),
+        observe=lambda queries, _: health.record(queries),
     )
-    return read_folder(spark, f"{output}/counts", WINDOW_COUNTS)
+    return times.unfold(read_folder(spark, f"{output}/counts", WINDOW_COUNTS), "window_start")
 
 
 def stream_sliding_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bot rules over one-minute windows that start every 15 seconds."""
-    output = new_folder(spark, "sliding-alerts")
+    output, times = new_folder(spark, "sliding-alerts"), _timed_events(spark, data_dir)
     job = partial(alerts.start_sliding_alerts, alerts=output, clock=BACKFILL_CLOCK)
-    replay(in_order_of(_events(spark, data_dir), "unix_time"), job)
-    return read_folder(spark, output, alerts.COUNTED_ALERTS)
+    replay(_by_event_time(times.folded), job)
+    return times.unfold(read_folder(spark, output, alerts.COUNTED_ALERTS), "window_start")
 
 
 def stream_early_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,16 +95,18 @@ def stream_ip_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute blocks per alerting address, with the alerts that each one suppressed."""
     blocks = block_table(spark, new_folder(spark, "blocks"))
     job = partial(start_blocklist, blocks=blocks, clock=BACKFILL_CLOCK)
-    replay(in_order_of(_events(spark, data_dir), "unix_time"), job, drain=True)
-    return blocks.read()
+    times = _timed_events(spark, data_dir)
+    replay(_by_event_time(times.folded), job, drain=True)
+    return times.unfold(blocks.read(), "blocked_from", "blocked_until")
 
 
 def stream_clicks_without_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks that no view of the five minutes before explains."""
     output = new_folder(spark, "unexplained-clicks")
     job = partial(start_unexplained_clicks, clicks=output, clock=BACKFILL_CLOCK)
-    replay(in_order_of(_events(spark, data_dir), "unix_time"), job, drain=True)
-    return read_folder(spark, output, UNEXPLAINED_CLICKS)
+    times = _timed_events(spark, data_dir)
+    replay(_by_event_time(times.folded), job, drain=True)
+    return times.unfold(read_folder(spark, output, UNEXPLAINED_CLICKS), "unix_time")
 
 
 def stream_ip_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,10 +136,11 @@ def stream_online_bot_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
         traffic, labels = stream.where(is_event), stream.where(~is_event).select(verdicts.columns)
         return start_bot_scoring(traffic, labels, run, f"{output}/models", f"{output}/scores")
 
-    # Each table keeps its own order, and the verdicts follow one delivery behind the traffic.
-    labels = in_order_of(verdicts, F.unix_date("reviewed_on"))
-    labels = labels.withColumn("delivery", F.col("delivery") + 1)
-    replay(in_arrival_order(events).unionByName(labels, allowMissingColumns=True), job, drain=True)
+    # The tables run side by side: a day of traffic a delivery, and from the second delivery on
+    # also a week of verdicts.
+    traffic = _counted_from_start(events, F.unix_seconds("arrived_at"), DAY, first=0)
+    labels = _counted_from_start(verdicts, F.unix_date("reviewed_on"), 7, first=1)
+    replay(traffic.unionByName(labels, allowMissingColumns=True), job, drain=True)
     return read_folder(spark, f"{output}/scores", BOT_SCORES)
 
 
@@ -164,11 +167,11 @@ def stream_product_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_spread(spark, data_dir, "activity_events")
+    return read_table(spark, data_dir, "activity_events")
 
 
 def _activity_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = read_spread(spark, data_dir, "topic_messages")
+    messages = read_table(spark, data_dir, "topic_messages")
     return messages.where(F.col("topic") == ACTIVITY_TOPIC)
 
 
@@ -177,10 +180,27 @@ def _alert_folders(spark: SparkSession) -> dict[str, str]:
     return {"alerts": f"{output}/alerts", "quarantine": f"{output}/quarantine"}
 
 
-def _by_arrival(rows: DataFrame, hours: int) -> DataFrame:
-    return rows.withColumn("delivery", period_start("arrived_at", hours * HOUR))
+def _timed_events(spark: SparkSession, data_dir: str) -> FarTimes:
+    return FarTimes(_events(spark, data_dir).dropna(subset=["ip", "unix_time"]))
+
+
+def _by_event_time(events: DataFrame) -> DataFrame:
+    return events.select("*", delivery_by_own_time(events, "unix_time", F.unix_seconds("arrived_at")))
+
+
+def _topic_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    messages = _activity_topic(spark, data_dir)
+    delivery = delivery_by_own_time(messages, "unix_time", F.unix_seconds("arrived_at"))
+    return decode_events(messages).select(*messages.columns, delivery)
+
+
+def _counted_from_start(rows: DataFrame, time: Column, period: int, first: int) -> DataFrame:
+    number = F.floor(time / period)
+    return rows.withColumn("delivery", number - (rows.agg(F.min(number)).first()[0] or 0) + first)
 
 
 def _replay_clicks(spark: SparkSession, data_dir: str, job: Job) -> None:
-    clicks = read_spread(spark, data_dir, "shop_events")
-    replay(in_order_of(clicks, F.unix_seconds("event_time")), job)
+    clicks = read_table(spark, data_dir, "shop_events")
+    exported_s = F.unix_date("export_day").cast("bigint") * DAY
+    delivery = delivery_by_own_time(clicks, F.unix_seconds("event_time"), exported_s, 7 * DAY)
+    replay(clicks.select("*", delivery), job)

@@ -29,6 +29,12 @@ SELECT ip, {ARRIVAL_MINUTE} AS window_start, {problem(whole_ratio=True)} AS prob
 FROM {DECODED_MESSAGES} WHERE topic = 'site.activity' AND complete
 GROUP BY ip, window_start HAVING problem IS NOT NULL"""
 
+STREAM_REDELIVERY_SAFE_ALERTS = f"""
+SELECT ip, {floor_to("unix_time", 60)} AS window_start, {problem()} AS problem, count(*) AS calls
+FROM (SELECT DISTINCT * FROM {DECODED_MESSAGES})
+WHERE topic = 'site.activity' AND complete AND unix_time BETWEEN 0 AND {seconds("arrived_at")} + 60
+GROUP BY ip, window_start HAVING problem IS NOT NULL"""
+
 # Spark drops an event by the watermark of the delivery before the previous one.
 STREAM_WINDOW_COUNTS_LATE_DROP = f"""
 WITH delivered AS MATERIALIZED (

@@ -20,19 +20,18 @@ _START_SETTINGS = {
 # Applied only where the deployment has not chosen otherwise.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Keeps the open windows of millions of addresses off the heap.
+    # Splits a hot join key even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# Keeps the open windows of millions of addresses off the heap.
+_STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    # Splits a hot join key even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# The least stored data that is worth a task of its own, and the most that a task should get.
-_MIN_TASK_BYTES = 1 << 20
-_MAX_TASK_BYTES = 32 << 20
-
 
 def build_session(name: str, settings: Mapping[str, object] | None = None) -> SparkSession:
     """A session with ``settings``; the master and the sizing are left to ``spark-submit``."""
@@ -65,15 +64,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
-def settings_for_size(spark: SparkSession, input_bytes: int) -> dict[str, str]:
-    """Settings for work that shuffles an input of known size over and over.
-
-    Iterations and micro-batches pay for every idle partition and every re-planning many times. An
-    input that one task could take has no skew worth repairing, so it runs without re-planning.
-    """
-    busy_cores = min(spark.sparkContext.defaultParallelism, input_bytes // _MIN_TASK_BYTES + 1)
-    needed = max(busy_cores, input_bytes // _MAX_TASK_BYTES)
-    settings = {_SHUFFLE_PARTITIONS: str(min(shuffle_partitions(spark), needed))}
-    if input_bytes < _MAX_TASK_BYTES:
-        settings["spark.sql.adaptive.enabled"] = "false"
-    return settings
+def stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """What a stream starts with unless the session says otherwise: state on disk, a store a core."""
+    defaults = {**_STATE_ON_DISK, _SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -5,8 +5,16 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-# The columns of an alert table in a database.
-ALERT_COLUMNS = ("ip", "problem", "ts", "id")
+# The columns of an alert table in a database. Its key must be ``((has_ip, ip), window_start)``:
+# ``ts`` and ``id`` can be equal for two minutes of one address, and a key column cannot be null.
+ALERT_COLUMNS = (
+    "ip IS NOT NULL AS has_ip",
+    "coalesce(ip, '') AS ip",
+    "window_start",
+    "problem",
+    "ts",
+    "id",
+)
 
 
 @dataclass(frozen=True)
@@ -50,5 +58,5 @@ def kafka_topic(brokers: str, topic: str) -> Connector:
 
 
 def console() -> Connector:
-    """Standard output, for trying a job out."""
-    return Connector("console", {"truncate": "false"})
+    """Standard output, for trying a job out. It prints every row, and so suits small batches."""
+    return Connector("console", {"truncate": "false", "numRows": str(2**31 - 1)})

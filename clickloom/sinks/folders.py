@@ -4,14 +4,14 @@ Rows are written to a hidden folder and then renamed into place, so readers neve
 Like Spark's own stream checkpoints, this needs a file system with an atomic rename.
 """
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom import filesystem
+from clickloom.filesystem import OwnFolder
 
 
 def read_folder(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
@@ -28,48 +28,50 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).where(F.lit(False))
 
 
-def write_once(rows: DataFrame, table: str, name: str, note: str | None = None) -> None:
-    """Write ``rows`` as the subfolder ``name`` unless it exists, and ``note`` along with them."""
-    spark = rows.sparkSession
-    if filesystem.exists(spark, f"{table}/{name}"):
-        return
-    staged = _staging_folder(table)
-    rows.write.parquet(staged)
-    if note is not None:
-        filesystem.write_text(spark, f"{staged}/_note", note)
-    filesystem.publish(spark, staged, f"{table}/{name}")
+def write_once(rows: DataFrame, table: str, name: str) -> OwnFolder | None:
+    """Write ``rows`` as the subfolder ``name`` and return it, unless it exists."""
+    if filesystem.exists(rows.sparkSession, f"{table}/{name}"):
+        return None
+    folder = OwnFolder(rows.sparkSession, f"{table}/_staging")
+    rows.write.parquet(folder.path, "append")
+    folder.publish(f"{table}/{name}")
+    return folder
 
 
-def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+def append_batch(rows: DataFrame, table: str, batch_id: int) -> OwnFolder | None:
     """Append the output of one micro-batch, unless an earlier attempt already has."""
-    write_once(rows, table, f"batch={batch_id}")
+    return write_once(rows, table, f"batch={batch_id}")
 
 
 def append_missing(
-    rows: DataFrame,
-    table: str,
-    key: Sequence[str],
-    partition_by: Sequence[str] = (),
-    within: Column | None = None,
+    rows: DataFrame, table: str, key: Sequence[str], partition_by: Sequence[str] = ()
 ) -> None:
-    """Append the rows whose non-null ``key`` the table does not hold yet.
+    """Append the rows whose non-null ``key`` their partition of the table does not hold yet.
 
-    ``within`` is a condition that all of ``rows`` meet. It narrows the search of the table.
+    Only the partitions that ``rows`` fall into are listed and read.
     """
     spark = rows.sparkSession
-    # Spark reads an empty string back from a folder name as null.
-    held = read_folder(spark, table, rows.schema).fillna("", list(partition_by))
-    if within is not None:
-        held = held.where(within)
-    missing = rows.join(held, list(key), "left_anti").select(*rows.columns)
-
-    staged = filesystem.qualified(spark, _staging_folder(table))
-    levels = [*partition_by, "load"]
-    load = F.lit(f"l{uuid.uuid4().hex}")
-    missing.withColumn("load", load).write.partitionBy(*levels).parquet(staged)
-    for folder in filesystem.glob(spark, staged + "/*=*" * len(levels)):
-        filesystem.publish(spark, folder, table + folder.removeprefix(staged))
-
-
-def _staging_folder(table: str) -> str:
-    return f"{table}/_staging/{uuid.uuid4().hex}"
+    missing = rows.join(_held_beside(rows, table, partition_by), list(key), "left_anti")
+    staged, levels = OwnFolder(spark, f"{table}/_staging"), [*partition_by, "load"]
+    loaded = missing.select(*rows.columns, F.lit(f"l{staged.name}").alias("load"))
+    loaded.write.partitionBy(*levels).parquet(staged.path, "append")
+    for folder in filesystem.glob(spark, staged.path + "/*=*" * len(levels)):
+        filesystem.publish(spark, folder, table + folder.removeprefix(staged.path))
+    staged.remove()
+
+
+def _held_beside(rows: DataFrame, table: str, partition_by: Sequence[str]) -> DataFrame:
+    spark = rows.sparkSession
+    if not partition_by:
+        return read_folder(spark, table, rows.schema)
+    naming = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    touched = rows.select(*[F.col(name).cast("string") for name in partition_by]).distinct()
+    paths = [
+        "/".join([table, *map(naming.getPartitionPathString, partition_by, values)])
+        for values in touched.collect()
+    ]
+    if existing := [path for path in paths if filesystem.exists(spark, path)]:
+        held = spark.read.schema(rows.schema).option("basePath", table).parquet(*existing)
+        # Spark reads an empty string back from a folder name as null.
+        return held.fillna("", list(partition_by))
+    return no_rows(spark, rows.schema)

@@ -1,84 +1,99 @@
-"""Upserts into a Parquet folder, for deployments without a database or a table format."""
+"""Upserts into a Parquet folder, for deployments without a database or a table format.
 
+A write appends only its changed rows, and reads settle each key. So that files do not pile up, a
+part's latest writes are merged whenever ``merge_every`` of like size have gathered. A row is thus
+rewritten a logarithmic number of times, and a part that gets no write is never touched.
+"""
+
+import json
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom import filesystem
+from clickloom.functions.columns import ColumnOrName, divide_whole, floor_to
+from clickloom.functions.times import DAY
 from clickloom.operators.joins import join_null_safe
-from clickloom.sinks.folders import no_rows, write_once
+from clickloom.sinks.folders import no_rows
+
+# Days share a part with the same day some three years on, so stray times add no parts without end.
+_DAY_PARTS = 1024
+# For how many further writes the files of a version stay, for readers that have begun on it.
+_READABLE_VERSIONS = 16
+
+
+def by_day(seconds: ColumnOrName) -> Column:
+    """The part of a row by the UTC day of an epoch second."""
+    return F.pmod(divide_whole(floor_to(seconds, DAY), DAY), F.lit(_DAY_PARTS))
+
+
+def by_hash(*columns: str, buckets: int = 4) -> Column:
+    """The part of a row by a hash. Each part is still written and merged by many tasks."""
+    return F.pmod(F.xxhash64(*columns), F.lit(buckets))
 
-_FULL, _CHANGES = "full", "changes"
 
+@dataclass(frozen=True)
+class _Version:
+    """Per part, the folders that hold it, oldest first, each with how often it has been merged."""
 
-class _Version(NamedTuple):
-    number: int
-    kind: str
-    path: str
+    number: int = -1
+    parts: dict[str, list[tuple[str, int]]] = field(default_factory=dict)
+    note: str | None = None
 
 
 class KeyedTable:
-    """A table with one row per ``key``, kept by a single writer as numbered subfolders.
+    """A table with one row per ``key``, kept by a single writer and divided by ``part`` of the key.
 
-    A version holds either the whole table or the changes since the version before. Each appears
-    whole or not at all and is never touched again, so a stopped job leaves a readable table.
+    A version is one small file that names its folders. It appears whole or not at all, so a stopped
+    job leaves a readable table. Streams use their batch id as the version. A repeated batch then
+    reads the same earlier state and its write is skipped, which makes the update exactly-once.
 
-    Streams use their batch id as the version. A repeated batch then reads the same earlier state
-    and its write is skipped, which makes the update exactly-once.
+    The writer removes the superseded folders that it has made itself, and no others.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], full_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        part: Column | None = None,
+        merge_every: int = 8,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
-        self.full_every = full_every
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before version ``before``."""
-        versions = self._needed(before)
-        if not versions:
-            return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(versions[0].path)
-        if len(versions) == 1:
-            return rows
-        changes = self.spark.read.schema(f"{self.schema.toDDL()}, _deleted boolean").parquet(
-            *[version.path for version in versions[1:]]
-        )
-        if len(versions) > 2:
-            newest = Window.partitionBy(*self.key).orderBy(F.desc("_file"))
-            changes = (
-                changes.withColumn("_file", F.col("_metadata.file_path"))
-                .withColumn("_age", F.row_number().over(newest))
-                .where(F.col("_age") == 1)
-            )
-        return self._apply(rows, changes)
+        self.part = F.lit(0) if part is None else part
+        self.merge_every = merge_every
+        self._values = [name for name in self.schema.names if name not in self.key]
+        self._stored = StructType.fromDDL(f"{schema}, _deleted boolean, _version bigint")
+        self._logged = 0
+        self._own: dict[filesystem.OwnFolder, int] = {}
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those before version ``before``; only in the parts of ``near``."""
+        return self._current(self._version(before), near)
+
+    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that match ``keys`` in the key columns that it has. Those must fix the part."""
+        keys = keys.select(*[name for name in self.key if name in keys.columns])
+        return self._current(self._version(before), keys, keys.distinct())
 
     def next_version(self) -> int:
         """The number that the next write gets by default; 0 for a new table."""
-        return max((version.number + 1 for version in self._versions()), default=0)
+        return self._version().number + 1
 
     def note(self) -> str | None:
         """The note that was stored with the latest version."""
-        for version in self._versions()[-1:]:
-            if filesystem.exists(self.spark, f"{version.path}/_note"):
-                return filesystem.read_text(self.spark, f"{version.path}/_note")
-        return None
-
-    def superseded_folders(self) -> list[str]:
-        """The versions that neither a reader nor a repeated batch needs, for a retention job."""
-        needed = self._needed(before=self.next_version() - 1)
-        return [version.path for version in self._versions() if needed and version < needed[0]]
+        return self._version().note
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content."""
-        version = self._checked(version)
-        self._write(rows.select(*self.schema.names), version, _FULL)
+        self._write(rows.withColumn("_deleted", F.lit(False)), version, None, onto=_Version())
 
     def upsert(
         self,
@@ -86,67 +101,124 @@ class KeyedTable:
         version: int | None = None,
         *,
         delete: DataFrame | None = None,
-        retain: Column | None = None,
         note: str | None = None,
     ) -> None:
-        """Insert or overwrite ``rows`` and drop the keys in ``delete``; no key may occur twice.
-
-        Rows that do not meet ``retain`` are left out whenever the table is next written in full.
-        """
-        version = self._checked(version)
+        """Insert or overwrite ``rows`` and drop the keys in ``delete``; no key may occur twice."""
         changes = rows.select(*self.schema.names, F.lit(False).alias("_deleted"))
         if delete is not None:
             gone = delete.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        if 0 < len(self._needed(version)) < self.full_every:
-            self._write(changes, version, _CHANGES, note)
-        else:
-            content = self._apply(self.read(version), changes)
-            self._write(content if retain is None else content.where(retain), version, _FULL, note)
-
-    def accumulate(self, increments: DataFrame, version: int, peaks: Sequence[str] = ()) -> None:
-        """Add ``increments`` to the stored counters; those in ``peaks`` keep their maximum."""
-        if not self._needed(version):
-            self.upsert(increments, version)
-            return
-        merged = [
-            (F.max(name) if name in peaks else F.sum(name)).alias(name)
-            for name in self.schema.names
-            if name not in self.key
+        self._write(changes, version, note, onto=self._version())
+
+    def release_old_versions(self, keep: int = 0) -> None:
+        """Remove the folders made by this writer that the last ``keep + 1`` versions do not use."""
+        for folder, last_used in list(self._own.items()):
+            if last_used < self._logged - keep:
+                folder.remove()
+                del self._own[folder]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that the latest version does not use, such as those of earlier runs."""
+        used = {name for runs in self._version().parts.values() for name, _ in runs}
+        folders = filesystem.glob(self.spark, f"{self.path}/data/*")
+        return [folder for folder in folders if folder.rpartition("/")[2] not in used]
+
+    def _settle(self, changes: DataFrame) -> DataFrame:
+        """One row per key: its latest change."""
+        latest = F.max_by(F.struct(*self._values, "_deleted", "_version"), "_version")
+        return changes.groupBy(*self.key).agg(latest.alias("_row")).select(*self.key, "_row.*")
+
+    def _current(
+        self, version: _Version, near: DataFrame | None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        parts = version.parts
+        if near is not None and len(parts) > 1:
+            wanted = {str(part) for (part,) in near.select(self.part).distinct().collect()}
+            parts = {part: runs for part, runs in parts.items() if part in wanted}
+        rows = self._scan(parts)
+        if keys is not None:
+            rows = join_null_safe(rows, keys, keys.columns, "left_semi")
+        if any(len(runs) > 1 for runs in parts.values()):
+            rows = self._settle(rows)
+        return rows.where(~F.col("_deleted")).select(*self.schema.names)
+
+    def _scan(self, parts: dict[str, list]) -> DataFrame:
+        paths = [
+            f"{self.path}/data/{name}/part={part}" for part in parts for name, _ in parts[part]
         ]
-        increments = increments.select(*self.schema.names).persist()
-        try:
-            stored = join_null_safe(self.read(version), increments, self.key, "left_semi")
-            self.upsert(stored.unionByName(increments).groupBy(*self.key).agg(*merged), version)
-        finally:
-            increments.unpersist()
-
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = join_null_safe(rows, changes, self.key, "left_anti")
-        return untouched.unionByName(changes.where(~F.col("_deleted")).select(*self.schema.names))
-
-    def _checked(self, version: int | None) -> int:
-        following = self.next_version()
-        if version is not None and version < following - 1:
+        if not paths:
+            return no_rows(self.spark, self._stored)
+        return self.spark.read.schema(self._stored).parquet(*paths, recursiveFileLookup=True)
+
+    def _write(
+        self, changes: DataFrame, number: int | None, note: str | None, onto: _Version
+    ) -> None:
+        latest = self._version().number
+        number = latest + 1 if number is None else number
+        if number < latest:
             raise ValueError(
-                f"{self.path} is already at version {following - 1}, past {version}: "
+                f"{self.path} is already at version {latest}, past {number}: "
                 "it belongs to a stream with another progress folder"
             )
-        return following if version is None else version
-
-    def _write(self, rows: DataFrame, version: int, kind: str, note: str | None = None) -> None:
-        if version >= self.next_version():
-            write_once(rows, self.path, f"v{version:012d}-{kind}", note)
-
-    def _versions(self) -> list[_Version]:
-        versions = []
-        for path in filesystem.glob(self.spark, f"{self.path}/v[0-9]*-*"):
-            number, kind = path.rpartition("/v")[2].split("-")
-            versions.append(_Version(int(number), kind, path))
-        return versions
-
-    def _needed(self, before: int | None) -> list[_Version]:
-        """The last full version before ``before`` and the changes that follow it."""
-        versions = [v for v in self._versions() if before is None or v.number < before]
-        full = [index for index, version in enumerate(versions) if version.kind == _FULL]
-        return versions[full[-1] :] if full else []
+        if number == latest:
+            return
+        parts = {part: list(runs) for part, runs in onto.parts.items()}
+        rows, level = changes.withColumn("_version", F.lit(number).cast("bigint")), 0
+        while due := self._add_run(rows, parts, level):
+            rows, level = self._settle(self._scan(due)), level + 1
+            # A deletion has to be remembered only while an older folder may hold its key.
+            has_older = self.part.isin([int(part) for part in due if parts[part]])
+            rows = rows.where(has_older | ~F.col("_deleted"))
+        self._commit(_Version(number, {part: runs for part, runs in parts.items() if runs}, note))
+
+    def _add_run(self, rows: DataFrame, parts: dict[str, list], level: int) -> dict[str, list]:
+        """Write ``rows`` and enter them in ``parts``. Take out and return what is due to merge."""
+        folder = filesystem.OwnFolder(self.spark, f"{self.path}/data")
+        self._own[folder] = self._logged
+        placed = rows.select(*self._stored.names, self.part.alias("part"))
+        placed.hint("rebalance", "part").write.partitionBy("part").parquet(folder.path, "append")
+        due = {}
+        for path in filesystem.glob(self.spark, f"{folder.path}/part=*"):
+            part = path.rpartition("=")[2]
+            runs = parts[part] = [*parts.get(part, []), (folder.name, level)]
+            if sum(merges == level for _, merges in runs) >= self.merge_every:
+                due[part] = [run for run in runs if run[1] == level]
+                parts[part] = [run for run in runs if run[1] != level]
+        return due
+
+    def _commit(self, version: _Version) -> None:
+        entry = f"{self.path}/_log/{self._logged}"
+        filesystem.publish_text(self.spark, entry, json.dumps(asdict(version)))
+        self._logged += 1
+        used = {name for runs in version.parts.values() for name, _ in runs}
+        self._own |= {folder: self._logged for folder in self._own if folder.name in used}
+        self.release_old_versions(_READABLE_VERSIONS)
+
+    def _version(self, before: int | None = None) -> _Version:
+        """Entries are numbered without gaps, so a few probes find the last and none is listed."""
+        step = 1
+        while step:
+            if filesystem.exists(self.spark, f"{self.path}/_log/{self._logged + step - 1}"):
+                self._logged, step = self._logged + step, step * 2
+            else:
+                step //= 2
+        for entry in reversed(range(self._logged)):
+            stored = filesystem.read_text(self.spark, f"{self.path}/_log/{entry}")
+            version = _Version(**json.loads(stored))
+            if before is None or version.number < before:
+                return version
+        return _Version()
+
+
+class CounterTable(KeyedTable):
+    """A keyed table to whose counters an upsert adds, so that a trigger reads nothing.
+
+    Columns named ``peak_...`` keep their maximum instead.
+    """
+
+    def _settle(self, changes: DataFrame) -> DataFrame:
+        highest = ["_deleted", "_version", *[n for n in self._values if n.startswith("peak_")]]
+        return changes.groupBy(*self.key).agg(
+            *[F.max(name).alias(name) for name in highest],
+            *[F.sum(name).alias(name) for name in self._values if name not in highest],
+        )

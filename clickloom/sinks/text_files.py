@@ -13,7 +13,7 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 
 def restore_files(lines: DataFrame, folder: str, segment_lines: int = SEGMENT_LINES) -> None:
-    """Write the lines to a new folder, as the segments that ``sources.line_files`` reads.
+    """Add new files to a folder, as the segments that ``sources.line_files`` reads.
 
     Where the table lacks lines, the later ones of the segment move up. Results can be given their
     numbers back with :func:`with_stored_line_numbers`.
@@ -28,6 +28,7 @@ def restore_files(lines: DataFrame, folder: str, segment_lines: int = SEGMENT_LI
         .select("file_name", "first_line", text)
         .write.partitionBy("file_name", "first_line")
         .option("maxRecordsPerFile", 0)
+        .mode("append")
         .text(folder)
     )
 

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import ColumnOrName
+from clickloom.functions.columns import ColumnOrName, with_column_once
 from clickloom.functions.times import parse_utc
+from clickloom.sources.line_files import read_data_lines
 
 HEADER = "category,product,userId,eventTime,eventType"
 CLICK_COLUMNS = ("category", "product", "user_id", "event_time", "event_type")
@@ -18,9 +19,11 @@ _DIALECT = {"quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
 def read_click_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a file or folder of click CSV.
 
-    Blank lines are skipped and extra fields ignored; empty, missing or unreadable fields are null.
+    A line ends at LF or CRLF only. Each file's first line and lines of nothing but spaces are
+    skipped, and extra fields ignored; empty, missing or unreadable fields are null.
     """
-    fields = spark.read.schema(_FIELDS).options(header=True, **_DIALECT).csv(path)
+    lines = read_data_lines(spark, path).where(F.trim("line_text") != "")
+    fields = with_column_once(lines, "fields", split_click_line("line_text")).select("fields.*")
     return fields.select(*CLICK_COLUMNS).withColumn("event_time", parse_utc("event_time"))
 
 

@@ -4,12 +4,19 @@ A file is either a plain file or, if it is too large for one writer, a folder of
 as ``file_name=<name>/first_line=<number>/<part>``.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom import filesystem
+from clickloom.shipping import ship_with_tasks
 from clickloom.workspace import materialize, new_folder
 
+ship_with_tasks(__name__)
+
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _BLOCK = ["path", "block_start"]
 _SEGMENT_PATH = r"^file_name=([^/]+)/first_line=(-?\d+)/"
@@ -17,9 +24,17 @@ _SEGMENT_PATH = r"^file_name=([^/]+)/first_line=(-?\d+)/"
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line under ``folder``, without its LF or CRLF. A large file is read by many tasks."""
-    without_break = F.regexp_replace("line_text", r"\r\z", "").alias("line_text")
     numbered = with_line_numbers(scan_lines(spark, folder))
-    return numbered.select("file_name", "line_no", without_break)
+    return numbered.select("file_name", "line_no", _without_break().alias("line_text"))
+
+
+def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``line_text`` of all lines but each file's first, in one pass and without a shuffle."""
+    text = spark.read.text(path, **_TEXT_OPTIONS)
+    opening = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path"))
+    lines = text.select(F.coalesce(opening, F.lit(0)).alias("opening"), text.value.alias("line_text"))
+    data = lines.mapInArrow(_skip_headers, "line_text string")
+    return data.select(_without_break().alias("line_text"))
 
 
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,10 +42,11 @@ def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _lines_by_block(spark.read.text(folder, **_TEXT_OPTIONS), folder)
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, **options: object) -> DataFrame:
     """As :func:`scan_lines`, for new, complete files; ``tail_files`` follows growing ones."""
     folder = filesystem.make_folder(spark, folder)
-    return _lines_by_block(spark.readStream.text(folder, **_TEXT_OPTIONS), folder)
+    text = spark.readStream.options(**options).text(folder, **_TEXT_OPTIONS)
+    return _lines_by_block(text, folder)
 
 
 def with_line_numbers(scanned: DataFrame, scratch: str | None = None) -> DataFrame:
@@ -79,6 +95,20 @@ def number_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
+def _skip_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``opening`` tells the files apart in their first blocks, and is 0 in all later ones."""
+    before = 0
+    for batch in batches:
+        opening = np.append(before, batch["opening"].to_numpy())
+        before = opening[-1]
+        yield batch.select(["line_text"]).filter((opening[1:] == opening[:-1]) | (opening[1:] == 0))
+
+
+def _without_break() -> Column:
+    text = F.col("line_text")
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
 def _lines_by_block(text: DataFrame, folder: str) -> DataFrame:
     root = filesystem.uri_path(text.sparkSession, folder)
     path = F.col("_metadata.file_path")

@@ -1,33 +1,20 @@
 """Parquet tables with declared schemas, read whole or followed as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from clickloom import filesystem
 from clickloom.schemas import TABLES
 
-_BYTES_PER_TASK = 256 << 10
-_SMALL_BYTES_PER_CORE = 4 << 20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the ``TABLES`` from ``<name>.parquet``, a single file or a folder of them."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, folder: str, schema: StructType | str, **options: object
+) -> DataFrame:
     """Follow the Parquet files that appear anywhere under ``folder``."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**options)
     return reader.parquet(filesystem.make_folder(spark, folder), recursiveFileLookup=True)
-
-
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """As :func:`read_table`, but a table too small to be scanned in parallel is spread first.
-
-    Parsing or rewriting rows costs far more than shuffling a few megabytes does.
-    """
-    rows = read_table(spark, data_dir, name)
-    size = filesystem.size_in_bytes(spark, f"{data_dir}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if _BYTES_PER_TASK < size < cores * _SMALL_BYTES_PER_CORE:
-        return rows.repartition(min(cores, size // _BYTES_PER_TASK + 1))
-    return rows

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,8 @@ def tail_files(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES)
     """Follow all files under ``folder`` as they appear and grow.
 
     The stream's offset is the length of each file, and new bytes are read in parallel blocks. A
-    line is delivered, in the columns of ``stream_lines``, once its line break has been written.
+    line is delivered once its line feed has been written, in the columns of ``stream_lines`` and
+    with the ``byte_offset`` at which it starts.
     The files are read by Arrow, so they must be on a mounted path or a store that Arrow can open.
     """
     spark.dataSource.register(TailSource)
@@ -39,7 +41,7 @@ class TailSource(DataSource):
         return "file_tail"
 
     def schema(self) -> str:
-        return "path string, block_start bigint, line_text string"
+        return "path string, block_start bigint, line_text string, byte_offset bigint"
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
         return TailReader(self.options["path"], int(self.options["block_bytes"]))
@@ -85,12 +87,16 @@ class TailReader(DataSourceStreamReader):
                 whole, line_break, _ = file.read_at(size, first).rpartition(b"\n")
                 if not line_break:
                     continue
-                lines = (_line_so_far(file, first) + whole).decode(errors="replace").split("\n")
+                begun = _line_so_far(file, first)
+            content = begun + whole
+            lines = content.decode(errors="replace").split("\n")
+            breaks = np.flatnonzero(np.frombuffer(content, np.uint8) == ord("\n"))
             yield pa.record_batch(
                 {
                     "path": pa.repeat(quote(path), len(lines)),
                     "block_start": pa.repeat(first, len(lines)),
                     "line_text": pa.array(lines, pa.string()),
+                    "byte_offset": np.append(0, breaks + 1) + (first - len(begun)),
                 }
             )
 

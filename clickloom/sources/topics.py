@@ -38,6 +38,8 @@ def stream_kafka(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 
-def stream_topic_folder(spark: SparkSession, folder: str, topic: str) -> DataFrame:
+def stream_topic_folder(
+    spark: SparkSession, folder: str, topic: str, **options: object
+) -> DataFrame:
     """Follow one topic in a folder of Parquet message files."""
-    return stream_table(spark, folder, MESSAGES).where(F.col("topic") == topic)
+    return stream_table(spark, folder, MESSAGES, **options).where(F.col("topic") == topic)

@@ -4,39 +4,39 @@ Write times come from the micro-batch's timestamp, which Spark keeps in the prog
 repeated batch therefore produces the very same rows.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.addresses import digit_alert_id
-from clickloom.functions.columns import with_column_once
+from clickloom.functions.columns import floor_to, with_column_once
 from clickloom.functions.rules import DEFAULT_RULES, WHOLE_RATIO_RULES, BotRules
 from clickloom.functions.times import MINUTE, to_seconds
-from clickloom.operators.activity import keep_alerts
+from clickloom.operators.activity import count_by_category, keep_alerts, total_categories
 from clickloom.operators.messages import (
-    BAD_TIME,
     EVENT_COLUMNS,
-    accepted,
-    dead_letters,
     decode_events,
-    reject_where,
     require_fields,
     require_plausible_time,
     unquoted_payload,
 )
 from clickloom.sinks.connectors import Destination
 from clickloom.streaming.clock import DEFAULT_CLOCK, EventClock
+from clickloom.streaming.intake import start_behind_intake
 from clickloom.streaming.run import StreamRun
-from clickloom.streaming.windows import closed_arrival_minutes, closed_windows, stamp_events
+from clickloom.streaming.windows import (
+    closed_arrival_minutes,
+    closed_windows,
+    start_on_trusted_events,
+)
 
 SLIDE_S = 15
 
 TIMED_ALERTS = "ip string, window_start bigint, problem string, ts bigint, id bigint"
 COUNTED_ALERTS = "ip string, window_start bigint, problem string, calls bigint"
 
-# The name under which the alert queries report their rejected messages in Spark's progress events.
-MESSAGE_METRICS = "messages"
-
 
 def start_event_time_alerts(
     messages: DataFrame,
@@ -53,15 +53,41 @@ def start_event_time_alerts(
     Messages without a usable time are quarantined before they can move the watermark. ``ts`` is the
     write time in seconds and ``id`` the address's digits plus ``ts``.
     """
+
+    def judge(events: DataFrame) -> DataFrame:
+        stamped = clock.stamp(events, to_seconds("unix_time", time_unit), run)
+        written = F.unix_seconds(F.current_timestamp()).alias("ts")
+        return (
+            keep_alerts(closed_windows(stamped, clock, exact=exact), rules)
+            .select("ip", "window_start", "problem", written)
+            .withColumn("id", digit_alert_id("ip", "ts"))
+        )
+
     decoded = require_plausible_time(decode_events(messages), time_unit)
-    events = _observed_events(decoded).select(*EVENT_COLUMNS)
-    stamped = clock.stamp(events, to_seconds("unix_time", time_unit), run)
-    found = (
-        keep_alerts(closed_windows(stamped, clock, exact=exact), rules)
-        .select("ip", "window_start", "problem", F.unix_seconds(F.current_timestamp()).alias("ts"))
-        .withColumn("id", digit_alert_id("ip", "ts"))
-    )
-    return _start(run, found, alerts, decoded, quarantine)
+    return _start(decoded, EVENT_COLUMNS, run, judge, alerts, quarantine)
+
+
+def start_redelivery_safe_alerts(
+    messages: DataFrame,
+    run: StreamRun,
+    alerts: Destination,
+    quarantine: Destination,
+    rules: BotRules = DEFAULT_RULES,
+    clock: EventClock = DEFAULT_CLOCK,
+) -> list[StreamingQuery]:
+    """Judge complete events by minutes of their own time, counting each broker record once.
+
+    A copy has the time of its original. It is therefore either still known when it comes, or behind
+    the watermark, and the state holds only the records within the lateness allowance.
+    """
+    record = ["partition_no", "offset_no"]
+
+    def judge(events: DataFrame) -> DataFrame:
+        stamped = clock.stamp(events, "unix_time", run)
+        return _counted(closed_windows(stamped.dropDuplicates([*record, "clock"]), clock), rules)
+
+    decoded = require_plausible_time(require_fields(decode_events(messages)), "s")
+    return _start(decoded, [*record, *EVENT_COLUMNS], run, judge, alerts, quarantine, distinct=True)
 
 
 def start_arrival_time_alerts(
@@ -77,16 +103,20 @@ def start_arrival_time_alerts(
     Client clocks play no part. ``ts`` is the write time in milliseconds and ``id`` a hash of the
     address and the minute.
     """
+
+    def judge(events: DataFrame) -> DataFrame:
+        return keep_alerts(closed_arrival_minutes(events, run, clock), rules).select(
+            "ip",
+            "window_start",
+            "problem",
+            F.unix_millis(F.current_timestamp()).alias("ts"),
+            F.xxhash64("ip", "window_start").alias("id"),
+        )
+
     decoded = require_fields(decode_events(messages))
-    minutes = closed_arrival_minutes(_observed_events(decoded), run, clock)
-    found = keep_alerts(minutes, rules).select(
-        "ip",
-        "window_start",
-        "problem",
-        F.unix_millis(F.current_timestamp()).alias("ts"),
-        F.xxhash64("ip", "window_start").alias("id"),
-    )
-    return _start(run, found, alerts, decoded, quarantine)
+    reason = F.coalesce("reason", clock.objection(F.unix_seconds("arrived_at")))
+    columns = [*EVENT_COLUMNS, "arrived_at"]
+    return _start(decoded.withColumn("reason", reason), columns, run, judge, alerts, quarantine)
 
 
 def start_quoted_line_alerts(
@@ -100,18 +130,25 @@ def start_quoted_line_alerts(
     """Judge the event file lines that ``start_line_forwarding`` sends, timed in either unit.
 
     Files are not in time order with one another, so give ``clock`` an allowance that covers the
-    oldest file still to come, or none at all and signal the end of the input.
+    oldest file still to come, or none at all and signal the end of the input. With none, any
+    time counts, however far off.
     """
+
+    def judge(events: DataFrame) -> DataFrame:
+        seconds = to_seconds("unix_time")
+        if clock.lateness_s is not None:
+            return _counted(closed_windows(clock.stamp(events, seconds, run), clock), rules)
+        # The clock stands still, so all minutes wait in one window for the end signal.
+        timed = events.withColumn("window_start", floor_to(seconds, MINUTE))
+        waiting, keys = clock.stamp(timed, F.lit(MINUTE), run), ("window_start", "ip")
+        cells = count_by_category(waiting, clock.window(MINUTE), *keys)
+        return _counted(total_categories(cells, "window", *keys), rules)
+
     text = F.coalesce(unquoted_payload(), F.col("payload").cast("string"))
     decoded = require_fields(decode_events(with_column_once(messages, "text", text), "text"))
     if clock.lateness_s is not None:
         decoded = require_plausible_time(decoded)
-    decoded = decoded.withColumn("unix_time", to_seconds("unix_time"))
-    decoded = reject_where(decoded, ~clock.can_tell("unix_time"), BAD_TIME)
-    stamped = clock.stamp(_observed_events(decoded).select(*EVENT_COLUMNS), "unix_time", run)
-    found = keep_alerts(closed_windows(stamped, clock), rules)
-    found = found.select("ip", "window_start", "problem", "calls")
-    return _start(run, found, alerts, decoded, quarantine)
+    return _start(decoded.drop("text"), EVENT_COLUMNS, run, judge, alerts, quarantine)
 
 
 def start_sliding_alerts(
@@ -121,25 +158,34 @@ def start_sliding_alerts(
     rules: BotRules = DEFAULT_RULES,
     clock: EventClock = DEFAULT_CLOCK,
     slide_s: int = SLIDE_S,
+    quarantine: Destination | None = None,
 ) -> list[StreamingQuery]:
     """Judge typed events over overlapping minutes, to catch bursts across a minute's boundary."""
-    stamped = stamp_events(events, run, clock)
-    found = keep_alerts(closed_windows(stamped, clock, MINUTE, slide_s), rules)
-    return [run.append(found.select("ip", "window_start", "problem", "calls"), "alerts", alerts)]
+
+    def start(trusted: DataFrame) -> StreamingQuery:
+        windows = closed_windows(clock.stamp(trusted, "unix_time", run), clock, MINUTE, slide_s)
+        return run.append(_counted(windows, rules), "alerts", alerts)
+
+    return start_on_trusted_events(events, run, clock, quarantine, start)
 
 
-def _observed_events(decoded: DataFrame) -> DataFrame:
-    return accepted(decoded.observe(MESSAGE_METRICS, F.count("reason").alias("rejected")))
+def _counted(windows: DataFrame, rules: BotRules) -> DataFrame:
+    return keep_alerts(windows, rules).select("ip", "window_start", "problem", "calls")
 
 
 def _start(
+    decoded: DataFrame,
+    columns: Sequence[str],
     run: StreamRun,
-    found: DataFrame,
+    judge: Callable[[DataFrame], DataFrame],
     alerts: Destination,
-    decoded: DataFrame,
     quarantine: Destination,
+    distinct: bool = False,
 ) -> list[StreamingQuery]:
-    return [
-        run.append(found, "alerts", alerts),
-        run.append(dead_letters(decoded), "quarantine", quarantine),
-    ]
+    def start(events: DataFrame) -> StreamingQuery:
+        return run.append(judge(events), "alerts", alerts)
+
+    # Only the quarantine needs a message's bytes.
+    checked = decoded.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+    checked = checked.drop("time_unit", "event_time")
+    return start_behind_intake(checked, columns, run, quarantine, start, distinct)

@@ -5,18 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.rules import DEFAULT_RULES, BotRules
+from clickloom.functions.times import DAY
 from clickloom.operators.activity import keep_alerts
 from clickloom.operators.blocks import BLOCK_S, alert_times, open_blocks
-from clickloom.sinks.keyed_table import KeyedTable
+from clickloom.sinks.connectors import Destination
+from clickloom.sinks.keyed_table import KeyedTable, by_day
 from clickloom.streaming.clock import DEFAULT_CLOCK, EventClock
 from clickloom.streaming.run import StreamRun
-from clickloom.streaming.windows import closed_windows, stamp_events
+from clickloom.streaming.windows import closed_windows, start_on_trusted_events
 
 
 def block_table(spark: SparkSession, path: str) -> KeyedTable:
     """All blocks, past and current, in epoch seconds."""
     schema = "ip string, blocked_from bigint, blocked_until bigint, suppressed bigint"
-    return KeyedTable(spark, path, schema, ["ip", "blocked_from"])
+    return KeyedTable(spark, path, schema, ["ip", "blocked_from"], by_day("blocked_from"))
 
 
 def start_blocklist(
@@ -26,18 +28,27 @@ def start_blocklist(
     rules: BotRules = DEFAULT_RULES,
     block_s: int = BLOCK_S,
     clock: EventClock = DEFAULT_CLOCK,
+    quarantine: Destination | None = None,
 ) -> list[StreamingQuery]:
     """Block an address for ``block_s`` from the end of an alerting minute.
 
-    Blocks that may still be open are read back from the table, each standing for the alerts that it
-    has had so far, and are cut anew together with the delivery's alerts.
+    The alerting addresses' blocks that may still be open are read back from their days of the table.
+    Each stands for the alerts that it has had so far, and is cut anew with the delivery's alerts.
     """
 
     def update(alerts: DataFrame, batch_id: int) -> None:
-        earliest = alerts.agg(F.min("time")).first()[0]
-        still_open = blocks.read(before=batch_id).where(F.col("blocked_from") > earliest - block_s)
-        earlier = still_open.select("ip", "blocked_from", F.col("suppressed") + 1)
+        reach = alerts.groupBy("ip").agg((F.min("time") - block_s).alias("since"))
+        days = F.sequence("since", F.col("since") + block_s + DAY, F.lit(DAY))
+        earlier = (
+            blocks.read(batch_id, near=reach.select(F.explode(days).alias("blocked_from")))
+            .join(reach, "ip")
+            .where(F.col("blocked_from") > F.col("since"))
+            .select("ip", "blocked_from", F.col("suppressed") + 1)
+        )
         blocks.upsert(open_blocks(alerts.union(earlier), block_s), batch_id)
 
-    minutes = closed_windows(stamp_events(events, run, clock), clock)
-    return [run.each_batch(alert_times(keep_alerts(minutes, rules)), "blocks", update, hold=True)]
+    def start(trusted: DataFrame) -> StreamingQuery:
+        minutes = closed_windows(clock.stamp(trusted, "unix_time", run), clock)
+        return run.each_batch(alert_times(keep_alerts(minutes, rules)), "blocks", update, hold=True)
+
+    return start_on_trusted_events(events, run, clock, quarantine, start)

@@ -10,7 +10,7 @@ from clickloom.learning.logistic import LogisticModel, fit_logistic
 from clickloom.operators.activity import PEAKS, address_totals
 from clickloom.schemas import VERDICTS
 from clickloom.sinks.folders import append_batch
-from clickloom.sinks.keyed_table import KeyedTable
+from clickloom.sinks.keyed_table import CounterTable, KeyedTable, by_hash
 from clickloom.streaming.clock import DEFAULT_CLOCK, EventClock
 from clickloom.streaming.run import StreamRun
 from clickloom.streaming.totals import ADDRESS_TOTALS
@@ -38,13 +38,13 @@ def start_bot_scoring(
     """
     spark = events.sparkSession
     schema = ", ".join([ADDRESS_TOTALS, *[f"{name} bigint" for name in PEAKS]])
-    totals = KeyedTable(spark, f"{run.progress}/totals", schema, ["ip"])
+    totals = CounterTable(spark, f"{run.progress}/totals", schema, ["ip"], by_hash("ip"))
     labels = KeyedTable(spark, f"{run.progress}/verdicts", VERDICTS, ["ip"])
 
     def score(batch: DataFrame, batch_id: int) -> None:
         minutes = batch.where(F.col("is_bot").isNull())
         decided = batch.where(F.col("is_bot").isNotNull())
-        totals.accumulate(address_totals(minutes), batch_id, peaks=list(PEAKS))
+        totals.upsert(address_totals(minutes), batch_id)
         has_verdicts = not decided.isEmpty()
         if has_verdicts:
             latest = decided.groupBy("ip").agg(F.max(F.struct("reviewed_on", "is_bot")).alias("v"))
@@ -52,21 +52,17 @@ def start_bot_scoring(
 
         version, model = latest_model(spark, models)
         if version < batch_id and (has_verdicts or not model.weights):
-            examples = totals.read().join(labels.read(), "ip")
+            examples = totals.lookup(labels.read()).join(labels.read(), "ip")
             version, model = batch_id, fit_logistic(examples, volume_features(), "is_bot")
             model.save(spark, f"{models}/{version:012d}.json")
 
-        scored = (
-            totals.read()
-            .join(minutes.select("ip").distinct(), "ip", "left_semi")
-            .select(
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
-                "ip",
-                "calls",
-                model.score(volume_features()).alias("bot_score"),
-                F.lit(version).cast("bigint").alias("model_version"),
-                F.lit(model.examples).cast("bigint").alias("model_examples"),
-            )
+        scored = totals.lookup(minutes).select(
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+            "ip",
+            "calls",
+            model.score(volume_features()).alias("bot_score"),
+            F.lit(version).cast("bigint").alias("model_version"),
+            F.lit(model.examples).cast("bigint").alias("model_examples"),
         )
         append_batch(scored, scores, batch_id)
 

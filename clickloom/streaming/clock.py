@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.columns import ColumnOrName, as_column
 from clickloom.operators.lateness import LATENESS_S
+from clickloom.operators.messages import BAD_TIME, MAX_AHEAD_S
 from clickloom.streaming.run import StreamRun
 
 # A clock covers some 126,000 years. The end of the input lies so far beyond them that it closes
@@ -21,24 +22,34 @@ class EventClock:
     """Decides when a window closes: ``lateness_s`` after an event has passed its end.
 
     With ``lateness_s=None`` only the end of the input closes windows, and no event is ever late.
-    Spark's watermark starts at 1970; a negative ``origin_s`` makes room for earlier times.
+    Spark's watermark starts at 1970; a negative ``origin_s`` makes room for earlier times. A time
+    more than ``max_ahead_s`` after the event's arrival is not trusted, unless that is ``None``.
     """
 
     lateness_s: int | None = LATENESS_S
     origin_s: int = 0
+    max_ahead_s: int | None = MAX_AHEAD_S
 
-    def can_tell(self, seconds: ColumnOrName) -> Column:
-        """Whether an epoch second lies in the range of this clock."""
-        return as_column(seconds).between(self.origin_s, self.origin_s + SPAN_S)
+    def objection(self, seconds: ColumnOrName, arrived_at: ColumnOrName = "arrived_at") -> Column:
+        """``BAD_TIME`` for an epoch second that must not move this clock, else null.
+
+        One time far ahead would move the watermark there for good, and make all later events late.
+        """
+        seconds = as_column(seconds)
+        is_trusted = self._covers(seconds)
+        if self.max_ahead_s is not None:
+            is_trusted &= seconds <= F.unix_seconds(arrived_at) + self.max_ahead_s
+        return F.when(~is_trusted, BAD_TIME)
 
     def stamp(self, rows: DataFrame, seconds: ColumnOrName, run: StreamRun) -> DataFrame:
-        """Add the watermarked column ``clock``. Rows with a time that it cannot tell are left out.
+        """Add the watermarked column ``clock``. A time outside the clock's range is an error.
 
         The end signal of ``run`` moves the watermark past all windows.
         """
-        stamped = rows.where(self.can_tell(seconds)).withColumn(
-            "clock", F.timestamp_seconds(as_column(seconds) - self.origin_s)
-        )
+        seconds = as_column(seconds)
+        outside = F.raise_error(F.format_string("the stream's clock cannot tell %s", seconds))
+        ticks = F.when(self._covers(seconds), seconds - self.origin_s).otherwise(outside)
+        stamped = rows.withColumn("clock", F.timestamp_seconds(ticks))
         delay = f"{_NEVER_LATE_S if self.lateness_s is None else self.lateness_s} seconds"
         end = F.timestamp_seconds(F.lit(_END_S))
         # No column is null, or a null check pushed down from a join would drop the signal early.
@@ -57,5 +68,8 @@ class EventClock:
         """The epoch second that a stamp or a window's bound stands for."""
         return F.unix_seconds(stamp) + self.origin_s
 
+    def _covers(self, seconds: Column) -> Column:
+        return seconds.between(self.origin_s, self.origin_s + SPAN_S)
+
 
 DEFAULT_CLOCK = EventClock()

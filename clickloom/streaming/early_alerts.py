@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.columns import holds, one_if
 from clickloom.functions.rules import DEFAULT_RULES, BotRules
-from clickloom.functions.times import MINUTE
 from clickloom.operators.activity import timed_events
 from clickloom.settings import sql_settings
 from clickloom.sinks.folders import append_batch
-from clickloom.sinks.keyed_table import KeyedTable
+from clickloom.sinks.keyed_table import KeyedTable, by_day
 from clickloom.streaming.run import StreamRun
+from clickloom.workspace import cached
 
 EARLY_ALERTS = (
     "ip string, window_start bigint, problem string, event_id bigint, arrived_at timestamp, "
@@ -23,36 +23,23 @@ _MINUTES = "ip string, window_start bigint, counted bigint, seen array<bigint>,
 
 
 def start_early_alerts(
-    events: DataFrame,
-    run: StreamRun,
-    alerts: str,
-    rules: BotRules = DEFAULT_RULES,
-    max_delay_s: int | None = None,
+    events: DataFrame, run: StreamRun, alerts: str, rules: BotRules = DEFAULT_RULES
 ) -> list[StreamingQuery]:
     """Append one alert per address and minute, in the delivery that crosses a threshold.
 
-    Deliveries must come in arrival order. With ``max_delay_s``, events that took longer to arrive
-    are ignored and older minutes are forgotten; without it no event is late.
+    Deliveries must come in arrival order. No event is late: the counts of all minutes stay in a
+    table, of which a delivery reads only the days that its events fall on.
     """
-    minutes = KeyedTable(events.sparkSession, f"{run.progress}/minutes", _MINUTES, _KEY)
-    arrival = F.unix_seconds("arrived_at")
+    path = f"{run.progress}/minutes"
+    minutes = KeyedTable(events.sparkSession, path, _MINUTES, _KEY, by_day("window_start"))
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        recent = F.lit(True)
-        if max_delay_s is not None and (now := batch.agg(F.min(arrival)).first()[0]) is not None:
-            recent = F.col("window_start") > now - max_delay_s - MINUTE
-        updated = _advance(batch, minutes.read(before=batch_id).where(recent), rules).persist()
-        try:
+        with cached(_advance(batch, minutes.lookup(batch, before=batch_id), rules)) as updated:
             raised = updated.where(F.col("trigger").isNotNull()).select(*_KEY, "trigger.*")
             append_batch(raised, alerts, batch_id)
-            minutes.upsert(updated, batch_id, retain=recent)
-        finally:
-            updated.unpersist()
+            minutes.upsert(updated, batch_id)
 
-    timed = timed_events(events)
-    if max_delay_s is not None:
-        timed = timed.where(F.col("unix_time") >= arrival - max_delay_s)
-    needed = timed.select(*_KEY, "arrived_at", "event_id", "category_id")
+    needed = timed_events(events).select(*_KEY, "arrived_at", "event_id", "category_id")
     # Lets every task cut a flood down to the events that can still matter before the shuffle.
     limit = {"spark.sql.optimizer.windowGroupLimitThreshold": str(rules.max_calls + 1)}
     with sql_settings(events.sparkSession, limit):

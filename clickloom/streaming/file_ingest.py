@@ -1,6 +1,6 @@
 """From event files to a topic, and on to alerts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,21 +8,23 @@ from clickloom.functions import json_text
 from clickloom.functions.columns import divide_whole
 from clickloom.functions.rules import DEFAULT_RULES, BotRules
 from clickloom.operators.ordering import with_sum_before
+from clickloom.schemas import TOPIC_PARTITIONS
 from clickloom.sinks.connectors import Destination
 from clickloom.sinks.folders import append_batch
-from clickloom.sinks.keyed_table import KeyedTable
+from clickloom.sinks.keyed_table import CounterTable
 from clickloom.sources.line_files import index_blocks, number_lines, with_position
+from clickloom.sources.tail import tail_files
 from clickloom.sources.topics import stream_topic_folder
 from clickloom.streaming.alerts import start_quoted_line_alerts
 from clickloom.streaming.clock import EventClock
 from clickloom.streaming.run import StreamRun, wait_for
 from clickloom.workspace import temporary_folder
 
-TOPIC_PARTITIONS = 3
 FORWARDED_LINES = (
     "file_name string, line_no bigint, topic string, partition_no int, offset_no bigint, "
     "payload binary"
 )
+FOLLOWED_LINES = f"{FORWARDED_LINES}, byte_offset bigint"
 
 _LINES_READ = "path string, done bigint"
 _BLOCK_ORDER = ("file_name", "first_line_no", "path")
@@ -41,12 +43,13 @@ def start_line_forwarding(
     within each partition. Their places follow from one count per block; no lines are sorted.
     """
     spark, turn = lines.sparkSession, F.col("turn")
-    lines_read = KeyedTable(spark, f"{run.progress}/lines_read", _LINES_READ, ["path"])
+    lines_read = CounterTable(spark, f"{run.progress}/lines_read", _LINES_READ, ["path"])
 
     def as_messages(numbered: DataFrame) -> DataFrame:
         return numbered.select(
             "file_name",
             "line_no",
+            *(["byte_offset"] if "byte_offset" in lines.columns else []),
             F.lit(topic).alias("topic"),
             (turn % partitions).cast("int").alias("partition_no"),
             divide_whole(turn, partitions).alias("offset_no"),
@@ -70,11 +73,21 @@ def start_line_forwarding(
             numbered = numbered.withColumn("turn", sent + F.col("ahead") + F.col("index"))
             append_batch(as_messages(numbered), topic_folder, batch_id)
             added = blocks.groupBy("path").agg(F.sum("lines").alias("done"))
-            lines_read.accumulate(added, batch_id)
+            lines_read.upsert(added, batch_id)
 
     return [run.each_batch(lines, "forward", forward)]
 
 
+def start_following(
+    spark: SparkSession, folder: str, run: StreamRun, topic_folder: str, topic: str
+) -> list[StreamingQuery]:
+    """Forward each line of the growing files in ``folder`` once it is complete.
+
+    How far each file has been forwarded is kept with the progress, so a restart resumes there.
+    """
+    return start_line_forwarding(tail_files(spark, folder), run, topic_folder, topic)
+
+
 def start_files_to_alerts(
     lines: DataFrame,
     run: StreamRun,
@@ -93,5 +106,5 @@ def start_files_to_alerts(
     forwarding = start_line_forwarding(lines, run, topic_folder, topic)
     if run.interval_s is None:
         wait_for(forwarding)
-    messages = stream_topic_folder(lines.sparkSession, topic_folder, topic)
-    return start_quoted_line_alerts(messages, run, alerts, quarantine, rules, clock) + forwarding
+    messages = stream_topic_folder(lines.sparkSession, topic_folder, topic, **run.file_limits)
+    return forwarding + start_quoted_line_alerts(messages, run, alerts, quarantine, rules, clock)

@@ -1,9 +1,10 @@
-"""A table with one row of vital signs for every trigger of a streaming query."""
+"""A table with one row of vital signs for every trigger of each stage of a streaming job."""
 
 import json
 import logging
-from collections.abc import Callable
-from datetime import datetime
+from collections import defaultdict
+from dataclasses import dataclass
+from datetime import UTC, datetime
 
 import numpy as np
 import pyarrow as pa
@@ -13,74 +14,97 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from clickloom.sinks.folders import append_batch, read_folder
-from clickloom.streaming.alerts import MESSAGE_METRICS
+from clickloom.sinks.folders import read_folder, write_once
 from clickloom.streaming.clock import DEFAULT_CLOCK, SPAN_S, EventClock
+from clickloom.streaming.intake import INTAKE_METRICS
+from clickloom.streaming.run import Queries, stage_of
 
 logger = logging.getLogger(__name__)
 
 HEALTH = (
-    "batch_id bigint, triggered_at timestamp, duration_ms bigint, input_rows bigint, "
+    "stage string, batch_id bigint, triggered_at timestamp, duration_ms bigint, input_rows bigint, "
     "rejected_rows bigint, input_rows_per_s double, processed_rows_per_s double, "
     "backlog_rows bigint, state_rows bigint, state_bytes bigint, latest_event_time timestamp, "
     "watermark timestamp, late_groups_dropped bigint"
 )
 
 
-class HealthLog:
-    """Copies a query's progress reports, which Spark keeps only briefly, into ``table``.
+@dataclass
+class _Stage:
+    """What the table holds of one stage."""
+
+    triggers: int = 0
+    last_batch: int = -1
+    last_end_ms: int = 0
+    consumed: int = 0
+    rejected: int | None = None
 
-    Kafka reports its own backlog. For other sources pass ``source_rows``, which tells how many rows
-    the source has received in all. Spark counts late data after totalling it per task, so
-    ``late_groups_dropped`` shows that events were lost, not how many.
+
+class HealthLog:
+    """Copies a job's progress reports, which Spark keeps only briefly, into ``table``.
+
+    * ``input_rows_per_s`` is a trigger's rows over the time since the stage's previous trigger
+      ended. Unlike Spark's own figure it is also known for the first trigger after a start.
+    * ``backlog_rows`` have been delivered to the stage but not read. Kafka reports its own, and the
+      stage behind an intake is delivered what the intake accepts.
+    * Spark counts late data after totalling it per task, so ``late_groups_dropped`` shows that
+      events were lost, not how many.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        table: str,
-        source_rows: Callable[[], int] | None = None,
-        clock: EventClock = DEFAULT_CLOCK,
-    ) -> None:
+    def __init__(self, spark: SparkSession, table: str, clock: EventClock = DEFAULT_CLOCK) -> None:
         self.spark = spark
         self.table = table
-        self.source_rows = source_rows
         self.clock = clock
-        last_batch, consumed = self.read().agg(F.max("batch_id"), F.sum("input_rows")).first()
-        self._last_batch = -1 if last_batch is None else last_batch
-        self._consumed = consumed or 0
+        began = int(datetime.now(UTC).timestamp() * 1000)
+        self._stages = defaultdict(lambda: _Stage(last_end_ms=began))
+        end = F.unix_millis("triggered_at") + F.col("duration_ms")
+        totals = [F.max("batch_id"), F.max(end), F.sum("input_rows"), F.sum("rejected_rows")]
+        for name, *known in self.read().groupBy("stage").agg(F.count("*"), *totals).collect():
+            self._stages[name] = _Stage(*known)
 
     def read(self) -> DataFrame:
         """All triggers recorded so far."""
         return read_folder(self.spark, self.table, HEALTH)
 
-    def record(self, query: StreamingQuery) -> None:
-        """Append the triggers that ran since the last call, and warn about dropped late data."""
-        reports = [json.loads(progress.json) for progress in query.recentProgress]
-        reports = [
-            report
-            for report in reports
-            if "addBatch" in report["durationMs"] and report["batchId"] > self._last_batch
-        ]
-        if not reports:
-            return
-        received = self.source_rows() if self.source_rows else None
-        rows = [vital_signs(report, self.clock) for report in reports]
-        for row in rows:
-            self._consumed += row["input_rows"]
-            self._last_batch = row["batch_id"]
-            if received is not None:
-                row["backlog_rows"] = received - self._consumed
+    def record(self, queries: Queries, delivered: int | None = None) -> None:
+        """Append the triggers that ran since the last call, and warn about dropped late data.
+
+        ``delivered`` is how many rows the job's source has received in all, if that is known.
+        """
+        rows = []
+        for query in queries:
+            stage = self._stages[stage_of(query)]
+            rows += self._new_triggers(query, stage, delivered)
+            delivered = None if stage.rejected is None else stage.consumed - stage.rejected
+        if rows:
+            table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(HEALTH)))
+            name = f"upto={sum(stage.triggers for stage in self._stages.values())}"
+            write_once(self.spark.createDataFrame(table).coalesce(1), self.table, name)
+
+    def _new_triggers(self, query: StreamingQuery, stage: _Stage, delivered: int | None) -> list:
+        rows = []
+        for report in (json.loads(progress.json) for progress in query.recentProgress):
+            if "addBatch" not in report["durationMs"] or report["batchId"] <= stage.last_batch:
+                continue
+            row = {"stage": stage_of(query), **vital_signs(report, self.clock)}
+            end_ms = round(row["triggered_at"].timestamp() * 1000) + row["duration_ms"]
+            row["input_rows_per_s"] = 1000 * row["input_rows"] / max(end_ms - stage.last_end_ms, 1)
+            stage.triggers += 1
+            stage.consumed += row["input_rows"]
+            stage.last_batch, stage.last_end_ms = row["batch_id"], end_ms
+            if row["rejected_rows"] is not None:
+                stage.rejected = (stage.rejected or 0) + row["rejected_rows"]
+            if delivered is not None:
+                row["backlog_rows"] = max(delivered - stage.consumed, 0)
             if row["late_groups_dropped"]:
-                logger.warning(
-                    "batch %(batch_id)d dropped late data in %(late_groups_dropped)d groups", row
-                )
-        table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(HEALTH)))
-        append_batch(self.spark.createDataFrame(table).coalesce(1), self.table, self._last_batch)
+                message = "batch %(batch_id)d dropped late data in %(late_groups_dropped)d groups"
+                logger.warning(message, row)
+            rows.append(row)
+        return rows
 
 
 def vital_signs(report: dict, clock: EventClock = DEFAULT_CLOCK) -> dict:
-    """The ``HEALTH`` columns of one of Spark's progress reports."""
+    """The ``HEALTH`` columns that one of Spark's progress reports gives on its own."""
     sources, state = report["sources"], report["stateOperators"]
     event_time = report.get("eventTime", {})
     return {
@@ -88,8 +112,7 @@ def vital_signs(report: dict, clock: EventClock = DEFAULT_CLOCK) -> dict:
         "triggered_at": datetime.fromisoformat(report["timestamp"]),
         "duration_ms": report["durationMs"]["triggerExecution"],
         "input_rows": sum(source["numInputRows"] for source in sources),
-        "rejected_rows": report.get("observedMetrics", {}).get(MESSAGE_METRICS, {}).get("rejected"),
-        "input_rows_per_s": report.get("inputRowsPerSecond"),
+        "rejected_rows": report.get("observedMetrics", {}).get(INTAKE_METRICS, {}).get("rejected"),
         "processed_rows_per_s": report.get("processedRowsPerSecond"),
         "backlog_rows": _broker_backlog(sources),
         "state_rows": sum(operator["numRowsTotal"] for operator in state),

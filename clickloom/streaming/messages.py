@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickloom.functions.times import period_start, utc_day
 from clickloom.operators.messages import MESSAGE_KEY, dead_letters, decode_events, require_fields
 from clickloom.sinks.folders import append_batch, append_missing, read_folder
-from clickloom.sinks.keyed_table import KeyedTable
+from clickloom.sinks.keyed_table import CounterTable, by_day
 from clickloom.streaming.run import StreamRun
 
 logger = logging.getLogger(__name__)
@@ -22,14 +22,18 @@ _ARCHIVE = (
 )
 
 
-def message_count_table(spark: SparkSession, path: str) -> KeyedTable:
+def message_count_table(spark: SparkSession, path: str) -> CounterTable:
     """Valid and invalid messages per interval of arrival."""
     schema = "batch_start bigint, valid_messages bigint, invalid_messages bigint"
-    return KeyedTable(spark, path, schema, ["batch_start"])
+    return CounterTable(spark, path, schema, ["batch_start"], by_day("batch_start"))
 
 
 def start_message_counts(
-    messages: DataFrame, run: StreamRun, counts: KeyedTable, quarantine: str, batch_s: int = BATCH_S
+    messages: DataFrame,
+    run: StreamRun,
+    counts: CounterTable,
+    quarantine: str,
+    batch_s: int = BATCH_S,
 ) -> list[StreamingQuery]:
     """Count complete and rejected messages per ``batch_s`` seconds, logging each delivery's share.
 
@@ -40,7 +44,7 @@ def start_message_counts(
 
     def count(batch: DataFrame, batch_id: int) -> None:
         append_batch(dead_letters(batch), quarantine, batch_id)
-        counts.accumulate(batch.groupBy("batch_start").agg(valid, invalid), batch_id)
+        counts.upsert(batch.groupBy("batch_start").agg(valid, invalid), batch_id)
         totals = batch.agg(valid, invalid).first()
         logger.info("delivery %d: %d valid, %d invalid", batch_id, *totals)
 
@@ -62,17 +66,12 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
 def start_archive(messages: DataFrame, run: StreamRun, archive: str) -> list[StreamingQuery]:
     """Store each broker record once, in folders by topic and UTC day of arrival.
 
-    A redelivered record keeps its arrival time, so the archive itself, read for the span of times
+    A redelivered record keeps its arrival time, so the archive itself, read for just the days
     in the delivery, tells what is new. No state grows, and repeats may come any time later.
     """
 
     def store(batch: DataFrame, _: int) -> None:
-        arrival = F.unix_micros("arrived_at")
-        bounds = batch.agg(F.min(arrival), F.max(arrival)).first()
-        first, last = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds)
-        days = [utc_day(F.unix_seconds(bound)) for bound in (first, last)]
-        span = F.col("arrival_day").between(*days) & F.col("arrived_at").between(first, last)
         records = batch.distinct().withColumn("arrival_day", utc_day(F.unix_seconds("arrived_at")))
-        append_missing(records, archive, MESSAGE_KEY, ("topic", "arrival_day"), span)
+        append_missing(records, archive, MESSAGE_KEY, ("topic", "arrival_day"))
 
-    return [run.each_batch(messages, "archive", store)]
+    return [run.each_batch(messages, "archive", store, hold=True)]

@@ -1,38 +1,25 @@
 """Backfills: a stored table is fed through a streaming job, one delivery after another."""
 
-from collections.abc import Callable, Sequence
-from math import ceil
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import filesystem
-from clickloom.functions.columns import ColumnOrName, as_column
-from clickloom.settings import settings_for_size, sql_settings
+from clickloom.functions.columns import ColumnOrName, floor_to
+from clickloom.functions.times import DAY, period_start
+from clickloom.settings import sql_settings
 from clickloom.streaming.clock import EventClock
-from clickloom.streaming.run import Queries, StreamRun, wait_for
+from clickloom.streaming.run import Queries, StreamRun, stop_all
 from clickloom.workspace import temporary_folder
 
 Job = Callable[[DataFrame, StreamRun], Queries]
 
-# Stored tables may hold times from before 1970, and a backfill has to count those too.
-BACKFILL_CLOCK = EventClock(origin_s=-(10**12))
+# Stored tables may hold times from before 1970 or from the future, and a backfill counts those too.
+BACKFILL_CLOCK = EventClock(origin_s=-(10**12), max_ahead_s=None)
 
-# The windows of a whole delivery stay in the state until the next one closes them.
-_ROWS_PER_CORE = 500_000
-_MAX_DELIVERIES = 1000
-
-# While more deliveries follow, no batch without data is needed to close windows. The state is
-# saved whole and released, or each run would have to redo the changes of all the runs before it.
-_MORE_TO_COME = {
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    "spark.sql.streaming.stateStore.minDeltasForSnapshot": "1",
-    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
-}
-
-# On a local file system Hadoop starts a process for each file that the default checkpoint manager
-# touches. Progress that lasts for one call can do with the plain manager and without checksums.
-_LOCAL_PROGRESS = {
+# Progress that lasts for one call can do with the plain checkpoint manager and without checksums.
+TEMPORARY_PROGRESS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
         "FileSystemBasedCheckpointFileManager"
@@ -40,12 +27,15 @@ _LOCAL_PROGRESS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+# While more deliveries follow, no batch without data is needed to close windows.
+_MORE_TO_COME = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 class Deliveries:
     """A table cut up by its integer column ``delivery`` and handed to ``stream`` in that order."""
 
     def __init__(self, rows: DataFrame, folder: str) -> None:
-        self.spark = rows.sparkSession
+        self.spark: SparkSession = rows.sparkSession
         staged = f"{folder}/staged"
         rows.write.partitionBy("delivery").parquet(staged)
         self.pending = sorted(filesystem.glob(self.spark, f"{staged}/delivery=*"), key=_number_of)
@@ -59,72 +49,68 @@ class Deliveries:
             staged = self.pending.pop(0)
             filesystem.publish(self.spark, staged, f"{self.inbox}/{_number_of(staged)}")
 
-
-def delivery_bounds(rows: DataFrame, order: ColumnOrName) -> list[int]:
-    """Values of the integer ``order`` that cut ``rows`` into deliveries that fit the cluster."""
-    shares = ",".join(str(step / _MAX_DELIVERIES) for step in range(_MAX_DELIVERIES))
-    sketch = F.percentile_approx(order, F.expr(f"array({shares})"), 2 * _MAX_DELIVERIES)
-    size, quantiles = rows.agg(F.count("*"), sketch).first()
-    capacity = _ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    count = min(max(ceil(size / capacity), 2), _MAX_DELIVERIES)
-    return [quantiles[i * _MAX_DELIVERIES // count] for i in range(1, count) if quantiles]
+    def delivered_rows(self) -> int:
+        """How many rows have been delivered so far."""
+        reader = self.spark.read.schema(self.stream.schema)
+        return reader.parquet(self.inbox, recursiveFileLookup=True).count()
 
 
-def cut_at(rows: DataFrame, order: ColumnOrName, bounds: Sequence[int]) -> DataFrame:
-    """Add ``delivery`` by ascending ``bounds``. Equal values stay together; nulls come first."""
-    order = as_column(order)
-    delivery = F.when(order.isNull(), 0)
-    for number, bound in enumerate(bounds):
-        delivery = delivery.when(order <= bound, number)
-    return rows.withColumn("delivery", delivery.otherwise(len(bounds)))
+def in_arrival_order(rows: DataFrame, period_s: int = DAY) -> DataFrame:
+    """Add ``delivery``: one for each ``period_s`` of ``arrived_at``.
 
+    A delivery's windows stay in the state until the next one, so shorten the period as traffic grows.
+    """
+    return rows.withColumn("delivery", period_start("arrived_at", period_s))
 
-def in_order_of(rows: DataFrame, order: ColumnOrName) -> DataFrame:
-    """Add ``delivery`` for parts of about equal size in ascending ``order``."""
-    return cut_at(rows, order, delivery_bounds(rows, order))
 
+def delivery_by_own_time(
+    rows: DataFrame, seconds: ColumnOrName, received_s: Column, period_s: int = DAY
+) -> Column:
+    """A delivery for each ``period_s`` of the rows' own ``seconds``, so that none of them is late.
 
-def in_arrival_order(rows: DataFrame) -> DataFrame:
-    """Add ``delivery`` for parts of about equal size in the order of ``arrived_at``."""
-    return in_order_of(rows, F.unix_seconds("arrived_at"))
+    Times outside the span of ``received_s`` join the first or the last delivery, and null the first.
+    Stray times therefore add no deliveries.
+    """
+    first, last = (F.lit(bound or 0) for bound in rows.agg(F.min(received_s), F.max(received_s)).first())
+    return floor_to(F.least(F.greatest(seconds, first), last), period_s).alias("delivery")
 
 
 def replay(
     rows: DataFrame,
     job: Job,
     drain: bool = False,
-    observe: Callable[[Queries], None] | None = None,
+    observe: Callable[[Queries, Deliveries], None] | None = None,
 ) -> None:
     """Run ``job`` over ``rows`` with one micro-batch for each value of their column ``delivery``.
 
-    ``drain`` signals the end of the input with the last delivery. ``observe`` is shown the job's
-    queries after each of its runs, to read their progress.
-
-    The job is resumed for each delivery and stops after it, so it never sees half of one, even on
-    a store without an atomic rename.
+    The job runs on through all deliveries but the last, for which it is stopped and resumed.
+    ``drain`` then signals the end of the input. ``observe`` is called after every step, to read the
+    queries' progress.
     """
     spark = rows.sparkSession
     with temporary_folder(spark) as folder:
         deliveries = Deliveries(rows, folder)
-        run = StreamRun(f"{folder}/progress")
-        settings = replay_settings(spark, folder)
-        is_last = False
-        while not is_last:
-            deliveries.deliver()
-            is_last = not deliveries.pending
-            if is_last and drain:
-                run.signal_end(spark)
-            with sql_settings(spark, settings if is_last else {**settings, **_MORE_TO_COME}):
-                queries = job(deliveries.stream, run)
-                wait_for(queries)
-            if observe is not None:
-                observe(queries)
+        run = StreamRun(f"{folder}/progress", interval_s=0)
 
-
-def replay_settings(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Settings for a stream whose whole input lies in the temporary ``folder`` of its progress."""
-    sized = settings_for_size(spark, filesystem.size_in_bytes(spark, folder))
-    return {**sized, **_LOCAL_PROGRESS} if folder.startswith("file:") else sized
+        def run_through(steps: list[Callable[[], None]], settings: dict[str, str]) -> None:
+            steps[0]()
+            with sql_settings(spark, settings):
+                queries = job(deliveries.stream, run)
+            try:
+                for following in [*steps[1:], None]:
+                    for query in queries:
+                        query.processAllAvailable()
+                    if observe is not None:
+                        observe(queries, deliveries)
+                    if following is not None:
+                        following()
+            finally:
+                stop_all(queries)
+
+        if earlier := [deliveries.deliver for _ in deliveries.pending[1:]]:
+            run_through(earlier, TEMPORARY_PROGRESS | _MORE_TO_COME)
+        ending = [lambda: run.signal_end(spark)] if drain else []
+        run_through([deliveries.deliver, *ending], TEMPORARY_PROGRESS)
 
 
 def _number_of(staged: str) -> int:

@@ -5,13 +5,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from clickloom import filesystem
+from clickloom.settings import sql_settings, stream_defaults
 from clickloom.sinks.connectors import Connector, Destination
+from clickloom.sinks.folders import append_batch
+from clickloom.sources.tables import stream_table
+from clickloom.workspace import cached
 
 BatchHandler = Callable[[DataFrame, int], None]
 Queries = Sequence[StreamingQuery]
 
+TRIGGER_BYTES = 16 << 30
+
 _POLL_S = 5
 
 
@@ -20,17 +27,39 @@ class StreamRun:
     """Where a job keeps its progress, and how often it looks for input.
 
     A job started again with the same ``progress`` folder resumes where it stopped. Without
-    ``interval_s`` it processes the input that is there and then stops.
+    ``interval_s`` it processes the input that is there and then stops. A trigger takes about
+    ``trigger_bytes`` from a folder, and leaves the rest for the next.
     """
 
     progress: str
     interval_s: int | None = None
+    trigger_bytes: int = TRIGGER_BYTES
+
+    @property
+    def file_limits(self) -> dict[str, int]:
+        """The options that hold a file source to ``trigger_bytes``."""
+        return {"maxBytesPerTrigger": self.trigger_bytes}
+
+    def follow(
+        self, spark: SparkSession, folder: str, schema: StructType | str, **options: object
+    ) -> DataFrame:
+        """The stream of the Parquet files that appear under ``folder``."""
+        return stream_table(spark, folder, schema, **self.file_limits, **options)
 
     def append(self, rows: DataFrame, name: str, destination: Destination) -> StreamingQuery:
-        """Append a stream to a Parquet folder, exactly once, or to a connector."""
-        if isinstance(destination, Connector):
-            return self.each_batch(rows, name, lambda part, _: destination.append(part), hold=True)
-        return self._writer(rows, name).format("parquet").start(destination)
+        """Append a stream to a Parquet folder, exactly once, or to a connector.
+
+        Spark's own file sink would skip a repeated batch unread, and so hold the watermark back. Its
+        log of all files ever written would also slow the job as it ages.
+        """
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            if isinstance(destination, Connector):
+                destination.append(batch)
+            else:
+                append_batch(batch, destination, batch_id)
+
+        return self.each_batch(rows, name, write, hold=True)
 
     def each_batch(
         self, rows: DataFrame, name: str, handle: BatchHandler, hold: bool = False
@@ -42,14 +71,11 @@ class StreamRun:
         """
 
         def handle_held(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
+            with cached(batch):
                 if batch.count():
                     handle(batch, batch_id)
-            finally:
-                batch.unpersist()
 
-        return self._writer(rows, name).foreachBatch(handle_held if hold else handle).start()
+        return self._start(rows, name, rows.writeStream.foreachBatch(handle_held if hold else handle))
 
     def end_signal(self, spark: SparkSession) -> DataFrame:
         """A stream that stays empty until :meth:`signal_end` is called."""
@@ -57,18 +83,29 @@ class StreamRun:
 
     def signal_end(self, spark: SparkSession) -> None:
         """Declare that no more input will come, which closes all open windows for good."""
-        signal, staged = f"{self.progress}/end/signal", f"{self.progress}/end/_signal"
-        if not filesystem.exists(spark, signal):
-            if not filesystem.exists(spark, staged):
-                filesystem.write_text(spark, staged, "end\n")
-            filesystem.publish(spark, staged, signal)
-
-    def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
-        writer = rows.writeStream.outputMode("append")
-        writer = writer.option("checkpointLocation", f"{self.progress}/{name}")
+        if not filesystem.exists(spark, signal := f"{self.progress}/end/signal"):
+            filesystem.publish_text(spark, signal, "end\n")
+
+    def _start(self, rows: DataFrame, name: str, writer: DataStreamWriter) -> StreamingQuery:
         if self.interval_s is None:
-            return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=f"{self.interval_s} seconds")
+            writer.trigger(availableNow=True)
+        else:
+            writer.trigger(processingTime=f"{self.interval_s} seconds")
+        progress = f"{self.progress}/{name}"
+        with sql_settings(rows.sparkSession, stream_defaults(rows.sparkSession)):
+            return writer.start(outputMode="append", queryName=progress, checkpointLocation=progress)
+
+
+def stage_of(query: StreamingQuery) -> str:
+    """The name under which a :class:`StreamRun` started the query."""
+    return query.name.rpartition("/")[2]
+
+
+def stop_all(queries: Queries) -> None:
+    """Stop those that still run."""
+    for query in queries:
+        if query.isActive:
+            query.stop()
 
 
 def wait_for(queries: Queries, poll: Callable[[], None] | None = None) -> None:
@@ -83,6 +120,4 @@ def wait_for(queries: Queries, poll: Callable[[], None] | None = None) -> None:
             if poll is not None:
                 poll()
     finally:
-        for query in queries:
-            if query.isActive:
-                query.stop()
+        stop_all(queries)

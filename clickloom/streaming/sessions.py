@@ -4,6 +4,8 @@ The two order-dependent jobs carry their state in keyed tables and run the batch
 delivery. A per-key state function would pass all clicks of a busy login through one Python task.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,15 +18,20 @@ from clickloom.operators.runs import rank_products
 from clickloom.operators.sessions import GAP_S, SESSION_KEYS, complete_clicks
 from clickloom.settings import sql_settings
 from clickloom.sinks.connectors import Destination
-from clickloom.sinks.keyed_table import KeyedTable
+from clickloom.sinks.keyed_table import CounterTable, KeyedTable, by_hash
 from clickloom.streaming.clock import DEFAULT_CLOCK, EventClock
+from clickloom.streaming.intake import set_aside, start_behind_intake
 from clickloom.streaming.run import StreamRun
+from clickloom.workspace import cached
 
 CLOSED_SESSIONS = (
     "user_id string, category string, session_start timestamp, last_event timestamp, "
     "event_count bigint, active_s bigint"
 )
 
+# Why a click is quarantined: its user and category have moved on beyond it.
+LATE = "late"
+
 _KEYS = list(SESSION_KEYS)
 _PRODUCT = ["category", "product"]
 _DWELL = "category string, product string, total_s bigint"
@@ -41,10 +48,22 @@ def start_gap_sessions(
     sessions: Destination,
     gap_s: int = GAP_S,
     clock: EventClock = DEFAULT_CLOCK,
+    quarantine: Destination | None = None,
 ) -> list[StreamingQuery]:
-    """Append each inactivity session, with times cut to seconds, once no click can extend it."""
-    needed = complete_clicks(clicks).select(*_KEYS, "event_time")
-    stamped = clock.stamp(needed, F.unix_seconds("event_time"), run)
+    """Append each inactivity session, with times cut to seconds, once no click can extend it.
+
+    Clicks carry no time of arrival, so ``clock`` checks them against the time of their batch.
+    """
+    objection = clock.objection(F.unix_seconds("event_time"), F.current_timestamp())
+    checked = complete_clicks(clicks).withColumn("reason", objection)
+    start = partial(_start_session_windows, run=run, sessions=sessions, gap_s=gap_s, clock=clock)
+    return start_behind_intake(checked, [*_KEYS, "event_time"], run, quarantine, start)
+
+
+def _start_session_windows(
+    clicks: DataFrame, run: StreamRun, sessions: Destination, gap_s: int, clock: EventClock
+) -> StreamingQuery:
+    stamped = clock.stamp(clicks, F.unix_seconds("event_time"), run)
     start, last = F.min(F.unix_seconds("event_time")), F.max(F.unix_seconds("event_time"))
     closed = (
         stamped.groupBy(F.session_window("clock", f"{gap_s} seconds"), *_KEYS)
@@ -59,76 +78,88 @@ def start_gap_sessions(
     # Each task merges its own clicks into sessions first, so a busy key shuffles a few rows.
     merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     with sql_settings(clicks.sparkSession, merge_early):
-        return [run.append(closed, "sessions", sessions)]
+        return run.append(closed, "sessions", sessions)
 
 
 def start_anchored_sessions(
-    clicks: DataFrame, run: StreamRun, sessions: KeyedTable, length_s: int = LENGTH_S
+    clicks: DataFrame,
+    run: StreamRun,
+    sessions: KeyedTable,
+    length_s: int = LENGTH_S,
+    quarantine: Destination | None = None,
 ) -> list[StreamingQuery]:
     """Keep fixed-length sessions, open ones included, current in a ``session_table``.
 
     Deliveries should come in event-time order. A click from before the start of its key's latest
-    session is late and is ignored, as it could shift every start since.
+    session could shift every start since, and is quarantined as late. Only the latest session of
+    each key in a delivery is read back.
     """
+    path, schema = f"{run.progress}/latest_sessions", sessions.schema.toDDL()
+    latest = KeyedTable(clicks.sparkSession, path, schema, _KEYS, by_hash(*_KEYS))
+    newest = F.max(F.struct("session_start", "last_event", "event_count")).alias("newest")
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        earliest = batch.agg(F.min(F.unix_millis("event_time"))).first()[0]
-        if earliest is None:
-            return
-        horizon = F.timestamp_millis(F.lit(earliest - length_s * 1000))
-        recent = sessions.read(before=batch_id).where(F.col("session_start") > horizon)
-        latest = recent.groupBy(*_KEYS).agg(F.max("session_start").alias("latest_start"))
-        fresh = batch.join(latest, _KEYS, "left").where(
-            ~holds(F.col("event_time") < F.col("latest_start"))
-        )
-        moments = (
-            recent.select(*_KEYS, F.col("session_start").alias("event_time"), "event_count")
-            .union(recent.select(*_KEYS, "last_event", F.lit(0)))
-            .union(fresh.select(*_KEYS, "event_time", F.lit(1)))
-        )
-        changed = (
-            anchor_moments(moments, _KEYS, length_s)
-            .groupBy(*_KEYS, "session_start")
-            .agg(F.max("event_time").alias("last_event"), F.sum("event_count").alias("event_count"))
-        )
-        sessions.upsert(changed, batch_id)
+        with cached(latest.lookup(batch, before=batch_id)) as carried:
+            fresh, late = _split_off_late(batch, carried.select(*_KEYS, "session_start"))
+            set_aside(late, run, quarantine, batch_id)
+            with cached(_extended_sessions(carried, fresh, length_s)) as changed:
+                sessions.upsert(changed, batch_id)
+                latest.upsert(changed.groupBy(*_KEYS).agg(newest).select("*", "newest.*"), batch_id)
 
-    needed = complete_clicks(clicks).select(*_KEYS, "event_time")
-    return [run.each_batch(needed, "sessions", extend)]
+    return [run.each_batch(complete_clicks(clicks), "sessions", extend, hold=True)]
 
 
 def start_product_dwell(
-    clicks: DataFrame, run: StreamRun, ranking: KeyedTable, max_rank: int = 10
+    clicks: DataFrame,
+    run: StreamRun,
+    ranking: KeyedTable,
+    max_rank: int = 10,
+    quarantine: Destination | None = None,
 ) -> list[StreamingQuery]:
-    """Refresh the ranking after each delivery. Deliveries must come in event-time order.
+    """Refresh the ranking after each delivery. Deliveries should come in event-time order.
 
     A click credits its product with the time until the user's next click in the category. The
-    latest click of each user and category therefore waits for a later delivery.
+    latest click of each user and category therefore waits for a later delivery. An earlier click
+    that comes after it would credit the same time twice, and is quarantined as late.
     """
     spark, order = clicks.sparkSession, ["event_time", "product"]
-    waiting = KeyedTable(
-        spark,
-        f"{run.progress}/latest_clicks",
-        "user_id string, category string, event_time timestamp, product string",
-        _KEYS,
-    )
-    totals = KeyedTable(spark, f"{run.progress}/viewing_time", _DWELL, _PRODUCT)
+    schema = "user_id string, category string, event_time timestamp, product string"
+    waiting = KeyedTable(spark, f"{run.progress}/latest_clicks", schema, _KEYS, by_hash(*_KEYS))
+    totals = CounterTable(spark, f"{run.progress}/viewing_time", _DWELL, _PRODUCT)
 
     def credit(batch: DataFrame, batch_id: int) -> None:
-        active = batch.select(*_KEYS).distinct()
-        carried = waiting.read(before=batch_id).join(active, _KEYS, "left_semi")
-        stops = carried.unionByName(batch).groupBy(*_KEYS, *order).count()
-        steps = with_next(stops, _KEYS, order, period_start("event_time", HOUR), ["event_time"])
-        steps.persist()
-        try:
-            waiting.upsert(steps.where(F.col("next").isNull()), batch_id)
-            totals.accumulate(_viewing_time(steps), batch_id)
-        finally:
-            steps.unpersist()
+        with cached(waiting.lookup(batch, before=batch_id)) as carried:
+            fresh, late = _split_off_late(batch, carried.select(*_KEYS, "event_time"))
+            set_aside(late, run, quarantine, batch_id)
+            stops = carried.union(fresh.select(*carried.columns)).groupBy(*_KEYS, *order).count()
+            hour = period_start("event_time", HOUR)
+            with cached(with_next(stops, _KEYS, order, hour, ["event_time"])) as steps:
+                waiting.upsert(steps.where(F.col("next").isNull()), batch_id)
+                totals.upsert(_viewing_time(steps), batch_id)
         ranking.replace(rank_products(totals.read(), max_rank, longest_first=True), batch_id)
 
-    needed = complete_clicks(clicks, "product").select(*_KEYS, *order)
-    return [run.each_batch(needed, "dwell", credit)]
+    return [run.each_batch(complete_clicks(clicks, "product"), "dwell", credit, hold=True)]
+
+
+def _split_off_late(clicks: DataFrame, reached: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clicks from the time that their key has ``reached`` on, and the earlier ones."""
+    compared = clicks.join(reached.toDF(*_KEYS, "reached"), _KEYS, "left")
+    is_late = holds(F.col("event_time") < F.col("reached"))
+    late = compared.where(is_late).select(*clicks.columns, F.lit(LATE).alias("reason"))
+    return compared.where(~is_late), late
+
+
+def _extended_sessions(carried: DataFrame, clicks: DataFrame, length_s: int) -> DataFrame:
+    moments = (
+        carried.select(*_KEYS, F.col("session_start").alias("event_time"), "event_count")
+        .union(carried.select(*_KEYS, "last_event", F.lit(0)))
+        .union(clicks.select(*_KEYS, "event_time", F.lit(1)))
+    )
+    return (
+        anchor_moments(moments, _KEYS, length_s)
+        .groupBy(*_KEYS, "session_start")
+        .agg(F.max("event_time").alias("last_event"), F.sum("event_count").alias("event_count"))
+    )
 
 
 def _viewing_time(steps: DataFrame) -> DataFrame:

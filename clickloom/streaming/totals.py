@@ -14,11 +14,11 @@ from clickloom.operators.activity import (
 )
 from clickloom.operators.alerts import stored_alerts
 from clickloom.operators.joins import daily_timeline, join_as_of
-from clickloom.sinks.keyed_table import KeyedTable
+from clickloom.sinks.keyed_table import CounterTable, KeyedTable, by_day, by_hash
 from clickloom.streaming.clock import DEFAULT_CLOCK, EventClock
 from clickloom.streaming.run import StreamRun
 from clickloom.streaming.windows import closed_arrival_minutes
-from clickloom.workspace import materialize
+from clickloom.workspace import new_folder
 
 ADDRESS_TOTALS = (
     "ip string, calls bigint, click_count bigint, view_count bigint, category_total bigint, "
@@ -26,19 +26,19 @@ ADDRESS_TOTALS = (
 )
 
 
-def address_total_table(spark: SparkSession, path: str) -> KeyedTable:
+def address_total_table(spark: SparkSession, path: str) -> CounterTable:
     """Each address's totals over all minutes so far."""
-    return KeyedTable(spark, path, ADDRESS_TOTALS, ["ip"])
+    return CounterTable(spark, path, ADDRESS_TOTALS, ["ip"], by_hash("ip"))
 
 
-def offender_traffic_table(spark: SparkSession, path: str) -> KeyedTable:
+def offender_traffic_table(spark: SparkSession, path: str) -> CounterTable:
     """Calls and clicks per hour and known problem."""
     schema = "hour_start bigint, known_problem string, calls bigint, click_count bigint"
-    return KeyedTable(spark, path, schema, ["hour_start", "known_problem"])
+    return CounterTable(spark, path, schema, ["hour_start", "known_problem"], by_day("hour_start"))
 
 
 def start_running_totals(
-    events: DataFrame, run: StreamRun, totals: KeyedTable, clock: EventClock = DEFAULT_CLOCK
+    events: DataFrame, run: StreamRun, totals: CounterTable, clock: EventClock = DEFAULT_CLOCK
 ) -> list[StreamingQuery]:
     """Add each minute of arrival, as it closes, to its address's totals.
 
@@ -46,7 +46,7 @@ def start_running_totals(
     """
 
     def add(minutes: DataFrame, batch_id: int) -> None:
-        totals.accumulate(address_totals(minutes), batch_id)
+        totals.upsert(address_totals(minutes), batch_id)
 
     minutes = closed_arrival_minutes(complete_events(events), run, clock)
     return [run.each_batch(minutes, "totals", add, hold=True)]
@@ -56,24 +56,29 @@ def start_offender_traffic(
     events: DataFrame,
     run: StreamRun,
     history: DataFrame,
-    traffic: KeyedTable,
+    traffic: CounterTable,
     memory_s: int = 7 * DAY,
 ) -> list[StreamingQuery]:
     """Total traffic per hour by each address's latest alert of the ``memory_s`` before the event.
 
-    ``history`` is read once, at the start. Of alerts in the same second the smallest text counts.
+    ``history`` is read once, at the start, and laid out by day; a delivery reads only its own days.
+    Of alerts in the same second the smallest text counts.
     """
     alerts = stored_alerts(history).groupBy("ip", "ts").agg(F.min("problem").alias("problem"))
-    timeline = materialize(daily_timeline(alerts, "ip", "ts", "problem", memory_s))
+    listed, spark = daily_timeline(alerts, "ip", "ts", "problem", memory_s), events.sparkSession
+    folder, key = new_folder(spark, "alert-timeline"), ["ip", "_day", "_since"]
+    timeline = KeyedTable(spark, folder, listed.schema.toNullable().toDDL(), key, by_day("_day"))
+    timeline.replace(listed)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        relevant = timeline.join(batch.select("ip").distinct(), "ip", "left_semi")
+        active = batch.select("ip", floor_to("unix_time", DAY).alias("_day")).distinct()
+        relevant = timeline.read(near=active).join(active, ["ip", "_day"], "left_semi")
         hours = (
             join_as_of(count_by_second(batch), relevant, "ip", "unix_time", "known_problem")
             .groupBy(floor_to("unix_time", HOUR).alias("hour_start"), "known_problem")
             .agg(F.sum("calls").alias("calls"), F.sum("click_count").alias("click_count"))
         )
-        traffic.accumulate(hours, batch_id)
+        traffic.upsert(hours, batch_id)
 
     needed = timed_events(events).select("ip", "unix_time", "event_type")
     return [run.each_batch(needed, "traffic", add)]

@@ -9,6 +9,7 @@ from clickloom.operators.activity import CLICK, VIEW, complete_events
 from clickloom.sinks.connectors import Destination
 from clickloom.streaming.clock import DEFAULT_CLOCK, EventClock
 from clickloom.streaming.run import StreamRun
+from clickloom.streaming.windows import start_on_trusted_events
 
 UNEXPLAINED_CLICKS = "event_id bigint, ip string, category_id bigint, unix_time bigint"
 LOOK_BACK_S = 300
@@ -22,6 +23,7 @@ def start_unexplained_clicks(
     clicks: Destination,
     look_back_s: int = LOOK_BACK_S,
     clock: EventClock = DEFAULT_CLOCK,
+    quarantine: Destination | None = None,
 ) -> list[StreamingQuery]:
     """Append each click that has no view in the ``look_back_s`` up to it, once that is certain.
 
@@ -31,6 +33,16 @@ def start_unexplained_clicks(
 
     The clicks of a slot are salted over many tasks, and the summary goes to the salts in use.
     """
+
+    def start(trusted: DataFrame) -> StreamingQuery:
+        return run.append(_unexplained(trusted, run, look_back_s, clock), "clicks", clicks)
+
+    return start_on_trusted_events(events, run, clock, quarantine, start)
+
+
+def _unexplained(
+    events: DataFrame, run: StreamRun, look_back_s: int, clock: EventClock
+) -> DataFrame:
     time, is_click = F.col("unix_time"), F.col("event_type") == CLICK
     in_slot = time >= clock.seconds("window.start") + look_back_s
     key = ["window", "ip", "category_id"]
@@ -61,11 +73,10 @@ def start_unexplained_clicks(
         .withColumn("salt", F.explode(salts_in_use))
     )
     explained = (F.col("first_view") <= time) | (F.col("last_view_before") >= time - look_back_s)
-    unexplained = (
+    return (
         in_slot_pairs(CLICK)
         .where(in_slot)
         .join(summaries, [*key, "salt"])
         .where(~holds(explained))
         .select("event_id", "ip", "category_id", "unix_time")
     )
-    return [run.append(unexplained, "clicks", clicks)]

@@ -1,5 +1,7 @@
 """Per-address window totals on a stream."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,15 +11,26 @@ from clickloom.operators.activity import count_by_category, counters, total_cate
 from clickloom.operators.messages import EVENT_COLUMNS
 from clickloom.sinks.connectors import Destination
 from clickloom.streaming.clock import DEFAULT_CLOCK, EventClock
+from clickloom.streaming.intake import start_behind_intake
 from clickloom.streaming.run import StreamRun
 
 WINDOW_COUNTS = "ip string, window_start bigint, calls bigint"
 
 
-def stamp_events(events: DataFrame, run: StreamRun, clock: EventClock) -> DataFrame:
-    """The typed events that have an address, on the clock of their own ``unix_time``."""
-    addressed = events.where(F.col("ip").isNotNull()).select(*EVENT_COLUMNS)
-    return clock.stamp(addressed, "unix_time", run)
+def start_on_trusted_events(
+    events: DataFrame,
+    run: StreamRun,
+    clock: EventClock,
+    quarantine: Destination | None,
+    start: Callable[[DataFrame], StreamingQuery],
+) -> list[StreamingQuery]:
+    """``start`` a query on the typed events that have an address and a time that ``clock`` trusts.
+
+    Events with a time that it objects to go to ``quarantine``, before they can move the watermark.
+    """
+    timed = events.dropna(subset=["ip", "unix_time"])
+    checked = timed.withColumn("reason", clock.objection("unix_time"))
+    return start_behind_intake(checked, ["event_id", *EVENT_COLUMNS], run, quarantine, start)
 
 
 def closed_windows(
@@ -47,13 +60,21 @@ def closed_arrival_minutes(events: DataFrame, run: StreamRun, clock: EventClock)
 
 
 def start_window_counts(
-    events: DataFrame, run: StreamRun, counts: Destination, clock: EventClock = DEFAULT_CLOCK
+    events: DataFrame,
+    run: StreamRun,
+    counts: Destination,
+    clock: EventClock = DEFAULT_CLOCK,
+    quarantine: Destination | None = None,
 ) -> list[StreamingQuery]:
     """Append each address's calls per minute as the minute closes. Later events are dropped."""
-    stamped = stamp_events(events, run, clock)
-    closed = (
-        stamped.groupBy(clock.window(MINUTE), "ip")
-        .agg(F.count("*").alias("calls"))
-        .select("ip", clock.seconds("window.start").alias("window_start"), "calls")
-    )
-    return [run.append(closed, "counts", counts)]
+
+    def start(trusted: DataFrame) -> StreamingQuery:
+        closed = (
+            clock.stamp(trusted, "unix_time", run)
+            .groupBy(clock.window(MINUTE), "ip")
+            .agg(F.count("*").alias("calls"))
+            .select("ip", clock.seconds("window.start").alias("window_start"), "calls")
+        )
+        return run.append(closed, "counts", counts)
+
+    return start_on_trusted_events(events, run, clock, quarantine, start)

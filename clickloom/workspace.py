@@ -13,6 +13,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.filesystem import OwnFolder
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate results. Only a local session may leave it unset."""
@@ -35,13 +37,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[str]:
     """Create a folder with a fresh random name, and remove that folder when the block ends."""
-    created = spark._jvm.org.apache.hadoop.fs.Path(new_folder(spark, "temporary"))
-    system = created.getFileSystem(spark._jsc.hadoopConfiguration())
-    system.mkdirs(created)
+    folder = OwnFolder(spark, checkpoint_root(spark))
     try:
-        yield created.toString()
+        yield folder.path
     finally:
-        system.delete(created, True)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -56,6 +56,15 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` once computed, for the length of a block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage while keeping the partitions and the order of their rows."""
     checkpoint_root(rows.sparkSession)

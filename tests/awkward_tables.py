@@ -123,6 +123,8 @@ def shop_file_lines() -> Rows:
         "#odd,rake,u1,2025-03-05 10:00:00",
         ",,,,",
         "   ",
+        "\t",
+        "odd,ra\rke,u1,2025-03-05 10:00:00,upvote",
         HEADER,
     ]
     yield from (("odd.csv", number, text) for number, text in enumerate(lines, 1))

@@ -10,6 +10,12 @@ from pyspark.sql import SparkSession
 from tests.awkward_tables import write_awkward_tables
 
 
+def _samples(size: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / size
+
+
 @pytest.fixture(scope="session")
 def event_log_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
     """The folder in which Spark logs what each task of the session did."""
@@ -43,12 +49,12 @@ def spark(event_log_dir: Path) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Sample tables that are large enough to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(_samples("sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest sample tables with hand-made hard cases mixed in."""
     folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", folder)
+    write_awkward_tables(_samples("sf0.001"), folder)
     return str(folder)

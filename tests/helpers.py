@@ -38,11 +38,12 @@ def clicks_of_one_user(spark: SparkSession, *steps: float | tuple | None) -> Dat
 
 
 def events(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    """Site events from (type, ip, second, category), arriving a second apart in that order."""
-    typed = [
-        (number, kind, ip, None if second is None else T0 + second, category, at(number))
-        for number, (kind, ip, second, category) in enumerate(rows)
-    ]
+    """Site events from (type, ip, second, category), arriving in that order and never early."""
+    typed, arrival = [], -1
+    for number, (kind, ip, second, category) in enumerate(rows):
+        arrival = max(arrival + 1, second or 0)
+        time = None if second is None else T0 + second
+        typed.append((number, kind, ip, time, category, at(arrival)))
     return table(spark, typed, schemas.ACTIVITY_EVENTS)
 
 
@@ -105,7 +106,7 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
 def crash_before_commit(progress: Path | str) -> None:
     """Leave a stopped job as if each query had died after writing its last batch's output."""
     for commits in Path(str(progress).removeprefix("file:")).glob("*/commits"):
-        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+        last = max((int(path.name) for path in commits.glob("[0-9]*")), default=0)
         for name in (str(last), f".{last}.crc"):
             (commits / name).unlink(missing_ok=True)
 

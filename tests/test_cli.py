@@ -36,6 +36,17 @@ ONE_ROW_JOBS = [
     ),
     ("archive-messages --source IN/topic/part=plain --archive OUT", None),
     ("event-time-alerts --source IN/topic --alerts OUT --quarantine OUT-bad --health OUT-h", None),
+    ("expire-alerts --history IN/history --table OUT --now 1742000000", "current-alerts"),
+    (
+        "queue-for-review --source IN/events --history IN/history --verdicts IN/undecided "
+        "--queue OUT --evidence OUT-evidence",
+        "review-queue",
+    ),
+    (
+        "redelivery-safe-alerts --source IN/topic --alerts OUT --quarantine OUT-bad "
+        "--config IN/any-call.toml",
+        None,
+    ),
     ("sliding-alerts --source IN/events --alerts OUT --slide-s 60", None),
     ("early-alerts --source IN/events --alerts OUT --config IN/strict.toml", None),
     ("blocklist --source IN/events --table OUT", "blocks"),
@@ -61,6 +72,7 @@ def inputs(spark, tmp_path_factory):
         "clicks": clicks_of_one_user(spark, 0, 0).withColumn("export_day", F.current_date()),
         "history": table(spark, [("bot", CLICK_RATIO, T0 + 60, 1)], schemas.ALERTS),
         "verdicts": table(spark, [("bot", True, date(2025, 3, 20))], schemas.VERDICTS),
+        "undecided": table(spark, [("bot", None, date(2025, 3, 20))], schemas.VERDICTS),
         "topic/part=plain": messages(spark, [(0, click)] * 4).replace([1, 2, 3], 0, "offset_no"),
         "topic/part=quoted": messages(spark, [(0, json.dumps(click))], first_offset=1),
     }
@@ -70,6 +82,7 @@ def inputs(spark, tmp_path_factory):
     (folder / "files/one/event.json").write_text(click)
     (folder / "files/three.json").write_text(f"{click},\n" * 3)
     (folder / "strict.toml").write_text("[rules]\nmax_calls = 4\n")
+    (folder / "any-call.toml").write_text("[rules]\nmax_calls = 0\n")
     return folder
 
 

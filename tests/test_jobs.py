@@ -9,15 +9,21 @@ from pyspark.sql import functions as F
 from clickloom import schemas
 from clickloom.functions.rules import CLICK_RATIO, EVENT_RATE
 from clickloom.functions.times import DAY
-from clickloom.jobs import alert_tables
-from clickloom.jobs.click_files import export_sorted
+from clickloom.jobs import alert_retention, alert_review, alert_tables
+from clickloom.jobs.click_files import check_click_files, export_sorted
 from clickloom.jobs.dead_letters import capture_dead_letters, replay_dead_letters
 from clickloom.jobs.event_files import activity_table, load_event_files
 from clickloom.jobs.publish import publish_events
+from clickloom.jobs.session_report import run_session_report
 from clickloom.jobs.session_table import merge_exports, session_table
+from clickloom.operators.topic_audit import audit_offsets
 from clickloom.settings import sql_settings
+from clickloom.sinks.connectors import Connector, kafka_topic
 from clickloom.sinks.text_files import restore_files, with_stored_line_numbers
+from clickloom.sources.click_csv import HEADER, read_click_csv
 from clickloom.sources.line_files import read_lines
+from clickloom.sources.topics import stream_topic_folder
+from clickloom.streaming.probe import run_probe
 from tests.helpers import T0, at, clicks_of_one_user, event_json, events, messages, rows_of, table
 
 
@@ -118,3 +124,91 @@ def test_each_export_is_merged_once_in_whatever_order_it_comes(spark, tmp_path):
         merge_exports(clicks, sessions)
     assert rows_of(sessions.read()) == [("u1", "lights", at(0), at(500), 3)]
     assert sessions.next_version() == 2
+
+
+def test_the_csv_reader_and_the_file_check_agree_on_what_a_line_is(spark, tmp_path):
+    (tmp_path / "csv").mkdir()
+    click = "tea,{},u1,2025-03-14 00:00:00,upvote"
+    body = f"\t\n{click.format('lone\rreturn')}\n  \n{click.format('crlf')}\r\n"
+    (tmp_path / "csv/a.csv").write_text(f"{HEADER}\r\n{body * 20}")
+    (tmp_path / "csv/b.csv").write_text(f"\n{HEADER}\n")
+    with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        clicks = read_click_csv(spark, f"{tmp_path}/csv")
+        assert rows_of(clicks.groupBy("category", "product", "event_type").count()) == [
+            ("\t", None, None, 20),
+            ("category", "product", "eventType", 1),
+            ("tea", "crlf", "upvote", 20),
+            ("tea", "lone\rreturn", "upvote", 20),
+        ]
+    quality = check_click_files(read_lines(spark, f"{tmp_path}/csv"), f"{tmp_path}/rejected")
+    assert rows_of(quality, "good_lines", "wrong_width", "bad_time") == [(0, 0, 1), (40, 20, 0)]
+
+
+def test_the_report_prints_every_category(spark, tmp_path, capsys):
+    lines = [f"shelf {n},lamp,u1,2025-03-14 00:00:00,upvote" for n in range(120)]
+    (tmp_path / "clicks.csv").write_text("\n".join([HEADER, *lines]))
+    run_session_report(spark, f"{tmp_path}/clicks.csv", f"{tmp_path}/report")
+    assert capsys.readouterr().out.count("shelf") == 120
+
+
+def test_unsent_events_leave_no_hole_in_any_partition(spark, tmp_path):
+    rows = [("view", None if number % 4 == 1 else "a", 0, 1) for number in range(20)]
+    for known in (rows[:6], rows, rows):
+        sent = publish_events(events(spark, known), f"{tmp_path}/topic", "p", f"{tmp_path}/unsent")
+    audit = audit_offsets(spark.read.parquet(f"{tmp_path}/topic"))
+    found = rows_of(audit, "partition_no", "first_offset", "deliveries", "missing_offsets")
+    assert sent == 15 and found == [(partition, 0, 5, 0) for partition in range(3)]
+
+
+def test_a_connector_is_sent_each_event_once(spark, tmp_path):
+    broker = Connector("parquet", {"path": f"{tmp_path}/broker"}, kafka_topic("b:1", "p").columns)
+    for count in (2, 3, 3):
+        known = events(spark, [("view", "a", 0, 1)] * count)
+        publish_events(known, broker, "p", f"{tmp_path}/unsent", f"{tmp_path}/ledger")
+    assert len(rows_of(spark.read.parquet(f"{tmp_path}/broker"), "value")) == 3
+
+
+def test_the_probe_resumes_and_reports_a_lost_message(spark, tmp_path, caplog):
+    def lossy_topic():
+        return stream_topic_folder(spark, f"{tmp_path}/topic", "p").where("offset_no < 1")
+
+    for count, is_reported in [(2, False), (3, False), (4, True)]:
+        known = events(spark, [("view", "a", 0, 1)] * count)
+        folders = (f"{tmp_path}/progress", f"{tmp_path}/output")
+        received = run_probe(known, f"{tmp_path}/topic", lossy_topic, "p", *folders)
+        assert ("4 sent, 3 read" in caplog.text) == is_reported
+    assert rows_of(received, "partition_no", "time_ms") == [(n, T0 * 1000) for n in range(3)]
+
+
+def test_expired_alerts_and_old_versions_leave_the_storage(spark, tmp_path):
+    alerts = alert_retention.current_alert_table(spark, f"{tmp_path}/alerts")
+    writes = [
+        [("a", EVENT_RATE, (T0 + 9) * 1000, None), ("old", EVENT_RATE, T0 - 1, 1)],
+        [("a", EVENT_RATE, T0 + 9, 7), ("a", CLICK_RATIO, T0 + 9, 1), (None, EVENT_RATE, T0, 1)],
+        [("a", EVENT_RATE, T0 + 8, 1), ("edge", EVENT_RATE, T0, 7)],
+    ]
+    for rows in writes:
+        alert_retention.store_alerts(table(spark, rows, schemas.ALERTS), alerts, f"{tmp_path}/bad")
+    for _ in range(2):
+        assert alert_retention.expire_alerts(alerts, now=T0 + 7 * DAY) == []
+        expected = [("a", T0, EVENT_RATE, T0 + 9, 7), ("edge", T0, EVENT_RATE, T0, 7)]
+        assert rows_of(alerts.read()) == expected
+        [file] = tmp_path.glob("alerts/**/*.parquet")
+        assert pq.read_metadata(file).num_rows == 2
+    assert spark.read.parquet(f"{tmp_path}/bad").count() == 1
+
+
+def test_a_judged_address_leaves_the_queue_with_its_evidence(spark, tmp_path):
+    bursts = [("click", "a", 0, 1), ("click", "b", 0, 1), ("click", "b", 60, 1)] * 4
+    traffic = events(spark, [*bursts, ("view", "a", 60, 1), ("click", "b", 61, 1)])
+    history = table(spark, [("a", EVENT_RATE, 0, 1)] * 2, schemas.ALERTS)
+    queue = alert_review.queue_table(spark, f"{tmp_path}/queue")
+    evidence = alert_review.evidence_table(spark, f"{tmp_path}/evidence")
+    for is_bot, queued, events_kept in [
+        (None, [("a", 2, 1, 4, T0, True), ("b", 1, 2, 9, T0 + 60, False)], 13),
+        (False, [("a", 1, 1, 4, T0, True)], 4),
+    ]:
+        verdicts = table(spark, [("b", is_bot, date(2025, 3, 20))], schemas.VERDICTS)
+        alert_review.queue_for_review(traffic, history, verdicts, queue, evidence)
+        assert rows_of(queue.read()) == queued
+        assert rows_of(evidence.read(), "problem") == [(CLICK_RATIO,)] * events_kept

@@ -3,8 +3,10 @@
 from importlib import import_module
 from importlib.util import find_spec
 
+import pyarrow.parquet as pq
 import pytest
 
+from clickloom import schemas
 from clickloom.plans import streams, streams_sql
 from clickloom.plans.catalog import named_queries
 from clickloom.streaming.replay import Deliveries
@@ -56,3 +58,55 @@ def test_arrival_time_alerts_carry_milliseconds_and_unique_ids(spark, awkward_di
     assert_same_rows(alerts.drop("ts", "id"), expected)
     assert len(set(rows_of(alerts, "id"))) == expected.num_rows
     assert all(ts > 10**12 for (ts,) in rows_of(alerts, "ts"))
+
+
+@pytest.fixture(scope="module")
+def far_times_dir(awkward_dir, tmp_path_factory) -> str:
+    """Some addresses' clocks count microseconds, or lie across the edge of what a clock can tell."""
+    folder = tmp_path_factory.mktemp("far-times")
+    sql = """
+        SELECT * REPLACE (CASE ip
+            WHEN 'flood' THEN unix_time + 1741910400000000
+            WHEN 'ring 1' THEN unix_time * 1000000
+            WHEN '1.23.4.5' THEN unix_time + 9000000000000000000
+            WHEN '12.3.4.5' THEN unix_time - 9000000000000000000
+            WHEN 'fe80::1' THEN unix_time + 108000000000
+            WHEN '01.2.3.4' THEN unix_time - 107999996400
+            ELSE unix_time END AS unix_time)
+        FROM activity_events"""
+    pq.write_table(run_sql(awkward_dir, sql), folder / "activity_events.parquet")
+    for name in schemas.TABLES.keys() - {"activity_events"}:
+        (folder / f"{name}.parquet").symlink_to(f"{awkward_dir}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_clicks_without_view",
+        "stream_ip_blocklist",
+        "stream_sliding_alerts",
+        "stream_window_counts_late_drop",
+    ],
+)
+def test_a_replay_counts_times_that_no_timestamp_can_hold(spark, far_times_dir, name):
+    expected = run_sql(far_times_dir, STATEMENTS[name])
+    assert any(isinstance(v, int) and v > 10**15 for row in rows_of(expected) for v in row)
+    assert_same_rows(QUERIES[name](spark, far_times_dir), expected)
+
+
+def test_the_health_log_measures_every_trigger_of_both_stages(spark, sample_dir, monkeypatch):
+    monkeypatch.undo()
+    health = streams.stream_health_metrics(spark, sample_dir).toPandas().sort_values("batch_id")
+    intake, alerts = (health[health.stage == stage] for stage in ("intake", "alerts"))
+    sql = """SELECT count(*) FROM topic_messages WHERE topic = 'site.activity'
+             GROUP BY epoch_ms(arrived_at) // 43200000 ORDER BY min(arrived_at)"""
+    assert list(intake.input_rows) == run_sql(sample_dir, sql)[0].to_pylist()
+    accepted = list(intake.input_rows - intake.rejected_rows)
+    assert len(intake) > 5 and list(alerts.input_rows[alerts.input_rows > 0]) == accepted
+    assert list(health.input_rows_per_s > 0) == list(health.input_rows > 0)
+    assert set(health.backlog_rows) == {0}
+    assert (alerts.state_rows > 0).all() and (alerts.state_bytes > 0).all()
+    assert alerts.watermark.iloc[1:].is_monotonic_increasing
+    assert (alerts.latest_event_time.max() - alerts.watermark.max()).total_seconds() == 60
+    assert alerts.late_groups_dropped.sum() > 0

@@ -1,5 +1,6 @@
 """Writes can be repeated or interrupted without harm."""
 
+import json
 from functools import partial
 from pathlib import Path
 
@@ -8,10 +9,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from clickloom.settings import settings_for_size, sql_settings
+from clickloom import filesystem
+from clickloom.functions.times import DAY
+from clickloom.settings import sql_settings, stream_defaults
 from clickloom.sinks.connectors import Connector, cassandra_table, kafka_topic
 from clickloom.sinks.folders import append_missing, read_folder
-from clickloom.sinks.keyed_table import KeyedTable
+from clickloom.sinks.keyed_table import CounterTable, KeyedTable, by_day
 from clickloom.workspace import checkpoint_root, run_together, temporary_folder
 from tests.helpers import rows_of, table
 
@@ -20,31 +23,76 @@ SCHEMA = "key string, value bigint"
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "keyed table"), SCHEMA, ["key"], full_every=3)
+    return KeyedTable(spark, str(tmp_path / "keyed table"), SCHEMA, ["key"], merge_every=2)
 
 
-def test_the_latest_write_of_a_key_wins_across_full_versions(spark, keyed):
+def test_the_latest_write_of_a_key_wins_across_merges(spark, keyed):
     assert rows_of(keyed.read()) == []
     keyed.upsert(table(spark, [("a", 1), ("b", 1), (None, 1)], SCHEMA))
     for rows, gone in [([(None, 2), ("c", 2)], "a"), ([("a", 3)], "c")]:
         keyed.upsert(table(spark, rows, SCHEMA), delete=table(spark, [(gone, 0)], SCHEMA))
     assert rows_of(keyed.read()) == [(None, 2), ("a", 3), ("b", 1)]
 
-    keyed.upsert(table(spark, [("d", 4)], SCHEMA), retain=F.col("value") > 1)
-    assert keyed.superseded_folders() == []
+    keyed.upsert(table(spark, [("d", 4)], SCHEMA), delete=table(spark, [("b", 0)], SCHEMA))
     keyed.upsert(table(spark, [], SCHEMA), note="done")
     assert rows_of(keyed.read()) == [(None, 2), ("a", 3), ("d", 4)]
     assert rows_of(keyed.read(before=2)) == [(None, 2), ("b", 1), ("c", 2)]
-    assert (len(keyed.superseded_folders()), keyed.note()) == (3, "done")
+    assert keyed.note() == "done"
 
+    for gone in "ad":
+        keyed.upsert(table(spark, [], SCHEMA), delete=table(spark, [(gone, 0)], SCHEMA))
+    assert rows_of(keyed.read()) == [(None, 2)]
 
-def test_a_repeated_batch_is_not_added_twice_and_an_old_one_is_refused(spark, keyed):
-    increments = table(spark, [("a", 5), (None, 1)], SCHEMA)
+
+def test_a_repeated_batch_is_not_added_twice_and_an_old_one_is_refused(spark, tmp_path):
+    counters = CounterTable(spark, str(tmp_path), f"{SCHEMA}, peak_value bigint", ["key"])
+    increments = table(spark, [("a", 5), (None, 1)], SCHEMA).withColumn("peak_value", F.col("value"))
     for version in (0, 1, 1):
-        keyed.accumulate(increments, version)
-    assert rows_of(keyed.read()) == [(None, 2), ("a", 10)]
+        counters.upsert(increments, version)
+    assert rows_of(counters.read()) == [(None, 2, 1), ("a", 10, 5)]
     with pytest.raises(ValueError, match="another progress folder"):
-        keyed.accumulate(increments, 0)
+        counters.upsert(increments, 0)
+
+
+def test_a_write_after_thousands_of_versions_touches_few_paths(spark, tmp_path, monkeypatch):
+    one = table(spark, [("a", 1)], SCHEMA)
+    CounterTable(spark, str(tmp_path), SCHEMA, ["key"]).upsert(one)
+    first = json.loads((tmp_path / "_log/0").read_text())
+    for number in range(1, 5000):
+        (tmp_path / f"_log/{number}").write_text(json.dumps(first | {"number": number}))
+        (tmp_path / f"data/superseded-{number}").mkdir()
+
+    touched, exists, glob = [], filesystem.exists, filesystem.glob
+    monkeypatch.setattr(filesystem, "exists", lambda *a: touched.append(a) or exists(*a))
+    monkeypatch.setattr(filesystem, "glob", lambda *a: touched.extend(glob(*a)) or glob(*a))
+    restarted = CounterTable(spark, str(tmp_path), SCHEMA, ["key"])
+    assert restarted.next_version() == 5000 and len(touched) < 50
+    touched.clear()
+    restarted.upsert(one)
+    assert len(touched) < 10 and rows_of(restarted.read()) == [("a", 2)]
+
+
+def test_a_long_run_leaves_few_folders_and_removes_only_its_own(spark, tmp_path):
+    one = table(spark, [("a", 1)], SCHEMA)
+    CounterTable(spark, str(tmp_path), SCHEMA, ["key"]).upsert(one)
+    [of_earlier_run] = tmp_path.glob("data/*")
+    counters = CounterTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for _ in range(40):
+        counters.upsert(one)
+    assert rows_of(counters.read()) == [("a", 41)]
+    assert len(counters.read().inputFiles()) == 6 and len(list(tmp_path.glob("data/*"))) < 25
+    counters.release_old_versions()
+    assert counters.superseded_folders() == [f"file:{of_earlier_run}"]
+
+
+def test_updating_one_day_reads_and_rewrites_only_that_day(spark, tmp_path):
+    days = KeyedTable(spark, str(tmp_path), SCHEMA, ["value"], by_day("value"), merge_every=2)
+    days.upsert(table(spark, [("old", day * DAY) for day in range(3)], SCHEMA))
+    before, update = set(days.read().inputFiles()), table(spark, [("new", DAY)], SCHEMA)
+    [of_that_day] = days.lookup(update).inputFiles()
+    days.upsert(update)
+    assert before - set(days.read().inputFiles()) == {of_that_day}
+    assert rows_of(days.read()) == [("new", DAY), ("old", 0), ("old", 2 * DAY)]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, keyed):
@@ -65,17 +113,28 @@ def test_only_missing_keys_are_appended(spark, tmp_path):
     assert rows_of(held) == [("a/b", 1), ("a/b", 1), ("c d", 2)]
 
 
+def test_an_append_reads_only_the_partitions_that_it_touches(spark, tmp_path):
+    (tmp_path / "key=other").mkdir()
+    (tmp_path / "key=other/broken.parquet").write_text("made up, and not readable as Parquet")
+    for _ in range(2):
+        append_missing(table(spark, [("a", 1)], SCHEMA), str(tmp_path), ["value"], ["key"])
+    assert spark.read.parquet(f"{tmp_path}/key=a").count() == 1
+
+
 @pytest.mark.parametrize(
     ("connector", "columns"),
     [
-        (cassandra_table("db", "site", "alerts"), ["ip", "problem", "ts", "id"]),
+        (
+            cassandra_table("db", "site", "alerts"),
+            ["has_ip", "ip", "window_start", "problem", "ts", "id"],
+        ),
         (kafka_topic("broker:9092", "events"), ["value"]),
     ],
 )
 def test_a_connector_is_sent_only_its_columns(spark, tmp_path, connector, columns):
-    schema = "payload string, ip string, problem string, ts long, id long"
+    schema = "payload string, ip string, problem string, ts long, id long, window_start long"
     stand_in = Connector("parquet", {"path": str(tmp_path)}, connector.columns)
-    stand_in.append(table(spark, [("{}", "a", "p", 1, 2)], schema))
+    stand_in.append(table(spark, [("{}", "a", "p", 1, 2, 0)], schema))
     assert spark.read.parquet(str(tmp_path)).columns == columns
 
 
@@ -95,11 +154,11 @@ def test_settings_are_restored(spark):
     assert [spark.conf.get(name) for name in names] == before
 
 
-def test_only_a_small_input_gets_fewer_partitions_and_no_replanning(spark):
-    partitions, adaptive = "spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled"
-    with sql_settings(spark, {partitions: "4000"}):
-        assert settings_for_size(spark, 1000) == {partitions: "1", adaptive: "false"}
-        assert settings_for_size(spark, 10**14) == {partitions: "4000"}
+def test_a_streams_defaults_yield_to_the_session(spark):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    assert "RocksDB" in stream_defaults(spark)[provider]
+    with sql_settings(spark, {provider: "another"}):
+        assert not {provider, "spark.sql.shuffle.partitions"} & stream_defaults(spark).keys()
 
 
 def test_a_failure_among_concurrent_writes_is_raised_after_the_others_finish(spark, tmp_path):

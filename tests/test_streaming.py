@@ -15,7 +15,11 @@ from clickloom.sinks.connectors import console
 from clickloom.sources.line_files import stream_lines
 from clickloom.sources.tables import stream_table
 from clickloom.sources.tail import tail_files
-from clickloom.streaming.alerts import start_event_time_alerts
+from clickloom.streaming.alerts import (
+    start_event_time_alerts,
+    start_redelivery_safe_alerts,
+    start_sliding_alerts,
+)
 from clickloom.streaming.blocklist import block_table, start_blocklist
 from clickloom.streaming.bot_scoring import start_bot_scoring
 from clickloom.streaming.early_alerts import start_early_alerts
@@ -23,8 +27,13 @@ from clickloom.streaming.file_ingest import start_line_forwarding
 from clickloom.streaming.health import HealthLog, vital_signs
 from clickloom.streaming.messages import read_archive, start_archive
 from clickloom.streaming.replay import BACKFILL_CLOCK, Deliveries
-from clickloom.streaming.run import StreamRun, wait_for
-from clickloom.streaming.sessions import start_anchored_sessions, start_gap_sessions
+from clickloom.streaming.run import StreamRun, stop_all, wait_for
+from clickloom.streaming.sessions import (
+    ranking_table,
+    start_anchored_sessions,
+    start_gap_sessions,
+    start_product_dwell,
+)
 from clickloom.streaming.unexplained_clicks import start_unexplained_clicks
 from clickloom.streaming.windows import start_window_counts
 from tests.helpers import (
@@ -62,12 +71,16 @@ def feed(spark, tmp_path):
                 queries = job(deliveries.stream, run)
                 wait_for(queries)
                 if observe:
-                    observe(queries[0])
-        return queries[0]
+                    observe(queries, deliveries.delivered_rows())
+        return queries[-1]
 
     return run_job
 
 
+def written(spark, folder: str) -> list[tuple]:
+    return rows_of(spark.read.parquet(folder).drop("batch"))
+
+
 def state_rows(query) -> int:
     return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
@@ -89,24 +102,99 @@ def test_a_future_time_is_quarantined_and_late_events_are_dropped(spark, feed, o
     job = partial(start_event_time_alerts, alerts=output, quarantine=f"{output}-bad", exact=exact)
 
     def health_log():
-        return HealthLog(spark, f"{output}-health", lambda: len(records))
+        return HealthLog(spark, f"{output}-health")
 
-    feed(messages(spark, records), numbers, job, observe=lambda query: health_log().record(query))
+    feed(messages(spark, records), numbers, job, observe=lambda *seen: health_log().record(*seen))
     assert rows_of(spark.read.parquet(output), "ip", "problem") == [("bot", CLICK_RATIO)]
     quarantined = spark.read.parquet(f"{output}-bad")
     assert rows_of(quarantined, "reason") == [("bad_time",), ("unparsable",)]
     health = health_log().read().toPandas().sort_values("batch_id")
-    assert list(health.batch_id) == list(range(len(health)))
-    assert (health.input_rows.sum(), health.rejected_rows.sum()) == (len(records), 2)
-    assert list(health.backlog_rows) == list(len(records) - health.input_rows.cumsum())
-    assert (health.late_groups_dropped.sum(), health.state_rows.iloc[-1]) == (1, 1)
+    intake, judged = (health[health.stage == stage] for stage in ("intake", "alerts"))
+    assert list(judged.batch_id) == list(range(len(judged)))
+    assert (intake.input_rows.sum(), intake.rejected_rows.sum()) == (len(records), 2)
+    assert judged.input_rows.sum() == len(records) - 2 and set(health.backlog_rows) == {0}
+    assert (judged.late_groups_dropped.sum(), judged.state_rows.iloc[-1]) == (1, 1)
+
+
+def test_a_trigger_limit_defers_files_and_shows_as_backlog(spark, output, tmp_path):
+    for _ in range(3):
+        events(spark, [("view", "a", 0, 1)] * 2).coalesce(1).write.parquet(f"{tmp_path}/in", "append")
+    run, health = StreamRun(f"{tmp_path}/progress", trigger_bytes=1), HealthLog(spark, f"{output}-h")
+    source = run.follow(spark, f"{tmp_path}/in", schemas.ACTIVITY_EVENTS)
+    with sql_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        wait_for(queries := start_window_counts(source, run, output))
+    health.record(queries, delivered=6)
+    assert rows_of(health.read(), "stage", "batch_id", "input_rows", "backlog_rows") == [
+        (stage, batch, 2, 4 - 2 * batch) for stage in ("counts", "intake") for batch in range(3)
+    ]
+    assert "rocksdbSstFileSize" in queries[-1].lastProgress.stateOperators[0].customMetrics
+
+
+def test_a_running_intake_keeps_only_its_last_few_batches(spark, output, tmp_path):
+    run = StreamRun(f"{tmp_path}/progress", interval_s=0)
+    source = run.follow(spark, f"{tmp_path}/in", schemas.ACTIVITY_EVENTS)
+    with sql_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        queries = start_window_counts(source, run, output)
+    try:
+        for _ in range(7):
+            events(spark, [("view", "a", 0, 1)]).coalesce(1).write.parquet(f"{tmp_path}/in", "append")
+            queries[0].processAllAvailable()
+        queries[1].processAllAvailable()
+        run.signal_end(spark)
+        queries[1].processAllAvailable()
+    finally:
+        stop_all(queries)
+    assert len(list(tmp_path.glob("progress/accepted/batch=*"))) == 4
+    assert written(spark, output) == [("a", T0, 7)]
+
+
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [("sliding", 4), ("blocks", 1), ("unexplained", 4), ("counts", 3)],
+)
+def test_one_time_in_milliseconds_is_quarantined_and_later_bots_are_still_seen(
+    spark, feed, output, job, rows
+):
+    blocks = block_table(spark, output)
+    start = {
+        "sliding": partial(start_sliding_alerts, alerts=output),
+        "blocks": partial(start_blocklist, blocks=blocks),
+        "unexplained": partial(start_unexplained_clicks, clicks=output),
+        "counts": partial(start_window_counts, counts=output),
+    }[job]
+    views = [("view", ip, 0, 1) for ip in ("wrong clock", "a", "b")]
+    unit = F.when(F.col("ip") == "wrong clock", 1000).otherwise(1)
+    traffic = events(spark, views + [("click", "bot", 5, 1)] * 4)
+    traffic = traffic.withColumn("unix_time", F.col("unix_time") * unit)
+    feed(traffic, [0, 0, 1, 2, 2, 2, 2], partial(start, quarantine=f"{output}-bad"), drain=True)
+    assert (blocks.read() if job == "blocks" else spark.read.parquet(output)).count() == rows
+    quarantined = spark.read.parquet(f"{output}-bad")
+    assert rows_of(quarantined, "unix_time", "reason") == [(T0 * 1000, "bad_time")]
+
+
+def test_a_redelivered_burst_raises_no_alert_even_after_a_restart(spark, feed, output):
+    twice = messages(spark, [(0, event_json("click", "person", T0))] * 2)
+    bot = messages(spark, [(0, event_json("click", "bot", T0))] * 4, first_offset=2)
+    job = partial(start_redelivery_safe_alerts, alerts=output, quarantine=f"{output}-bad")
+    topic = twice.union(bot).union(twice).union(twice).union(bot)
+    query = feed(topic, [0] * 4 + [1] * 10, job, drain=True)
+    assert written(spark, output) == [("bot", T0, CLICK_RATIO, 4)]
+    assert state_rows(query) == 0
+
+
+def test_a_late_click_is_quarantined_instead_of_inflating_viewing_time(spark, feed, output):
+    ranking = ranking_table(spark, output)
+    job = partial(start_product_dwell, ranking=ranking, quarantine=f"{output}-late")
+    feed(clicks_of_one_user(spark, 0, 1000, 10), [0, 0, 1], job)
+    assert rows_of(ranking.read(), "total_s") == [(1000,)]
+    assert rows_of(spark.read.parquet(f"{output}-late"), "event_time", "reason") == [(at(10), "late")]
 
 
 def test_a_crash_after_every_write_loses_and_repeats_nothing(spark, feed, output, tmp_path):
     rows = [("view", "a", second, 1) for second in (0, 200, 210, 400, 600)]
     job = partial(start_window_counts, counts=output)
 
-    def crash(_):
+    def crash(*_):
         crash_before_commit(tmp_path / "progress")
 
     feed(events(spark, rows), [0, 0, 1, 1, 2], job, drain=True, observe=crash)
@@ -115,7 +203,7 @@ def test_a_crash_after_every_write_loses_and_repeats_nothing(spark, feed, output
     ]
 
 
-def test_the_console_shows_the_first_rows_and_all_state_is_still_saved(spark, feed):
+def test_all_state_is_saved_when_a_stream_goes_to_the_console(spark, feed):
     rows = [("view", str(ip), 0, 1) for ip in range(200)]
     job = partial(start_window_counts, counts=console())
     query = feed(events(spark, rows), [0] * len(rows), job, drain=True)
@@ -126,7 +214,8 @@ def test_the_health_log_tells_real_time_on_a_backfill_clock(spark, feed, output)
     health = HealthLog(spark, f"{output}-health", clock=BACKFILL_CLOCK)
     job = partial(start_window_counts, counts=output, clock=BACKFILL_CLOCK)
     feed(events(spark, [("view", "a", 90, 1)]), [0], job, observe=health.record)
-    found = rows_of(health.read(), "batch_id", "latest_event_time", "watermark")
+    counted = health.read().where("stage = 'counts'")
+    found = rows_of(counted, "batch_id", "latest_event_time", "watermark")
     assert found == [(0, at(90), None), (1, None, at(30))]
 
 
@@ -150,12 +239,13 @@ def test_the_backlog_of_a_broker_is_the_distance_to_its_latest_offsets():
 def test_early_alerts_count_on_from_earlier_deliveries_and_fire_once(spark, feed, output):
     steps = [("wide", 1), ("fast", 1), ("wide", 2), ("wide", 1), ("fast", None), ("fast", 1)]
     steps += [("wide", 3), ("fast", 1), ("wide", 4), ("fast", 1)]
-    rows = [("view", ip, 0, category) for ip, category in steps] + [("view", "slow", -99, 1)] * 4
+    rows = [("view", ip, 0, category) for ip, category in steps] + [("view", "slow", -999, 1)] * 4
     rules = BotRules(max_categories=2, max_calls=3)
-    job = partial(start_early_alerts, alerts=output, rules=rules, max_delay_s=60)
+    job = partial(start_early_alerts, alerts=output, rules=rules)
     feed(events(spark, rows), [0, 0, 1, 1, 1, 1, 2, 2, 2, 3, 3, 3, 3, 3], job)
     assert rows_of(spark.read.parquet(output), "ip", "problem", "event_id", "batch") == [
         ("fast", EVENT_RATE, 7, 2),
+        ("slow", EVENT_RATE, 13, 3),
         ("wide", CATEGORY_SWITCH, 6, 2),
     ]
 
@@ -208,16 +298,18 @@ def test_a_new_model_takes_over_while_the_stream_keeps_running(spark, output, tm
 def test_a_gap_session_spans_deliveries_and_closes_six_minutes_after_its_end(spark, feed, output):
     clicks = clicks_of_one_user(spark, 0, 300.9, 660)
     query = feed(clicks, [0, 1, 2], partial(start_gap_sessions, sessions=output))
-    assert rows_of(spark.read.parquet(output)) == [("u1", "lights", at(0), at(300), 2, 300)]
+    assert written(spark, output) == [("u1", "lights", at(0), at(300), 2, 300)]
     assert state_rows(query) == 1
 
 
-def test_an_anchored_session_keeps_its_start_across_deliveries(spark, feed, output):
+def test_an_anchored_session_keeps_its_start_across_deliveries(spark, feed, output, tmp_path):
     sessions = session_table(spark, output)
     clicks = clicks_of_one_user(spark, 0, 200, 200, 299.999, 300, -5)
     feed(clicks, [0, 0, 1, 1, 1, 1], partial(start_anchored_sessions, sessions=sessions))
     found = rows_of(sessions.read(), "session_start", "last_event", "event_count")
     assert found == [(at(0), at(299.999), 4), (at(300), at(300), 1)]
+    late = spark.read.parquet(f"{tmp_path}/progress/quarantined")
+    assert rows_of(late, "event_time", "reason") == [(at(-5), "late")]
 
 
 def test_the_archive_recognises_a_redelivery_days_later(spark, feed, output, tmp_path):
@@ -274,3 +366,5 @@ def test_growing_files_are_forwarded_once_and_in_order(spark, output, tmp_path):
         ("b", 4, "half and half"),
         ("b", 5, "last"),
     ]
+    in_b = spark.read.parquet(output).where("file_name = 'b'")
+    assert rows_of(in_b, "byte_offset") == [(0,), (4,), (5,), (10_006,), (10_020,)]
