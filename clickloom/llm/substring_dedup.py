@@ -144,37 +144,48 @@ def _shared_anchors(docs: DataFrame, search: RepeatSearch) -> DataFrame:
 def _deal_to_shards(passages: DataFrame, search: RepeatSearch, folder: str) -> DataFrame:
     """Give each passage a ``shard`` key that not many more than ``search.crowd`` rows have.
 
-    The passages of a crowded anchor are cut into single windows, which are dealt by their words
-    and a salt. Each salt also gets the window's oldest occurrence, with no ``start``: that row is
-    indexed but not streamed.
+    The passages of a crowded anchor are dealt by their words instead, so each meets its oldest
+    copy. Only that oldest copy still needs to meet the anchor's other passages. It is cut into
+    single windows, which are dealt by their words in turn.
     """
     salts = F.ceil(F.count("*") / search.crowd).alias("salts")
-    crowded = passages.groupBy("anchor").agg(salts).where(F.col("salts") > 1)
+    anchors = passages.groupBy("anchor").agg(salts).where(F.col("salts") > 1)
+    anchors = store(anchors, f"{folder}/anchors")
+    crowded = passages.join(anchors, "anchor").drop("anchor").distinct()
     crowded = store(crowded, f"{folder}/crowded")
-    skipped = F.explode(F.sequence(F.lit(0), F.size("words") - search.window))
+    oldest = crowded.groupBy("words").agg(F.min("seniority").alias("seniority"))
+    skipped = F.col("skipped")
     windows = (
-        passages.join(crowded, "anchor")
+        crowded.join(oldest, ["words", "seniority"], "left_semi")
         .withColumn("words", F.split("words", " "))
-        .withColumn("skipped", skipped)
-        .select(
-            "seniority",
-            "text_hash",
-            (F.col("start") + F.col("skipped")).alias("start"),
-            F.concat_ws(" ", F.slice("words", F.col("skipped") + 1, search.window)).alias("words"),
-            F.pmod(F.xxhash64("seniority", "text_hash", "start"), "salts").alias("salt"),
-        )
-        .distinct()
+        .withColumn("skipped", F.explode(F.sequence(F.lit(0), F.size("words") - search.window)))
+        .withColumn("start", F.col("start") + skipped)
+        .withColumn("words", F.concat_ws(" ", F.slice("words", skipped + 1, search.window)))
+        .drop("skipped")
+    )
+    return (
+        passages.join(anchors, "anchor", "left_anti")
+        .withColumnRenamed("anchor", "shard")
+        .unionByName(_deal_by_words(crowded))
+        .unionByName(_deal_by_words(store(windows, f"{folder}/windows")))
     )
+
+
+def _deal_by_words(passages: DataFrame) -> DataFrame:
+    """Spread equal passages over ``salts`` shards, each of which also gets the oldest of them.
+
+    That extra row has no ``start``: it is indexed but not streamed.
+    """
+    salt = F.pmod(F.xxhash64("seniority", "text_hash", "start"), "salts")
+    dealt = passages.withColumn("shard", F.xxhash64("words", salt)).drop("salts")
     oldest = (
-        windows.groupBy("words", "salt")
+        dealt.groupBy("words", "shard")
         .agg(F.min("seniority").alias("own"))
         .withColumn("seniority", F.min("own").over(Window.partitionBy("words")))
         .where(F.col("seniority") < F.col("own"))
         .drop("own")
     )
-    dealt = windows.unionByName(oldest, allowMissingColumns=True)
-    quiet = passages.join(crowded, "anchor", "left_anti").withColumnRenamed("anchor", "shard")
-    return quiet.unionByName(dealt.withColumn("shard", F.xxhash64("words", "salt")).drop("salt"))
+    return dealt.unionByName(oldest, allowMissingColumns=True)
 
 
 class _Passages:
