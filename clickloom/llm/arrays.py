@@ -72,6 +72,16 @@ def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[sl
     return (slice(begin, end) for begin, end in pairwise([*cuts, len(texts)]))
 
 
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Recut batches by their column ``text``, handing unused memory back between the chunks."""
+    for batch in batches:
+        for rows in chunk_slices(batch["text"], chunk_bytes):
+            yield batch[rows]
+            pa.default_memory_pool().release_unused()
+
+
 def chunked_udf(
     prepare: Callable[[], Callable[[pa.Array], pa.Array]],
     result_type: str,

@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from clickloom.llm import arrays
-from clickloom.llm.columns import text_or_empty
 from clickloom.llm.vocabulary import TOKEN_ID, IdLists, load_tokenizer, spell_bytes, spelled_bytes
 from clickloom.shipping import broadcast_with_code
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 _REMEMBERED_STRINGS = 1 << 19
 _STRINGS_PER_CALL = 1 << 9
 _WORD_END = "\x00"
@@ -188,11 +187,16 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
     that repeats or has a null id. Other columns are ignored. Nothing is shuffled.
     """
     vocabulary = broadcast_with_code(docs.sparkSession, prove_whole_tokens(tokenizer_path))
-    count = arrays.chunked_udf(
-        lambda: ShortcutEncoder(vocabulary.value).count, "bigint", CHUNK_BYTES
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = ShortcutEncoder(vocabulary.value)
+        for chunk in arrays.text_chunks(batches, CHUNK_BYTES):
+            n_bytes = pc.binary_length(chunk["text"]).fill_null(0).cast(pa.int64())
+            counts = {"n_bytes": n_bytes, "n_tokens": encoder.count(chunk["text"])}
+            yield pa.record_batch({"doc_id": chunk["doc_id"], **counts})
+
+    return (
+        docs.select(F.col("doc_id").cast("bigint"), "text")
+        .mapInArrow(count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
+        .withColumn("over_limit", F.col("n_tokens") > limit)
     )
-    return docs.select(
-        "doc_id",
-        F.octet_length(text_or_empty()).cast("bigint").alias("n_bytes"),
-        count(F.col("text")).alias("n_tokens"),
-    ).withColumn("over_limit", F.col("n_tokens") > limit)
