@@ -4,8 +4,7 @@ Token ids are binary columns, as described in :mod:`clickloom.llm.vocabulary`.
 """
 
 import base64
-import re
-from collections.abc import Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -20,16 +19,17 @@ from clickloom.llm.vocabulary import TOKEN_ID, IdLists, load_tokenizer, spell_by
 # The usual split pattern of byte-level vocabularies. No merge crosses the end of a match.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_PORTION_CHARS = 1 << 16
-_SPACE_AFTER_WORD = re.compile(r"(?<=\S) ")
-_CHUNK_BYTES = 1 << 18
+# The last but one UTF-8 byte of each white space character beyond ASCII.
+_WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+_FRAGMENTS_PER_CALL = 1 << 9
+_CHUNK_BYTES = 2 << 20
 
 
 def byte_level_definition(path: str, pattern: str = SPLIT_PATTERN) -> str:
     """The JSON definition of a byte-level tokenizer, from its own file or a ``.tiktoken`` file.
 
     ``pattern`` applies to rank files. None of its matches may run on from a word into a space,
-    because long texts are encoded in portions that are cut there.
+    because texts are cut there, so that each distinct fragment has to be encoded only once.
     """
     content = Path(path).read_text(encoding="utf-8")
     if not path.endswith(".tiktoken"):
@@ -84,9 +84,11 @@ class ByteCodec:
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
         """``ids`` of each text, with the ``starts`` and ``ends`` of the tokens in code points."""
-        portions = [list(_portions(text or "")) for text in texts.to_pylist()]
-        encoded = IdLists.stacked([self._encode(part) for parts in portions for part in parts])
-        encoded = encoded.grouped(arrays.bounds_of(np.array([len(parts) for parts in portions])))
+        fragments, bounds = _fragments(texts.fill_null(""))
+        distinct = fragments.dictionary_encode()
+        calls = batched(distinct.dictionary.to_numpy(zero_copy_only=False), _FRAGMENTS_PER_CALL)
+        encoded = IdLists.stacked([self._encode(strings) for strings in calls])
+        encoded = encoded.take(distinct.indices.to_numpy()).grouped(bounds)
         spans = [arrays.as_lists(side, encoded.bounds) for side in self._offsets(encoded)]
         return pa.StructArray.from_arrays([encoded.as_column(), *spans], ["ids", "starts", "ends"])
 
@@ -101,9 +103,9 @@ class ByteCodec:
         spelled = self._bytes.take(np.minimum(tokens, len(self._bytes) - 1))
         return arrays.flatten_binaries(spelled, np.uint8)
 
-    def _encode(self, text: str) -> IdLists:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return IdLists(np.array(encoding.ids, TOKEN_ID), np.array([0, len(encoding)]))
+    def _encode(self, strings: tuple[str, ...]) -> IdLists:
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        return IdLists.of([encoding.ids for encoding in encodings])
 
     def _offsets(self, encoded: IdLists) -> tuple[np.ndarray, np.ndarray]:
         """Map byte positions to characters. A token with part of a character spans all of it."""
@@ -115,13 +117,15 @@ class ByteCodec:
         return starts.astype(np.int32), ends.astype(np.int32)
 
 
-def _portions(text: str) -> Iterator[str]:
-    """The tokenizer needs some hundred bytes per token, so it is given a long text bit by bit."""
-    begin = 0
-    while cut := _SPACE_AFTER_WORD.search(text, begin + _PORTION_CHARS):
-        yield text[begin : cut.start()]
-        begin = cut.start()
-    yield text[begin:]
+def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before each space that surely follows a word, and the bounds of each text's."""
+    raw, bounds = arrays.flatten_binaries(texts, np.uint8)
+    spaces = np.flatnonzero(raw[2:] == ord(" ")) + 2
+    may_be_space = (raw[spaces - 1] >= 0x80) & np.isin(raw[spaces - 2], _WIDE_SPACE_BYTES)
+    is_cut = np.zeros(len(raw) + 1, bool)
+    is_cut[spaces[(raw[spaces - 1] > ord(" ")) & ~may_be_space]] = is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return arrays.as_binaries(raw, cuts).cast(pa.string()), np.searchsorted(cuts, bounds)
 
 
 def encode_texts(docs: DataFrame, definition: str) -> DataFrame:

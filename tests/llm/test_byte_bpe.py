@@ -58,10 +58,14 @@ def test_texts_get_tiktokens_ids_and_decode_to_themselves(spark, definition, exp
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.text(max_size=8) | st.sampled_from(ODD_TEXTS[1:-1])).map("".join))
-def test_any_text_gets_tiktokens_ids_however_it_is_portioned(codec, expected_ids, text):
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(byte_bpe, "_PORTION_CHARS", 3)
-        assert ids_of(codec, text) == expected_ids(text)
+def test_any_text_gets_tiktokens_ids(codec, expected_ids, text):
+    assert ids_of(codec, text) == expected_ids(text)
+
+
+def test_no_run_of_white_space_is_cut_apart(codec, expected_ids):
+    spaces = [chr(point) for point in range(0x3001) if chr(point).isspace()]
+    text = "".join(f"ab{space}  cd {space} {space}{space} é " for space in spaces)
+    assert ids_of(codec, text) == expected_ids(text)
 
 
 def test_other_ranks_and_patterns_work_too():
