@@ -137,7 +137,7 @@ def pack_documents(
     tokenizer_path: str,
     end_id: int,
     packer: Packer = Packer(),
-    merge_width: int = 256,
+    merge_width: int = 16,
 ) -> DataFrame:
     """Tokenize ``docs``, end each with ``end_id``, and place every id in exactly one piece.
 
@@ -191,12 +191,11 @@ def assemble_sequences(pieces: DataFrame, max_tokens: int = 4096, pad_id: int =
 def _tokenize(
     batches: Iterator[pa.RecordBatch], encoder: ShortcutEncoder, end: bytes
 ) -> Iterator[Piece]:
-    for batch in batches:
-        for rows in arrays.chunk_slices(batch["text"], CHUNK_BYTES):
-            encoded = encoder.encode(batch["text"][rows]).as_column()
-            for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoded):
-                ids = ids.as_py() + end
-                yield Piece(doc_id, 0, len(ids) // TOKEN_ID.itemsize, ids)
+    for chunk in arrays.text_chunks(batches, CHUNK_BYTES):
+        encoded = encoder.encode(chunk["text"]).as_column()
+        for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoded):
+            ids = ids.as_py() + end
+            yield Piece(doc_id, 0, len(ids) // TOKEN_ID.itemsize, ids)
 
 
 def _merge_leftovers(placed: DataFrame, packer: Packer, level: int, tasks: int) -> DataFrame:
