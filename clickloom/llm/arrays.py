@@ -53,7 +53,8 @@ def as_lists(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.ListArray:
 def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """The stretches of ``values`` between consecutive ``bounds``, each as its raw bytes."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    buffers = [None, offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def flatten_binaries(rows: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +99,9 @@ def chunked_udf(
     return F.arrow_udf(apply, result_type)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, rows: int
+) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by ``key`` into ones of about ``rows`` that split no key."""
     waiting: list[pa.RecordBatch] = []
     held = 0

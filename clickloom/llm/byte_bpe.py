@@ -131,8 +131,8 @@ def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
     """Add the ``ids`` of each ``text``, and the tokens' ``starts`` and ``ends`` in code points.
 
-    Strings of special tokens are ordinary text. A null or empty text has no tokens. Every row stays,
-    with its other columns; those named like the new ones are replaced. Nothing is shuffled.
+    Strings of special tokens are ordinary text. A null or empty text has no tokens. Every row
+    stays, with its other columns; those named like the new ones are replaced. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     fields = "ids binary, starts array<int>, ends array<int>"

@@ -57,7 +57,7 @@ _BLOCK_SHIFT = 32
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is ``opening``, the role, ``body``, the text and ``closing``; each marker is one token.
+    """A turn is ``opening``, the role, ``body``, the text and ``closing``; a marker is one token.
 
     Inside roles and texts, a marker or ``reserved`` string gets a backslash after its first
     character, and one more if it has some already. That is reversible, and leaves other text alone.
@@ -146,8 +146,8 @@ def format_conversations(
     and ordered by ``part``, so that no task has to hold or encode all of a runaway conversation.
 
     Null roles and texts are empty. Turns without a number come last, ties go by role and then text,
-    and a repeated row is a turn each time. Rows with a null id form one conversation. An empty table
-    gives an empty result, and other columns are ignored.
+    and a repeated row is a turn each time. Rows with a null id form one conversation. An empty
+    table gives an empty result, and other columns are ignored.
     """
     shared = turns.sparkSession.sparkContext.broadcast(chat_definition(definition, template))
     turns = turns.select(
@@ -253,8 +253,12 @@ def _read_parts(
         }
         counts = len(turns), len(texts["loss"]), len(rendered), len(mask), int(mask.sum())
         if row["is_whole"]:
-            texts = {f"{k}_sha256": hashlib.sha256(v.encode()).hexdigest() for k, v in texts.items()}
-        yield {"conv_id": row["conv_id"], "part": row["part"], **dict(zip(_COUNTS, counts)), **texts}
+            texts = {
+                f"{k}_sha256": hashlib.sha256(v.encode()).hexdigest() for k, v in texts.items()
+            }
+        yield {
+            "conv_id": row["conv_id"], "part": row["part"], **dict(zip(_COUNTS, counts)), **texts
+        }
 
 
 def _join_parts(rows: Iterator[dict]) -> Iterator[dict]:

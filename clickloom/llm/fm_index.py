@@ -130,7 +130,7 @@ class FmIndex:
     def matching_statistics(
         self, stream: np.ndarray, begins: np.ndarray, ends: np.ndarray, ages: np.ndarray
     ) -> np.ndarray:
-        """The length of the longest suffix of each ``stream[begin:end]`` that an older document has.
+        """How long a suffix of each ``stream[begin:end]`` occurs in an older document.
 
         Found by backward search. ``stream`` must use the symbols of the indexed text.
         """

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from clickloom.llm import arrays
 from clickloom.llm.storage import store
@@ -25,12 +26,15 @@ from clickloom.llm.token_counts import CHUNK_BYTES, ShortcutEncoder, prove_whole
 from clickloom.llm.vocabulary import TOKEN_ID
 from clickloom.shipping import broadcast_with_code
 
-_PLACED = (
-    "doc_id bigint, start bigint, doc_tokens bigint, ids binary, length bigint, "
-    "sequence_id bigint, offset bigint, left_by int"
+# ``left_by`` is the partition that left a piece's window open, and null once the place is final.
+_PLACED = pa.schema(
+    {
+        **dict.fromkeys(("doc_id", "start", "doc_tokens"), pa.int64()),
+        "ids": pa.binary(),
+        **dict.fromkeys(("length", "sequence_id", "offset"), pa.int64()),
+        "left_by": pa.int32(),
+    }
 )
-_PLACED_TYPES = [*[pa.int64()] * 3, pa.binary(), *[pa.int64()] * 3, pa.int32()]
-_PLACED_NAMES = [column.split()[0] for column in _PLACED.split(", ")]
 _TOKENS_PER_BATCH = 1 << 20
 # A sequence id holds the level of merging, the partition and a running number, in that order.
 _LEVEL_SHIFT, _PARTITION_SHIFT = 58, 32
@@ -159,7 +163,7 @@ def pack_documents(
         return _as_batches(packer.pack(documents), level=0)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    levels = [store(texts.mapInArrow(pack_texts, _PLACED))]
+    levels = [store(texts.mapInArrow(pack_texts, from_arrow_schema(_PLACED)))]
     while (last_partition := levels[-1].agg(F.max("left_by")).first()[0]) is not None:
         tasks = last_partition // merge_width + 1
         levels.append(store(_merge_leftovers(levels[-1], packer, len(levels), tasks)))
@@ -205,7 +209,7 @@ def _merge_leftovers(placed: DataFrame, packer: Packer, level: int, tasks: int)
 
     leftovers = placed.where(F.col("left_by").isNotNull()).repartitionById(tasks, "left_by")
     longest_first = leftovers.sortWithinPartitions(F.desc("length"), "doc_id", "start")
-    return longest_first.select(*Piece._fields).mapInArrow(pack_pieces, _PLACED)
+    return longest_first.select(*Piece._fields).mapInArrow(pack_pieces, placed.schema)
 
 
 def _as_batches(windows: Iterator[Window], level: int) -> Iterator[pa.RecordBatch]:
@@ -226,4 +230,4 @@ def _as_batches(windows: Iterator[Window], level: int) -> Iterator[pa.RecordBatc
 
 
 def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.record_batch(list(map(pa.array, zip(*rows), _PLACED_TYPES)), _PLACED_NAMES)
+    return pa.record_batch(list(zip(*rows)), schema=_PLACED)

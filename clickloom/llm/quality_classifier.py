@@ -32,7 +32,7 @@ def _shape_table() -> np.ndarray:
     return table
 
 
-# A word's shape keeps its symbols, and writes runs of capitals, other letters and digits as A, a, 0.
+# A word's shape keeps its symbols; runs of capitals, other letters and digits become A, a and 0.
 _SHAPES = _shape_table()
 
 
@@ -118,7 +118,8 @@ def _indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     keys = []
     for tokens, orders in ((spellings, _WORD_NGRAMS), (shapes, _SHAPE_NGRAMS)):
         for n in orders:
-            features = (arrays.hash_ngrams(tokens, n) >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
+            hashes = arrays.hash_ngrams(tokens, n)
+            features = (hashes >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
             first, last = owners[: len(features)], owners[n - 1 :]
             keys.append((first << _FEATURE_BITS | features)[first == last])
     keys = np.sort(np.concatenate(keys))
@@ -176,7 +177,8 @@ def _sample(
             .withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
             .where(F.col("before") < training.max_indicators)
         )
-        table = examples.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow().sort_by("doc_id")
+        table = examples.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow()
+    table = table.sort_by("doc_id")
     features, bounds = arrays.flatten_binaries(table["features"].combine_chunks(), np.int32)
     return features, bounds, table["is_good"].to_numpy()
 
@@ -188,7 +190,7 @@ def _dual_descent(
     signs: np.ndarray,
     training: Training,
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimize ``|w|^2 / 2 + cost * hinge loss``, one dual variable a step."""
+    """Weights and bias that minimize ``|w|^2 / 2 + cost * hinge loss``, one dual at a time."""
     weights, bias, duals = np.zeros(_FEATURES), 0.0, np.zeros(len(signs))
     examples, scales = np.split(features, bounds[1:-1]), _length_scales(bounds)
     shuffler = np.random.default_rng(0)

@@ -131,7 +131,8 @@ def _repeated_words(words: Column, window: int) -> Column:
     )
 
     def phrase_at(at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", F.slice(words, at, window)).alias("phrase"), at.alias("at"))
+        phrase = F.concat_ws(" ", F.slice(words, at, window))
+        return F.struct(phrase.alias("phrase"), at.alias("at"))
 
     repeats = let(F.sort_array(F.transform(starts, phrase_at)), _starts_of_equal_neighbours)
     return (
@@ -143,7 +144,7 @@ def _repeated_words(words: Column, window: int) -> Column:
 
 def _starts_of_equal_neighbours(windows: Column) -> Column:
     def has_twin(window: Column, place: Column) -> Column:
-        return window.phrase.isin(F.get(windows, place - 1).phrase, F.get(windows, place + 1).phrase)
+        return window.phrase.isin(*(F.get(windows, place + step).phrase for step in (-1, 1)))
 
     return F.sort_array(F.filter(windows, has_twin).getField("at"))
 

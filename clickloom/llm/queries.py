@@ -89,7 +89,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         url_filters.listed_rule(host, path, URL_RULES).verdict == BLOCK,
         (F.col("quality") == 0) | (F.col("toxic") == 1),
     )
-    known = join_salted(pages.withColumn("doc_id", shown), labels, ["doc_id"], pages.page_id, "left")
+    linked = pages.withColumn("doc_id", shown)
+    known = join_salted(linked, labels, ["doc_id"], F.col("page_id"), "left")
     mined = url_filters.mine_rules(known.select("url", blocked.alias("blocked")))
     judged = url_filters.judge_urls(pages, URL_RULES, mined)
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")
@@ -116,7 +117,7 @@ def audited_chat_format(turns: DataFrame) -> DataFrame:
 
 
 def pack_for_training(docs: DataFrame) -> DataFrame:
-    """The pieces of ``docs`` in sequences of 4,096 tokens, with their ids and a checksum of those."""
+    """The pieces of ``docs`` in sequences of 4,096 tokens, with their ids and a checksum."""
     pieces = packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(

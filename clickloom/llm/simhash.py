@@ -112,7 +112,7 @@ def _leaders(prints: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
     with temporary_folder(spark) as folder:
         distinct = store(prints.groupBy("fingerprint").agg(first), f"{folder}/distinct")
         # Each row becomes some fifty, so the stored size would give far too few tasks.
-        spread = distinct.select("fingerprint").repartition(shuffle_partitions(spark), "fingerprint")
+        spread = distinct.repartition(shuffle_partitions(spark), "fingerprint")
         links = link_fingerprints(spread, max_distance, tile_rows).distinct()
         components = connected_components(store(links, f"{folder}/links"))
         linked = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")

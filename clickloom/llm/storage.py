@@ -22,7 +22,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write ``rows`` to ``folder``, or to a new one in ``spark.checkpoint.dir``, and read them back.
+    """Write ``rows`` to ``folder`` or a new one in ``spark.checkpoint.dir``, and read them back.
 
     Later steps then survive the loss of any executor without this one being redone, so Spark is
     told to free its shuffle files at once. They can be as large as the corpus.

@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from clickloom.functions.columns import with_column_once
 from clickloom.llm import arrays
@@ -33,7 +34,6 @@ from clickloom.workspace import temporary_folder
 _ANCHORS = "anchor bigint, seniority bigint, passage_no int, is_shared boolean"
 _PASSAGES = "anchor bigint, seniority bigint, text_hash bigint, start int, words string"
 _SPANS = "seniority bigint, text_hash bigint, start int, end int"
-_CUT = "text string, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>"
 _SPAN_TYPE = pa.struct({"start": pa.int32(), "end": pa.int32()})
 _CUT_TYPE = pa.struct(
     {
@@ -71,8 +71,8 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     ``removed`` spans as word numbers from 0, end excluded. A removed word takes the white space
     after it along; the rest of the text stays as it is.
 
-    A null text stays null and has no words. Repeats inside one document stay. Rows with the same id,
-    such as repeated rows, do not cut each other, and a null id counts as the largest. Every row
+    A null text stays null and has no words. Repeats inside one document stay. Rows with the same
+    id, such as repeated rows, do not cut each other, and a null id counts as the largest. Every row
     stays, with its other columns; those named like the new ones are replaced.
     """
     result = F.col("row")
@@ -124,7 +124,7 @@ def _rows_with_cuts(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     identity = F.struct("seniority", "text_hash").alias("identity")
     spans = find_repeats(docs, search).select(identity, "starts", "ends")
     rows = wrap_rows(docs, identity=row_identity()).join(spans, "identity", "left")
-    cut = F.arrow_udf(_cut_spans, _CUT)("row.text", "starts", "ends")
+    cut = F.arrow_udf(_cut_spans, from_arrow_type(_CUT_TYPE))("row.text", "starts", "ends")
     return with_column_once(rows, "cut", cut).select("row", "cut")
 
 
@@ -208,10 +208,6 @@ class _Passages:
         self.text_bounds = np.searchsorted(self.texts, np.arange(len(texts) + 1))
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in arrays.chunk_slices(batch["text"]))
-
-
 def _emit_anchors(
     batches: Iterator[pa.RecordBatch], search: RepeatSearch
 ) -> Iterator[pa.RecordBatch]:
@@ -221,7 +217,7 @@ def _emit_anchors(
     first row keeps the anchor, for other tasks to meet; the others are scattered.
     """
     already_sent = np.zeros(0, np.int64)
-    for chunk in _chunks(batches):
+    for chunk in arrays.text_chunks(batches):
         passages = _Passages(chunk["text"], search)
         order = np.argsort(passages.anchors, kind="stable")
         order = order[arrays.run_starts(passages.anchors[order], passages.texts[order])]
@@ -242,14 +238,15 @@ def _emit_anchors(
 def _emit_passages(
     batches: Iterator[pa.RecordBatch], search: RepeatSearch
 ) -> Iterator[pa.RecordBatch]:
-    for chunk in _chunks(batches):
+    for chunk in arrays.text_chunks(batches):
         passages = _Passages(chunk["text"], search)
         owners = pc.list_parent_indices(chunk["passage_nos"]).to_numpy()
         listed = passages.text_bounds[owners] + chunk["passage_nos"].flatten().to_numpy()
         # Texts under one id share their list, so a number may lie beyond the end of a text.
         listed = listed[listed < passages.text_bounds[owners + 1]]
         chosen = np.flatnonzero(np.isin(passages.anchors, passages.anchors[listed]))
-        texts, firsts, sizes = passages.texts[chosen], passages.firsts[chosen], passages.sizes[chosen]
+        texts = passages.texts[chosen]
+        firsts, sizes = passages.firsts[chosen], passages.sizes[chosen]
         words = passages.words.cast(pa.string()).take(arrays.ranges(firsts, sizes))
         yield pa.record_batch(
             {

@@ -131,8 +131,8 @@ def judge_urls(
     """Add ``host``, ``path``, the listed ``rule``, the surest ``mined_rule`` and the ``verdict``.
 
     A listed rule decides if one fits. Otherwise a URL is blocked if a mined rule fits it. A null
-    URL, or one without ``://``, has an empty host and path and is allowed. Every row stays, with its
-    other columns; those named like the new ones are replaced. Nothing is shuffled.
+    URL, or one without ``://``, has an empty host and path and is allowed. Every row stays, with
+    its other columns; those named like the new ones are replaced. Nothing is shuffled.
     """
     token_sets = [rule.tokens for rule in mined]
     index = broadcast_with_code(pages.sparkSession, _InvertedIndex(token_sets))

@@ -22,7 +22,9 @@ def test_words_are_split_at_ascii_white_space_only(texts, skipped):
 @given(st.lists(st.integers(0, 8), max_size=60), st.integers(1, 9), st.integers(1, 9))
 def test_recut_batches_split_no_key_and_stay_near_their_size(keys, batch_rows, rows):
     table = pa.table({"key": pa.array(sorted(keys), pa.int64())})
-    recut = [b["key"].to_pylist() for b in arrays.whole_groups(table.to_batches(batch_rows), "key", rows)]
+    recut = [
+        b["key"].to_pylist() for b in arrays.whole_groups(table.to_batches(batch_rows), "key", rows)
+    ]
     assert [key for batch in recut for key in batch] == sorted(keys)
     assert all(before[-1] < after[0] for before, after in zip(recut, recut[1:]))
     assert all(batch.index(batch[-1]) < rows for batch in recut)

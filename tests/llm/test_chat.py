@@ -36,7 +36,9 @@ def digests(rows):
         turns.sort()
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in turns)
         loss = "".join(text for *_, role, text in turns if role == "assistant")
-        whole_hash, loss_hash = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss))
+        whole_hash, loss_hash = (
+            hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss)
+        )
         yield conv_id, len(turns), whole_hash, len(loss), loss_hash
 
 

@@ -84,7 +84,9 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark):
         "sequence_id bigint, offset bigint, length bigint, ids binary",
     )
     padded = assemble_sequences(pieces, 8, pad_id=7).orderBy("sequence_id").collect()
-    assert [np.frombuffer(row.ids, "<u4").tolist() for row in padded] == [[1] * 3 + [7] * 5, [1] * 4]
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in padded] == [
+        [1] * 3 + [7] * 5, [1] * 4
+    ]
 
 
 def test_an_empty_table_has_no_pieces(spark):

@@ -13,7 +13,9 @@ JUNK, EXACT_COPY, NEAR_COPY, QUOTING, QUOTE = range(1000, 1005)
 
 def write_tables(spark, folder, texts):
     rows = [(doc_id, text, "en", "site", len(text)) for doc_id, text in texts.items()]
-    labels = [(doc_id, int("$$$" not in text), 0) for doc_id, text in texts.items() if doc_id < JUNK]
+    labels = [
+        (doc_id, int("$$$" not in text), 0) for doc_id, text in texts.items() if doc_id < JUNK
+    ]
     spark.createDataFrame(rows, TABLES["documents"]).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, TABLES["labels"]).write.parquet(f"{folder}/labels.parquet")
     return str(folder)

@@ -25,7 +25,9 @@ def labelled(spark):
     # Every other text is made-up junk.
     rows = [(n, prose(rng, 40).replace(" ", " " if n % 2 else "$$$ ")) for n in range(100, 300)]
     labels = [(n, n % 2) for n in range(100, 200)] + [(None, 1), (0, None), (1, 1), (100, 0)]
-    docs = documents(spark, [*odd_rows(), *rows, rows[0]], "score", "features", "is_good", "quality")
+    docs = documents(
+        spark, [*odd_rows(), *rows, rows[0]], "score", "features", "is_good", "quality"
+    )
     return docs, spark.createDataFrame(labels, LABELS)
 
 
@@ -80,4 +82,6 @@ def test_without_examples_every_text_is_kept(spark, labelled):
     docs, labels = labelled
     model = fit_quality_model(documents(spark, []), labels)
     assert score_documents(documents(spark, []), model).collect() == []
-    assert {(row.score, row.predicted) for row in score_documents(docs, model).collect()} == {(0.5, 1)}
+    assert {(row.score, row.predicted) for row in score_documents(docs, model).collect()} == {
+        (0.5, 1)
+    }

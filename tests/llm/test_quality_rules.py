@@ -49,7 +49,9 @@ def test_a_large_bad_host_is_blocked_and_a_small_unlucky_one_is_not(spark):
         for host, (size, failures) in hosts.items()
         for n in range(size)
     ]
-    judged = apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    judged = apply_quality_rules(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")
+    )
     kept = Counter(row.host for row in judged.collect() if row.kept)
     assert kept == {host: size - bad for host, (size, bad) in hosts.items() if host != "farm"}
 
