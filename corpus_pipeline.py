@@ -10,7 +10,6 @@ import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickloom import filesystem
 from clickloom.llm import exact_dedup, quality_classifier, queries, simhash, substring_dedup
@@ -74,9 +73,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents``, and return the packed pieces.
 
-    Each stage writes a folder under ``output_dir``, by default a new one in ``spark.checkpoint.dir``.
-    Run again with the same ``output_dir``, it resumes after the last finished stage. An empty table
-    stays empty through all stages.
+    Each stage writes a folder under ``output_dir``, by default a new one in
+    ``spark.checkpoint.dir``. Run again with the same ``output_dir``, it resumes after the last
+    finished stage. An empty table stays empty through all stages.
     """
     output_dir = output_dir or new_folder(spark, "pipeline")
     docs = read_corpus_table(spark, sf_dir, "documents")
