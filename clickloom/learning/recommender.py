@@ -6,16 +6,18 @@ and viewing time there. Popularity breaks ties and ranks all the items that no l
 
 The ranking is exact although most items are never scored. A user who has seen n items finds at
 least k unseen ones among the first n + k entries of any ranked list, so no later entry of that list
-can be among their best k.
+can be among their best k. At first only the head of each list is scored. A list is followed further
+only if its next entry could still beat one of the user's best so far.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import MINUTE, seconds_between
+from clickloom.operators.joins import join_salted
 from clickloom.operators.ordering import with_recent_previous, with_row_no
 from clickloom.operators.sessions import GAP_S
-from clickloom.workspace import materialize
+from clickloom.workspace import materialize, temporary_folder
 
 _ITEM = ("category", "product")
 # Above every real score, so that it survives taking the maximum and marks the item for removal.
@@ -27,39 +29,65 @@ def recommend_items(clicks: DataFrame, count: int = 10, gap_s: int = GAP_S) -> D
 
     ``clicks`` must have a user, a category, a product and a time.
     """
-    steps = materialize(_user_steps(clicks, gap_s))
-    # Items are numbered by popularity, so a smaller number also wins every tie.
-    popularity = steps.groupBy("name").agg(F.count_distinct("user_id").alias("users"))
-    items = with_row_no(popularity, [F.desc("users"), "name"]).drop("users").toDF("name", "item")
-    steps = steps.join(items, "name").join(items.toDF("origin", "other"), "origin", "left")
-    seen, links = materialize(_interests(steps)), materialize(_ranked_links(steps))
-
+    with temporary_folder(clicks.sparkSession) as folder:
+        steps = materialize(_user_steps(clicks, gap_s), f"{folder}/steps")
+        # Items are numbered by popularity, so a smaller number also wins every tie.
+        popularity = steps.groupBy("name").agg(F.count_distinct("user_id").alias("users"))
+        items = with_row_no(popularity, [F.desc("users"), "name"]).drop("users")
+        for name, number in (("name", "item"), ("origin", "other")):
+            steps = join_salted(steps, items.toDF(name, number), [name], F.col("user_id"), "left")
+            steps = materialize(steps.drop(name), f"{folder}/{number}")
+        seen = materialize(_interests(steps), f"{folder}/seen")
+        links = materialize(_ranked_links(steps), f"{folder}/links")
+        best = materialize(_best_unseen(seen, links, items.count(), count, folder))
+    named = join_salted(best, items.toDF("name", "item"), ["item"], F.col("user_id"))
+    return named.select("user_id", "item_rank", "name.*")
+
+
+def _best_unseen(
+    seen: DataFrame, links: DataFrame, items: int, count: int, folder: str
+) -> DataFrame:
+    depth, score = 2 * count, F.col("interest") * F.col("moves")
+    in_head = F.col("place") <= depth
+    heads = links.groupBy("item").agg(
+        F.collect_list(F.when(in_head, F.struct("other", "moves"))).alias("head"),
+        F.max(F.when(~in_head, F.col("moves"))).alias("next_moves"),
+        F.count("*").alias("links"),
+    )
+    lists = join_salted(seen, heads, ["item"], F.col("user_id"))
     users = seen.groupBy("user_id").agg((F.count("*") + count).alias("reach"))
-    linked = (
-        seen.join(users, "user_id")
-        .join(links.groupBy("item").agg(F.count("*").alias("links")), "item")
-        .withColumn("place", _places_within_reach(F.col("links")))
+    popular = users.select("user_id", _places_within_reach(1, F.lit(items)), F.lit(0.0))
+    in_heads = lists.select("user_id", "interest", F.inline("head")).select(
+        "user_id", "other", score
+    )
+    leading = materialize(_top_scores(seen, in_heads.union(popular), count), f"{folder}/leading")
+    bars = leading.groupBy("user_id").agg(F.min("score").alias("bar")).join(users, "user_id")
+    in_tails = (
+        lists.join(bars.where(F.col("reach") > depth), "user_id")
+        .where(F.col("interest") * F.col("next_moves") >= F.col("bar"))
+        .withColumn("place", _places_within_reach(depth + 1, F.col("links")))
         .join(links, ["item", "place"])
-        .select("user_id", "other", F.col("interest") * F.col("moves"))
+        .select("user_id", "other", score)
     )
-    popular = users.select("user_id", _places_within_reach(F.lit(items.count())), F.lit(0.0))
+    return _top_scores(seen, leading.drop("item_rank").union(in_tails), count)
+
+
+def _top_scores(seen: DataFrame, scored: DataFrame, count: int) -> DataFrame:
+    """The best ``count`` of each user's (item, score) rows, without the items that they saw."""
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "item")
     return (
         seen.select("user_id", "item", F.lit(_SEEN).alias("score"))
-        .union(linked)
-        .union(popular)
+        .union(scored)
         .groupBy("user_id", "item")
         .agg(F.max("score").alias("score"))
         .where(F.col("score") < _SEEN)
         .withColumn("item_rank", F.row_number().over(best_first))
         .where(F.col("item_rank") <= count)
-        .join(items, "item")
-        .select("user_id", "item_rank", "name.*")
     )
 
 
-def _places_within_reach(length: Column) -> Column:
-    return F.explode(F.sequence(F.lit(1), F.least("reach", length)))
+def _places_within_reach(first: int, length: Column) -> Column:
+    return F.explode(F.sequence(F.lit(first), F.least("reach", length)))
 
 
 def _user_steps(clicks: DataFrame, gap_s: int) -> DataFrame:
