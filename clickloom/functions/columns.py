@@ -59,4 +59,5 @@ def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
     """Each row ``times`` times, numbered from 0 in ``name``. Two levels keep the arrays short."""
     chunks = F.sequence(F.lit(0), times - 1, F.lit(_LONGEST_ARRAY))
     in_chunk = F.sequence(name, F.least(F.col(name) + _LONGEST_ARRAY - 1, times - 1))
-    return rows.withColumn(name, F.explode_outer(chunks)).withColumn(name, F.explode_outer(in_chunk))
+    chunked = rows.withColumn(name, F.explode_outer(chunks))
+    return chunked.withColumn(name, F.explode_outer(in_chunk))

@@ -43,7 +43,7 @@ def store_alerts(alerts: DataFrame, table: KeyedTable, quarantine: str) -> None:
 
 
 def expire_alerts(table: KeyedTable, now: int, retention_s: int = RETENTION_S) -> list[str]:
-    """Rewrite the table as one folder, without old versions and alerts before ``now - retention_s``.
+    """Rewrite the table as one folder, without old versions and expired alerts.
 
     The new content takes over in one step, so a stop leaves the old table whole. The folders that
     ``table`` has written in this run are then removed. Those of earlier runs are never deleted by

@@ -44,7 +44,8 @@ def backfill_alerts(events: DataFrame, table: KeyedTable, rules: BotRules = DEFA
     # Each covered day, as the end of its first minute.
     days = timed_events(events, DAY).select((F.col("window_start") + MINUTE).alias("ts")).distinct()
     with temporary_folder(table.spark) as scratch:
-        alerts, days = materialize(alerts, f"{scratch}/alerts"), materialize(days, f"{scratch}/days")
+        alerts = materialize(alerts, f"{scratch}/alerts")
+        days = materialize(days, f"{scratch}/days")
         withdrawn = (
             table.read(near=days)
             .withColumn("day", floor_to(F.col("ts") - MINUTE, DAY) + MINUTE)

@@ -31,8 +31,8 @@ def publish_events(
     """Send one keyless message for each event not sent before, and return how many ever were.
 
     In a topic folder the messages are dealt to the partitions in turn, so offsets have no gaps, and
-    the folder itself tells what has been sent. A connector needs a ``ledger`` folder for that. It is
-    written after sending, so a crash in between sends that run's messages again.
+    the folder itself tells what has been sent. A connector needs a ``ledger`` folder for that. It
+    is written after sending, so a crash in between sends that run's messages again.
 
     Events that lack a field, or whose time cannot be in seconds, go to ``unsent`` with the reason.
     """
@@ -44,7 +44,8 @@ def publish_events(
     checked = reject_where(checked, ~F.col("unix_time").between(0, MILLISECONDS_FROM - 1), BAD_TIME)
     append_missing(checked.where(F.col("reason").isNotNull()), unsent, ["event_id"])
 
-    recorded, of_topic = read_folder(events.sparkSession, record, PUBLISHED), F.col("topic") == topic
+    recorded = read_folder(events.sparkSession, record, PUBLISHED)
+    of_topic = F.col("topic") == topic
     held, sent = recorded.agg(F.count("*"), F.count_if(of_topic)).first()
     new = accepted(checked).join(recorded.where(of_topic), "event_id", "left_anti")
     turn = F.col("row_no") - 1 + sent

@@ -80,13 +80,16 @@ def _telling_actions(actions: DataFrame, group: Sequence[str], max_steps: int) -
 def _keep_telling(batches: Iterator[pa.RecordBatch], max_steps: int) -> Iterator[pa.RecordBatch]:
     """Walk the sorted actions, knowing for each kind the shortest new pattern that it would end.
 
-    That is one step for a kind not seen yet. Otherwise it is one more than the shortest pattern that
-    has been new since the kind's last occurrence, so memory does not grow with a group's length.
+    That is one step for a kind not seen yet. Otherwise it is one more than the shortest pattern
+    that has been new since the kind's last occurrence, so memory does not grow with a group's
+    length.
     """
     shortest, at_moment, current = {}, {}, None
     for batch in batches:
         is_telling = []
-        columns = (batch[name].to_numpy(False).tolist() for name in ("place", "moment", "event_type"))
+        columns = (
+            batch[name].to_numpy(False).tolist() for name in ("place", "moment", "event_type")
+        )
         for place, moment, action in zip(*columns, strict=True):
             if place == 1:
                 shortest, at_moment = {}, {}

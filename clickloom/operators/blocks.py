@@ -9,6 +9,7 @@ from clickloom.functions.times import DAY, MINUTE
 from clickloom.operators.activity import count_by_second, minute_alerts, timed_events
 from clickloom.operators.anchored import anchor_moments
 from clickloom.operators.joins import daily_timeline, join_as_of
+from clickloom.workspace import materialize
 
 BLOCK_S = 600
 
@@ -39,7 +40,7 @@ def measure_block_impact(
     events: DataFrame, verdicts: DataFrame, rules: BotRules = DEFAULT_RULES, block_s: int = BLOCK_S
 ) -> DataFrame:
     """Per UTC day and verdict (null if there is none), the addresses and calls that blocks hit."""
-    blocks = open_blocks(alert_times(minute_alerts(events, rules)), block_s)
+    blocks = materialize(open_blocks(alert_times(minute_alerts(events, rules)), block_s))
     timeline = daily_timeline(blocks, "ip", "blocked_from", "blocked_until", block_s - 1)
     return (
         join_as_of(count_by_second(timed_events(events)), timeline, "ip", "unix_time", "block")

@@ -1,4 +1,4 @@
-"""Union-find over arrays, with which a task reduces the links that it finds to a spanning forest."""
+"""Union-find over arrays, with which a task reduces its links to a spanning forest."""
 
 import numpy as np
 

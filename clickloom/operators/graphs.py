@@ -35,13 +35,16 @@ def pagerank(
     )
     size = max(numbered.count(), 1)
     share = (damping * F.col("weight") / F.col("source.leaving")).alias("share")
-    flows = _look_up_ends(edges, numbered).select("source.id", F.col("target.id").alias("to"), share)
+    flows = _look_up_ends(edges, numbered).select(
+        "source.id", F.col("target.id").alias("to"), share
+    )
     inflow, score = numbered.select("id", F.lit(0.0).alias("inflow")), F.lit(1 / size)
     with temporary_folder(nodes.sparkSession) as folder:
         flows = materialize(flows, f"{folder}/flows")
         for step in range(iterations):
-            passed = flows.join(inflow, "id", "left").groupBy("to").agg(F.sum(F.col("share") * score))
-            inflow = materialize(passed.toDF("id", "inflow"), f"{folder}/{step}")
+            passed = flows.join(inflow, "id", "left").select("to", F.col("share") * score)
+            totals = passed.toDF("id", "passed").groupBy("id").sum("passed")
+            inflow = materialize(totals.toDF("id", "inflow"), f"{folder}/{step}")
             along_edges = inflow.agg(F.sum("inflow")).first()[0] or 0.0
             score = F.coalesce("inflow", F.lit(0.0)) + (1 - along_edges) / size
         return materialize(numbered.join(inflow, "id", "left").select("node", score.alias("score")))

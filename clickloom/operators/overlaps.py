@@ -65,9 +65,9 @@ def summarize_links(
     """What degrees and components need to know of the members that share ``at_least`` groups.
 
     ``memberships`` is as for :func:`count_overlaps`, with each member's integer ``weight``. Over a
-    ``member``'s rows, ``partners`` adds up to the weight of all that are linked to it. The rows with
-    an ``other`` are edges that connect the members as the links do. A tile emits at most two rows
-    for each of its members, however many of them are linked.
+    ``member``'s rows, ``partners`` adds up to the weight of all that are linked to it. The rows
+    with an ``other`` are edges that connect the members as the links do. A tile emits at most two
+    rows for each of its members, however many of them are linked.
     """
     pairs, tiles = _pairs_and_tiles(memberships, group, at_least, small_group, tile_pairs, "weight")
     links = pairs.select("scope", "member", "other", F.col("weight").alias("partners"))

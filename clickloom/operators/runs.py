@@ -24,7 +24,7 @@ def cut_product_runs(clicks: DataFrame, stretch_s: int = HOUR) -> DataFrame:
     """One row per run, numbered from 0 per user and category; clicks without a time are ignored.
 
     A run ends when the next starts. The last one ends at its last click, or has no end if that is
-    its only click.
+    its only click. ``ends_blank`` tells whether its last click has no product.
     """
     # One shuffle of the pieces serves both the hourly summaries and the join with them.
     pieces = _hourly_pieces(clicks, stretch_s).repartition(*_KEY_HOUR)
@@ -38,6 +38,7 @@ def cut_product_runs(clicks: DataFrame, stretch_s: int = HOUR) -> DataFrame:
         end.alias("run_end"),
         seconds_between("run_start", end).alias("duration_s"),
         "event_count",
+        (F.col("blanks") > 0).alias("ends_blank"),
     )
 
 
@@ -58,9 +59,9 @@ def shortest_viewed_products(
 
     The missing product takes part, and is credited with every run that holds such a click.
     """
-    own = F.struct("product", "duration_s")
+    own = F.when(F.col("product").isNotNull(), F.struct("product", "duration_s"))
     missing = F.struct(F.lit(None).alias("product"), F.col("blank_s").alias("duration_s"))
-    credits = F.array(F.when(F.col("product").isNotNull(), own), F.when(F.col("blanks") > 0, missing))
+    credits = F.array(own, F.when(F.col("blanks") > 0, missing))
     totals = (
         _run_times(clicks, stretch_s)
         .select("category", F.inline_outer(F.array_compact(credits)))

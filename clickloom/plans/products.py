@@ -11,7 +11,7 @@ from clickloom.sources.tables import read_table
 
 def product_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's unbroken stays on one product, and how long they lasted."""
-    return runs.cut_product_runs(_clicks(spark, data_dir))
+    return runs.cut_product_runs(_clicks(spark, data_dir)).drop("ends_blank")
 
 
 def product_rank_shortest(spark: SparkSession, data_dir: str) -> DataFrame:

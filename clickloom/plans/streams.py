@@ -33,7 +33,9 @@ from clickloom.workspace import new_folder
 def event_time_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the activity topic through the bot rules, by minutes of the events' own time."""
     folders = _alert_folders(spark)
-    replay(_topic_by_event_time(spark, data_dir), partial(alerts.start_event_time_alerts, **folders))
+    replay(
+        _topic_by_event_time(spark, data_dir), partial(alerts.start_event_time_alerts, **folders)
+    )
     return read_folder(spark, folders["alerts"], alerts.TIMED_ALERTS)
 
 
@@ -185,7 +187,9 @@ def _timed_events(spark: SparkSession, data_dir: str) -> FarTimes:
 
 
 def _by_event_time(events: DataFrame) -> DataFrame:
-    return events.select("*", delivery_by_own_time(events, "unix_time", F.unix_seconds("arrived_at")))
+    return events.select(
+        "*", delivery_by_own_time(events, "unix_time", F.unix_seconds("arrived_at"))
+    )
 
 
 def _topic_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def stream_defaults(spark: SparkSession) -> dict[str, str]:
-    """What a stream starts with unless the session says otherwise: state on disk, a store a core."""
+    """A stream's settings where the session has none: state on disk, a store a core."""
     defaults = {**_STATE_ON_DISK, _SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -16,7 +16,7 @@ def ship_with_tasks(module_name: str) -> None:
 
 
 def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast an object of a shipped class. A plain broadcast would send only the class's name."""
+    """Broadcast an object of a shipped class. A plain broadcast sends only the class's name."""
     return spark.sparkContext.broadcast(_WithCode(value))
 
 

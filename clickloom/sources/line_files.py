@@ -32,7 +32,9 @@ def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``line_text`` of all lines but each file's first, in one pass and without a shuffle."""
     text = spark.read.text(path, **_TEXT_OPTIONS)
     opening = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path"))
-    lines = text.select(F.coalesce(opening, F.lit(0)).alias("opening"), text.value.alias("line_text"))
+    lines = text.select(
+        F.coalesce(opening, F.lit(0)).alias("opening"), text.value.alias("line_text")
+    )
     data = lines.mapInArrow(_skip_headers, "line_text string")
     return data.select(_without_break().alias("line_text"))
 

@@ -32,8 +32,9 @@ def start_blocklist(
 ) -> list[StreamingQuery]:
     """Block an address for ``block_s`` from the end of an alerting minute.
 
-    The alerting addresses' blocks that may still be open are read back from their days of the table.
-    Each stands for the alerts that it has had so far, and is cut anew with the delivery's alerts.
+    The alerting addresses' blocks that may still be open are read back from their days of the
+    table. Each stands for the alerts that it has had so far, and is cut anew with the delivery's
+    alerts.
     """
 
     def update(alerts: DataFrame, batch_id: int) -> None:

@@ -1,8 +1,8 @@
 """The first stage of a job that rejects rows: it reads and checks each row of the source once.
 
 A streaming query has one output, and a second query on the source would fetch and parse everything
-again. So the intake writes rejected rows to the quarantine and hands the others on as typed Parquet,
-which the job's stateful stage follows.
+again. So the intake writes rejected rows to the quarantine and hands the others on as typed
+Parquet, which the job's stateful stage follows.
 """
 
 from collections.abc import Callable, Sequence
@@ -24,7 +24,9 @@ INTAKE_METRICS = "intake"
 _BATCHES_KEPT = 3
 
 
-def set_aside(rows: DataFrame, run: StreamRun, quarantine: Destination | None, batch_id: int) -> None:
+def set_aside(
+    rows: DataFrame, run: StreamRun, quarantine: Destination | None, batch_id: int
+) -> None:
     """Append a batch's rejected rows to ``quarantine``, by default one in the progress folder."""
     if isinstance(quarantine, Connector):
         quarantine.append(rows)

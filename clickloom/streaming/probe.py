@@ -4,8 +4,8 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from clickloom.jobs.publish import publish_events
 from clickloom.operators.messages import accepted, dead_letters, decode_events, require_fields
@@ -41,15 +41,14 @@ def run_probe(
     received = read_folder(events.sparkSession, f"{output}/received", RECEIVED)
     read = received.count()
     level = logging.INFO if read == sent else logging.ERROR
-    logger.log(level, "topic %s: %d sent, %d read, a difference of %d", topic, sent, read, read - sent)
+    logger.log(level, "topic %s: %d sent, %d read", topic, sent, read)
     return received
 
 
 def _start_reader(messages: DataFrame, run: StreamRun, output: str) -> StreamingQuery:
     def receive(batch: DataFrame, batch_id: int) -> None:
         valid = accepted(batch).withColumnRenamed("unix_time", "time_ms")
-        columns = [column.split()[0] for column in RECEIVED.split(", ")]
-        append_batch(valid.select(*columns), f"{output}/received", batch_id)
+        append_batch(valid.to(StructType.fromDDL(RECEIVED)), f"{output}/received", batch_id)
         set_aside(dead_letters(batch), run, f"{output}/rejected", batch_id)
         logger.info("batch %d: %d valid messages", batch_id, valid.count())
 

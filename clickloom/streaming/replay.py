@@ -58,7 +58,8 @@ class Deliveries:
 def in_arrival_order(rows: DataFrame, period_s: int = DAY) -> DataFrame:
     """Add ``delivery``: one for each ``period_s`` of ``arrived_at``.
 
-    A delivery's windows stay in the state until the next one, so shorten the period as traffic grows.
+    A delivery's windows stay in the state until the next one, so shorten the period as traffic
+    grows.
     """
     return rows.withColumn("delivery", period_start("arrived_at", period_s))
 
@@ -68,10 +69,11 @@ def delivery_by_own_time(
 ) -> Column:
     """A delivery for each ``period_s`` of the rows' own ``seconds``, so that none of them is late.
 
-    Times outside the span of ``received_s`` join the first or the last delivery, and null the first.
-    Stray times therefore add no deliveries.
+    Times outside the span of ``received_s`` join the first or the last delivery, and null the
+    first. Stray times therefore add no deliveries.
     """
-    first, last = (F.lit(bound or 0) for bound in rows.agg(F.min(received_s), F.max(received_s)).first())
+    span = rows.agg(F.min(received_s), F.max(received_s)).first()
+    first, last = (F.lit(bound or 0) for bound in span)
     return floor_to(F.least(F.greatest(seconds, first), last), period_s).alias("delivery")
 
 

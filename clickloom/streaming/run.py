@@ -49,8 +49,8 @@ class StreamRun:
     def append(self, rows: DataFrame, name: str, destination: Destination) -> StreamingQuery:
         """Append a stream to a Parquet folder, exactly once, or to a connector.
 
-        Spark's own file sink would skip a repeated batch unread, and so hold the watermark back. Its
-        log of all files ever written would also slow the job as it ages.
+        Spark's own file sink would skip a repeated batch unread, and so hold the watermark back.
+        Its log of all files ever written would also slow the job as it ages.
         """
 
         def write(batch: DataFrame, batch_id: int) -> None:
@@ -75,7 +75,9 @@ class StreamRun:
                 if batch.count():
                     handle(batch, batch_id)
 
-        return self._start(rows, name, rows.writeStream.foreachBatch(handle_held if hold else handle))
+        return self._start(
+            rows, name, rows.writeStream.foreachBatch(handle_held if hold else handle)
+        )
 
     def end_signal(self, spark: SparkSession) -> DataFrame:
         """A stream that stays empty until :meth:`signal_end` is called."""
@@ -93,7 +95,9 @@ class StreamRun:
             writer.trigger(processingTime=f"{self.interval_s} seconds")
         progress = f"{self.progress}/{name}"
         with sql_settings(rows.sparkSession, stream_defaults(rows.sparkSession)):
-            return writer.start(outputMode="append", queryName=progress, checkpointLocation=progress)
+            return writer.start(
+                outputMode="append", queryName=progress, checkpointLocation=progress
+            )
 
 
 def stage_of(query: StreamingQuery) -> str:

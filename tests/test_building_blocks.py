@@ -151,7 +151,9 @@ def test_five_thousand_near_twins_form_a_ring_without_being_paired(spark):
     hits = spark.range(5000).select(
         F.format_string("bot %04d", "id").alias("ip"), F.explode(targets).alias("category_id")
     )
-    clicks = hits.withColumns({"event_type": F.lit("click"), "unix_time": F.explode(F.lit([0] * 4))})
+    clicks = hits.withColumns(
+        {"event_type": F.lit("click"), "unix_time": F.explode(F.lit([0] * 4))}
+    )
     rings = find_click_rings(clicks).groupBy("ring", "ring_size", "links").count()
     assert rows_of(rings) == [("bot 0000", 5000, 4999, 5000)]
 

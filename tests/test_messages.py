@@ -47,6 +47,9 @@ def payloads() -> list[bytes | None]:
         for value in [*VALUES, '"ip"', '"type"', '", "', '": "', '"\t"', '"茶"', "9" * 18]:
             made.append(layout % (*usual[:place], value, *usual[place + 1 :]))
     made += [layout % tuple(usual) + ending for ending in [*ENDINGS, "\n", "\nx"]]
+    spacings = ["", "\t\r\n ", "\x0c", "\u00a0"]
+    made += [(f" {layout} , " % tuple(usual)).replace(" ", space) for space in spacings]
+    made.append((layout % tuple(usual)).replace(":", " :").replace(",", "\n,"))
     made.append((layout % ("5", "0", '"\xff"', '"view"')).encode("latin-1"))
     return [as_bytes(payload) for payload in made]
 

@@ -62,7 +62,7 @@ def test_arrival_time_alerts_carry_milliseconds_and_unique_ids(spark, awkward_di
 
 @pytest.fixture(scope="module")
 def far_times_dir(awkward_dir, tmp_path_factory) -> str:
-    """Some addresses' clocks count microseconds, or lie across the edge of what a clock can tell."""
+    """Some addresses' clocks count microseconds, or lie just where times count as far."""
     folder = tmp_path_factory.mktemp("far-times")
     sql = """
         SELECT * REPLACE (CASE ip

@@ -139,3 +139,11 @@ def test_product_runs_equal_a_sequential_scan(spark):
     rows = [("c", product, user, at(s), None) for user in clicks for s, product in clicks[user]]
     runs = cut_product_runs(table(spark, rows, schemas.CLICKS))
     assert rows_of(runs.drop("category", "duration_s")) == in_order(expected)
+
+    totals = Counter()
+    for _, _, product, start, end, _, ends_blank in expected:
+        for credited in {product, None} if ends_blank else {product}:
+            totals[credited] += ((end or start) - start).total_seconds()
+    for stretch_s in (900, 3600, 20_000):
+        ranking = shortest_viewed_products(table(spark, rows, schemas.CLICKS), stretch_s=stretch_s)
+        assert dict(rows_of(ranking, "product", "total_s")) == totals

@@ -46,7 +46,9 @@ def test_the_latest_write_of_a_key_wins_across_merges(spark, keyed):
 
 def test_a_repeated_batch_is_not_added_twice_and_an_old_one_is_refused(spark, tmp_path):
     counters = CounterTable(spark, str(tmp_path), f"{SCHEMA}, peak_value bigint", ["key"])
-    increments = table(spark, [("a", 5), (None, 1)], SCHEMA).withColumn("peak_value", F.col("value"))
+    increments = table(spark, [("a", 5), (None, 1)], SCHEMA).withColumn(
+        "peak_value", F.col("value")
+    )
     for version in (0, 1, 1):
         counters.upsert(increments, version)
     assert rows_of(counters.read()) == [(None, 2, 1), ("a", 10, 5)]

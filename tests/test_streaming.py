@@ -118,8 +118,11 @@ def test_a_future_time_is_quarantined_and_late_events_are_dropped(spark, feed, o
 
 def test_a_trigger_limit_defers_files_and_shows_as_backlog(spark, output, tmp_path):
     for _ in range(3):
-        events(spark, [("view", "a", 0, 1)] * 2).coalesce(1).write.parquet(f"{tmp_path}/in", "append")
-    run, health = StreamRun(f"{tmp_path}/progress", trigger_bytes=1), HealthLog(spark, f"{output}-h")
+        events(spark, [("view", "a", 0, 1)] * 2).coalesce(1).write.parquet(
+            f"{tmp_path}/in", "append"
+        )
+    run = StreamRun(f"{tmp_path}/progress", trigger_bytes=1)
+    health = HealthLog(spark, f"{output}-h")
     source = run.follow(spark, f"{tmp_path}/in", schemas.ACTIVITY_EVENTS)
     with sql_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
         wait_for(queries := start_window_counts(source, run, output))
@@ -137,7 +140,9 @@ def test_a_running_intake_keeps_only_its_last_few_batches(spark, output, tmp_pat
         queries = start_window_counts(source, run, output)
     try:
         for _ in range(7):
-            events(spark, [("view", "a", 0, 1)]).coalesce(1).write.parquet(f"{tmp_path}/in", "append")
+            events(spark, [("view", "a", 0, 1)]).coalesce(1).write.parquet(
+                f"{tmp_path}/in", "append"
+            )
             queries[0].processAllAvailable()
         queries[1].processAllAvailable()
         run.signal_end(spark)
@@ -187,7 +192,9 @@ def test_a_late_click_is_quarantined_instead_of_inflating_viewing_time(spark, fe
     job = partial(start_product_dwell, ranking=ranking, quarantine=f"{output}-late")
     feed(clicks_of_one_user(spark, 0, 1000, 10), [0, 0, 1], job)
     assert rows_of(ranking.read(), "total_s") == [(1000,)]
-    assert rows_of(spark.read.parquet(f"{output}-late"), "event_time", "reason") == [(at(10), "late")]
+    assert rows_of(spark.read.parquet(f"{output}-late"), "event_time", "reason") == [
+        (at(10), "late")
+    ]
 
 
 def test_a_crash_after_every_write_loses_and_repeats_nothing(spark, feed, output, tmp_path):
