@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.operators.joins import join_salted
 from clickloom.workspace import materialize, temporary_folder
 
 _ITERATIONS_PER_PLAN = 5
@@ -50,21 +51,22 @@ def pagerank(
         return materialize(numbered.join(inflow, "id", "left").select("node", score.alias("score")))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, folder: str | None = None) -> DataFrame:
     """``node`` and ``component``, the smallest node it can reach, for each end of an edge.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), so a chain of n nodes takes about log n steps rather than n.
+    The result is stored, in ``folder`` if given.
     """
     ends = ("source", "target")
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    with temporary_folder(edges.sparkSession) as folder:
-        links, step = materialize(links, f"{folder}/edges"), 0
+    with temporary_folder(edges.sparkSession) as scratch:
+        links, step = materialize(links, f"{scratch}/edges"), 0
         while not _all_stars(links):
             step += 1
-            links = materialize(_small_star(_large_star(links)), f"{folder}/{step}")
+            links = materialize(_small_star(_large_star(links)), f"{scratch}/{step}")
         members = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
-        return materialize(members.withColumnRenamed("low", "component").distinct())
+        return materialize(members.withColumnRenamed("low", "component").distinct(), folder)
 
 
 def _number_nodes(nodes: DataFrame) -> DataFrame:
@@ -95,10 +97,9 @@ def _iterate(start: DataFrame, flows: DataFrame, iterations: int) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach the larger neighbours of each node to the smallest node in its neighbourhood."""
-    lowest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-    return links.join(lowest.withColumnRenamed("node", "low"), "low", "left").select(
-        "high", F.coalesce("lowest", "low").alias("low")
-    )
+    lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
+    joined = join_salted(links, lowest, ["low"], F.col("high"), "left")
+    return joined.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
