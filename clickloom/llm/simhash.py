@@ -1,12 +1,14 @@
 """Near-duplicate detection by SimHash fingerprints and Golay-code fuzzy hashing.
 
 Only distinct fingerprints are searched. Those that share a fuzzy key meet in a bucket, where their
-bit distance is verified. A crowded bucket is compared in tiles over many tasks, and tasks emit
-spanning forests instead of pairs, so no link is lost and no group is listed pair by pair.
+bit distance is verified. The members of a crowded bucket meet under finer keys instead, whose
+buckets have a fixed largest size. Tasks emit spanning forests rather than pairs. So no link is
+lost, and the work grows in proportion to the input however many near copies it holds.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,16 @@ from clickloom.operators.joins import join_salted
 from clickloom.settings import shuffle_partitions
 from clickloom.workspace import temporary_folder
 
+CROWD = 4096
+
+# Each mask blanks three of the sixteen hexadecimal digits, and one of them hides any three
+# differing bits. At most 16 ** 3 distinct fingerprints are equal under a mask.
+_FINE_MASKS = np.array(
+    [sum(15 << 4 * digit for digit in blank) for blank in combinations(range(16), 3)], np.uint64
+)
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
+_FINGERPRINTS_AT_ONCE = 1 << 10
 _ROWS_AT_ONCE = 1 << 17
 
 
@@ -40,7 +50,7 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
 
 def find_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, tile_rows: int = 1024
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, crowd: int = CROWD
 ) -> DataFrame:
     """Per row: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id it can reach.
 
@@ -49,20 +59,22 @@ def find_near_duplicates(
     row, also a repeated one. A row with a null id joins and bridges components, whose id is null
     only if no member has one. An empty table gives an empty result; other columns are ignored.
     """
-    prints = _store_fingerprints(docs, shingle_words)
-    leaders = _leaders(prints, max_distance, tile_rows)
+    prints = store(_fingerprinted(docs, shingle_words))
+    leaders = _leaders(prints, max_distance, crowd)
     members = join_salted(prints, leaders, ["fingerprint"], F.col("identity"))
     return members.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, tile_rows: int = 1024
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, crowd: int = CROWD
 ) -> DataFrame:
     """The row with the smallest id of each component, unchanged and with all its columns.
 
     Of rows that tie, as repeated rows do, exactly one stays.
     """
-    leaders = _leaders(_store_fingerprints(docs, shingle_words), max_distance, tile_rows)
+    with temporary_folder(docs.sparkSession) as folder:
+        prints = store(_fingerprinted(docs, shingle_words), f"{folder}/fingerprints")
+        leaders = _leaders(prints, max_distance, crowd)
     twins = Window.partitionBy("identity").orderBy("identity")
     return (
         wrap_rows(docs, identity=row_identity())
@@ -74,47 +86,40 @@ def drop_near_duplicates(
 
 
 def link_fingerprints(
-    fingerprints: DataFrame, max_distance: int = 3, tile_rows: int = 1024
+    fingerprints: DataFrame, max_distance: int = 3, crowd: int = CROWD, folder: str | None = None
 ) -> DataFrame:
-    """Edges ``source``, ``target`` that connect the distinct fingerprints as their links do."""
+    """Edges ``source``, ``target`` that connect the distinct fingerprints as their links do.
+
+    A bucket of over ``crowd`` fingerprints is crowded. The edges are stored, in ``folder`` if
+    given.
+    """
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {golay.MAX_DISTANCE}")
-    keyed = fingerprints.select("fingerprint").mapInArrow(_keyed, "key bigint, fingerprint bigint")
-    crowded = store(
-        keyed.groupBy("key")
-        .agg(F.ceil(F.count("*") / tile_rows).alias("blocks"))
-        .where(F.col("blocks") > 1)
-    )
-    block = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
-    tiles = F.transform(
-        F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1),
-        lambda other: F.xxhash64("key", F.least(block, other), F.greatest(block, other)),
-    )
-    buckets = F.when(F.col("blocks").isNull(), F.array("key")).otherwise(tiles)
-    return (
-        keyed.join(crowded, "key", "left")
-        .select(F.explode(buckets).alias("bucket"), "fingerprint")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_verify, max_distance=max_distance), "source bigint, target bigint")
-    )
-
-
-def _store_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    keyed = _with_keys(fingerprints, golay.fuzzy_keys)
+    with temporary_folder(fingerprints.sparkSession) as scratch:
+        crowded = keyed.groupBy("key").count().where(F.col("count") > crowd)
+        crowded = store(crowded, f"{scratch}/crowded")
+        if not crowded.isEmpty():
+            members = keyed.join(crowded, "key", "left_semi").select("fingerprint").distinct()
+            keyed = keyed.join(crowded, "key", "left_anti").union(_with_keys(members, _fine_keys))
+        verify = partial(_verify, max_distance=max_distance)
+        buckets = keyed.repartition("key").sortWithinPartitions("key")
+        return store(buckets.mapInArrow(verify, "source bigint, target bigint").distinct(), folder)
+
+
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     computed = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
-    return store(docs.select("doc_id", row_identity().alias("identity"), computed))
+    return docs.select("doc_id", row_identity().alias("identity"), computed)
 
 
-def _leaders(prints: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
+def _leaders(prints: DataFrame, max_distance: int, crowd: int) -> DataFrame:
     """For each distinct ``fingerprint``, the ``leader``: the first row of its component."""
     spark = prints.sparkSession
     first = F.min(F.struct("identity", "doc_id")).alias("first")
     with temporary_folder(spark) as folder:
         distinct = store(prints.groupBy("fingerprint").agg(first), f"{folder}/distinct")
-        # Each row becomes some fifty, so the stored size would give far too few tasks.
-        spread = distinct.repartition(shuffle_partitions(spark), "fingerprint")
-        links = link_fingerprints(spread, max_distance, tile_rows).distinct()
-        components = connected_components(store(links, f"{folder}/links"))
+        links = link_fingerprints(distinct, max_distance, crowd, f"{folder}/links")
+        components = connected_components(links, f"{folder}/components")
         linked = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
         linked = store(linked, f"{folder}/linked")
         leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
@@ -145,17 +150,33 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     return pa.array(majority.view("<i8"))
 
 
-def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        fingerprints = batch["fingerprint"].to_numpy()
-        rows, keys = golay.fuzzy_keys(fingerprints)
-        yield pa.record_batch({"key": keys, "fingerprint": fingerprints[rows]})
+def _with_keys(
+    fingerprints: DataFrame, make_keys: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+) -> DataFrame:
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for done in range(0, len(batch), _FINGERPRINTS_AT_ONCE):
+                prints = batch["fingerprint"][done : done + _FINGERPRINTS_AT_ONCE].to_numpy()
+                rows, keys = make_keys(prints)
+                yield pa.record_batch({"key": keys, "fingerprint": prints[rows]})
+
+    # Each row becomes dozens, so the size of the input would give far too few tasks.
+    tasks = shuffle_partitions(fingerprints.sparkSession)
+    spread = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
+    return spread.mapInArrow(expand, "key bigint, fingerprint bigint")
+
+
+def _fine_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers and keys, as ``golay.fuzzy_keys`` gives them."""
+    masked = fingerprints.view(np.uint64)[:, None] | _FINE_MASKS
+    keys = masked + arrays.hash_ngrams(_FINE_MASKS, 1)
+    return np.arange(len(fingerprints)).repeat(len(_FINE_MASKS)), keys.view(np.int64).ravel()
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     """Join each row of the sorted buckets with the row ``gap`` places on, for ever wider gaps."""
-    for batch in arrays.whole_groups(batches, "bucket", _ROWS_AT_ONCE):
-        buckets, prints = batch["bucket"].to_numpy(), batch["fingerprint"].to_numpy()
+    for batch in arrays.whole_groups(batches, "key", _ROWS_AT_ONCE):
+        buckets, prints = batch["key"].to_numpy(), batch["fingerprint"].to_numpy()
         continues = np.append(buckets[1:] == buckets[:-1], False)
         nodes, node_of = np.unique(prints, return_inverse=True)
         forest = Forest(len(nodes))

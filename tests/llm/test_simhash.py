@@ -52,8 +52,8 @@ def test_every_fingerprint_within_three_bits_shares_a_key(base):
     assert len(np.unique(rows[np.isin(keys, keys[rows == 0])])) == len(flips)
 
 
-@pytest.mark.parametrize(("distance", "tile_rows"), [(3, 4), (3, 1024), (1, 16)])
-def test_links_connect_what_all_pairs_connect(spark, distance, tile_rows):
+@pytest.mark.parametrize(("distance", "crowd"), [(3, 0), (3, 4), (3, 1024), (1, 16)])
+def test_links_connect_what_all_pairs_connect(spark, distance, crowd):
     rng = random.Random(6)
     prints = [signed(rng.getrandbits(64)) for _ in range(4)]
     while len(prints) < 700:
@@ -61,7 +61,7 @@ def test_links_connect_what_all_pairs_connect(spark, distance, tile_rows):
         prints.append(signed(rng.choice(prints[:150]) ^ sum(1 << bit for bit in flipped)))
     prints = set(prints)
     table = spark.createDataFrame([(value,) for value in prints], "fingerprint bigint")
-    links = tuples(link_fingerprints(table, distance, tile_rows))
+    links = tuples(link_fingerprints(table, distance, crowd))
     assert groups_of(prints, links) == groups_of(prints, near_pairs(prints, distance))
 
 
