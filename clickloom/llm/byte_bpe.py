@@ -4,6 +4,7 @@ Token ids are binary columns, as described in :mod:`clickloom.llm.vocabulary`.
 """
 
 import base64
+from collections.abc import Iterator
 from itertools import batched
 from pathlib import Path
 
@@ -23,6 +24,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 _FRAGMENTS_PER_CALL = 1 << 9
 _CHUNK_BYTES = 2 << 20
+_ENCODED = "ids binary, starts array<int>, ends array<int>"
 
 
 def byte_level_definition(path: str, pattern: str = SPLIT_PATTERN) -> str:
@@ -135,8 +137,7 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
     stays, with its other columns; those named like the new ones are replaced. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    fields = "ids binary, starts array<int>, ends array<int>"
-    encode = arrays.chunked_udf(lambda: ByteCodec(shared.value).encode, fields, _CHUNK_BYTES)
+    encode = arrays.chunked_udf(lambda: ByteCodec(shared.value).encode, _ENCODED, _CHUNK_BYTES)
     encoded = encode(F.col("text"))
     return docs.withColumns({name: encoded[name] for name in ("ids", "starts", "ends")})
 
@@ -153,3 +154,22 @@ def decode_ids(rows: DataFrame, definition: str) -> DataFrame:
     decoded = arrays.chunked_udf(lambda: ByteCodec(shared.value).decode, "binary")(F.col("ids"))
     text = F.make_valid_utf8(decoded.cast("string"))
     return rows.withColumns({"decoded_bytes": decoded, "decoded_text": text})
+
+
+def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
+    """``doc_id`` with what :func:`encode_texts` adds, and the ``decoded_bytes`` of those ids.
+
+    This proves a whole corpus's ids in one pass through one worker per task, and so needs half the
+    memory of the two steps in a row. Odd rows fare as they do there; other columns are ignored.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+
+    def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = ByteCodec(shared.value)
+        for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
+            encoded = pa.RecordBatch.from_struct_array(codec.encode(chunk["text"]))
+            decoded = encoded.append_column("decoded_bytes", codec.decode(encoded["ids"]))
+            yield decoded.add_column(0, "doc_id", chunk["doc_id"])
+
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    return texts.mapInArrow(round_trip, f"doc_id bigint, {_ENCODED}, decoded_bytes binary")

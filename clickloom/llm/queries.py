@@ -59,8 +59,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's byte-level token ids, and of the bytes that they decode to."""
     definition = byte_bpe.byte_level_definition(tokenizer_file(BYTE_RANKS))
-    encoded = byte_bpe.encode_texts(_documents(spark, data_dir), definition)
-    return byte_bpe.decode_ids(encoded, definition).select(
+    return byte_bpe.encode_and_decode(_documents(spark, data_dir), definition).select(
         "doc_id",
         id_count("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -15,7 +15,7 @@ from clickloom.llm import byte_bpe
 from clickloom.llm.byte_bpe import SPLIT_PATTERN, ByteCodec, byte_level_definition
 from clickloom.llm.queries import BYTE_RANKS
 from clickloom.llm.vocabulary import tokenizer_file
-from tests.llm.corpus import ODD_TEXTS, documents, odd_rows
+from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, tuples
 
 
 def tiktoken_encoder(name=BYTE_RANKS, pattern=SPLIT_PATTERN):
@@ -46,8 +46,10 @@ def expected_ids():
 
 def test_texts_get_tiktokens_ids_and_decode_to_themselves(spark, definition, expected_ids):
     docs = documents(spark, odd_rows(), "ids", "decoded_text", "other")
-    rows = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, definition), definition).collect()
-    library = Tokenizer.from_str(definition)
+    in_two_steps = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, definition), definition)
+    in_one = byte_bpe.encode_and_decode(docs, definition)
+    assert tuples(in_one) == tuples(in_two_steps.select(in_one.columns))
+    rows, library = in_two_steps.collect(), Tokenizer.from_str(definition)
     assert len(rows) == len(odd_rows())
     for row in rows:
         text = row.text or ""
@@ -87,3 +89,4 @@ def test_a_cut_character_an_unknown_id_and_null_ids_decode(spark, definition, ex
 def test_an_empty_table_stays_empty(spark, definition):
     encoded = byte_bpe.encode_texts(documents(spark, []), definition)
     assert byte_bpe.decode_ids(encoded, definition).collect() == []
+    assert byte_bpe.encode_and_decode(documents(spark, []), definition).collect() == []
