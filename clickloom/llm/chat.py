@@ -6,10 +6,10 @@ assistant's texts are then found among the token spans by binary search.
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched, groupby, product
+from functools import cached_property, partial
+from itertools import groupby, product
 from operator import itemgetter
 
 import numpy as np
@@ -51,7 +51,7 @@ _READ_BACK = pa.unify_schemas(
     [_AUDITED, pa.schema({"part": pa.int64(), "turns": pa.string(), "loss": pa.string()})]
 )
 _COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_tokens", "loss_tokens")
-_ROWS_PER_BATCH = 128
+_ROWS_AT_ONCE = 128
 _BLOCK_SHIFT = 32
 
 
@@ -87,11 +87,11 @@ class ChatTemplate:
 
     def escape(self, text: str) -> str:
         """Defuse the control strings in ``text``."""
-        return self._control_pattern("*").sub(lambda found: f"{found[0]}\\", text)
+        return self._to_escape.sub(lambda found: f"{found[0]}\\", text)
 
     def unescape(self, text: str) -> str:
         """The inverse of :meth:`escape`."""
-        return self._control_pattern("+").sub(lambda found: found[0][:-1], text)
+        return self._escaped.sub(lambda found: found[0][:-1], text)
 
     def render(self, turns: Iterable[tuple[str, str]]) -> tuple[str, np.ndarray]:
         """The conversation, and the begin and end of each text that is to be learned."""
@@ -109,6 +109,14 @@ class ChatTemplate:
         turns = (turn.removeprefix(self.opening) for turn in rendered.split(self.closing)[:-1])
         return [tuple(map(self.unescape, turn.split(self.body))) for turn in turns]
 
+    @cached_property
+    def _to_escape(self) -> re.Pattern:
+        return self._control_pattern("*")
+
+    @cached_property
+    def _escaped(self) -> re.Pattern:
+        return self._control_pattern("+")
+
     def _control_pattern(self, backslashes: str) -> re.Pattern:
         heads = (rf"{re.escape(c[0])}\\{backslashes}(?={re.escape(c[1:])})" for c in self.controls)
         return re.compile("|".join(heads))
@@ -193,35 +201,54 @@ def audit_conversations(
 
 
 def _over_rows(
-    function, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    function: Callable[[Iterator[dict]], Iterator[dict]],
+    schema: pa.Schema,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     rows = (
         row
         for batch in batches
-        for begin in range(0, len(batch), _ROWS_PER_BATCH)
-        for row in batch[begin : begin + _ROWS_PER_BATCH].to_pylist()
+        for begin in range(0, len(batch), _ROWS_AT_ONCE)
+        for row in batch[begin : begin + _ROWS_AT_ONCE].to_pylist()
     )
-    for results in batched(function(rows), _ROWS_PER_BATCH):
+    for results in _in_chunks(function(rows)):
         yield pa.RecordBatch.from_pylist(results, schema)
 
 
+def _in_chunks(rows: Iterator[dict]) -> Iterator[list[dict]]:
+    chunk, size = [], 0
+    for row in rows:
+        chunk.append(row)
+        size += sum(len(value) if isinstance(value, str) else 8 for value in row.values())
+        if size >= arrays.CHUNK_BYTES:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk
+
+
 def _format_blocks(
     rows: Iterator[dict], definition: Broadcast, template: ChatTemplate, max_chars: int
 ) -> Iterator[dict]:
     codec = ByteCodec(definition.value, special_tokens=True)
+    for parts in _in_chunks(_render_blocks(rows, template, max_chars)):
+        for part, encoded in zip(parts, codec.encode(pa.array([part["text"] for part in parts]))):
+            starts, ends = (encoded[side].values.to_numpy() for side in ("starts", "ends"))
+            mask = loss_mask(starts, ends, part.pop("spans"))
+            yield part | {"ids": encoded["ids"].as_py(), "loss_mask": mask.tobytes()}
+
+
+def _render_blocks(rows: Iterator[dict], template: ChatTemplate, max_chars: int) -> Iterator[dict]:
     for (conv_id, _), block in groupby(rows, itemgetter("conv_id", "block")):
         header = next(block)
         for number, (turns, is_last) in enumerate(_cut_between_turns(block, max_chars)):
             text, spans = template.render(turns)
-            (encoded,) = codec.encode(pa.array([text]))
-            starts, ends = (encoded[side].values.to_numpy() for side in ("starts", "ends"))
             yield {
                 "conv_id": conv_id,
                 "part": header["block_no"] << _BLOCK_SHIFT | number,
                 "is_whole": header["blocks"] == 1 and number == 0 and is_last,
                 "text": text,
-                "ids": encoded["ids"].as_py(),
-                "loss_mask": loss_mask(starts, ends, spans).tobytes(),
+                "spans": spans,
             }
 
 
