@@ -1,3 +1,3 @@
 """Clickstream sessions and bot detection on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

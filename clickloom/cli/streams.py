@@ -55,11 +55,11 @@ def run_stream(
     about --trigger-bytes of a folder's new files, and leaves the others for the next.
     """
     run = StreamRun(progress, None if once or drain else interval_s, trigger_bytes)
-    log = None if health is None else HealthLog(spark, health)
+    log = HealthLog(spark, health)
 
     def process() -> None:
         queries = start(run)
-        wait_for(queries, None if log is None else partial(log.record, queries))
+        wait_for(queries, partial(log.record, queries))
 
     process()
     if drain:

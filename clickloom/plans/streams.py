@@ -136,7 +136,8 @@ def stream_online_bot_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     def job(stream: DataFrame, run: StreamRun) -> Queries:
         is_event = F.col("event_id").isNotNull()
         traffic, labels = stream.where(is_event), stream.where(~is_event).select(verdicts.columns)
-        return start_bot_scoring(traffic, labels, run, f"{output}/models", f"{output}/scores")
+        folders = f"{output}/models", f"{output}/scores"
+        return start_bot_scoring(traffic, labels, run, *folders, BACKFILL_CLOCK)
 
     # The tables run side by side: a day of traffic a delivery, and from the second delivery on
     # also a week of verdicts.

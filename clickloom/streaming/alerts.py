@@ -162,7 +162,7 @@ def start_sliding_alerts(
 ) -> list[StreamingQuery]:
     """Judge typed events over overlapping minutes, to catch bursts across a minute's boundary."""
 
-    def start(trusted: DataFrame) -> StreamingQuery:
+    def start(trusted: DataFrame, run: StreamRun) -> StreamingQuery:
         windows = closed_windows(clock.stamp(trusted, "unix_time", run), clock, MINUTE, slide_s)
         return run.append(_counted(windows, rules), "alerts", alerts)
 
@@ -182,7 +182,7 @@ def _start(
     quarantine: Destination,
     distinct: bool = False,
 ) -> list[StreamingQuery]:
-    def start(events: DataFrame) -> StreamingQuery:
+    def start(events: DataFrame, run: StreamRun) -> StreamingQuery:
         return run.append(judge(events), "alerts", alerts)
 
     # Only the quarantine needs a message's bytes.

@@ -48,7 +48,7 @@ def start_blocklist(
         )
         blocks.upsert(open_blocks(alerts.union(earlier), block_s), batch_id)
 
-    def start(trusted: DataFrame) -> StreamingQuery:
+    def start(trusted: DataFrame, run: StreamRun) -> StreamingQuery:
         minutes = closed_windows(clock.stamp(trusted, "unix_time", run), clock)
         return run.each_batch(alert_times(keep_alerts(minutes, rules)), "blocks", update, hold=True)
 

@@ -43,6 +43,8 @@ class _Stage:
 class HealthLog:
     """Copies a job's progress reports, which Spark keeps only briefly, into ``table``.
 
+    Without a table it only warns about dropped late data.
+
     * ``input_rows_per_s`` is a trigger's rows over the time since the stage's previous trigger
       ended. Unlike Spark's own figure it is also known for the first trigger after a start.
     * ``backlog_rows`` have been delivered to the stage but not read. Kafka reports its own, and the
@@ -51,12 +53,18 @@ class HealthLog:
       events were lost, not how many.
     """
 
-    def __init__(self, spark: SparkSession, table: str, clock: EventClock = DEFAULT_CLOCK) -> None:
+    def __init__(
+        self, spark: SparkSession, table: str | None, clock: EventClock = DEFAULT_CLOCK
+    ) -> None:
         self.spark = spark
         self.table = table
         self.clock = clock
         began = int(datetime.now(UTC).timestamp() * 1000)
         self._stages = defaultdict(lambda: _Stage(last_end_ms=began))
+        if table is not None:
+            self._resume()
+
+    def _resume(self) -> None:
         end = F.unix_millis("triggered_at") + F.col("duration_ms")
         totals = [F.max("batch_id"), F.max(end), F.sum("input_rows"), F.sum("rejected_rows")]
         for name, *known in self.read().groupBy("stage").agg(F.count("*"), *totals).collect():
@@ -76,7 +84,7 @@ class HealthLog:
             stage = self._stages[stage_of(query)]
             rows += self._new_triggers(query, stage, delivered)
             delivered = None if stage.rejected is None else stage.consumed - stage.rejected
-        if rows:
+        if rows and self.table is not None:
             table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(HEALTH)))
             name = f"upto={sum(stage.triggers for stage in self._stages.values())}"
             write_once(self.spark.createDataFrame(table).coalesce(1), self.table, name)

@@ -6,6 +6,8 @@ Parquet, which the job's stateful stage follows.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +17,11 @@ from clickloom import filesystem
 from clickloom.operators.messages import accepted
 from clickloom.sinks.connectors import Connector, Destination
 from clickloom.sinks.folders import append_batch
+from clickloom.sources.tables import stream_table
 from clickloom.streaming.run import StreamRun, wait_for
 
+Stage = Callable[[DataFrame, StreamRun], StreamingQuery]
+
 # The name under which the intake reports its rejected rows in Spark's progress events.
 INTAKE_METRICS = "intake"
 
@@ -39,40 +44,39 @@ def start_behind_intake(
     columns: Sequence[str],
     run: StreamRun,
     quarantine: Destination | None,
-    start: Callable[[DataFrame], StreamingQuery],
+    start: Stage,
     distinct: bool = False,
 ) -> list[StreamingQuery]:
     """Quarantine the rows that have a ``reason``, and ``start`` a query on ``columns`` of the rest.
 
     Returns the intake and that query. With ``distinct``, copies within a batch are handed on once.
 
-    With an interval the stages run side by side. The intake then waits for the query to catch up,
-    and removes the batches that it has handed on, so that they do not pile up. Without one the
-    query starts when the intake has finished, so that it sees all the input that was there.
+    The intake hands on a batch only once the query has done the one before. The query thus sees the
+    source's batches whole and one by one, and the intake can remove those that it has handed on.
+    Without an interval, both have worked through the input and stopped when this returns.
     """
     handed_on, made = f"{run.progress}/accepted", []
-    following: StreamingQuery | None = None
+    schema = checked.select(*columns).schema
+    typed = stream_table(checked.sparkSession, handed_on, schema, ignoreMissingFiles=True)
+    following = start(typed, replace(run, interval_s=min(run.interval_s or 0, 1)))
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         passed = accepted(batch).select(*columns)
-        if following is not None:
-            following.processAllAvailable()
-            _remove_old(made)
+        following.processAllAvailable()
+        _remove_old(made)
         made.append(append_batch(passed.distinct() if distinct else passed, handed_on, batch_id))
         set_aside(batch.where(F.col("reason").isNotNull()), run, quarantine, batch_id)
 
-    def start_intake() -> StreamingQuery:
+    with ExitStack() as unless_left_running:
+        unless_left_running.callback(following.stop)
         counted = checked.observe(INTAKE_METRICS, F.count("reason").alias("rejected"))
-        return run.each_batch(counted, "intake", take_in, hold=True)
-
-    schema = checked.select(*columns).schema
-    typed = run.follow(checked.sparkSession, handed_on, schema, ignoreMissingFiles=True)
-    if run.interval_s is None:
-        intake = start_intake()
-        wait_for([intake])
-        return [intake, start(typed)]
-    following = start(typed)
-    return [start_intake(), following]
+        intake = run.each_batch(counted, "intake", take_in, hold=True)
+        if run.interval_s is None:
+            wait_for([intake])
+            following.processAllAvailable()
+        else:
+            unless_left_running.pop_all()
+    return [intake, following]
 
 
 def _remove_old(made: list[filesystem.OwnFolder | None]) -> None:

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from clickloom import filesystem
 from clickloom.settings import sql_settings, stream_defaults
@@ -40,11 +39,9 @@ class StreamRun:
         """The options that hold a file source to ``trigger_bytes``."""
         return {"maxBytesPerTrigger": self.trigger_bytes}
 
-    def follow(
-        self, spark: SparkSession, folder: str, schema: StructType | str, **options: object
-    ) -> DataFrame:
+    def follow(self, spark: SparkSession, folder: str, schema: str) -> DataFrame:
         """The stream of the Parquet files that appear under ``folder``."""
-        return stream_table(spark, folder, schema, **self.file_limits, **options)
+        return stream_table(spark, folder, schema, **self.file_limits)
 
     def append(self, rows: DataFrame, name: str, destination: Destination) -> StreamingQuery:
         """Append a stream to a Parquet folder, exactly once, or to a connector.
@@ -84,7 +81,7 @@ class StreamRun:
         return spark.readStream.text(filesystem.make_folder(spark, f"{self.progress}/end"))
 
     def signal_end(self, spark: SparkSession) -> None:
-        """Declare that no more input will come, which closes all open windows for good."""
+        """Close all open windows for good. Call it once the job has processed all its input."""
         if not filesystem.exists(spark, signal := f"{self.progress}/end/signal"):
             filesystem.publish_text(spark, signal, "end\n")
 

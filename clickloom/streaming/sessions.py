@@ -56,7 +56,7 @@ def start_gap_sessions(
     """
     objection = clock.objection(F.unix_seconds("event_time"), F.current_timestamp())
     checked = complete_clicks(clicks).withColumn("reason", objection)
-    start = partial(_start_session_windows, run=run, sessions=sessions, gap_s=gap_s, clock=clock)
+    start = partial(_start_session_windows, sessions=sessions, gap_s=gap_s, clock=clock)
     return start_behind_intake(checked, [*_KEYS, "event_time"], run, quarantine, start)
 
 

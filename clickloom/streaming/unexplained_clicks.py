@@ -34,7 +34,7 @@ def start_unexplained_clicks(
     The clicks of a slot are salted over many tasks, and the summary goes to the salts in use.
     """
 
-    def start(trusted: DataFrame) -> StreamingQuery:
+    def start(trusted: DataFrame, run: StreamRun) -> StreamingQuery:
         return run.append(_unexplained(trusted, run, look_back_s, clock), "clicks", clicks)
 
     return start_on_trusted_events(events, run, clock, quarantine, start)

@@ -1,7 +1,5 @@
 """Per-address window totals on a stream."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +9,7 @@ from clickloom.operators.activity import count_by_category, counters, total_cate
 from clickloom.operators.messages import EVENT_COLUMNS
 from clickloom.sinks.connectors import Destination
 from clickloom.streaming.clock import DEFAULT_CLOCK, EventClock
-from clickloom.streaming.intake import start_behind_intake
+from clickloom.streaming.intake import Stage, start_behind_intake
 from clickloom.streaming.run import StreamRun
 
 WINDOW_COUNTS = "ip string, window_start bigint, calls bigint"
@@ -22,7 +20,7 @@ def start_on_trusted_events(
     run: StreamRun,
     clock: EventClock,
     quarantine: Destination | None,
-    start: Callable[[DataFrame], StreamingQuery],
+    start: Stage,
 ) -> list[StreamingQuery]:
     """``start`` a query on the typed events that have an address and a time that ``clock`` trusts.
 
@@ -68,7 +66,7 @@ def start_window_counts(
 ) -> list[StreamingQuery]:
     """Append each address's calls per minute as the minute closes. Later events are dropped."""
 
-    def start(trusted: DataFrame) -> StreamingQuery:
+    def start(trusted: DataFrame, run: StreamRun) -> StreamingQuery:
         closed = (
             clock.stamp(trusted, "unix_time", run)
             .groupBy(clock.window(MINUTE), "ip")

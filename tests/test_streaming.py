@@ -64,10 +64,9 @@ def feed(spark, tmp_path):
         deliveries = Deliveries(numbered, f"{tmp_path}/feed")
         run = StreamRun(f"{tmp_path}/progress")
         with sql_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-            while deliveries.pending:
-                deliveries.deliver()
-                if drain and not deliveries.pending:
-                    run.signal_end(spark)
+            ending = [partial(run.signal_end, spark)] if drain else []
+            for step in [deliveries.deliver] * len(deliveries.pending) + ending:
+                step()
                 queries = job(deliveries.stream, run)
                 wait_for(queries)
                 if observe:
@@ -127,8 +126,9 @@ def test_a_trigger_limit_defers_files_and_shows_as_backlog(spark, output, tmp_pa
     with sql_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
         wait_for(queries := start_window_counts(source, run, output))
     health.record(queries, delivered=6)
-    assert rows_of(health.read(), "stage", "batch_id", "input_rows", "backlog_rows") == [
-        (stage, batch, 2, 4 - 2 * batch) for stage in ("counts", "intake") for batch in range(3)
+    with_input = health.read().where("input_rows > 0")
+    assert rows_of(with_input, "stage", "input_rows", "backlog_rows") == [
+        (stage, 2, backlog) for stage in ("counts", "intake") for backlog in (0, 2, 4)
     ]
     assert "rocksdbSstFileSize" in queries[-1].lastProgress.stateOperators[0].customMetrics
 
