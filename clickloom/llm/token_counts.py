@@ -23,7 +23,7 @@ from clickloom.llm.vocabulary import TOKEN_ID, IdLists, load_tokenizer, spell_by
 from clickloom.shipping import broadcast_with_code
 
 CHUNK_BYTES = 4 << 20
-_REMEMBERED_STRINGS = 1 << 19
+_REMEMBERED_BYTES = 8 << 20
 _STRINGS_PER_CALL = 1 << 9
 _WORD_END = "\x00"
 
@@ -84,7 +84,7 @@ class _Memo:
 
     def rows_of(self, strings: pa.Array) -> np.ndarray:
         """The row of ``encoded`` that holds the ids of each string, until the next call."""
-        if len(self._strings) > len(self._seed[0]) + _REMEMBERED_STRINGS:
+        if self._strings.nbytes > self._seed[0].nbytes + _REMEMBERED_BYTES:
             self._strings, self.encoded = self._seed
         known = len(self._strings)
         numbered = pa.concat_arrays([self._strings, strings.cast(pa.string())]).dictionary_encode()

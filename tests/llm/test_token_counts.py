@@ -58,7 +58,7 @@ def test_recently_assigned_characters_get_the_librarys_ids(encoder, library):
 
 
 def test_a_full_memo_starts_again(encoder, library, monkeypatch):
-    monkeypatch.setattr(token_counts, "_REMEMBERED_STRINGS", 10)
+    monkeypatch.setattr(token_counts, "_REMEMBERED_BYTES", 10)
     for seed in range(3):
         assert_same_ids(encoder, library, [prose(random.Random(seed), 200)])
 
