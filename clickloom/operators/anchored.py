@@ -9,7 +9,8 @@ never pause long enough to offer a place to cut. The work is still spread over b
 2. One streaming pass over a key's routes picks the route that each block really takes.
 3. Each block, now knowing the session start that precedes it, labels its own clicks.
 
-A block holds one entry per distinct millisecond, so the clock bounds its size, not the traffic.
+A block holds one entry per distinct millisecond, so the clock bounds its size, not the traffic. An
+hour has 3.6 million; pass a shorter ``block_s`` if one key may fill much of that.
 """
 
 from collections.abc import Iterator, Sequence
@@ -29,35 +30,40 @@ ship_with_tasks(__name__)
 
 LENGTH_S = 300
 
-_BLOCK_MS = HOUR * 1000
 # ``key`` is the key columns as a struct, in which null matches null when joined.
 _BLOCK = ["block", "key"]
 _ROUTES = "array<struct<latest_entry: bigint, last_start: bigint, sessions: bigint>>"
 
 
 def anchor_clicks(
-    clicks: DataFrame, keys: Sequence[str] = SESSION_KEYS, length_s: int = LENGTH_S
+    clicks: DataFrame,
+    keys: Sequence[str] = SESSION_KEYS,
+    length_s: int = LENGTH_S,
+    block_s: int = HOUR,
 ) -> DataFrame:
     """One row per key and distinct millisecond of ``event_time``, with its session.
 
     ``event_count`` counts the clicks at that time. Per key, ``session_no`` counts sessions from 0
     and ``row_no`` counts the rows from 1. Clicks without a time are ignored.
     """
-    return anchor_moments(clicks.withColumn("event_count", F.lit(1)), keys, length_s)
+    return anchor_moments(clicks.withColumn("event_count", F.lit(1)), keys, length_s, block_s)
 
 
 def anchor_moments(
-    moments: DataFrame, keys: Sequence[str] = SESSION_KEYS, length_s: int = LENGTH_S
+    moments: DataFrame,
+    keys: Sequence[str] = SESSION_KEYS,
+    length_s: int = LENGTH_S,
+    block_s: int = HOUR,
 ) -> DataFrame:
     """As :func:`anchor_clicks`, for rows that each stand for ``event_count`` clicks."""
     if length_s <= 0:
         raise ValueError("the session length must be positive")
-    length_ms = length_s * 1000
+    length_ms, block_ms = length_s * 1000, block_s * 1000
     blocks = (
         moments.where(F.col("event_time").isNotNull())
         .groupBy(*keys, F.unix_millis("event_time").alias("ms"))
         .agg(F.sum("event_count").alias("event_count"))
-        .groupBy(floor_to("ms", _BLOCK_MS).alias("block"), F.struct(*keys).alias("key"))
+        .groupBy(floor_to("ms", block_ms).alias("block"), F.struct(*keys).alias("key"))
         .agg(F.sort_array(F.collect_list(F.struct("ms", "event_count"))).alias("moments"))
     )
 
@@ -66,7 +72,7 @@ def anchor_moments(
         return F.when(due, F.array_append(starts, ms)).otherwise(starts)
 
     return (
-        blocks.join(_block_entries(blocks, length_ms), _BLOCK, "left")
+        blocks.join(_block_entries(blocks, length_ms, block_ms), _BLOCK, "left")
         .withColumn("starts", F.aggregate("moments.ms", F.array("start_before"), add_start))
         .select("*", F.posexplode_outer("moments").alias("position", "moment"))
         .withColumn("begun", F.filter("starts", lambda start: start <= F.col("moment.ms")))
@@ -100,9 +106,9 @@ def session_timeline(
     )
 
 
-def _block_entries(blocks: DataFrame, length_ms: int) -> DataFrame:
+def _block_entries(blocks: DataFrame, length_ms: int, block_ms: int) -> DataFrame:
     """Per block: the last session start before it, and how many sessions and rows precede it."""
-    routes_of = F.arrow_udf(lambda times: _list_routes(times, length_ms), _ROUTES)
+    routes_of = F.arrow_udf(lambda times: _list_routes(times, length_ms, block_ms), _ROUTES)
     in_order = Window.partitionBy("key").orderBy("latest_entry")
     routes = (
         blocks.withColumn("routes", routes_of("moments.ms"))
@@ -117,7 +123,7 @@ def _block_entries(blocks: DataFrame, length_ms: int) -> DataFrame:
     )
 
 
-def _list_routes(blocks: pa.ListArray, length_ms: int) -> pa.ListArray:
+def _list_routes(blocks: pa.ListArray, length_ms: int, block_ms: int) -> pa.ListArray:
     """The routes of each block, given its sorted times; all blocks of a batch are done at once."""
     times = blocks.flatten().to_numpy()
     sizes = blocks.value_lengths().to_numpy()
@@ -125,8 +131,8 @@ def _list_routes(blocks: pa.ListArray, length_ms: int) -> pa.ListArray:
     ends = np.cumsum(sizes)
 
     # With the blocks end to end on one axis, one search finds the start that follows each time.
-    offset = times % _BLOCK_MS
-    axis = block_of * _BLOCK_MS + offset
+    offset = times % block_ms
+    axis = block_of * block_ms + offset
     following = np.searchsorted(axis, axis + length_ms)
     following = np.where(following < ends[block_of], following, np.arange(len(times)))
 

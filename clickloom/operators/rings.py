@@ -7,7 +7,7 @@ from clickloom.operators.activity import CLICK, timed_events
 from clickloom.operators.graphs import connected_components
 from clickloom.operators.joins import join_salted
 from clickloom.operators.overlaps import summarize_links
-from clickloom.workspace import materialize
+from clickloom.workspace import materialize, temporary_folder
 
 _TARGET = ["category_id", "window_start"]
 
@@ -21,18 +21,23 @@ def find_click_rings(events: DataFrame, max_clicks: int = 3, min_shared: int = 3
     Addresses under one script hit the very same targets. One *leader* stands in for all such twins,
     and the links among many near-twins are counted and spanned without being listed.
     """
-    hits = _shared_hits(events, max_clicks)
-    members = _group_twins(hits, min_shared)
+    with temporary_folder(events.sparkSession) as folder:
+        hits = materialize(_shared_hits(events, max_clicks), f"{folder}/hits")
+        return materialize(_rings(hits, min_shared, folder))
+
+
+def _rings(hits: DataFrame, min_shared: int, folder: str) -> DataFrame:
+    members = _group_twins(hits, min_shared, folder)
     leaders = members.where(F.col("ip") == F.col("leader")).select("leader", "twins")
     memberships = (
         hits.withColumnRenamed("ip", "leader")
         .join(leaders.toDF("leader", "weight"), "leader")
         .select(F.lit("").alias("scope"), F.col("leader").alias("member"), "weight", *_TARGET)
     )
-    links = materialize(summarize_links(memberships, _TARGET, min_shared))
+    links = materialize(summarize_links(memberships, _TARGET, min_shared), f"{folder}/links")
     linked = links.groupBy(F.col("member").alias("leader")).agg(F.sum("partners").alias("linked"))
     edges = links.select(F.col("member").alias("source"), F.col("other").alias("target"))
-    components = connected_components(edges.dropna())
+    components = connected_components(edges.dropna(), f"{folder}/components")
     placed = (
         leaders.join(linked, "leader", "left")
         .join(components.toDF("leader", "component"), "leader", "left")
@@ -44,7 +49,7 @@ def find_click_rings(events: DataFrame, max_clicks: int = 3, min_shared: int = 3
         )
         .where(F.col("links") > 0)
     )
-    placed = materialize(placed)
+    placed = materialize(placed, f"{folder}/placed")
     sizes = placed.groupBy("ring").agg(F.sum("twins").alias("ring_size"))
     sized = join_salted(placed, sizes, ["ring"], F.col("leader"))
     ringed = join_salted(members.drop("twins"), sized, ["leader"], F.col("ip"))
@@ -62,10 +67,10 @@ def _shared_hits(events: DataFrame, max_clicks: int) -> DataFrame:
         .drop("count")
     )
     contested = hits.groupBy(*_TARGET).count().where(F.col("count") > 1)
-    return materialize(hits.join(contested, _TARGET, "left_semi"))
+    return hits.join(contested, _TARGET, "left_semi")
 
 
-def _group_twins(hits: DataFrame, min_shared: int) -> DataFrame:
+def _group_twins(hits: DataFrame, min_shared: int, folder: str) -> DataFrame:
     """``ip``, ``leader`` and ``twins`` (the leader's head count), by a 128-bit hash of the hits."""
     fingerprint = ["targets", "hash_1", "hash_2"]
     prints = (
@@ -77,9 +82,9 @@ def _group_twins(hits: DataFrame, min_shared: int) -> DataFrame:
         )
         .where(F.col("targets") >= min_shared)
     )
-    prints = materialize(prints)
+    prints = materialize(prints, f"{folder}/prints")
     twins = prints.groupBy(*fingerprint).agg(
         F.min("ip").alias("leader"), F.count("*").alias("twins")
     )
     grouped = join_salted(prints, twins, fingerprint, F.col("ip"))
-    return materialize(grouped.select("ip", "leader", "twins"))
+    return materialize(grouped.select("ip", "leader", "twins"), f"{folder}/members")

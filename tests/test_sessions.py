@@ -101,6 +101,8 @@ def test_anchored_sessions_equal_a_sequential_scan(spark, length_s):
     with sql_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
         found = rows_of(anchor_clicks(table(spark, rows, schemas.CLICKS), length_s=length_s))
     assert found == in_order(expected)
+    in_minutes = anchor_clicks(table(spark, rows, schemas.CLICKS), length_s=length_s, block_s=60)
+    assert rows_of(in_minutes) == found
 
 
 def test_a_last_run_of_one_click_has_no_duration(spark):
