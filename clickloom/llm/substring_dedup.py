@@ -29,6 +29,7 @@ from clickloom.llm import arrays
 from clickloom.llm.columns import row_identity, seniority, wrap_rows
 from clickloom.llm.fm_index import SEPARATOR, FmIndex
 from clickloom.llm.storage import store
+from clickloom.settings import shuffle_partitions
 from clickloom.workspace import temporary_folder
 
 _ANCHORS = "anchor bigint, seniority bigint, passage_no int, is_shared boolean"
@@ -148,10 +149,13 @@ def _deal_to_shards(passages: DataFrame, search: RepeatSearch, folder: str) -> D
     copy. Only that oldest copy still needs to meet the anchor's other passages. It is cut into
     single windows, which are dealt by their words in turn.
     """
-    salts = F.ceil(F.count("*") / search.crowd).alias("salts")
-    anchors = passages.groupBy("anchor").agg(salts).where(F.col("salts") > 1)
-    anchors = store(anchors, f"{folder}/anchors")
-    crowded = passages.join(anchors, "anchor").drop("anchor").distinct()
+    # The crowded anchors may be too many to broadcast, so looking them up is spread over lanes.
+    lanes, key = shuffle_partitions(passages.sparkSession), ["anchor", "lane"]
+    passages = passages.withColumn("lane", F.pmod(F.hash("seniority", "start"), F.lit(lanes)))
+    salts = F.ceil(F.sum("count").over(Window.partitionBy("anchor")) / search.crowd)
+    anchors = passages.groupBy(key).count().select(*key, salts.alias("salts"))
+    anchors = store(anchors.where(F.col("salts") > 1), f"{folder}/anchors")
+    crowded = passages.join(anchors, key).drop(*key).distinct()
     crowded = store(crowded, f"{folder}/crowded")
     oldest = crowded.groupBy("words").agg(F.min("seniority").alias("seniority"))
     skipped = F.col("skipped")
@@ -164,7 +168,8 @@ def _deal_to_shards(passages: DataFrame, search: RepeatSearch, folder: str) -> D
         .drop("skipped")
     )
     return (
-        passages.join(anchors, "anchor", "left_anti")
+        passages.join(anchors, key, "left_anti")
+        .drop("lane")
         .withColumnRenamed("anchor", "shard")
         .unionByName(_deal_by_words(crowded))
         .unionByName(_deal_by_words(store(windows, f"{folder}/windows")))
