@@ -57,9 +57,7 @@ def _best_unseen(
     lists = join_salted(seen, heads, ["item"], F.col("user_id"))
     users = seen.groupBy("user_id").agg((F.count("*") + count).alias("reach"))
     popular = users.select("user_id", _places_within_reach(1, F.lit(items)), F.lit(0.0))
-    in_heads = lists.select("user_id", "interest", F.inline("head")).select(
-        "user_id", "other", score
-    )
+    in_heads = lists.select("*", F.inline("head")).select("user_id", "other", score)
     leading = materialize(_top_scores(seen, in_heads.union(popular), count), f"{folder}/leading")
     bars = leading.groupBy("user_id").agg(F.min("score").alias("bar")).join(users, "user_id")
     in_tails = (

@@ -33,9 +33,8 @@ from clickloom.workspace import new_folder
 def event_time_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the activity topic through the bot rules, by minutes of the events' own time."""
     folders = _alert_folders(spark)
-    replay(
-        _topic_by_event_time(spark, data_dir), partial(alerts.start_event_time_alerts, **folders)
-    )
+    job = partial(alerts.start_event_time_alerts, **folders)
+    replay(_topic_by_event_time(spark, data_dir), job)
     return read_folder(spark, folders["alerts"], alerts.TIMED_ALERTS)
 
 

@@ -8,6 +8,7 @@ Parquet, which the job's stateful stage follows.
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,18 +53,18 @@ def start_behind_intake(
     Returns the intake and that query. With ``distinct``, copies within a batch are handed on once.
 
     The intake hands on a batch only once the query has done the one before. The query thus sees the
-    source's batches whole and one by one, and the intake can remove those that it has handed on.
+    source's batches whole and one by one, and those that it is past can be removed.
     Without an interval, both have worked through the input and stopped when this returns.
     """
     handed_on, made = f"{run.progress}/accepted", []
-    schema = checked.select(*columns).schema
-    typed = stream_table(checked.sparkSession, handed_on, schema, ignoreMissingFiles=True)
-    following = start(typed, replace(run, interval_s=min(run.interval_s or 0, 1)))
+    typed = stream_table(checked.sparkSession, handed_on, checked.select(*columns).schema)
+    poll_s = min(run.interval_s or 0, 1)
+    tidying = replace(run, interval_s=poll_s, after_batch=partial(_remove_old, made))
+    following = start(typed, tidying)
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         passed = accepted(batch).select(*columns)
         following.processAllAvailable()
-        _remove_old(made)
         made.append(append_batch(passed.distinct() if distinct else passed, handed_on, batch_id))
         set_aside(batch.where(F.col("reason").isNotNull()), run, quarantine, batch_id)
 

@@ -1,6 +1,7 @@
 """Starting, awaiting and ending streaming queries."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +28,14 @@ class StreamRun:
 
     A job started again with the same ``progress`` folder resumes where it stopped. Without
     ``interval_s`` it processes the input that is there and then stops. A trigger takes about
-    ``trigger_bytes`` from a folder, and leaves the rest for the next.
+    ``trigger_bytes`` from a folder, and leaves the rest for the next. ``after_batch`` is called
+    at the end of each micro-batch, while the query is not looking at its source.
     """
 
     progress: str
     interval_s: int | None = None
     trigger_bytes: int = TRIGGER_BYTES
+    after_batch: Callable[[], None] | None = None
 
     @property
     def file_limits(self) -> dict[str, int]:
@@ -67,14 +70,14 @@ class StreamRun:
         Stateful streams need that, since computing a batch is what saves their state.
         """
 
-        def handle_held(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                if batch.count():
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch) if hold else nullcontext():
+                if not hold or batch.count():
                     handle(batch, batch_id)
+            if self.after_batch is not None:
+                self.after_batch()
 
-        return self._start(
-            rows, name, rows.writeStream.foreachBatch(handle_held if hold else handle)
-        )
+        return self._start(rows, name, rows.writeStream.foreachBatch(process))
 
     def end_signal(self, spark: SparkSession) -> DataFrame:
         """A stream that stays empty until :meth:`signal_end` is called."""

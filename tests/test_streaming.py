@@ -149,7 +149,7 @@ def test_a_running_intake_keeps_only_its_last_few_batches(spark, output, tmp_pat
         queries[1].processAllAvailable()
     finally:
         stop_all(queries)
-    assert len(list(tmp_path.glob("progress/accepted/batch=*"))) == 4
+    assert len(list(tmp_path.glob("progress/accepted/batch=*"))) == 3
     assert written(spark, output) == [("a", T0, 7)]
 
 
