@@ -6,6 +6,7 @@ among those, and send only the rest to the merges.
 """
 
 import json
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -27,6 +28,15 @@ _REMEMBERED_BYTES = 8 << 20
 _STRINGS_PER_CALL = 1 << 9
 _WORD_END = "\x00"
 
+# The usual normalizer of these tokenizers. To words without combining marks, wide spaces or
+# characters beyond the Latin blocks, it does no more than ``str.lower``.
+_USUAL_NORMALIZER = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_NOT_PLAIN_LATIN = re.compile(r"[^\x00-\x84\x86-\x9f\xa1-\u02ff]")
+
 
 @dataclass(frozen=True)
 class ProvenVocabulary:
@@ -36,6 +46,7 @@ class ProvenVocabulary:
     pattern: str
     whole_tokens: dict[str, int]
     ends_word: np.ndarray
+    only_lowers_latin: bool
 
 
 def prove_whole_tokens(tokenizer_path: str) -> ProvenVocabulary:
@@ -45,7 +56,9 @@ def prove_whole_tokens(tokenizer_path: str) -> ProvenVocabulary:
     A tokenizer that keeps white space or marks no word ends raises ``ValueError``.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    pattern, suffix = _pattern_and_suffix(definition)
+    settings = json.loads(definition)
+    pattern, suffix = _pattern_and_suffix(settings)
+    is_usual = settings["normalizer"] == {"type": "Sequence", "normalizers": _USUAL_NORMALIZER}
     tokenizer = load_tokenizer(definition)
     whole_tokens, ends_word = {}, np.zeros(tokenizer.get_vocab_size(), bool)
     for entry, token in tokenizer.get_vocab(with_added_tokens=False).items():
@@ -55,11 +68,11 @@ def prove_whole_tokens(tokenizer_path: str) -> ProvenVocabulary:
         text = raw.decode(errors="ignore")
         if text.encode() == raw and [t.id for t in tokenizer.model.tokenize(spelling)] == [token]:
             whole_tokens[text] = token
-    return ProvenVocabulary(definition, pattern, whole_tokens, ends_word)
+    return ProvenVocabulary(definition, pattern, whole_tokens, ends_word, is_usual)
 
 
-def _pattern_and_suffix(definition: str) -> tuple[str, str]:
-    match json.loads(definition):
+def _pattern_and_suffix(settings: dict) -> tuple[str, str]:
+    match settings:
         case {
             "model": {"type": "BPE", "end_of_word_suffix": str(suffix)},
             "pre_tokenizer": {
@@ -86,12 +99,22 @@ class _Memo:
         """The row of ``encoded`` that holds the ids of each string, until the next call."""
         if self._strings.nbytes > self._seed[0].nbytes + _REMEMBERED_BYTES:
             self._strings, self.encoded = self._seed
-        known = len(self._strings)
-        numbered = pa.concat_arrays([self._strings, strings.cast(pa.string())]).dictionary_encode()
-        self._strings = numbered.dictionary
-        if len(self._strings) > known:
-            self.encoded = IdLists.stacked([self.encoded, self._encode(self._strings[known:])])
-        return numbered.indices.to_numpy()[known:]
+        numbered = strings.cast(pa.string()).dictionary_encode()
+        rows = self._look_up(numbered.dictionary)
+        if len(missing := np.flatnonzero(rows < 0)):
+            rows[missing] = len(self._strings) + np.arange(len(missing))
+            new = numbered.dictionary.take(missing)
+            self._strings = pa.concat_arrays([self._strings, new])
+            self.encoded = IdLists.stacked([self.encoded, self._encode(new)])
+        return rows[numbered.indices.to_numpy()]
+
+    def _look_up(self, distinct: pa.Array) -> np.ndarray:
+        """Each string's row, or -1. The hash table is built of these, the smaller side."""
+        places = pc.index_in(self._strings, distinct).fill_null(-1).to_numpy()
+        known = np.flatnonzero(places >= 0)
+        rows = np.full(len(distinct), -1, np.int32)
+        rows[places[known]] = known
+        return rows
 
 
 class ShortcutEncoder:
@@ -103,6 +126,7 @@ class ShortcutEncoder:
         longest_first = map(regex.escape, sorted(special, key=len, reverse=True))
         self._special = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
         self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self._only_lowers_latin = vocabulary.only_lowers_latin
         self._pattern = regex.compile(vocabulary.pattern)
         self._splitter = pre_tokenizers.Split(Regex(vocabulary.pattern), "removed", invert=True)
         self._splits_alike: dict[str, bool] = {}
@@ -136,7 +160,8 @@ class ShortcutEncoder:
         The words are split in one call, unless one of them could be misread that way.
         """
         joined = f" {_WORD_END} ".join([*words, ""])
-        normal = self._normalize(joined)
+        is_plain = self._only_lowers_latin and not _NOT_PLAIN_LATIN.search(joined)
+        normal = joined.lower() if is_plain else self._normalize(joined)
         if (
             joined.count(_WORD_END) == len(words)
             and not self._special.search(joined)

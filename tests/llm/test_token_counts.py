@@ -57,6 +57,21 @@ def test_recently_assigned_characters_get_the_librarys_ids(encoder, library):
     assert_same_ids(encoder, library, [" ".join(f"a{chr(c)}1{chr(c)}!" for c in recent)])
 
 
+def test_all_pairs_of_plain_latin_characters_get_the_librarys_ids(encoder, library):
+    latin = [chr(code) for code in range(0x300) if code not in (0x85, 0xA0)]
+    texts = [between.join(latin[n:]) + between for n, between in enumerate(latin)]
+    assert_same_ids(encoder, library, texts)
+
+
+def test_another_normalizer_is_applied_to_latin_words_too(tmp_path):
+    definition = json.loads(Path(tokenizer_file(WORD_TOKENIZER)).read_text())
+    definition["normalizer"]["normalizers"][0] = {"type": "NFKC"}
+    path = tmp_path / "compatible.json"
+    path.write_text(json.dumps(definition))
+    encoder = ShortcutEncoder(prove_whole_tokens(str(path)))
+    assert_same_ids(encoder, Tokenizer.from_file(str(path)), ["½ m² ĳs Plain"])
+
+
 def test_a_full_memo_starts_again(encoder, library, monkeypatch):
     monkeypatch.setattr(token_counts, "_REMEMBERED_BYTES", 10)
     for seed in range(3):
