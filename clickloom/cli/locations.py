@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.sinks.connectors import Destination, cassandra_table, console, kafka_topic
 from clickloom.sources.line_files import stream_lines
-from clickloom.sources.tail import tail_files
 from clickloom.sources.topics import kafka_options, stream_kafka, stream_topic_folder
+from clickloom.streaming.file_ingest import growing_lines
+from clickloom.streaming.run import StreamRun
 
 
 def broker_options(source: str, topic: str) -> dict[str, str] | None:
@@ -25,9 +26,11 @@ def open_messages(spark: SparkSession, source: str, topic: str, **limits: int) -
     return stream_topic_folder(spark, source, topic, **limits)
 
 
-def open_lines(spark: SparkSession, folder: str, growing: bool, **limits: int) -> DataFrame:
+def open_lines(spark: SparkSession, folder: str, growing: bool, run: StreamRun) -> DataFrame:
     """The stream of lines in a folder whose files appear complete, or keep ``growing``."""
-    return tail_files(spark, folder) if growing else stream_lines(spark, folder, **limits)
+    if growing:
+        return growing_lines(spark, folder, run)
+    return stream_lines(spark, folder, **run.file_limits)
 
 
 def topic_destination(text: str, topic: str) -> Destination:

@@ -76,7 +76,7 @@ def forward_files(
     growing: bool = False,
 ) -> Queries:
     """Forward the lines of new text files, or of --growing ones, to a topic folder."""
-    lines = open_lines(spark, source, growing, **run.file_limits)
+    lines = open_lines(spark, source, growing, run)
     return start_line_forwarding(lines, run, destination, topic)
 
 
@@ -97,7 +97,7 @@ def files_to_alerts(
 
     With --never-late minutes stay open until a last run with --drain closes them.
     """
-    lines = open_lines(spark, source, growing, **run.file_limits)
+    lines = open_lines(spark, source, growing, run)
     clock = EventClock(None if never_late else lateness_s)
     return start_files_to_alerts(lines, run, topic_folder, topic, alerts, quarantine, clock, rules)
 

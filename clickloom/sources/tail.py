@@ -1,6 +1,9 @@
 """A stream of the lines added to text files. Spark's own file source notices only new files."""
 
+import json
+import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
 from urllib.parse import quote
 
 import numpy as np
@@ -20,17 +23,44 @@ BLOCK_BYTES = 16 << 20
 _LOOK_BACK_BYTES = 4096
 
 
-def tail_files(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+@dataclass(frozen=True)
+class TriggerLimit:
+    """A trigger takes ``max_bytes`` at most, and the rest waits for the next.
+
+    Spark does not tell a Python source where a restarted query stands, so that is read from the
+    query's ``checkpoint`` folder. Under ``availableNow`` Spark gives such a source only one batch,
+    so use a limit only with a trigger that repeats.
+    """
+
+    max_bytes: int
+    checkpoint: str
+
+    def options(self, spark: SparkSession) -> dict[str, int | str]:
+        """The limit and the last offset that the query has planned, as options of the source."""
+        entries = filesystem.glob(spark, f"{self.checkpoint}/offsets/[0-9]*")
+        if not entries:
+            return {"max_bytes": self.max_bytes}
+        latest = max(entries, key=lambda entry: int(entry.rpartition("/")[2]))
+        _version, _settings, offset = filesystem.read_text(spark, latest).splitlines()
+        return {"max_bytes": self.max_bytes, "planned": offset}
+
+
+def tail_files(
+    spark: SparkSession,
+    folder: str,
+    block_bytes: int = BLOCK_BYTES,
+    limit: TriggerLimit | None = None,
+) -> DataFrame:
     """Follow all files under ``folder`` as they appear and grow.
 
-    The stream's offset is the length of each file, and new bytes are read in parallel blocks. A
+    The stream's offset is how far each file is read, and new bytes are read in parallel blocks. A
     line is delivered once its line feed has been written, in the columns of ``stream_lines`` and
     with the ``byte_offset`` at which it starts.
     The files are read by Arrow, so they must be on a mounted path or a store that Arrow can open.
     """
     spark.dataSource.register(TailSource)
     reader = spark.readStream.format(TailSource.name()).option("block_bytes", block_bytes)
-    return reader.load(filesystem.qualified(spark, folder))
+    return reader.load(filesystem.qualified(spark, folder), **limit.options(spark) if limit else {})
 
 
 class TailSource(DataSource):
@@ -44,34 +74,49 @@ class TailSource(DataSource):
         return "path string, block_start bigint, line_text string, byte_offset bigint"
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return TailReader(self.options["path"], int(self.options["block_bytes"]))
+        return TailReader(
+            self.options["path"],
+            int(self.options["block_bytes"]),
+            int(self.options.get("max_bytes", sys.maxsize)),
+            json.loads(self.options.get("planned", "{}")).get("lengths", {}),
+        )
 
 
 class TailReader(DataSourceStreamReader):
     """Plans byte ranges from file lengths. A line belongs to the range that holds its break."""
 
-    def __init__(self, folder: str, block_bytes: int) -> None:
+    def __init__(self, folder: str, block_bytes: int, max_bytes: int, planned: dict) -> None:
         self.folder = folder.removeprefix("file:")
         self.block_bytes = block_bytes
+        self.max_bytes = max_bytes
+        self.planned = planned
 
     def initialOffset(self) -> dict:
         return {"lengths": {}}
 
     def latestOffset(self) -> dict:
+        lengths, room = {}, self.max_bytes
+        for path, size in sorted(self._file_sizes().items()):
+            done = _resume_at(self.planned.get(path, 0), size)
+            lengths[path] = min(size, done + room)
+            room -= lengths[path] - done
+        self.planned = lengths
+        return {"lengths": lengths}
+
+    def _file_sizes(self) -> dict[str, int]:
         system, root = fs.FileSystem.from_uri(self.folder)
-        lengths = {}
+        sizes = {}
         for info in system.get_file_info(fs.FileSelector(root, True, recursive=True)):
             path = info.path.removeprefix(root).lstrip("/")
             if info.is_file and not any(part.startswith(("_", ".")) for part in path.split("/")):
-                lengths[path] = info.size
-        return {"lengths": dict(sorted(lengths.items()))}
+                sizes[path] = info.size
+        return sizes
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         tasks, room = [[]], self.block_bytes
         for path, length in end["lengths"].items():
-            done = start["lengths"].get(path, 0)
-            # A file that has shrunk was truncated by log rotation, and is read from its start.
-            for first in range(done if done <= length else 0, length, self.block_bytes):
+            done = _resume_at(start["lengths"].get(path, 0), length)
+            for first in range(done, length, self.block_bytes):
                 size = min(self.block_bytes, length - first)
                 if size > room:
                     tasks.append([])
@@ -101,6 +146,11 @@ class TailReader(DataSourceStreamReader):
             )
 
 
+def _resume_at(done: int, length: int) -> int:
+    """A file that has shrunk was truncated by log rotation, and is read from its start."""
+    return done if done <= length else 0
+
+
 def _line_so_far(file: pa.NativeFile, end: int) -> bytes:
     """The bytes between the last line break before ``end`` and ``end``."""
     parts = []

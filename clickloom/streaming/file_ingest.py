@@ -13,7 +13,7 @@ from clickloom.sinks.connectors import Destination
 from clickloom.sinks.folders import append_batch
 from clickloom.sinks.keyed_table import CounterTable
 from clickloom.sources.line_files import index_blocks, number_lines, with_position
-from clickloom.sources.tail import tail_files
+from clickloom.sources.tail import TriggerLimit, tail_files
 from clickloom.sources.topics import stream_topic_folder
 from clickloom.streaming.alerts import start_quoted_line_alerts
 from clickloom.streaming.clock import EventClock
@@ -26,6 +26,7 @@ FORWARDED_LINES = (
 )
 FOLLOWED_LINES = f"{FORWARDED_LINES}, byte_offset bigint"
 
+_STAGE = "forward"
 _LINES_READ = "path string, done bigint"
 _BLOCK_ORDER = ("file_name", "first_line_no", "path")
 
@@ -75,7 +76,17 @@ def start_line_forwarding(
             added = blocks.groupBy("path").agg(F.sum("lines").alias("done"))
             lines_read.upsert(added, batch_id)
 
-    return [run.each_batch(lines, "forward", forward)]
+    return [run.each_batch(lines, _STAGE, forward)]
+
+
+def growing_lines(spark: SparkSession, folder: str, run: StreamRun) -> DataFrame:
+    """The lines of growing files, for :func:`start_line_forwarding` under the same ``run``.
+
+    A job with an interval takes ``run.trigger_bytes`` a trigger. One without takes all that is
+    there in one batch, whose tasks still read a block each and keep no state.
+    """
+    limit = TriggerLimit(run.trigger_bytes, run.checkpoint_of(_STAGE))
+    return tail_files(spark, folder, limit=None if run.interval_s is None else limit)
 
 
 def start_following(
@@ -85,7 +96,7 @@ def start_following(
 
     How far each file has been forwarded is kept with the progress, so a restart resumes there.
     """
-    return start_line_forwarding(tail_files(spark, folder), run, topic_folder, topic)
+    return start_line_forwarding(growing_lines(spark, folder, run), run, topic_folder, topic)
 
 
 def start_files_to_alerts(

@@ -42,6 +42,10 @@ class StreamRun:
         """The options that hold a file source to ``trigger_bytes``."""
         return {"maxBytesPerTrigger": self.trigger_bytes}
 
+    def checkpoint_of(self, name: str) -> str:
+        """The checkpoint folder of the query that is started under ``name``."""
+        return f"{self.progress}/{name}"
+
     def follow(self, spark: SparkSession, folder: str, schema: str) -> DataFrame:
         """The stream of the Parquet files that appear under ``folder``."""
         return stream_table(spark, folder, schema, **self.file_limits)
@@ -93,7 +97,7 @@ class StreamRun:
             writer.trigger(availableNow=True)
         else:
             writer.trigger(processingTime=f"{self.interval_s} seconds")
-        progress = f"{self.progress}/{name}"
+        progress = self.checkpoint_of(name)
         with sql_settings(rows.sparkSession, stream_defaults(rows.sparkSession)):
             return writer.start(
                 outputMode="append", queryName=progress, checkpointLocation=progress

@@ -23,7 +23,7 @@ from clickloom.streaming.alerts import (
 from clickloom.streaming.blocklist import block_table, start_blocklist
 from clickloom.streaming.bot_scoring import start_bot_scoring
 from clickloom.streaming.early_alerts import start_early_alerts
-from clickloom.streaming.file_ingest import start_line_forwarding
+from clickloom.streaming.file_ingest import start_following, start_line_forwarding
 from clickloom.streaming.health import HealthLog, vital_signs
 from clickloom.streaming.messages import read_archive, start_archive
 from clickloom.streaming.replay import BACKFILL_CLOCK, Deliveries
@@ -375,3 +375,28 @@ def test_growing_files_are_forwarded_once_and_in_order(spark, output, tmp_path):
     ]
     in_b = spark.read.parquet(output).where("file_name = 'b'")
     assert rows_of(in_b, "byte_offset") == [(0,), (4,), (5,), (10_006,), (10_020,)]
+
+
+def test_a_trigger_limit_defers_growing_files_and_holds_after_a_crash(spark, output, tmp_path):
+    files, run = tmp_path / "files", StreamRun(f"{tmp_path}/progress", 0, trigger_bytes=100)
+    files.mkdir()
+    lines = [f"line {number:03}" for number in range(30)]
+
+    def follow() -> list[int]:
+        [query] = start_following(spark, str(files), run, output, "lines")
+        query.processAllAvailable()
+        query.stop()
+        entries = sorted((tmp_path / "progress/forward/offsets").glob("[0-9]*"))
+        offsets = (json.loads(entry.read_text().splitlines()[-1]) for entry in entries)
+        return [sum(offset["lengths"].values()) for offset in offsets]
+
+    (files / "b").write_text("".join(f"{line}\n" for line in lines[:20]))
+    assert follow() == [100, 180]
+    crash_before_commit(run.progress)
+    (files / "a").write_text("new\n" * 5)
+    with (files / "b").open("a") as file:
+        file.writelines(f"{line}\n" for line in lines[20:])
+    assert follow() == [100, 180, 280, 290]
+
+    sent = rows_of(spark.read.parquet(output), "file_name", "line_no", "payload")
+    assert [json.loads(payload) for *_, payload in sent] == ["new"] * 5 + lines
