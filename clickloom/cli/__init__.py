@@ -8,47 +8,59 @@ import argparse
 import inspect
 import logging
 import tomllib
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from pathlib import Path
 from typing import get_args
 
-from clickloom.cli.commands import COMMANDS
+from clickloom.cli.commands import COMMANDS, Command
 from clickloom.settings import build_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+@dataclass(frozen=True)
+class Program:
+    """A set of commands under one name."""
+
+    name: str
+    description: str
+    commands: Mapping[str, Command]
+
+
+CLICKLOOM = Program("clickloom", "Click sessions and bot detection.", COMMANDS)
+
+
+def main(argv: Sequence[str] | None = None, program: Program = CLICKLOOM) -> None:
     """Run the command that ``argv`` names."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("clickloom").setLevel(logging.INFO)
-    name, options, spark_settings = parse(argv)
-    COMMANDS[name](build_session(f"clickloom {name}", spark_settings), **options)
+    name, options, spark_settings = parse(argv, program)
+    program.commands[name](build_session(f"{program.name} {name}", spark_settings), **options)
 
 
-def parse(argv: Sequence[str] | None) -> tuple[str, dict, dict]:
+def parse(argv: Sequence[str] | None, program: Program = CLICKLOOM) -> tuple[str, dict, dict]:
     """The command's name, its options and the Spark settings."""
-    parser = _build_parser()
+    parser = _build_parser(program)
     flags = vars(parser.parse_args(argv))
     name, path = flags.pop("command"), flags.pop("config", None)
     config = tomllib.loads(path.read_text(encoding="utf-8")) if path else {}
     options = {**config.get(name, {}), **flags}
 
-    known = COMMANDS[name].options()
+    known = program.commands[name].options()
     if unknown := sorted(options.keys() - known.keys()):
         parser.error(f"{name} has no option {', '.join(unknown)}")
     required = [key for key, option in known.items() if option.default is option.empty]
     if missing := [_flag(key) for key in required if key not in options]:
         parser.error(f"{name} needs {', '.join(missing)}")
 
-    if rules := inspect.signature(COMMANDS[name].function).parameters.get("rules"):
+    if rules := inspect.signature(program.commands[name].function).parameters.get("rules"):
         options["rules"] = replace(rules.default, **config.get("rules", {}))
     return name, options, config.get("spark", {})
 
 
-def _build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("clickloom", description="Click sessions and bot detection.")
+def _build_parser(program: Program) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(program.name, description=program.description)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, command in COMMANDS.items():
+    for name, command in program.commands.items():
         description = command.description()
         subparser = subparsers.add_parser(
             name,

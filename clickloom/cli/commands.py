@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from clickloom.cli import batch, streams
+from clickloom.workspace import freeing_intermediates
 
 Options = dict[str, inspect.Parameter]
 
@@ -16,7 +17,7 @@ _NOT_OPTIONS = ("spark", "run", "start", "rules")
 
 @dataclass(frozen=True)
 class Command:
-    """A job that does its work and returns."""
+    """A job that does its work and returns. Its intermediate tables end with it."""
 
     function: Callable
 
@@ -29,7 +30,8 @@ class Command:
         return _options_of(self.function)
 
     def __call__(self, spark: SparkSession, **options: object) -> None:
-        self.function(spark, **options)
+        with freeing_intermediates(spark):
+            self.function(spark, **options)
 
 
 class StreamCommand(Command):

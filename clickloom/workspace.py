@@ -9,12 +9,15 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.filesystem import OwnFolder
 
+_JOB_FOLDER: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate results. Only a local session may leave it unset."""
@@ -31,7 +34,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_JOB_FOLDER.get() or checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -44,6 +47,21 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         folder.remove()
 
 
+@contextmanager
+def freeing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Put each :func:`new_folder` of this thread into one folder that ends with the block.
+
+    Operators return DataFrames that still read their intermediate tables, so only the caller knows
+    when those are spent. Write the result inside the block, to a path chosen outside it.
+    """
+    with temporary_folder(spark) as folder:
+        outer = _JOB_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _JOB_FOLDER.reset(outer)
+
+
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` as Parquet to a new folder and read them back.
 
