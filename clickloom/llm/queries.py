@@ -85,7 +85,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     host, path = url_filters.url_host(), url_filters.url_path()
     shown = F.regexp_extract(path, r"(\d+)\D*$", 1).try_cast("bigint")
     blocked = F.coalesce(
-        url_filters.listed_rule(host, path, URL_RULES).verdict == BLOCK,
+        url_filters.listed_rule(spark, host, path, URL_RULES).verdict == BLOCK,
         (F.col("quality") == 0) | (F.col("toxic") == 1),
     )
     linked = pages.withColumn("doc_id", shown)

@@ -6,13 +6,14 @@ by support and confidence, and the rest are matched through an inverted index.
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import combinations
 
 import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from clickloom.functions.columns import ColumnOrName
 from clickloom.llm.columns import text_or_empty
@@ -25,6 +26,8 @@ ALLOW, BLOCK = "allow", "block"
 
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_LOWERING = str.maketrans(_CAPITALS, _CAPITALS.lower())
+_OUTCOME = pa.struct({"rule": pa.string(), "verdict": pa.string()})
 
 
 @dataclass(frozen=True)
@@ -66,6 +69,33 @@ class Mining:
     max_tokens: int = 10
 
 
+def parse_listed_rules(text: str) -> list[ListedRule]:
+    """Read lines like ``block example.org/ads/``, skipping blank ones and ``#`` comments."""
+    rules = []
+    for number, line in enumerate(text.splitlines(), 1):
+        match line.partition("#")[0].split():
+            case []:
+                continue
+            case [verdict, name] if verdict in (ALLOW, BLOCK) and "://" not in name:
+                host, _, path = name.partition("/")
+                rules.append(ListedRule(verdict, host.translate(_LOWERING), f"/{path}"))
+            case _:
+                raise ValueError(f"line {number} is not 'allow|block HOST[/PATH]': {line!r}")
+    return rules
+
+
+def rules_as_table(spark: SparkSession, rules: Sequence[MinedRule]) -> DataFrame:
+    """Mined rules as rows, to be stored, inspected or edited before they are applied."""
+    schema = "tokens array<string>, support bigint, confidence double"
+    return spark.createDataFrame([astuple(rule) for rule in rules], schema).coalesce(1)
+
+
+def rules_from_table(table: DataFrame) -> list[MinedRule]:
+    """The inverse of :func:`rules_as_table`; :class:`Mining` bounds the number of rows."""
+    rules = (MinedRule(tuple(row.tokens), row.support, row.confidence) for row in table.collect())
+    return _surest_first(rules)
+
+
 def url_host(url: ColumnOrName = "url") -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased."""
     return F.translate(F.regexp_extract(text_or_empty(url), _URL, 1), _CAPITALS, _CAPITALS.lower())
@@ -87,14 +117,20 @@ def url_tokens(url: ColumnOrName = "url") -> Column:
     return F.array_distinct(F.concat(marked(1, "host"), marked(2, "path"), marked(3, "query")))
 
 
-def listed_rule(host: Column, path: Column, rules: Sequence[ListedRule]) -> Column:
-    """The ``rule`` and ``verdict`` of the longest rule that fits, or null. In a tie, block wins."""
-    chosen = []
-    for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK)):
-        fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
-        outcome = F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict"))
-        chosen.append(F.when(fits, outcome))
-    return F.coalesce(*chosen, F.lit(None).cast("struct<rule: string, verdict: string>"))
+def listed_rule(
+    spark: SparkSession, host: Column, path: Column, rules: Sequence[ListedRule]
+) -> Column:
+    """The ``rule`` and ``verdict`` of the longest rule that fits, or nulls. In a tie, block wins.
+
+    The rules are broadcast as an index by host, so a URL's cost does not grow with the number of
+    listed hosts, and neither does the plan.
+    """
+    index = broadcast_with_code(spark, _HostIndex(rules))
+
+    def longest(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        return pa.array(map(index.value.longest, hosts.to_pylist(), paths.to_pylist()), _OUTCOME)
+
+    return F.arrow_udf(longest, from_arrow_type(_OUTCOME))(host, path)
 
 
 def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> list[MinedRule]:
@@ -140,7 +176,7 @@ def judge_urls(
     def surest(tokens: pa.Array) -> pa.Array:
         return pa.array(map(index.value.describe_first, tokens.to_pylist()), pa.string())
 
-    fitting = listed_rule(F.col("host"), F.col("path"), listed)
+    fitting = listed_rule(pages.sparkSession, F.col("host"), F.col("path"), listed)
     fallback = F.when(F.col("mined_rule").isNull(), ALLOW).otherwise(BLOCK)
     return (
         pages.withColumns({"host": url_host(), "path": url_path()})
@@ -149,6 +185,27 @@ def judge_urls(
     )
 
 
+class _HostIndex:
+    """Lists each rule under its host, so a URL meets only those of its host and parent domains."""
+
+    def __init__(self, rules: Sequence[ListedRule]):
+        self._paths = defaultdict(list)
+        for rule in rules:
+            self._paths[rule.host].append((rule.path, rule.verdict))
+        self._most_labels = max((host.count(".") + 1 for host in self._paths), default=0)
+
+    def longest(self, host: str, path: str) -> tuple[str | None, str | None]:
+        """The name and verdict of the rule that decides."""
+        labels = host.rsplit(".", self._most_labels)
+        fitting = (
+            (domain + prefix, verdict)
+            for domain in (".".join(labels[first:]) for first in range(len(labels)))
+            for prefix, verdict in self._paths.get(domain, ())
+            if path.startswith(prefix)
+        )
+        return max(fitting, key=lambda rule: (len(rule[0]), rule[1] == BLOCK), default=(None, None))
+
+
 class _InvertedIndex:
     """Lists each token set under its rarest token, so a URL meets only sets that it may hold."""
 
@@ -198,5 +255,8 @@ def _most_general(rules: list[MinedRule]) -> list[MinedRule]:
     def is_implied(tokens: tuple[str, ...]) -> bool:
         return any(part in known for n in range(1, len(tokens)) for part in combinations(tokens, n))
 
-    general = (rule for rule in rules if not is_implied(rule.tokens))
-    return sorted(general, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
+    return _surest_first(rule for rule in rules if not is_implied(rule.tokens))
+
+
+def _surest_first(rules: Iterable[MinedRule]) -> list[MinedRule]:
+    return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))

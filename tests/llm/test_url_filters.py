@@ -3,8 +3,18 @@
 import random
 from itertools import combinations
 
+import pytest
+
 from clickloom.llm.queries import URL_RULES
-from clickloom.llm.url_filters import MinedRule, Mining, judge_urls, mine_rules, url_tokens
+from clickloom.llm.url_filters import (
+    ListedRule,
+    MinedRule,
+    Mining,
+    judge_urls,
+    mine_rules,
+    parse_listed_rules,
+    url_tokens,
+)
 from tests.llm.corpus import in_order, tuples
 
 LABELLED = "url string, blocked boolean"
@@ -45,6 +55,28 @@ def test_the_longest_listed_rule_wins_and_overrides_mined_rules(spark):
     assert tuples(judged.select("url", "host", "path", "rule", "verdict")) == in_order(CASES)
 
 
+def test_a_list_of_many_hosts_is_applied_and_block_wins_a_tie(spark):
+    listed = [ListedRule("block", f"site{number}.test") for number in range(100_000)]
+    listed += [ListedRule("allow", "site7.test"), ListedRule("allow", "a.site7.test", "/docs")]
+    expected = [
+        ("http://site99999.test/", "block"),
+        ("http://site100000.test/", "allow"),
+        ("http://a.site7.test/", "block"),
+        ("http://" + "x." * 5000 + "a.site7.test/docs/1", "allow"),
+    ]
+    pages = spark.createDataFrame([case[:1] for case in expected], "url string")
+    assert tuples(judge_urls(pages, listed, []).select("url", "verdict")) == in_order(expected)
+
+
+def test_a_rule_list_is_read_from_text_and_a_bad_line_is_named():
+    assert parse_listed_rules("# ads\n\nblock Ads.Test/Big/  # since May\nallow org") == [
+        ListedRule("block", "ads.test", "/Big/"),
+        ListedRule("allow", "org", "/"),
+    ]
+    with pytest.raises(ValueError, match="line 2"):
+        parse_listed_rules("allow org\nblock http://ads.test/")
+
+
 def test_mined_rules_equal_brute_force_and_hold_on_unseen_urls(spark):
     rng = random.Random(11)
     rows = [row[:2] for row in labelled_urls(rng, 1500)] + [(None, True), ("http://a.test/", None)]
