@@ -1,7 +1,10 @@
 """The corpus tables, and the tables in which operators keep intermediate results."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom import filesystem
 from clickloom.settings import sql_settings
 from clickloom.workspace import new_folder
 
@@ -29,7 +32,19 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = folder or new_folder(spark, "corpus")
-    with sql_settings(spark, _FREE_SHUFFLE_FILES):
+    _write(rows, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def store_whole(rows: DataFrame, folder: str) -> None:
+    """Write ``rows`` beside the unused ``folder``, and give them its name once all are there."""
+    parent, _, name = filesystem.qualified(rows.sparkSession, folder).rpartition("/")
+    attempt = f"{parent}/_{name}-{uuid.uuid4().hex}"
+    _write(rows, attempt)
+    filesystem.publish(rows.sparkSession, attempt, folder)
+
+
+def _write(rows: DataFrame, folder: str) -> None:
+    with sql_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
         writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
         writer.parquet(folder, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder)

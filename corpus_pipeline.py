@@ -7,15 +7,14 @@ again, so a failure costs one stage at most.
 """
 
 import argparse
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom import filesystem
 from clickloom.llm import exact_dedup, quality_classifier, queries, simhash, substring_dedup
-from clickloom.llm.storage import read_corpus_table, store
+from clickloom.llm.storage import read_corpus_table, store_whole
 from clickloom.settings import build_session
-from clickloom.workspace import new_folder
+from clickloom.workspace import freeing_intermediates, new_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,27 +74,30 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Each stage writes a folder under ``output_dir``, by default a new one in
     ``spark.checkpoint.dir``. Run again with the same ``output_dir``, it resumes after the last
-    finished stage. An empty table stays empty through all stages.
+    finished stage. A stage's intermediate tables are removed when it ends. An empty table stays
+    empty through all stages.
     """
     output_dir = output_dir or new_folder(spark, "pipeline")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         finished = f"{output_dir}/{name}"
         if not filesystem.exists(spark, finished):
-            attempt = f"{output_dir}/_attempts/{name}-{uuid.uuid4().hex}"
-            store(stage(spark, docs, sf_dir), attempt)
-            filesystem.publish(spark, attempt, finished)
+            with freeing_intermediates(spark):
+                store_whole(stage(spark, docs, sf_dir), finished)
         docs = spark.read.parquet(finished)
     return docs
 
 
 def main() -> None:
-    """Run the pipeline from the command line."""
+    """Run the pipeline from the command line, and print how many rows each stage wrote."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="folder for the result of each stage")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.tables, arguments.output)
+    spark = build_session("corpus-pipeline")
+    run(spark, arguments.tables, arguments.output)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(f'{arguments.output}/{name}').count():,} rows")
 
 
 if __name__ == "__main__":

@@ -5,7 +5,9 @@ import random
 import pytest
 
 import corpus_pipeline
+from clickloom import filesystem
 from clickloom.llm.storage import TABLES
+from clickloom.workspace import checkpoint_root
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 
 JUNK, EXACT_COPY, NEAR_COPY, QUOTING, QUOTE = range(1000, 1005)
@@ -42,6 +44,7 @@ def tables(spark, texts, tmp_path_factory):
 
 
 def test_each_stage_removes_its_case_and_a_rerun_resumes(spark, texts, tables, tmp_path):
+    intermediates = filesystem.glob(spark, f"{checkpoint_root(spark)}/*/*")
     pieces = corpus_pipeline.run(spark, tables, str(tmp_path)).collect()
     left = set(texts)
     removals = [{JUNK, *range(40, 60)}, {EXACT_COPY}, {NEAR_COPY}, {QUOTE}]
@@ -57,7 +60,9 @@ def test_each_stage_removes_its_case_and_a_rerun_resumes(spark, texts, tables, t
     assert {piece.doc_id for piece in pieces} == left
 
     again = corpus_pipeline.run(spark, tables, str(tmp_path)).collect()
-    assert sorted(again) == sorted(pieces) and not list((tmp_path / "_attempts").iterdir())
+    assert sorted(again) == sorted(pieces)
+    assert {folder.name for folder in tmp_path.iterdir()} == dict(corpus_pipeline.STAGES).keys()
+    assert filesystem.glob(spark, f"{checkpoint_root(spark)}/*/*") == intermediates
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
