@@ -66,6 +66,19 @@ class QualityModel:
         margins = sums * _length_scales(bounds) + self.bias
         return pa.array(0.5 + 0.5 * np.tanh(_SCORE_SLOPE * margins / 2))
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row to store: the ``bias``, and the ``weights`` as little-endian 32-bit floats."""
+        weights = self.weights.astype("<f4").tobytes()
+        return spark.createDataFrame(pa.table({"bias": [self.bias], "weights": [weights]}))
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "QualityModel":
+        """The inverse of :meth:`as_table`, so that one fit can judge every later crawl."""
+        row = table.select("bias", "weights").first()
+        if row is None or len(row.weights) != 4 * _FEATURES:
+            raise ValueError(f"expected a quality model with {_FEATURES} weights")
+        return cls(np.frombuffer(row.weights, "<f4"), row.bias)
+
 
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, label: str = "quality", training: Training = Training()
