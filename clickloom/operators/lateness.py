@@ -65,3 +65,26 @@ def correct_alerts(
             "late_events",
         )
     )
+
+
+def find_wrong_clocks(events: DataFrame, tolerance_s: int = LATENESS_S) -> DataFrame:
+    """The addresses whose clocks put their events into the wrong minute, and by how much.
+
+    ``offset_s`` is the largest lead of an event's time over its arrival. Delivery only adds delay,
+    so the fastest event tells most about the clock. Any lead means that it runs ``ahead``. It runs
+    ``behind`` if there are two events or more, and even the fastest lags by over ``tolerance_s``.
+    """
+    lead = F.try_subtract("unix_time", F.unix_seconds("arrived_at"))
+    offset = F.col("offset_s")
+    is_behind = (offset < -tolerance_s) & (F.col("events") > 1)
+    return (
+        events.where(F.col("ip").isNotNull() & F.col("unix_time").isNotNull())
+        .groupBy("ip")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(lead > 0).alias("early_events"),
+            F.max(lead).alias("offset_s"),
+        )
+        .withColumn("clock", F.when(offset > 0, "ahead").when(is_behind, "behind"))
+        .where(F.col("clock").isNotNull())
+    )

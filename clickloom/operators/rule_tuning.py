@@ -3,10 +3,10 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import holds
+from clickloom.functions.columns import holds, sum_if
 from clickloom.functions.rules import DEFAULT_RULES, BotRules, click_ratio
 from clickloom.functions.times import MINUTE, period_start
 from clickloom.operators.activity import (
@@ -119,3 +119,29 @@ def compare_clocks(events: DataFrame, rules: BotRules = DEFAULT_RULES) -> DataFr
         )
         .where(~F.col("event_time_problem").eqNullSafe(F.col("arrival_time_problem")))
     )
+
+
+def measure_detection_delay(events: DataFrame, rules: BotRules = DEFAULT_RULES) -> DataFrame:
+    """Per alerted address, its first alert, how long that took, and the calls before and after.
+
+    Minutes are those of arrival, so a wrong client clock cannot stretch the delay, and an address
+    has one row per real minute at most when its minutes meet. An alert comes at its minute's end,
+    and ``delay_s`` runs from the start of the address's first minute until then.
+    """
+    arrivals = events.where(F.col("ip").isNotNull()).withColumn(
+        "window_start", period_start("arrived_at", MINUTE)
+    )
+    minute, alerted_at = F.col("window_start"), F.col("alerted_at")
+    alert = F.struct((minute + MINUTE).alias("alerted_at"), rules.problem().alias("problem"))
+    return (
+        window_activity(arrivals)
+        .withColumn("first", F.min(F.when(rules.broken(), alert)).over(Window.partitionBy("ip")))
+        .where(F.col("first").isNotNull())
+        .select("ip", "first.*", minute, "calls")
+        .groupBy("ip", "alerted_at", "problem")
+        .agg(
+            (alerted_at - F.min(minute)).alias("delay_s"),
+            sum_if(minute < alerted_at, "calls").alias("calls_before"),
+            sum_if(minute >= alerted_at, "calls").alias("calls_after"),
+        )
+    )

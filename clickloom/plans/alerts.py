@@ -91,6 +91,16 @@ def block_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocks.measure_block_impact(_events(spark, data_dir), verdicts)
 
 
+def alert_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each alerted address went unnoticed, and its calls before and after the alert."""
+    return rule_tuning.measure_detection_delay(_events(spark, data_dir))
+
+
+def client_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses whose clocks run ahead, or over a minute behind, and by how much."""
+    return lateness.find_wrong_clocks(_events(spark, data_dir))
+
+
 def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that the stored alerts show coming back on three days or more."""
     return alerts.find_repeat_offenders(read_table(spark, data_dir, "alert_history"))

@@ -188,3 +188,22 @@ SELECT ip, window_start, {problem("in_time")} AS first_problem, {problem()} AS f
     count(*) FILTER (NOT in_time) AS late_events
 FROM (SELECT *, {seconds("arrived_at")} < window_start + 120 AS in_time FROM {TIMED_EVENTS})
 GROUP BY ip, window_start HAVING first_problem IS DISTINCT FROM final_problem"""
+
+ALERT_DETECTION_DELAY = f"""
+WITH arrivals AS (
+    SELECT *, {ARRIVAL_MINUTE} AS minute FROM activity_events WHERE ip IS NOT NULL
+), first_alerts AS (
+    SELECT ip, min(minute) + 60 AS alerted_at, arg_min(problem, minute) AS problem
+    FROM (SELECT ip, minute, {problem()} AS problem FROM arrivals GROUP BY ip, minute)
+    WHERE problem IS NOT NULL GROUP BY ip
+)
+SELECT ip, alerted_at, problem, alerted_at - min(minute) AS delay_s,
+    count(*) FILTER (minute < alerted_at) AS calls_before,
+    count(*) FILTER (minute >= alerted_at) AS calls_after
+FROM arrivals JOIN first_alerts USING (ip) GROUP BY ip, alerted_at, problem"""
+
+CLIENT_CLOCK_OFFSETS = f"""
+SELECT ip, count(*) AS events, count(*) FILTER (lead_s > 0) AS early_events,
+    max(lead_s) AS offset_s, if(offset_s > 0, 'ahead', 'behind') AS clock
+FROM (SELECT ip, try(unix_time - {seconds("arrived_at")}) AS lead_s FROM {TIMED_EVENTS})
+GROUP BY ip HAVING offset_s > 0 OR (offset_s < -60 AND events > 1)"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.operators import journeys, product_paths, runs
+from clickloom.operators import interest, journeys, product_paths, runs
 from clickloom.operators.action_patterns import mine_action_patterns
 from clickloom.operators.co_views import co_viewed_products
 from clickloom.operators.sessions import complete_clicks
@@ -64,6 +64,16 @@ def session_action_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return mine_action_patterns(_known_clicks(spark, data_dir))
 
 
+def product_vote_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's voters for and against, one vote a user, and a cautious score to rank by."""
+    return interest.score_votes(_known_clicks(spark, data_dir))
+
+
+def price_watch_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, how often watched products reach the cart, beside those only opened."""
+    return interest.compare_price_watchers(_known_clicks(spark, data_dir))
+
+
 def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shop_events")
 

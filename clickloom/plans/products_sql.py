@@ -183,3 +183,37 @@ SELECT steps[1] AS step_1, steps[2] AS step_2, steps[3] AS step_3, steps[4] AS s
     count(*) / (SELECT max(session) FROM clicks) AS session_share
 FROM (FROM level_2 UNION ALL FROM level_3 UNION ALL FROM level_4 UNION ALL FROM level_5)
 GROUP BY steps HAVING 100 * count(*) >= (SELECT max(session) FROM clicks)"""
+
+PRODUCT_VOTE_SCORES = f"""
+WITH voters AS (
+    SELECT category, product, user_id, count(*) AS votes,
+        first(event_type ORDER BY event_time DESC, event_type) = 'upvote' AS is_up
+    FROM {KNOWN_CLICKS} WHERE product IS NOT NULL AND event_type IN ('upvote', 'downvote')
+    GROUP BY ALL
+), shares AS (
+    SELECT category, product, count(*) FILTER (is_up) AS upvoters, count(*) AS n,
+        sum(votes)::BIGINT AS votes_cast, avg(is_up::INTEGER) AS p, 1.96::DOUBLE AS z
+    FROM voters GROUP BY category, product
+)
+SELECT category, product, upvoters, n - upvoters AS downvoters, votes_cast,
+    (p + z * z / (2 * n) - z * sqrt((p * (1 - p) + z * z / (4 * n)) / n)) / (1 + z * z / n) AS score
+FROM shares"""
+
+PRICE_WATCH_CONVERSION = f"""
+WITH interests AS (
+    SELECT category, product, user_id, event_time, event_type = 'watch price' AS is_watch
+    FROM {KNOWN_CLICKS} WHERE product IS NOT NULL AND event_type IN ('watch price', 'open details')
+    QUALIFY row_number() OVER (
+        PARTITION BY category, product, user_id ORDER BY is_watch DESC, event_time) = 1
+)
+SELECT category, count(*) FILTER (is_watch) AS watched,
+    count(*) FILTER (is_watch AND is_carted) AS watched_then_carted,
+    count(*) FILTER (NOT is_watch) AS only_opened,
+    count(*) FILTER (NOT is_watch AND is_carted) AS opened_then_carted
+FROM (
+    SELECT *, EXISTS (
+        FROM shop_events c WHERE c.category = i.category AND c.product = i.product
+            AND c.user_id = i.user_id AND c.event_type = 'add to cart'
+            AND c.event_time > i.event_time) AS is_carted
+    FROM interests i)
+GROUP BY category"""

@@ -92,6 +92,8 @@ def largest_shuffle_read(spark, log_dir: Path, build: Callable[[], DataFrame]) -
         "category_clean_traffic",
         "ip_behaviour_profile",
         "late_event_audit",
+        "alert_detection_delay",
+        "product_vote_scores",
     ],
 )
 def test_no_task_gets_half_of_a_busy_key_or_of_a_rows_copies(
@@ -115,6 +117,10 @@ def test_no_task_gets_half_of_a_busy_key_or_of_a_rows_copies(
         ("top_products_by_dwell", 1, 6),
         ("category_clean_traffic", 1, 3),
         ("subnet_window_alerts", 1, 3),
+        ("product_vote_scores", 1, 2),
+        ("price_watch_conversion", 1, 2),
+        ("alert_detection_delay", 1, 3),
+        ("client_clock_offsets", 1, 1),
     ],
 )
 def test_scans_and_shuffles(plan_of, name, scans, shuffles):

@@ -142,3 +142,46 @@ def test_action_patterns_equal_those_listed_session_by_session(answer):
         for steps, count in counts.items()
         if count >= 3
     )
+
+
+def test_only_a_users_latest_vote_counts_and_many_voters_outrank_few(answer):
+    lamp = [click(f"u{n}", 0, kind="upvote" if n < 90 else "downvote") for n in range(100)]
+    bulb = [click("fan", second, "bulb") for second in range(50)]
+    bulb += [click("won over", 0, "bulb", "downvote"), click("won over", 1, "bulb")]
+    shade = [click("torn", 5, "shade"), click("torn", 5, "shade", "downvote")]
+    assert answer("product_vote_scores", [*lamp, *bulb, *shade, click("fan", 0, None)]) == [
+        ("lights", "bulb", 2, 0, 52, pytest.approx(0.3424, abs=1e-4)),
+        ("lights", "lamp", 90, 10, 100, pytest.approx(0.8256, abs=1e-4)),
+        ("lights", "shade", 0, 1, 2, pytest.approx(0)),
+    ]
+
+
+def test_a_cart_counts_for_a_watch_only_if_it_comes_later_and_holds_that_product(answer):
+    steps = {
+        "buys later": ["open details", "watch price", ADD_TO_CART, "watch price"],
+        "bought before": ["open details", ADD_TO_CART, "watch price"],
+        "never watches": ["open details", ADD_TO_CART],
+        "only looks": ["open details"],
+        "only buys": [ADD_TO_CART],
+    }
+    clicks = [click(u, n * DAY, kind=kind) for u in steps for n, kind in enumerate(steps[u])]
+    clicks.append(click("only looks", DAY, "bulb", ADD_TO_CART))
+    assert answer("price_watch_conversion", clicks) == [("lights", 2, 1, 2, 1)]
+
+
+def test_the_detection_delay_ends_with_the_first_alerting_minute_of_arrival(answer):
+    bot = [("view", 10, 1), *[("click", 130, 1)] * 4, *[("view", 180, n) for n in range(6)]]
+    rows = [(kind, "bot", 0, category, at(second)) for kind, second, category in bot]
+    rows += [("view", "person", T0, 1, at(0)), *[("click", None, T0, 1, at(0))] * 9]
+    assert answer("alert_detection_delay", rows, "activity_events") == [
+        ("bot", T0 + 180, CLICK_RATIO, 180, 5, 6)
+    ]
+
+
+def test_a_late_delivery_is_not_taken_for_a_wrong_clock(answer):
+    leads = {"fast": [7, -3], "slow": [-61, -500], "delayed": [-60, -9000], "once": [-9000]}
+    rows = [("view", ip, T0 + lead, 1, at(0)) for ip in leads for lead in leads[ip]]
+    assert answer("client_clock_offsets", rows, "activity_events") == [
+        ("fast", 2, 1, 7, "ahead"),
+        ("slow", 2, 0, -61, "behind"),
+    ]
