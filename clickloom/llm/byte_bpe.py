@@ -5,7 +5,6 @@ Token ids are binary columns, as described in :mod:`clickloom.llm.vocabulary`.
 
 import base64
 from collections.abc import Iterator
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, pre_tokenizers
 
 from clickloom.llm import arrays
+from clickloom.llm.memo import Memo, in_portions
 from clickloom.llm.vocabulary import TOKEN_ID, IdLists, load_tokenizer, spell_bytes, spelled_bytes
 
 # The usual split pattern of byte-level vocabularies. No merge crosses the end of a match.
@@ -22,7 +22,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The last but one UTF-8 byte of each white space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
-_FRAGMENTS_PER_CALL = 1 << 9
 _CHUNK_BYTES = 2 << 20
 _ENCODED = "ids binary, starts array<int>, ends array<int>"
 
@@ -83,14 +82,13 @@ class ByteCodec:
             tokens[token] = added.content.encode()
         unknown = "\N{REPLACEMENT CHARACTER}".encode()
         self._bytes = pa.array([tokens.get(token, unknown) for token in range(max(tokens) + 2)])
+        self._memo = Memo(self._encode, {})
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
         """``ids`` of each text, with the ``starts`` and ``ends`` of the tokens in code points."""
         fragments, bounds = _fragments(texts.fill_null(""))
-        distinct = fragments.dictionary_encode()
-        calls = batched(distinct.dictionary.to_numpy(zero_copy_only=False), _FRAGMENTS_PER_CALL)
-        encoded = IdLists.stacked([self._encode(strings) for strings in calls])
-        encoded = encoded.take(distinct.indices.to_numpy()).grouped(bounds)
+        rows = self._memo.rows_of(fragments)
+        encoded = self._memo.encoded.take(rows).grouped(bounds)
         spans = [arrays.as_lists(side, encoded.bounds) for side in self._offsets(encoded)]
         return pa.StructArray.from_arrays([encoded.as_column(), *spans], ["ids", "starts", "ends"])
 
@@ -105,9 +103,12 @@ class ByteCodec:
         spelled = self._bytes.take(np.minimum(tokens, len(self._bytes) - 1))
         return arrays.flatten_binaries(spelled, np.uint8)
 
-    def _encode(self, strings: tuple[str, ...]) -> IdLists:
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return IdLists.of([encoding.ids for encoding in encodings])
+    def _encode(self, fragments: pa.Array) -> IdLists:
+        parts = []
+        for portion in in_portions(fragments):
+            encodings = self._tokenizer.encode_batch_fast(portion, add_special_tokens=False)
+            parts.append(IdLists.of([encoding.ids for encoding in encodings]))
+        return IdLists.stacked(parts)
 
     def _offsets(self, encoded: IdLists) -> tuple[np.ndarray, np.ndarray]:
         """Map byte positions to characters. A token with part of a character spans all of it."""

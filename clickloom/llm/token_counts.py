@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from clickloom.llm import arrays
+from clickloom.llm.memo import Memo, in_portions
 from clickloom.llm.vocabulary import TOKEN_ID, IdLists, load_tokenizer, spell_bytes, spelled_bytes
 from clickloom.shipping import broadcast_with_code
 
 CHUNK_BYTES = 4 << 20
-_REMEMBERED_BYTES = 8 << 20
-_STRINGS_PER_CALL = 1 << 9
 _WORD_END = "\x00"
 
 # The usual normalizer of these tokenizers. To words without combining marks, wide spaces or
@@ -86,37 +85,6 @@ def _pattern_and_suffix(settings: dict) -> tuple[str, str]:
     raise ValueError("expected a BPE tokenizer that drops white space and marks word ends")
 
 
-class _Memo:
-    """Encodes each distinct string once. When it is full, it starts again from its seed."""
-
-    def __init__(self, encode: Callable[[pa.Array], IdLists], seed: dict[str, int]):
-        self._encode = encode
-        seed_ids = IdLists(np.array(list(seed.values()), TOKEN_ID), np.arange(len(seed) + 1))
-        self._seed = pa.array(list(seed), pa.string()), seed_ids
-        self._strings, self.encoded = self._seed
-
-    def rows_of(self, strings: pa.Array) -> np.ndarray:
-        """The row of ``encoded`` that holds the ids of each string, until the next call."""
-        if self._strings.nbytes > self._seed[0].nbytes + _REMEMBERED_BYTES:
-            self._strings, self.encoded = self._seed
-        numbered = strings.cast(pa.string()).dictionary_encode()
-        rows = self._look_up(numbered.dictionary)
-        if len(missing := np.flatnonzero(rows < 0)):
-            rows[missing] = len(self._strings) + np.arange(len(missing))
-            new = numbered.dictionary.take(missing)
-            self._strings = pa.concat_arrays([self._strings, new])
-            self.encoded = IdLists.stacked([self.encoded, self._encode(new)])
-        return rows[numbered.indices.to_numpy()]
-
-    def _look_up(self, distinct: pa.Array) -> np.ndarray:
-        """Each string's row, or -1. The hash table is built of these, the smaller side."""
-        places = pc.index_in(self._strings, distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(places >= 0)
-        rows = np.full(len(distinct), -1, np.int32)
-        rows[places[known]] = known
-        return rows
-
-
 class ShortcutEncoder:
     """Encodes chunks of texts inside one task, exactly as the tokenizer itself would."""
 
@@ -133,8 +101,8 @@ class ShortcutEncoder:
         self._merges = Tokenizer(tokenizer.model)
         self._merges.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(spell_bytes(b" "))
         self._ends_word = vocabulary.ends_word
-        self._pre_tokens = _Memo(self._merge, vocabulary.whole_tokens | special)
-        self._words = _Memo(self._encode_words, {})
+        self._pre_tokens = Memo(self._merge, vocabulary.whole_tokens | special)
+        self._words = Memo(self._encode_words, {})
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens of each text."""
@@ -150,7 +118,7 @@ class ShortcutEncoder:
         return self._words.encoded.take(rows).grouped(bounds)
 
     def _encode_words(self, words: pa.Array) -> IdLists:
-        pieces, counts = zip(*map(self._pre_tokenize, _in_portions(words)))
+        pieces, counts = zip(*map(self._pre_tokenize, in_portions(words)))
         rows = self._pre_tokens.rows_of(pa.concat_arrays(pieces))
         return self._pre_tokens.encoded.take(rows).grouped(arrays.bounds_of(np.concatenate(counts)))
 
@@ -192,18 +160,13 @@ class ShortcutEncoder:
 
     def _merge(self, pre_tokens: pa.Array) -> IdLists:
         parts = []
-        for portion in _in_portions(pre_tokens):
+        for portion in in_portions(pre_tokens):
             spelled = spell_bytes(" ".join(portion).encode())
             parts.append(np.array(self._merges.encode_batch_fast([spelled])[0].ids, TOKEN_ID))
         ids = np.concatenate(parts)
         return IdLists(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
 
 
-def _in_portions(strings: pa.Array) -> Iterator[list[str]]:
-    for begin in range(0, len(strings), _STRINGS_PER_CALL):
-        yield strings[begin : begin + _STRINGS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-
-
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_tokens`` and whether those are ``over_limit``, per row.
 

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from clickloom.llm import token_counts
+from clickloom.llm import memo
 from clickloom.llm.queries import CHAT_TOKENIZER, WORD_TOKENIZER
 from clickloom.llm.token_counts import ShortcutEncoder, count_tokens, prove_whole_tokens
 from clickloom.llm.vocabulary import IdLists, tokenizer_file
@@ -73,7 +73,7 @@ def test_another_normalizer_is_applied_to_latin_words_too(tmp_path):
 
 
 def test_a_full_memo_starts_again(encoder, library, monkeypatch):
-    monkeypatch.setattr(token_counts, "_REMEMBERED_BYTES", 10)
+    monkeypatch.setattr(memo, "_REMEMBERED_BYTES", 10)
     for seed in range(3):
         assert_same_ids(encoder, library, [prose(random.Random(seed), 200)])
 
