@@ -4,14 +4,15 @@ Spark's FP-growth finds the token combinations that are frequent among blocked U
 by support and confidence, and the rest are matched through an inverted index.
 """
 
+import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass
-from itertools import combinations
+from itertools import batched, combinations
 
 import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -28,6 +29,9 @@ _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWERING = str.maketrans(_CAPITALS, _CAPITALS.lower())
 _OUTCOME = pa.struct({"rule": pa.string(), "verdict": pa.string()})
+_SETS_AT_ONCE = 1 << 14
+
+TokenSet = tuple[str, ...]
 
 
 @dataclass(frozen=True)
@@ -48,7 +52,7 @@ class ListedRule:
 class MinedRule:
     """URLs with all these tokens were blocked ``support`` times, in a share of ``confidence``."""
 
-    tokens: tuple[str, ...]
+    tokens: TokenSet
     support: int
     confidence: float
 
@@ -57,9 +61,10 @@ class MinedRule:
 class Mining:
     """A rule must hold for the share ``min_support`` of the blocked URLs, and for ``min_count``.
 
-    FP-growth lists every frequent subset, so it is shown the ``max_tokens`` most telling tokens of
-    each URL. That bounds the candidates by ``2 ** max_tokens / min_support`` whatever the input.
-    Support and confidence are then counted over all tokens of all labelled URLs.
+    FP-growth lists every frequent subset of a URL, however large. The subsets of URLs with over
+    ``max_tokens`` frequent tokens are counted size by size instead, which gives the same rules.
+    Over ``max_candidates`` frequent token sets in a step raise ``ValueError``. That bounds what is
+    collected and broadcast, and no rule is ever left out unnoticed.
     """
 
     min_support: float = 0.002
@@ -67,6 +72,7 @@ class Mining:
     min_confidence: float = 0.9
     max_rule_tokens: int = 3
     max_tokens: int = 10
+    max_candidates: int = 1_000_000
 
 
 def parse_listed_rules(text: str) -> list[ListedRule]:
@@ -143,22 +149,23 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> list[MinedRule
     with temporary_folder(spark) as folder:
         rows = labelled.select(url_tokens().alias("tokens"), "blocked").dropna()
         rows = store(rows, f"{folder}/tokens")
-        blocked = rows.where("blocked")
-        total = blocked.count()
-        least = max(mining.min_count, mining.min_support * total)
+        total = rows.where("blocked").count()
+        least = max(mining.min_count, math.ceil(mining.min_support * total), 1)
         if total < least:
             return []
-        singles = _count_support(rows, F.col("tokens"), least)
-        telling = sorted(singles, key=lambda token: (-singles[token][1], token))
-        ranks = _matches(spark, [(token,) for token in telling], F.col("tokens"))
-        baskets = blocked.select(F.slice(ranks, 1, mining.max_tokens).alias("items"))
-        growth = FPGrowth(minSupport=(least - 0.5) / total, numPartitions=shuffle_partitions(spark))
-        frequent = growth.fit(store(baskets, f"{folder}/baskets")).freqItemsets
-        short = frequent.where(F.size("items") <= mining.max_rule_tokens).collect()
-        candidates = sorted(tuple(sorted(telling[rank] for rank in row["items"])) for row in short)
-        counted = _count_support(rows, _matches(spark, candidates, F.col("tokens")), least)
-    rules = [MinedRule(candidates[number], *counts) for number, counts in counted.items()]
-    return _most_general([rule for rule in rules if rule.confidence >= mining.min_confidence])
+        singles = _count_support(rows, F.col("tokens"), least, mining)
+        rules, stems = _sort_out({(token,): n for token, n in singles.items()}, {}, mining)
+        if len(stems) < 2 or mining.max_rule_tokens < 2:
+            return _surest_first(rules)
+        search = _FrequentSets(rows.where("blocked"), sorted(stems), least, mining, folder)
+        for _ in range(1, mining.max_rule_tokens):
+            if not (candidates := search.extending(stems)):
+                break
+            held = _matches(spark, candidates, F.col("tokens"))
+            counts = _count_support(rows, held, least, mining)
+            found, stems = _sort_out({candidates[n]: counts[n] for n in counts}, stems, mining)
+            rules += found
+    return _surest_first(rules)
 
 
 def judge_urls(
@@ -206,10 +213,46 @@ class _HostIndex:
         return max(fitting, key=lambda rule: (len(rule[0]), rule[1] == BLOCK), default=(None, None))
 
 
+class _FrequentSets:
+    """Proposes every set of the ``singles`` that ``least`` of the ``blocked`` URLs may have.
+
+    Such a set is in over ``spared`` of the long URLs, or else in ``least - spared`` of the short
+    ones, where FP-growth finds it. So the two can be searched apart (Savasere et al., 1995).
+    """
+
+    def __init__(
+        self, blocked: DataFrame, singles: list[TokenSet], least: int, mining: Mining, folder: str
+    ):
+        spark, self._mining = blocked.sparkSession, mining
+        self._tokens = [token for (token,) in singles]
+        baskets = blocked.select(_matches(spark, singles, F.col("tokens")).alias("items"))
+        baskets, is_long = store(baskets, f"{folder}/baskets"), F.size("items") > mining.max_tokens
+        total, self._n_long = baskets.agg(F.count("*"), F.count_if(is_long)).first()
+        self._long = baskets.where(is_long).groupBy("items").count()
+        self._spared = min(self._n_long, least // 2)
+        self._among_short: set[TokenSet] = set()
+        if (needed := least - self._spared) <= (n_short := total - self._n_long):
+            support, tasks = (needed - 0.5) / n_short, shuffle_partitions(spark)
+            model = FPGrowth(minSupport=support, numPartitions=tasks).fit(baskets.where(~is_long))
+            usable = model.freqItemsets.where(F.size("items").between(2, mining.max_rule_tokens))
+            for items, _ in _collect_bounded(usable, mining):
+                self._among_short.add(tuple(self._tokens[number] for number in sorted(items)))
+
+    def extending(self, stems: Iterable[TokenSet]) -> list[TokenSet]:
+        """The proposed sets that leave one of ``stems`` whichever token is taken out."""
+        stems = set(stems)
+        found = {tokens for tokens in self._among_short if stems.issuperset(_parts(tokens))}
+        if stems and self._n_long > self._spared:
+            frequent = _extensions(self._long, self._tokens, stems).groupBy("tokens").sum("count")
+            frequent = frequent.where(F.col("sum(count)") > self._spared)
+            found.update(tuple(tokens) for tokens, _ in _collect_bounded(frequent, self._mining))
+        return sorted(found)
+
+
 class _InvertedIndex:
     """Lists each token set under its rarest token, so a URL meets only sets that it may hold."""
 
-    def __init__(self, token_sets: Sequence[tuple[str, ...]]):
+    def __init__(self, token_sets: Sequence[TokenSet]):
         uses = Counter(token for tokens in token_sets for token in tokens)
         self._token_sets = token_sets
         self._postings = defaultdict(list)
@@ -228,7 +271,7 @@ class _InvertedIndex:
         return " & ".join(self._token_sets[numbers[0]]) if numbers else None
 
 
-def _matches(spark: SparkSession, token_sets: Sequence[tuple[str, ...]], tokens: Column) -> Column:
+def _matches(spark: SparkSession, token_sets: Sequence[TokenSet], tokens: Column) -> Column:
     index = broadcast_with_code(spark, _InvertedIndex(token_sets))
 
     def contained(batch: pa.Array) -> pa.Array:
@@ -237,7 +280,33 @@ def _matches(spark: SparkSession, token_sets: Sequence[tuple[str, ...]], tokens:
     return F.arrow_udf(contained, "array<int>")(tokens)
 
 
-def _count_support(rows: DataFrame, items: Column, least: float) -> dict:
+def _extensions(baskets: DataFrame, tokens: list[str], stems: set[TokenSet]) -> DataFrame:
+    """The sets in each basket whose parts are all ``stems``, with the basket's ``count``."""
+    listed = sorted(stems)
+    shared = broadcast_with_code(baskets.sparkSession, (tokens, listed, _InvertedIndex(listed)))
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, in_order, index = shared.value
+        known = set(in_order)
+        extended = (
+            {"tokens": [*stem, token], "count": basket["count"]}
+            for batch in batches
+            for basket in batch.to_pylist()
+            if (held := [names[number] for number in basket["items"]])
+            for stem in (in_order[number] for number in index.contained_in(held))
+            for token in held
+            if token > stem[-1] and known.issuperset(_parts((*stem, token)))
+        )
+        return map(pa.RecordBatch.from_pylist, map(list, batched(extended, _SETS_AT_ONCE)))
+
+    return baskets.mapInArrow(extend, "tokens array<string>, count bigint")
+
+
+def _parts(tokens: TokenSet) -> Iterator[TokenSet]:
+    return combinations(tokens, len(tokens) - 1)
+
+
+def _count_support(rows: DataFrame, items: Column, least: int, mining: Mining) -> dict:
     """Support and confidence of the items that at least ``least`` blocked rows have."""
     support = F.count_if("blocked")
     counted = (
@@ -246,16 +315,28 @@ def _count_support(rows: DataFrame, items: Column, least: float) -> dict:
         .agg(support.alias("support"), (support / F.count("*")).alias("confidence"))
         .where(F.col("support") >= least)
     )
-    return {item: (support, confidence) for item, support, confidence in counted.collect()}
+    return {row.item: (row.support, row.confidence) for row in _collect_bounded(counted, mining)}
+
 
+def _collect_bounded(candidates: DataFrame, mining: Mining) -> list[Row]:
+    rows = candidates.take(mining.max_candidates + 1)
+    if len(rows) > mining.max_candidates:
+        raise ValueError(f"over {mining.max_candidates} token sets are frequent; raise min_support")
+    return rows
 
-def _most_general(rules: list[MinedRule]) -> list[MinedRule]:
-    known = {rule.tokens for rule in rules}
 
-    def is_implied(tokens: tuple[str, ...]) -> bool:
-        return any(part in known for n in range(1, len(tokens)) for part in combinations(tokens, n))
+def _sort_out(counted: dict, shorter: dict, mining: Mining) -> tuple[list[MinedRule], dict]:
+    """The rules among the counted token sets, and the stems that a further token may make one.
 
-    return _surest_first(rule for rule in rules if not is_implied(rule.tokens))
+    A set with the counts of a ``shorter`` part fits the same URLs, so it leads to nothing new.
+    """
+    rules, stems = [], {}
+    for tokens, counts in counted.items():
+        if (rule := MinedRule(tokens, *counts)).confidence >= mining.min_confidence:
+            rules.append(rule)
+        elif all(shorter.get(part) != counts for part in _parts(tokens)):
+            stems[tokens] = counts
+    return rules, stems
 
 
 def _surest_first(rules: Iterable[MinedRule]) -> list[MinedRule]:

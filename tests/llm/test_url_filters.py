@@ -49,6 +49,18 @@ def labelled_urls(rng, count):
         yield url, is_bad != (rng.random() < 0.02), is_bad
 
 
+def brute_force_rules(labelled):
+    baskets = [(set(t), b) for t, b in labelled.select(url_tokens(), "blocked").dropna().collect()]
+    expected = {}
+    for size in (1, 2, 3):
+        for tokens in combinations(sorted(set().union(*(t for t, _ in baskets))), size):
+            labels = [blocked for basket, blocked in baskets if basket.issuperset(tokens)]
+            is_new = not any(set(known) < set(tokens) for known in expected)
+            if is_new and sum(labels) >= 8 and sum(labels) / len(labels) >= 0.9:
+                expected[tokens] = sum(labels), sum(labels) / len(labels)
+    return expected
+
+
 def test_the_longest_listed_rule_wins_and_overrides_mined_rules(spark):
     pages = spark.createDataFrame([(c[0], 1, 2) for c in CASES], "url string, host int, rule int")
     judged = judge_urls(pages, URL_RULES, [MinedRule(("host:casino",), 10, 1.0)])
@@ -83,14 +95,7 @@ def test_mined_rules_equal_brute_force_and_hold_on_unseen_urls(spark):
     labelled = spark.createDataFrame(rows, LABELLED)
     rules = mine_rules(labelled)
 
-    baskets = [(set(t), b) for t, b in labelled.select(url_tokens(), "blocked").dropna().collect()]
-    expected = {}
-    for size in (1, 2, 3):
-        for tokens in combinations(sorted(set().union(*(t for t, _ in baskets))), size):
-            labels = [blocked for basket, blocked in baskets if basket.issuperset(tokens)]
-            is_new = not any(set(known) < set(tokens) for known in expected)
-            if is_new and sum(labels) >= 8 and sum(labels) / len(labels) >= 0.9:
-                expected[tokens] = sum(labels), sum(labels) / len(labels)
+    expected = brute_force_rules(labelled)
     assert {rule.tokens: (rule.support, rule.confidence) for rule in rules} == expected
     assert set(expected) == {("host:casino",), ("host:free", "path:pills")}
 
@@ -102,7 +107,26 @@ def test_a_repeated_url_of_many_tokens_does_not_blow_up_the_mining(spark):
     url = "http://a.test/" + "/".join("x" * n for n in range(1, 80))
     labelled = spark.createDataFrame([(url, True), ("http://a.test/", False)] * 20, LABELLED)
     rules = mine_rules(labelled, Mining(max_tokens=6))
-    assert len(rules) == 6 and all(rule.tokens[0].startswith("path:x") for rule in rules)
+    assert len(rules) == 79 and all(rule.tokens[0].startswith("path:x") for rule in rules)
+    disputed = spark.createDataFrame([(url, True), (url, False)] * 20, LABELLED)
+    assert mine_rules(disputed, Mining(max_candidates=5000)) == []
+    with pytest.raises(ValueError, match="raise min_support"):
+        mine_rules(disputed, Mining(max_candidates=500))
+
+
+@pytest.mark.parametrize("max_tokens", [0, 7, 11])
+def test_no_rule_is_lost_in_urls_that_are_too_long_for_fp_growth(spark, max_tokens):
+    rng = random.Random(5)
+    paths = [rng.sample("abcdefghijklmn", rng.randint(1, 9) + (n % 40 == 0)) for n in range(600)]
+    rows = [
+        ("http://a.test/" + "/".join(path), {*"abc"} <= {*path} or rng.random() < 0.45)
+        for path in paths
+    ]
+    labelled = spark.createDataFrame(rows, LABELLED)
+    expected = brute_force_rules(labelled)
+    rules = mine_rules(labelled, Mining(max_tokens=max_tokens))
+    assert {rule.tokens: (rule.support, rule.confidence) for rule in rules} == expected
+    assert ("path:a", "path:b", "path:c") in expected
 
 
 def test_an_empty_table_gives_no_rule_and_no_verdict(spark):
