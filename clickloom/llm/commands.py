@@ -19,6 +19,7 @@ from clickloom.llm import (
     substring_dedup,
     token_counts,
     url_filters,
+    url_lists,
 )
 from clickloom.llm.packing import Packer
 from clickloom.llm.quality_classifier import QualityModel, Training
@@ -152,9 +153,9 @@ def judge_urls(
 ) -> None:
     """Allow or block each url, by the --listed rules and else by the --mined ones.
 
-    The list is a text file with lines like "block example.org/ads/".
+    The list is a text file or a folder of them, of any size, with lines like "block example.org/ads/".
     """
-    by_list = url_filters.parse_listed_rules(filesystem.read_text(spark, listed)) if listed else []
+    by_list = url_lists.read_listed_rules(spark, listed) if listed else []
     by_mining = url_filters.rules_from_table(spark.read.parquet(mined)) if mined else []
     store_whole(url_filters.judge_urls(spark.read.parquet(source), by_list, by_mining), output)
 

@@ -17,7 +17,7 @@ from clickloom.llm import (
 )
 from clickloom.llm.columns import squeeze_spaces
 from clickloom.llm.storage import read_corpus_table
-from clickloom.llm.url_filters import ALLOW, BLOCK, ListedRule
+from clickloom.llm.url_lists import ALLOW, BLOCK, ListedRule, apply_listed_rules, url_path
 from clickloom.llm.vocabulary import id_count, tokenizer_file
 from clickloom.operators.joins import join_salted
 
@@ -82,15 +82,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     labels = read_corpus_table(spark, data_dir, "labels")
-    host, path = url_filters.url_host(), url_filters.url_path()
-    shown = F.regexp_extract(path, r"(\d+)\D*$", 1).try_cast("bigint")
-    blocked = F.coalesce(
-        url_filters.listed_rule(spark, host, path, URL_RULES).verdict == BLOCK,
-        (F.col("quality") == 0) | (F.col("toxic") == 1),
-    )
+    shown = F.regexp_extract(url_path(), r"(\d+)\D*$", 1).try_cast("bigint")
     linked = pages.withColumn("doc_id", shown)
     known = join_salted(linked, labels, ["doc_id"], F.col("page_id"), "left")
-    mined = url_filters.mine_rules(known.select("url", blocked.alias("blocked")))
+    is_bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    blocked = F.coalesce(F.col("verdict") == BLOCK, is_bad).alias("blocked")
+    mined = url_filters.mine_rules(apply_listed_rules(known, URL_RULES).select("url", blocked))
     judged = url_filters.judge_urls(pages, URL_RULES, mined)
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")
 

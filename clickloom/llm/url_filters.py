@@ -14,40 +14,20 @@ import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from clickloom.functions.columns import ColumnOrName
 from clickloom.llm.columns import text_or_empty
 from clickloom.llm.storage import store
+from clickloom.llm.url_lists import ALLOW, BLOCK, URL_PARTS, RuleList, apply_listed_rules
 from clickloom.settings import shuffle_partitions
 from clickloom.shipping import broadcast_with_code
 from clickloom.workspace import temporary_folder
 
-ALLOW, BLOCK = "allow", "block"
-
-_URL = r"://([^/?#]*)([^?#]*)([^#]*)"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_LOWERING = str.maketrans(_CAPITALS, _CAPITALS.lower())
-_OUTCOME = pa.struct({"rule": pa.string(), "verdict": pa.string()})
 _SETS_AT_ONCE = 1 << 14
 
 TokenSet = tuple[str, ...]
 
 
-@dataclass(frozen=True)
-class ListedRule:
-    """A verdict for a host and its subdomains, on the paths that start with ``path``."""
-
-    verdict: str
-    host: str
-    path: str = "/"
-
-    @property
-    def name(self) -> str:
-        """Host and path in one, like ``example.org/es/``."""
-        return self.host + self.path
-
-
 @dataclass(frozen=True)
 class MinedRule:
     """URLs with all these tokens were blocked ``support`` times, in a share of ``confidence``."""
@@ -75,21 +55,6 @@ class Mining:
     max_candidates: int = 1_000_000
 
 
-def parse_listed_rules(text: str) -> list[ListedRule]:
-    """Read lines like ``block example.org/ads/``, skipping blank ones and ``#`` comments."""
-    rules = []
-    for number, line in enumerate(text.splitlines(), 1):
-        match line.partition("#")[0].split():
-            case []:
-                continue
-            case [verdict, name] if verdict in (ALLOW, BLOCK) and "://" not in name:
-                host, _, path = name.partition("/")
-                rules.append(ListedRule(verdict, host.translate(_LOWERING), f"/{path}"))
-            case _:
-                raise ValueError(f"line {number} is not 'allow|block HOST[/PATH]': {line!r}")
-    return rules
-
-
 def rules_as_table(spark: SparkSession, rules: Sequence[MinedRule]) -> DataFrame:
     """Mined rules as rows, to be stored, inspected or edited before they are applied."""
     schema = "tokens array<string>, support bigint, confidence double"
@@ -102,43 +67,17 @@ def rules_from_table(table: DataFrame) -> list[MinedRule]:
     return _surest_first(rules)
 
 
-def url_host(url: ColumnOrName = "url") -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased."""
-    return F.translate(F.regexp_extract(text_or_empty(url), _URL, 1), _CAPITALS, _CAPITALS.lower())
-
-
-def url_path(url: ColumnOrName = "url") -> Column:
-    """What follows the host up to ``?`` or ``#``."""
-    return F.regexp_extract(text_or_empty(url), _URL, 2)
-
-
 def url_tokens(url: ColumnOrName = "url") -> Column:
     """The distinct runs of letters in a URL, each marked as of the host, the path or the query."""
 
     def marked(group: int, part: str) -> Column:
-        text = F.lower(F.regexp_extract(text_or_empty(url), _URL, group))
+        text = F.lower(F.regexp_extract(text_or_empty(url), URL_PARTS, group))
         words = F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
         return F.transform(words, lambda word: F.concat(F.lit(f"{part}:"), word))
 
     return F.array_distinct(F.concat(marked(1, "host"), marked(2, "path"), marked(3, "query")))
 
 
-def listed_rule(
-    spark: SparkSession, host: Column, path: Column, rules: Sequence[ListedRule]
-) -> Column:
-    """The ``rule`` and ``verdict`` of the longest rule that fits, or nulls. In a tie, block wins.
-
-    The rules are broadcast as an index by host, so a URL's cost does not grow with the number of
-    listed hosts, and neither does the plan.
-    """
-    index = broadcast_with_code(spark, _HostIndex(rules))
-
-    def longest(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array(map(index.value.longest, hosts.to_pylist(), paths.to_pylist()), _OUTCOME)
-
-    return F.arrow_udf(longest, from_arrow_type(_OUTCOME))(host, path)
-
-
 def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> list[MinedRule]:
     """Block rules for the ``url`` and boolean ``blocked`` of ``labelled``, the surest first.
 
@@ -168,14 +107,13 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> list[MinedRule
     return _surest_first(rules)
 
 
-def judge_urls(
-    pages: DataFrame, listed: Sequence[ListedRule], mined: Sequence[MinedRule]
-) -> DataFrame:
+def judge_urls(pages: DataFrame, listed: RuleList, mined: Sequence[MinedRule]) -> DataFrame:
     """Add ``host``, ``path``, the listed ``rule``, the surest ``mined_rule`` and the ``verdict``.
 
     A listed rule decides if one fits. Otherwise a URL is blocked if a mined rule fits it. A null
     URL, or one without ``://``, has an empty host and path and is allowed. Every row stays, with
-    its other columns; those named like the new ones are replaced. Nothing is shuffled.
+    its other columns; those named like the new ones are replaced. Nothing is shuffled, unless the
+    list is too long to broadcast.
     """
     token_sets = [rule.tokens for rule in mined]
     index = broadcast_with_code(pages.sparkSession, _InvertedIndex(token_sets))
@@ -183,36 +121,14 @@ def judge_urls(
     def surest(tokens: pa.Array) -> pa.Array:
         return pa.array(map(index.value.describe_first, tokens.to_pylist()), pa.string())
 
-    fitting = listed_rule(pages.sparkSession, F.col("host"), F.col("path"), listed)
     fallback = F.when(F.col("mined_rule").isNull(), ALLOW).otherwise(BLOCK)
     return (
-        pages.withColumns({"host": url_host(), "path": url_path()})
+        apply_listed_rules(pages, listed)
         .withColumn("mined_rule", F.arrow_udf(surest, "string")(url_tokens()))
-        .withColumns({"rule": fitting.rule, "verdict": F.coalesce(fitting.verdict, fallback)})
+        .withColumn("verdict", F.coalesce("verdict", fallback))
     )
 
 
-class _HostIndex:
-    """Lists each rule under its host, so a URL meets only those of its host and parent domains."""
-
-    def __init__(self, rules: Sequence[ListedRule]):
-        self._paths = defaultdict(list)
-        for rule in rules:
-            self._paths[rule.host].append((rule.path, rule.verdict))
-        self._most_labels = max((host.count(".") + 1 for host in self._paths), default=0)
-
-    def longest(self, host: str, path: str) -> tuple[str | None, str | None]:
-        """The name and verdict of the rule that decides."""
-        labels = host.rsplit(".", self._most_labels)
-        fitting = (
-            (domain + prefix, verdict)
-            for domain in (".".join(labels[first:]) for first in range(len(labels)))
-            for prefix, verdict in self._paths.get(domain, ())
-            if path.startswith(prefix)
-        )
-        return max(fitting, key=lambda rule: (len(rule[0]), rule[1] == BLOCK), default=(None, None))
-
-
 class _FrequentSets:
     """Proposes every set of the ``singles`` that ``least`` of the ``blocked`` URLs may have.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clickloom.llm import chat, exact_dedup, quality_rules, queries, simhash, substring_dedup
 from clickloom.llm.byte_bpe import byte_level_definition
 from clickloom.llm.substring_dedup import RepeatSearch
+from clickloom.llm.url_lists import apply_listed_rules
 from clickloom.llm.vocabulary import tokenizer_file
 from clickloom.settings import sql_settings
 from tests.llm.corpus import physical_plan
@@ -29,6 +30,12 @@ def remove_repeats(docs):
     return substring_dedup.remove_repeats(docs, RepeatSearch(crowd=200))
 
 
+def join_listed_rules(docs):
+    """A third of the rows have no URL, and one rule fits all others."""
+    url = F.when(F.col("source") != "0", F.format_string("http://example.org/%d", "doc_id"))
+    return apply_listed_rules(docs.withColumn("url", url), queries.URL_RULES, broadcast_bytes=0)
+
+
 @pytest.fixture
 def skewed(spark):
     """Made-up texts of 13 words. A third of the rows are one text from one source."""
@@ -49,6 +56,7 @@ def skewed(spark):
         quality_rules.apply_quality_rules,
         remove_repeats,
         format_as_chat,
+        join_listed_rules,
     ],
 )
 def test_no_task_gets_half_of_the_hot_group(spark, event_log_dir, skewed, operator):

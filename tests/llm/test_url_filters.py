@@ -4,16 +4,16 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.errors import PythonException
 
 from clickloom.llm.queries import URL_RULES
-from clickloom.llm.url_filters import (
+from clickloom.llm.url_filters import MinedRule, Mining, judge_urls, mine_rules, url_tokens
+from clickloom.llm.url_lists import (
+    BROADCAST_BYTES,
     ListedRule,
-    MinedRule,
-    Mining,
-    judge_urls,
-    mine_rules,
+    apply_listed_rules,
     parse_listed_rules,
-    url_tokens,
+    read_listed_rules,
 )
 from tests.llm.corpus import in_order, tuples
 
@@ -80,6 +80,43 @@ def test_a_list_of_many_hosts_is_applied_and_block_wins_a_tie(spark):
     assert tuples(judge_urls(pages, listed, []).select("url", "verdict")) == in_order(expected)
 
 
+def test_a_joined_list_treats_odd_rows_like_a_broadcast_one(spark):
+    rows = [(case[0], 1, 2, 3, 4) for case in CASES]
+    pages = spark.createDataFrame(rows, "url string, host int, rule int, row int, digest int")
+    joined, broadcast = (apply_listed_rules(pages, URL_RULES, n) for n in (0, BROADCAST_BYTES))
+    assert joined.dtypes == broadcast.dtypes and tuples(joined) == tuples(broadcast)
+    assert apply_listed_rules(pages.limit(0), URL_RULES, 0).collect() == []
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, BROADCAST_BYTES])
+def test_a_list_from_files_equals_brute_force(spark, tmp_path, broadcast_bytes):
+    rng = random.Random(3)
+
+    def place(depth):
+        host = ".".join(rng.choices("abcd", k=rng.randint(1, depth)))
+        return host, "/" + "".join(rng.choices("x/é🙂", k=rng.randrange(depth + 2)))
+
+    def judged(host, path):
+        of_host = [rule for rule in rules if f".{host}".endswith(f".{rule.host}")]
+        fitting = [rule for rule in of_host if path.startswith(rule.path)]
+        best = max(fitting, key=lambda r: (len(r.name), r.verdict == "block", r.name), default=None)
+        return f"http://{host}{path}", host, path, best and best.name, best and best.verdict
+
+    rules = [ListedRule(rng.choice(["allow", "block"]), *place(3)) for _ in range(90)]
+    (tmp_path / "list").write_text("\n\n".join(f"{r.verdict} {r.name}" for r in rules), "utf-8")
+    expected = [judged(*place(5)) for _ in range(9000)] + [judged("a.unlisted", "/x")]
+    pages = spark.createDataFrame([row[:1] for row in expected], "url string")
+    found = apply_listed_rules(pages, read_listed_rules(spark, str(tmp_path)), broadcast_bytes)
+    assert tuples(found) == in_order(expected)
+    assert {row[-1] for row in expected} == {"allow", "block", None}
+
+
+def test_a_bad_line_of_a_file_is_quoted(spark, tmp_path):
+    (tmp_path / "list").write_text("allow org\nforbid ads.test\n")
+    with pytest.raises(PythonException, match="forbid ads.test"):
+        read_listed_rules(spark, str(tmp_path))
+
+
 def test_a_rule_list_is_read_from_text_and_a_bad_line_is_named():
     assert parse_listed_rules("# ads\n\nblock Ads.Test/Big/  # since May\nallow org") == [
         ListedRule("block", "ads.test", "/Big/"),
