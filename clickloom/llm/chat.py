@@ -23,7 +23,10 @@ from clickloom.functions.columns import floor_to
 from clickloom.llm import arrays
 from clickloom.llm.byte_bpe import ByteCodec
 from clickloom.llm.columns import text_or_empty
+from clickloom.llm.storage import store
 from clickloom.llm.vocabulary import TOKEN_ID, load_tokenizer
+from clickloom.operators.joins import join_salted
+from clickloom.operators.ordering import with_row_no
 
 _FORMATTED = pa.schema(
     {
@@ -149,9 +152,10 @@ def format_conversations(
 ) -> DataFrame:
     """Per ``conv_id``: the rendered ``text``, its ``ids``, and a ``loss_mask`` of a byte per token.
 
-    A conversation is one row, marked ``is_whole``, unless its turn numbers pass a multiple of
-    ``max_turns`` or its texts pass ``max_chars``. It then comes in several rows, cut between turns
-    and ordered by ``part``, so that no task has to hold or encode all of a runaway conversation.
+    A conversation is one row, marked ``is_whole``, unless it has over ``max_turns`` rows, its turn
+    numbers pass a multiple of that, or its texts pass ``max_chars``. It then comes in several rows,
+    cut between turns and ordered by ``part``, so that no task has to hold or encode all of a
+    runaway conversation.
 
     Null roles and texts are empty. Turns without a number come last, ties go by role and then text,
     and a repeated row is a turn each time. Rows with a null id form one conversation. An empty
@@ -160,18 +164,14 @@ def format_conversations(
     shared = turns.sparkSession.sparkContext.broadcast(chat_definition(definition, template))
     turns = turns.select(
         F.col("conv_id").cast("bigint"),
-        floor_to("turn", max_turns).alias("block"),
-        "turn",
+        F.col("turn").cast("bigint"),
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
     )
+    turns, blocks = _in_blocks(turns, max_turns)
     conversation = Window.partitionBy("conv_id")
-    headers = (
-        turns.select("conv_id", "block")
-        .distinct()
-        .withColumn("block_no", F.rank().over(conversation.orderBy(F.asc_nulls_last("block"))) - 1)
-        .withColumn("blocks", F.count("*").over(conversation))
-    )
+    block_no = F.rank().over(conversation.orderBy(F.asc_nulls_last("block"))) - 1
+    headers = blocks.withColumns({"block_no": block_no, "blocks": F.count("*").over(conversation)})
     encode = partial(_format_blocks, definition=shared, template=template, max_chars=max_chars)
     return (
         turns.unionByName(headers, allowMissingColumns=True)
@@ -200,6 +200,28 @@ def audit_conversations(
     )
 
 
+def _in_blocks(turns: DataFrame, max_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The turns with a ``block`` that ``max_turns`` of them share at most, and the blocks.
+
+    Blocks go by turn number. Where too many numbers tie or are missing, as when many chats were
+    logged under one id, the conversation is sorted over all tasks and numbered anew.
+    """
+    block, key = floor_to("turn", max_turns), ["conv_id", "block"]
+    sizes = store(turns.withColumn("block", block).groupBy(key).count())
+    crowded = sizes.where(F.col("count") > max_turns).select("conv_id")
+    if crowded.isEmpty():
+        return turns.withColumn("block", block), sizes.select(key)
+    rows = store(turns.withColumn("row_id", F.monotonically_increasing_id()))
+    tied, others = (
+        join_salted(rows, crowded.distinct(), ["conv_id"], F.col("row_id"), how)
+        for how in ("left_semi", "left_anti")
+    )
+    numbered = with_row_no(tied, ["conv_id", F.asc_nulls_last("turn"), "role", "text", "row_id"])
+    renumbered = numbered.withColumn("turn", F.col("row_no") - 1).drop("row_no")
+    turns = others.unionByName(renumbered).drop("row_id").withColumn("block", block)
+    return turns, turns.select(key).distinct()
+
+
 def _over_rows(
     function: Callable[[Iterator[dict]], Iterator[dict]],
     schema: pa.Schema,

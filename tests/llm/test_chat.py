@@ -79,6 +79,21 @@ def test_conversations_are_read_back_whole_however_they_were_cut(spark, definiti
     assert (formatted.where("conv_id = 1").count() > 1) == bool(limits)
 
 
+def test_turns_that_tie_or_have_no_number_are_cut_into_small_parts_in_order(spark, definition):
+    rng = random.Random(4)
+    rows = [
+        (conv_id, rng.choice([None, 0, 1]), rng.choice(["user", "assistant"]), prose(rng, 1, 9))
+        for conv_id in (None, 7) * 60
+    ]
+    rows += [(8, 0, "assistant", "again")] * 30 + [(9, 1, "assistant", "Hi"), (9, 0, "user", "Yo")]
+    turns = spark.createDataFrame(rows, TURNS).repartition(3)
+    formatted = format_conversations(turns, definition, max_turns=8)
+    audited = audit_conversations(formatted, definition)
+    assert tuples(audited.select(audited.columns[:5])) == in_order(digests(rows))
+    for part in formatted.collect():
+        assert len(TEMPLATE.parse(part.text)) <= 8 and part.is_whole == (part.conv_id == 9)
+
+
 def test_an_empty_table_stays_empty(spark, definition):
     formatted = format_conversations(spark.createDataFrame([], TURNS), definition)
     assert audit_conversations(formatted, definition).collect() == []
