@@ -23,7 +23,7 @@ from clickloom.functions.columns import floor_to
 from clickloom.llm import arrays
 from clickloom.llm.byte_bpe import ByteCodec
 from clickloom.llm.columns import text_or_empty
-from clickloom.llm.storage import store
+from clickloom.llm.storage import store, store_numbered
 from clickloom.llm.vocabulary import TOKEN_ID, load_tokenizer
 from clickloom.operators.joins import join_salted
 from clickloom.operators.ordering import with_row_no
@@ -211,14 +211,14 @@ def _in_blocks(turns: DataFrame, max_turns: int) -> tuple[DataFrame, DataFrame]:
     crowded = sizes.where(F.col("count") > max_turns).select("conv_id")
     if crowded.isEmpty():
         return turns.withColumn("block", block), sizes.select(key)
-    rows = store(turns.withColumn("row_id", F.monotonically_increasing_id()))
+    rows = store_numbered(turns)
     tied, others = (
-        join_salted(rows, crowded.distinct(), ["conv_id"], F.col("row_id"), how)
+        join_salted(rows, crowded.distinct(), ["conv_id"], F.col("row_no"), how)
         for how in ("left_semi", "left_anti")
     )
-    numbered = with_row_no(tied, ["conv_id", F.asc_nulls_last("turn"), "role", "text", "row_id"])
-    renumbered = numbered.withColumn("turn", F.col("row_no") - 1).drop("row_no")
-    turns = others.unionByName(renumbered).drop("row_id").withColumn("block", block)
+    numbered = with_row_no(tied, ["conv_id", F.asc_nulls_last("turn"), "role", "text", "row_no"])
+    renumbered = numbered.withColumn("turn", F.col("row_no") - 1)
+    turns = others.unionByName(renumbered).drop("row_no").withColumn("block", block)
     return turns, turns.select(key).distinct()
 
 

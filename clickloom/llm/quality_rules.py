@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.columns import holds, let, with_column_once
 from clickloom.llm.columns import WORD, text_or_empty
-from clickloom.llm.storage import store
+from clickloom.llm.storage import store, store_numbered
 from clickloom.operators.joins import join_salted
 
 # The prior weighs as much as this many documents at least, and at most.
@@ -69,7 +69,7 @@ def apply_quality_rules(
         return 100 * F.col(part) > percent * F.col(whole)
 
     too_short = F.col("n_words") < rules.min_words
-    measured = store(measure_texts(docs, host, rules.repeat_window)).withColumn(
+    measured = store_numbered(measure_texts(docs, host, rules.repeat_window)).withColumn(
         "base_failed", too_short | over("n_repeat_words", rules.max_repeat_percent, "n_words")
     )
     any_failed = (
@@ -79,8 +79,8 @@ def apply_quality_rules(
     )
     rates = host_failure_rates(measured.select("host", any_failed.alias("failed")))
     blocked = holds(F.col("host_failure_rate") > rules.max_host_failure_rate)
-    return join_salted(measured, rates, ["host"], F.struct("doc_id", "word_chars"), "left").select(
-        *measured.columns,
+    return join_salted(measured, rates, ["host"], F.col("row_no"), "left").select(
+        *measured.drop("row_no").columns,
         "host_failure_rate",
         blocked.alias("host_blocked"),
         (~F.col("base_failed") & ~blocked).alias("kept"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm import arrays, golay
 from clickloom.llm.columns import row_identity, wrap_rows
-from clickloom.llm.storage import store
+from clickloom.llm.storage import store, store_numbered
 from clickloom.operators.forests import Forest
 from clickloom.operators.graphs import connected_components
 from clickloom.operators.joins import join_salted
@@ -59,9 +59,9 @@ def find_near_duplicates(
     row, also a repeated one. A row with a null id joins and bridges components, whose id is null
     only if no member has one. An empty table gives an empty result; other columns are ignored.
     """
-    prints = store(_fingerprinted(docs, shingle_words))
+    prints = store_numbered(_fingerprinted(docs, shingle_words))
     leaders = _leaders(prints, max_distance, crowd)
-    members = join_salted(prints, leaders, ["fingerprint"], F.col("identity"))
+    members = join_salted(prints, leaders, ["fingerprint"], F.col("row_no"))
     return members.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 

@@ -3,6 +3,7 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickloom import filesystem
 from clickloom.settings import sql_settings
@@ -36,6 +37,14 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def store_numbered(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` with a unique ``row_no``: a salt that spreads even the copies of one row.
+
+    The numbers are read from the files, so a retried task deals its rows as the lost one did.
+    """
+    return store(rows.withColumn("row_no", F.monotonically_increasing_id()))
+
+
 def store_whole(rows: DataFrame, folder: str) -> None:
     """Write ``rows`` beside the unused ``folder``, and give them its name once all are there."""
     parent, _, name = filesystem.qualified(rows.sparkSession, folder).rpartition("/")

@@ -28,7 +28,8 @@ from clickloom.functions.columns import with_column_once
 from clickloom.llm import arrays
 from clickloom.llm.columns import row_identity, seniority, wrap_rows
 from clickloom.llm.fm_index import SEPARATOR, FmIndex
-from clickloom.llm.storage import store
+from clickloom.llm.storage import store, store_numbered
+from clickloom.operators.joins import join_salted
 from clickloom.settings import shuffle_partitions
 from clickloom.workspace import temporary_folder
 
@@ -52,7 +53,8 @@ class RepeatSearch:
     """Repeats of ``window`` words or more are removed. The other settings change only the cost.
 
     Longer anchors are shared by chance less often, but give more passages. A shard holds about
-    ``shard_passages``. An anchor with over ``crowd`` passages is spread over many shards.
+    ``shard_passages``. An anchor with over ``crowd`` passages is spread over many shards, and an id
+    with over ``crowd`` rows over many tasks.
     """
 
     window: int = 13
@@ -101,14 +103,18 @@ def drop_repeats(
     )
 
 
-def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
+def _find_repeats(docs: DataFrame, search: RepeatSearch, has_crowded_id: bool) -> DataFrame:
     """For each document with repeats, their ``starts`` and ``ends``. They may overlap."""
     with temporary_folder(docs.sparkSession) as folder:
+        if has_crowded_id:
+            docs = store(docs.select("doc_id", "text").distinct(), f"{folder}/distinct")
         shared = store(_shared_anchors(docs, search), f"{folder}/shared")
         texts = docs.select(row_identity().alias("identity"), "text").select("identity.*", "text")
-        passages = texts.join(shared, "seniority").mapInArrow(
-            partial(_emit_passages, search=search), _PASSAGES
-        )
+        if has_crowded_id:
+            texts = join_salted(texts, shared, ["seniority"], F.col("text_hash"))
+        else:
+            texts = texts.join(shared, "seniority")
+        passages = texts.mapInArrow(partial(_emit_passages, search=search), _PASSAGES)
         return store(
             _deal_to_shards(store(passages, f"{folder}/passages"), search, folder)
             .repartition("shard")
@@ -122,9 +128,16 @@ def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Data
 
 
 def _rows_with_cuts(docs: DataFrame, search: RepeatSearch) -> DataFrame:
+    """Salting the joins on ids costs a copy of the corpus, so it waits for an id that needs it."""
+    crowded_ids = docs.groupBy(seniority()).count().where(F.col("count") > search.crowd)
+    has_crowded_id = not crowded_ids.isEmpty()
     identity = F.struct("seniority", "text_hash").alias("identity")
-    spans = find_repeats(docs, search).select(identity, "starts", "ends")
-    rows = wrap_rows(docs, identity=row_identity()).join(spans, "identity", "left")
+    spans = _find_repeats(docs, search, has_crowded_id).select(identity, "starts", "ends")
+    rows = wrap_rows(docs, identity=row_identity())
+    if has_crowded_id:
+        rows = join_salted(store_numbered(rows), spans, ["identity"], F.col("row_no"), "left")
+    else:
+        rows = rows.join(spans, "identity", "left")
     cut = F.arrow_udf(_cut_spans, from_arrow_type(_CUT_TYPE))("row.text", "starts", "ends")
     return with_column_once(rows, "cut", cut).select("row", "cut")
 

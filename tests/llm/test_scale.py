@@ -1,4 +1,4 @@
-"""No task gets much of a text, host or conversation that makes up a third of the rows."""
+"""No task gets much of a text, id, host or conversation that makes up a third of the rows."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +26,10 @@ def format_as_chat(docs):
     return chat.format_conversations(turns, definition)
 
 
+def format_as_chat_with_tied_turns(docs):
+    return format_as_chat(docs.withColumn("doc_id", F.lit(0)))
+
+
 def remove_repeats(docs):
     return substring_dedup.remove_repeats(docs, RepeatSearch(crowd=200))
 
@@ -53,9 +57,11 @@ def skewed(spark):
         exact_dedup.find_exact_duplicates,
         exact_dedup.drop_exact_duplicates,
         simhash.find_near_duplicates,
+        simhash.drop_near_duplicates,
         quality_rules.apply_quality_rules,
         remove_repeats,
         format_as_chat,
+        format_as_chat_with_tied_turns,
         join_listed_rules,
     ],
 )
@@ -64,6 +70,24 @@ def test_no_task_gets_half_of_the_hot_group(spark, event_log_dir, skewed, operat
         assert 0 < largest_shuffle_read(spark, event_log_dir, lambda: operator(skewed)) < THIRD / 2
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        exact_dedup.find_exact_duplicates,
+        exact_dedup.drop_exact_duplicates,
+        simhash.find_near_duplicates,
+        simhash.drop_near_duplicates,
+        quality_rules.apply_quality_rules,
+        remove_repeats,
+    ],
+)
+@pytest.mark.parametrize("remainder", [0, 1], ids=["one text", "many texts"])
+def test_no_task_gets_half_of_the_rows_of_one_id(spark, event_log_dir, skewed, operator, remainder):
+    docs = skewed.withColumn("doc_id", F.when(skewed.doc_id % 3 != remainder, skewed.doc_id))
+    with sql_settings(spark, AS_AT_SCALE):
+        assert 0 < largest_shuffle_read(spark, event_log_dir, lambda: operator(docs)) < THIRD / 2
+
+
 @pytest.mark.parametrize(
     "query", [queries.document_token_counts, queries.byte_bpe_round_trip, queries.quality_scores]
 )

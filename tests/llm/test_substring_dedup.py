@@ -85,6 +85,15 @@ def test_removals_equal_brute_force_however_the_corpus_is_sharded(spark, search)
     assert outcome(docs, search) == in_order(brute_force(rows, search.window))
 
 
+def test_removals_equal_brute_force_when_many_rows_share_an_id(spark):
+    rng = random.Random(6)
+    passage = prose(rng, 30)
+    rows = [(n, f"{prose(rng, rng.randrange(40))} {passage}") for n in (None, 50, 60) * 8]
+    rows += [*odd_rows(), *[(70, passage)] * 9]
+    docs = documents(spark, rows, "row_no", "_salt", "identity", "count")
+    assert outcome(docs, RepeatSearch(crowd=5)) == in_order(brute_force(rows, 13))
+
+
 def test_windows_are_judged_on_the_input_and_spacing_survives(spark):
     rows = [(1, "a b c"), (2, "x\ta b c d\ne"), (3, " c d e\n\nf  g "), (4, "a b c"), (5, None)]
     docs = documents(spark, rows).withColumn("n_chars", F.lit(-1))
