@@ -29,7 +29,7 @@ from clickloom.sources.line_files import read_lines
 from clickloom.streaming.blocklist import block_table
 from clickloom.streaming.messages import message_count_table
 from clickloom.streaming.probe import run_probe
-from clickloom.streaming.sessions import ranking_table
+from clickloom.streaming.sessions import funnel_table, ranking_table
 from clickloom.streaming.totals import address_total_table, offender_traffic_table
 
 KEYED_TABLES = {
@@ -45,6 +45,7 @@ KEYED_TABLES = {
     "address-totals": address_total_table,
     "offender-traffic": offender_traffic_table,
     "product-ranking": ranking_table,
+    "session-funnel": funnel_table,
 }
 
 

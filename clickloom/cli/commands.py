@@ -89,4 +89,5 @@ COMMANDS = {
     "gap-sessions": StreamCommand(streams.gap_sessions),
     "anchored-sessions": StreamCommand(streams.anchored_sessions),
     "product-dwell": StreamCommand(streams.product_dwell),
+    "session-funnel": StreamCommand(streams.session_funnel),
 }

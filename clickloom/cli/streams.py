@@ -318,6 +318,19 @@ def product_dwell(
     return sessions.start_product_dwell(clicks, run, ranking, quarantine=quarantine)
 
 
+def session_funnel(
+    spark: SparkSession,
+    run: StreamRun,
+    source: str,
+    table: str,
+    quarantine: str | None = None,
+    gap_s: int = GAP_S,
+) -> Queries:
+    """Keep each category's count of sessions at every step of the cart funnel."""
+    clicks, funnel = _clicks(spark, run, source), sessions.funnel_table(spark, table)
+    return sessions.start_session_funnel(clicks, run, funnel, gap_s, quarantine)
+
+
 def _messages(spark: SparkSession, run: StreamRun, source: str, topic: str) -> DataFrame:
     return open_messages(spark, source, topic, **run.file_limits)
 

@@ -66,8 +66,46 @@ def funnel_times(
     A slot cannot know how far its session had got, so it works out its times for every step at
     which it might be entered. The session then picks from those few candidates per slot.
     """
+    reached = _reach_steps(_funnel_slots(clicks, steps, gap_s), list(steps), gap_s)
+    return reached.select(*SESSION, *steps).distinct()
+
+
+def extend_funnels(
+    latest: DataFrame, clicks: DataFrame, steps: Mapping[str, str] = CART_FUNNEL, gap_s: int = GAP_S
+) -> DataFrame:
+    """The sessions that result when each key's ``latest`` one is followed by ``clicks``.
+
+    A session has ``first_event``, ``last_event``, and per step the time at which it was reached and
+    ``last_<step>``, its latest such click. That one may still count if a click of the step before
+    arrives with the very same time. No click may be older than its key's ``last_event``.
+    """
+    carried = latest.withColumns({name: F.array(name, f"last_{name}") for name in steps})
+    spans = _funnel_slots(clicks, steps, gap_s).select(carried.columns).union(carried)
+    lasts = [F.max(f"last_{name}").alias(f"last_{name}") for name in ("event", *steps)]
+    return (
+        _reach_steps(spans, list(steps), gap_s)
+        .groupBy(*SESSION, *steps)
+        .agg(F.min("first_event").alias("first_event"), *lasts)
+    )
+
+
+def cart_funnel(clicks: DataFrame, gap_s: int = GAP_S) -> DataFrame:
+    """Per category, the sessions at each step of ``CART_FUNNEL`` and their mean time through it."""
+    return (
+        funnel_times(clicks, CART_FUNNEL, gap_s)
+        .groupBy("category")
+        .agg(
+            F.count("*").alias("sessions"),
+            *[F.count(step).alias(step) for step in CART_FUNNEL],
+            F.avg(seconds_between("opened", "carted")).alias("avg_to_cart_s"),
+        )
+    )
+
+
+def _funnel_slots(clicks: DataFrame, steps: Mapping[str, str], gap_s: int) -> DataFrame:
+    """One span per slot, with an array of candidate times for each step."""
     names = list(steps)
-    time = F.col("event_time")
+    time, kind = F.col("event_time"), F.col("event_type")
     rows = (
         clicks.select(*SESSION_KEYS, "event_time", "event_type")
         .distinct()
@@ -75,33 +113,25 @@ def funnel_times(
     )
     slot = Window.partitionBy(*SLOT)
     for index, name in enumerate(names):
-        is_step = F.col("event_type") == steps[name]
+        is_step = kind == steps[name]
         after = [time >= F.col(names[index - 1])[entry] for entry in range(index)] + [F.lit(True)]
         rows = rows.withColumn(
             name, F.array(*[F.min(F.when(is_step & ok, time)).over(slot) for ok in after])
         )
-    slots = rows.groupBy(*SLOT).agg(
-        *span_measures(), *[F.first(name).alias(name) for name in names]
+    return rows.groupBy(*SLOT).agg(
+        *span_measures(),
+        *[F.first(name).alias(name) for name in names],
+        *[F.max(F.when(kind == steps[name], time)).alias(f"last_{name}") for name in names],
     )
 
-    reached = number_sessions(slots, gap_s=gap_s)
+
+def _reach_steps(spans: DataFrame, names: list[str], gap_s: int) -> DataFrame:
+    """Number the spans' sessions, and replace each step's candidates by the session's time."""
+    reached = number_sessions(spans, gap_s=gap_s)
     session = Window.partitionBy(*SESSION)
     for name, before in zip(names, ["first_event", *names], strict=False):
         reached = reached.withColumn(name, F.min(_earliest_from(name, before)).over(session))
-    return reached.select(*SESSION, *names).distinct()
-
-
-def cart_funnel(clicks: DataFrame, gap_s: int = GAP_S) -> DataFrame:
-    """Per category, the sessions at each step of ``CART_FUNNEL`` and their mean time through it."""
-    return (
-        funnel_times(clicks, CART_FUNNEL, gap_s)
-        .groupBy("category")
-        .agg(
-            F.count("*").alias("sessions"),
-            *[F.count(step).alias(step) for step in CART_FUNNEL],
-            F.avg(seconds_between("opened", "carted")).alias("avg_to_cart_s"),
-        )
-    )
+    return reached
 
 
 def _earliest_from(candidates: str, bound: str) -> Column:

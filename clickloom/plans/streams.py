@@ -168,6 +168,14 @@ def stream_product_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def stream_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live cart funnel of each category: the sessions at each step, and their mean time."""
+    table = sessions.funnel_table(spark, new_folder(spark, "session-funnel"))
+    _replay_clicks(spark, data_dir, partial(sessions.start_session_funnel, funnel=table))
+    mean_s = F.try_divide("to_cart_s", "carted")
+    return table.read().withColumn("avg_to_cart_s", mean_s).drop("to_cart_s")
+
+
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "activity_events")
 

@@ -1,6 +1,7 @@
 """The results of :mod:`clickloom.plans.streams` in DuckDB SQL, as batch queries."""
 
 from clickloom.plans.alerts_sql import BLOCKS, STORED_ALERTS
+from clickloom.plans.products_sql import SESSION_FUNNEL
 from clickloom.plans.sql_parts import (
     ARRIVAL_MINUTE,
     DECODED_MESSAGES,
@@ -111,3 +112,5 @@ FROM (
         AS credit
     FROM (SELECT *, {seconds("event_time")} AS sec FROM {KNOWN_CLICKS} WHERE product IS NOT NULL))
 WHERE credit IS NOT NULL GROUP BY category, product QUALIFY product_rank <= 10"""
+
+STREAM_SESSION_FUNNEL = SESSION_FUNNEL

@@ -1,6 +1,6 @@
-"""Sessions and viewing time on a stream of shop clicks.
+"""Sessions, funnels and viewing time on a stream of shop clicks.
 
-The two order-dependent jobs carry their state in keyed tables and run the batch operators on each
+The order-dependent jobs carry their state in keyed tables and run the batch operators on each
 delivery. A per-key state function would pass all clicks of a busy login through one Python task.
 """
 
@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickloom.functions.columns import holds
+from clickloom.functions.columns import holds, one_if
 from clickloom.functions.times import HOUR, period_start, seconds_between
 from clickloom.operators.anchored import LENGTH_S, anchor_moments
+from clickloom.operators.joins import join_salted
+from clickloom.operators.journeys import CART_FUNNEL, extend_funnels
 from clickloom.operators.ordering import with_next
 from clickloom.operators.runs import rank_products
 from clickloom.operators.sessions import GAP_S, SESSION_KEYS, complete_clicks
@@ -42,6 +44,12 @@ def ranking_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, f"{_DWELL}, product_rank int", _PRODUCT)
 
 
+def funnel_table(spark: SparkSession, path: str) -> CounterTable:
+    """Per category, the sessions at each step of the cart funnel and their seconds through it."""
+    counters = ", ".join(f"{name} bigint" for name in ("sessions", *CART_FUNNEL, "to_cart_s"))
+    return CounterTable(spark, path, f"category string, {counters}", ["category"])
+
+
 def start_gap_sessions(
     clicks: DataFrame,
     run: StreamRun,
@@ -141,9 +149,40 @@ def start_product_dwell(
     return [run.each_batch(complete_clicks(clicks, "product"), "dwell", credit, hold=True)]
 
 
+def start_session_funnel(
+    clicks: DataFrame,
+    run: StreamRun,
+    funnel: CounterTable,
+    gap_s: int = GAP_S,
+    quarantine: Destination | None = None,
+) -> list[StreamingQuery]:
+    """Keep a ``funnel_table`` current, open sessions included.
+
+    Each key carries one row, its latest session, however long that is. A delivery adds what its
+    sessions have gained. Deliveries should come in event-time order: a click from before its key's
+    latest could change the order of the steps, and is quarantined as late.
+    """
+    times = ["first_event", "last_event", *CART_FUNNEL, *(f"last_{step}" for step in CART_FUNNEL)]
+    schema = ", ".join([*(f"{key} string" for key in _KEYS), *(f"{t} timestamp" for t in times)])
+    path = f"{run.progress}/latest_funnels"
+    latest = KeyedTable(clicks.sparkSession, path, schema, _KEYS, by_hash(*_KEYS))
+    newest = F.max(F.struct(*times)).alias("newest")
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        with cached(latest.lookup(batch, before=batch_id)) as carried:
+            fresh, late = _split_off_late(batch, carried.select(*_KEYS, "last_event"))
+            set_aside(late, run, quarantine, batch_id)
+            with cached(extend_funnels(carried, fresh, gap_s=gap_s)) as changed:
+                funnel.upsert(_funnel_gains(carried, changed), batch_id)
+                latest.upsert(changed.groupBy(*_KEYS).agg(newest).select("*", "newest.*"), batch_id)
+
+    return [run.each_batch(complete_clicks(clicks), "funnel", advance, hold=True)]
+
+
 def _split_off_late(clicks: DataFrame, reached: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The clicks from the time that their key has ``reached`` on, and the earlier ones."""
-    compared = clicks.join(reached.toDF(*_KEYS, "reached"), _KEYS, "left")
+    reached = reached.toDF(*_KEYS, "reached")
+    compared = join_salted(clicks, reached, _KEYS, F.col("event_time"), "left")
     is_late = holds(F.col("event_time") < F.col("reached"))
     late = compared.where(is_late).select(*clicks.columns, F.lit(LATE).alias("reason"))
     return compared.where(~is_late), late
@@ -162,6 +201,20 @@ def _extended_sessions(carried: DataFrame, clicks: DataFrame, length_s: int) ->
     )
 
 
+def _funnel_gains(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per category, the counters of the sessions ``after`` a delivery less those ``before`` it."""
+    measures = {
+        "sessions": F.lit(1),
+        **{step: one_if(F.col(step).isNotNull()) for step in CART_FUNNEL},
+        "to_cart_s": F.coalesce(seconds_between("opened", "carted"), F.lit(0)),
+    }
+    added, withdrawn = (
+        sessions.select("category", *[(sign * m).alias(name) for name, m in measures.items()])
+        for sessions, sign in ((after, 1), (before, -1))
+    )
+    return added.union(withdrawn).groupBy("category").agg(*[F.sum(m).alias(m) for m in measures])
+
+
 def _viewing_time(steps: DataFrame) -> DataFrame:
     """Seconds per product. A click that is followed only by its own copy still credits zero."""
     seconds = F.coalesce(seconds_between("event_time", "next.event_time"), F.lit(0))

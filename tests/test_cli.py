@@ -58,6 +58,7 @@ ONE_ROW_JOBS = [
     ("gap-sessions --source IN/clicks --output OUT", None),
     ("anchored-sessions --source IN/clicks --table OUT", "sessions"),
     ("product-dwell --source IN/clicks --table OUT", "product-ranking"),
+    ("session-funnel --source IN/clicks --table OUT", "session-funnel"),
 ]
 
 
