@@ -94,6 +94,8 @@ def largest_shuffle_read(spark, log_dir: Path, build: Callable[[], DataFrame]) -
         "late_event_audit",
         "alert_detection_delay",
         "product_vote_scores",
+        "click_ring_components",
+        "product_recommender",
     ],
 )
 def test_no_task_gets_half_of_a_busy_key_or_of_a_rows_copies(
