@@ -153,7 +153,7 @@ def judge_urls(
 ) -> None:
     """Allow or block each url, by the --listed rules and else by the --mined ones.
 
-    The list is a text file or a folder of them, of any size, with lines like "block example.org/ads/".
+    The list is a text file or folder of any size, with lines like "block example.org/ads/".
     """
     by_list = url_lists.read_listed_rules(spark, listed) if listed else []
     by_mining = url_filters.rules_from_table(spark.read.parquet(mined)) if mined else []
