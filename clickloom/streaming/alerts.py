@@ -5,6 +5,7 @@ repeated batch therefore produces the very same rows.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +29,11 @@ from clickloom.streaming.intake import start_behind_intake
 from clickloom.streaming.run import StreamRun
 from clickloom.streaming.windows import (
     closed_arrival_minutes,
+    closed_panes,
     closed_windows,
+    count_panes,
     start_on_trusted_events,
+    total_panes,
 )
 
 SLIDE_S = 15
@@ -162,11 +166,15 @@ def start_sliding_alerts(
 ) -> list[StreamingQuery]:
     """Judge typed events over overlapping minutes, to catch bursts across a minute's boundary."""
 
-    def start(trusted: DataFrame, run: StreamRun) -> StreamingQuery:
-        windows = closed_windows(clock.stamp(trusted, "unix_time", run), clock, MINUTE, slide_s)
-        return run.append(_counted(windows, rules), "alerts", alerts)
+    def judge(closed: DataFrame) -> DataFrame:
+        return _counted(total_panes(closed), rules)
 
-    return start_on_trusted_events(events, run, clock, quarantine, start)
+    def start(panes: DataFrame, run: StreamRun) -> StreamingQuery:
+        closed = closed_panes(clock.stamp(panes, "unix_time", run), clock, MINUTE, slide_s)
+        return run.append(closed, "alerts", alerts, judge)
+
+    condense = partial(count_panes, window_s=MINUTE, slide_s=slide_s)
+    return start_on_trusted_events(events, run, clock, quarantine, start, condense)
 
 
 def _counted(windows: DataFrame, rules: BotRules) -> DataFrame:

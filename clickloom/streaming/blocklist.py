@@ -1,18 +1,26 @@
 """A live table of temporary blocks."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.rules import DEFAULT_RULES, BotRules
-from clickloom.functions.times import DAY
+from clickloom.functions.times import DAY, MINUTE
 from clickloom.operators.activity import keep_alerts
 from clickloom.operators.blocks import BLOCK_S, alert_times, open_blocks
 from clickloom.sinks.connectors import Destination
 from clickloom.sinks.keyed_table import KeyedTable, by_day
 from clickloom.streaming.clock import DEFAULT_CLOCK, EventClock
 from clickloom.streaming.run import StreamRun
-from clickloom.streaming.windows import closed_windows, start_on_trusted_events
+from clickloom.streaming.windows import (
+    closed_panes,
+    count_panes,
+    start_on_trusted_events,
+    total_panes,
+)
+from clickloom.workspace import cached
 
 
 def block_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -48,8 +56,14 @@ def start_blocklist(
         )
         blocks.upsert(open_blocks(alerts.union(earlier), block_s), batch_id)
 
-    def start(trusted: DataFrame, run: StreamRun) -> StreamingQuery:
-        minutes = closed_windows(clock.stamp(trusted, "unix_time", run), clock)
-        return run.each_batch(alert_times(keep_alerts(minutes, rules)), "blocks", update, hold=True)
+    def judge(closed: DataFrame, batch_id: int) -> None:
+        with cached(alert_times(keep_alerts(total_panes(closed), rules))) as alerts:
+            if alerts.count():
+                update(alerts, batch_id)
+
+    def start(panes: DataFrame, run: StreamRun) -> StreamingQuery:
+        closed = closed_panes(clock.stamp(panes, "unix_time", run), clock, MINUTE, MINUTE)
+        return run.each_batch(closed, "blocks", judge, hold=True)
 
-    return start_on_trusted_events(events, run, clock, quarantine, start)
+    condense = partial(count_panes, window_s=MINUTE, slide_s=MINUTE)
+    return start_on_trusted_events(events, run, clock, quarantine, start, condense)

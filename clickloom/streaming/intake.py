@@ -17,9 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from clickloom import filesystem
 from clickloom.operators.messages import accepted
 from clickloom.sinks.connectors import Connector, Destination
-from clickloom.sinks.folders import append_batch
+from clickloom.sinks.folders import append_batch, no_rows
 from clickloom.sources.tables import stream_table
-from clickloom.streaming.run import StreamRun, wait_for
+from clickloom.streaming.run import BatchStep, StreamRun, wait_for
 
 Stage = Callable[[DataFrame, StreamRun], StreamingQuery]
 
@@ -47,25 +47,32 @@ def start_behind_intake(
     quarantine: Destination | None,
     start: Stage,
     distinct: bool = False,
+    condense: BatchStep | None = None,
 ) -> list[StreamingQuery]:
     """Quarantine the rows that have a ``reason``, and ``start`` a query on ``columns`` of the rest.
 
     Returns the intake and that query. With ``distinct``, copies within a batch are handed on once.
+    With ``condense``, the query gets what that makes of each batch.
 
     The intake hands on a batch only once the query has done the one before. The query thus sees the
     source's batches whole and one by one, and those that it is past can be removed.
     Without an interval, both have worked through the input and stopped when this returns.
     """
-    handed_on, made = f"{run.progress}/accepted", []
-    typed = stream_table(checked.sparkSession, handed_on, checked.select(*columns).schema)
+
+    def to_hand_on(batch: DataFrame) -> DataFrame:
+        passed = accepted(batch).select(*columns)
+        passed = passed.distinct() if distinct else passed
+        return passed if condense is None else condense(passed)
+
+    spark, handed_on, made = checked.sparkSession, f"{run.progress}/accepted", []
+    typed = stream_table(spark, handed_on, to_hand_on(no_rows(spark, checked.schema)).schema)
     poll_s = min(run.interval_s or 0, 1)
     tidying = replace(run, interval_s=poll_s, after_batch=partial(_remove_old, made))
     following = start(typed, tidying)
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        passed = accepted(batch).select(*columns)
         following.processAllAvailable()
-        made.append(append_batch(passed.distinct() if distinct else passed, handed_on, batch_id))
+        made.append(append_batch(to_hand_on(batch), handed_on, batch_id))
         set_aside(batch.where(F.col("reason").isNotNull()), run, quarantine, batch_id)
 
     with ExitStack() as unless_left_running:

@@ -15,6 +15,7 @@ from clickloom.sources.tables import stream_table
 from clickloom.workspace import cached
 
 BatchHandler = Callable[[DataFrame, int], None]
+BatchStep = Callable[[DataFrame], DataFrame]
 Queries = Sequence[StreamingQuery]
 
 TRIGGER_BYTES = 16 << 30
@@ -50,14 +51,20 @@ class StreamRun:
         """The stream of the Parquet files that appear under ``folder``."""
         return stream_table(spark, folder, schema, **self.file_limits)
 
-    def append(self, rows: DataFrame, name: str, destination: Destination) -> StreamingQuery:
+    def append(
+        self, rows: DataFrame, name: str, destination: Destination, finish: BatchStep | None = None
+    ) -> StreamingQuery:
         """Append a stream to a Parquet folder, exactly once, or to a connector.
 
+        ``finish`` turns each micro-batch into the rows to write, without any state of its own.
+
         Spark's own file sink would skip a repeated batch unread, and so hold the watermark back.
         Its log of all files ever written would also slow the job as it ages.
         """
 
         def write(batch: DataFrame, batch_id: int) -> None:
+            if finish is not None:
+                batch = finish(batch)
             if isinstance(destination, Connector):
                 destination.append(batch)
             else:

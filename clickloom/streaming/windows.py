@@ -1,16 +1,20 @@
 """Per-address window totals on a stream."""
 
+from math import gcd
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickloom.functions.columns import floor_to
 from clickloom.functions.times import MINUTE
-from clickloom.operators.activity import count_by_category, counters, total_categories
+from clickloom.operators.activity import COUNTERS, count_by_category, counters, total_categories
 from clickloom.operators.messages import EVENT_COLUMNS
 from clickloom.sinks.connectors import Destination
+from clickloom.streaming.bundles import closed_bundles, unbundle, with_bundle_no
 from clickloom.streaming.clock import DEFAULT_CLOCK, EventClock
 from clickloom.streaming.intake import Stage, start_behind_intake
-from clickloom.streaming.run import StreamRun
+from clickloom.streaming.run import BatchStep, StreamRun
 
 WINDOW_COUNTS = "ip string, window_start bigint, calls bigint"
 
@@ -21,6 +25,7 @@ def start_on_trusted_events(
     clock: EventClock,
     quarantine: Destination | None,
     start: Stage,
+    condense: BatchStep | None = None,
 ) -> list[StreamingQuery]:
     """``start`` a query on the typed events that have an address and a time that ``clock`` trusts.
 
@@ -28,21 +33,18 @@ def start_on_trusted_events(
     """
     timed = events.dropna(subset=["ip", "unix_time"])
     checked = timed.withColumn("reason", clock.objection("unix_time"))
-    return start_behind_intake(checked, ["event_id", *EVENT_COLUMNS], run, quarantine, start)
+    columns = ["event_id", *EVENT_COLUMNS]
+    return start_behind_intake(checked, columns, run, quarantine, start, condense=condense)
 
 
 def closed_windows(
-    stamped: DataFrame,
-    clock: EventClock,
-    window_s: int = MINUTE,
-    slide_s: int | None = None,
-    exact: bool = True,
+    stamped: DataFrame, clock: EventClock, window_s: int = MINUTE, exact: bool = True
 ) -> DataFrame:
     """The totals of each address and window, emitted once, when the window closes.
 
     With ``exact=False`` the categories are estimated, which saves one shuffle and one state store.
     """
-    window = clock.window(window_s, slide_s)
+    window = clock.window(window_s)
     if exact:
         totals = total_categories(count_by_category(stamped, window, "ip"), "window", "ip")
     else:
@@ -51,6 +53,31 @@ def closed_windows(
     return totals.withColumn("window_start", clock.seconds("window.start")).drop("window")
 
 
+def count_panes(events: DataFrame, window_s: int, slide_s: int) -> DataFrame:
+    """A batch's ``COUNTERS`` per address, category and pane, dealt into bundles.
+
+    A pane is a stretch of time that no window's bound cuts. Each row keeps the latest time of its
+    events, and so lies in their windows and moves the watermark as far as they would.
+    """
+    pane_s = gcd(window_s, slide_s)
+    panes = events.groupBy("ip", "category_id", floor_to("unix_time", pane_s).alias("pane"))
+    cells = panes.agg(*counters(), F.max("unix_time").alias("unix_time"))
+    return with_bundle_no(cells.drop("pane"), pane_s)
+
+
+def closed_panes(stamped: DataFrame, clock: EventClock, window_s: int, slide_s: int) -> DataFrame:
+    """The bundled rows of :func:`count_panes`, emitted for each of their windows as it closes."""
+    windowed = stamped.select("*", clock.window(window_s, slide_s))
+    return closed_bundles(windowed, clock, ["ip", "category_id", *COUNTERS])
+
+
+def total_panes(closed: DataFrame) -> DataFrame:
+    """The totals of each address and window in a batch of :func:`closed_panes`."""
+    sums = [F.sum(counter).alias(counter) for counter in COUNTERS]
+    cells = unbundle(closed).groupBy("window_start", "ip", "category_id").agg(*sums)
+    return total_categories(cells, "window_start", "ip")
+
+
 def closed_arrival_minutes(events: DataFrame, run: StreamRun, clock: EventClock) -> DataFrame:
     """Totals per address and minute of ``arrived_at``; the end of the input closes the last."""
     columns = events.select("event_type", "ip", "category_id", "arrived_at")
