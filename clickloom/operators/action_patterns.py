@@ -1,19 +1,22 @@
-"""Sequences of actions that many sessions share, mined with Spark's PrefixSpan.
+"""Sequences of actions that many sessions share, mined by growing frequent prefixes (PrefixSpan).
 
 A shared login's session can hold millions of clicks, yet only few of them give it a short pattern
-that it did not have already. The others are dropped first, per slot and then per session. What
-stays of a session is bounded by the kinds of action in it, and contains exactly the same patterns.
+that it did not have already. Long sessions drop the others first, per slot and then as a whole.
+What stays of one is bounded by the kinds of action in it, and contains exactly the same patterns.
+
+Sessions with the same sequence are then searched once, in the task that reads them, and only counts
+are shuffled. Spark's own PrefixSpan would gather all sessions that share a prefix in one task.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from math import ceil
 
 import pyarrow as pa
-from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.functions.columns import let
 from clickloom.operators.sessions import (
     GAP_S,
     SESSION,
@@ -28,6 +31,9 @@ from clickloom.workspace import materialize, temporary_folder
 
 ship_with_tasks(__name__)
 
+# A session of up to so many clicks is cheaper to search as it is than to thin out first.
+_SHORT_SESSION = 64
+
 
 def mine_action_patterns(
     clicks: DataFrame, min_percent: float = 1, max_steps: int = 5, gap_s: int = GAP_S
@@ -39,35 +45,121 @@ def mine_action_patterns(
     """
     with temporary_folder(clicks.sparkSession) as folder:
         slots = number_sessions(click_slots(clicks, gap_s=gap_s), gap_s=gap_s)
-        slots = materialize(slots.select(*SLOT, "session_id"), f"{folder}/slots")
-        sessions = slots.select(*SESSION).distinct().count()
-        actions = clicks.select(*SESSION_KEYS, "event_time", "event_type").dropna().distinct()
-        in_slots = _telling_actions(actions.withColumn("slot", slot_of(gap_s)), SLOT, max_steps)
-        moments = F.sort_array(F.collect_list(F.struct("event_time", "actions")))
-        sequences = materialize(
-            _telling_actions(in_slots.join(slots, list(SLOT)), SESSION, max_steps)
-            .groupBy(*SESSION, "event_time")
-            .agg(F.collect_list("event_type").alias("actions"))
-            .groupBy(*SESSION)
-            .agg(moments["actions"].alias("sequence")),
-            f"{folder}/sequences",
+        same_session = Window.partitionBy(*SESSION)
+        slots = materialize(
+            slots.withColumn("slot_no", F.monotonically_increasing_id()).select(
+                *SLOT,
+                F.min("slot_no").over(same_session).alias("session"),
+                (F.sum("event_count").over(same_session) > _SHORT_SESSION).alias("is_long"),
+            ),
+            f"{folder}/slots",
         )
+        sessions = slots.select("session").distinct().count()
+        actions = _session_actions(clicks, slots, max_steps, gap_s)
+        sequences = materialize(_distinct_sequences(actions), f"{folder}/sequences")
         # Sessions without any action have no sequence, but count towards the threshold.
         least = max(ceil(sessions * min_percent / 100), 1)
-        support = min((least - 0.5) / max(sequences.count(), 1), 1.0)
-        miner = PrefixSpan(minSupport=support, maxPatternLength=max_steps)
-        steps, found = F.flatten("sequence"), F.col("freq")
         return materialize(
-            miner.findFrequentSequentialPatterns(sequences)
-            .where((found >= least) & F.size(steps).between(2, F.size("sequence")))
+            _frequent_patterns(sequences, least, max_steps, folder)
+            .where(F.size("steps") >= 2)
             .select(
-                *[F.get(steps, n).alias(f"step_{n + 1}") for n in range(max_steps)],
-                found.alias("sessions"),
-                (found / max(sessions, 1)).alias("session_share"),
+                *[F.get("steps", n).alias(f"step_{n + 1}") for n in range(max_steps)],
+                "sessions",
+                (F.col("sessions") / max(sessions, 1)).alias("session_share"),
             )
         )
 
 
+def _session_actions(clicks: DataFrame, slots: DataFrame, max_steps: int, gap_s: int) -> DataFrame:
+    """The distinct actions of each ``session``; of a long one only those that tell a pattern."""
+    actions = clicks.select(*SESSION_KEYS, "event_time", "event_type").dropna().distinct()
+    actions = actions.withColumn("slot", slot_of(gap_s)).join(slots, list(SLOT))
+    is_long, columns = F.col("is_long"), ("session", "slot", "event_time", "event_type")
+    thinned = actions.where(is_long).select(*columns)
+    for group in (["session", "slot"], ["session"]):
+        thinned = _telling_actions(thinned, group, max_steps)
+    return actions.where(~is_long).select(*columns).union(thinned)
+
+
+def _distinct_sequences(actions: DataFrame) -> DataFrame:
+    """Each sequence of ``actions`` that is a session's, with its number of ``copies``.
+
+    ``later`` tells for each action how many of the others come at a strictly later time.
+    """
+
+    def later(times: Column) -> Column:
+        counts = F.transform(times, lambda time: (F.array_position(times, time) - 1).cast("int"))
+        return F.reverse(counts)
+
+    latest_first = F.sort_array(F.collect_list(F.struct("event_time", "event_type")), asc=False)
+    return (
+        actions.repartition("session")
+        .groupBy("session")
+        .agg(latest_first.alias("latest_first"))
+        .select(
+            F.reverse("latest_first.event_type").alias("actions"),
+            let(F.col("latest_first.event_time"), later).alias("later"),
+        )
+        .groupBy("actions", "later")
+        .agg(F.count("*").alias("copies"))
+    )
+
+
+def _frequent_patterns(sequences: DataFrame, least: int, max_steps: int, folder: str) -> DataFrame:
+    """The ``steps`` that ``least`` or more ``sessions`` contain, found one length after another.
+
+    A match is a sequence, the number of a frequent ``prefix`` in it, and the first ``position``
+    from which that prefix can go on. Matches are many but cheap, so each pass makes them anew.
+    """
+    moves = materialize(_moves(sequences, least), f"{folder}/moves")
+    empty = F.lit(0).cast("bigint")
+    matches = moves.withColumns({"prefix": empty, "position": F.lit(0)})
+    prefixes = moves.sparkSession.range(1).select(
+        empty.alias("prefix"), F.array().cast("array<string>").alias("steps")
+    )
+    found = []
+    for length in range(1, max_steps + 1):
+        longer = matches.select("moves", "copies", "prefix", F.inline(F.get("moves", "position")))
+        frequent = materialize(
+            longer.groupBy("prefix", "step")
+            .agg(F.sum("copies").alias("sessions"))
+            .where(F.col("sessions") >= least)
+            .join(prefixes, "prefix")
+            .withColumn("steps", F.concat("steps", F.array("step")))
+            .withColumn("number", F.monotonically_increasing_id()),
+            f"{folder}/patterns-{length}",
+        )
+        found.append(frequent.select("steps", "sessions"))
+        prefix = F.col("number").alias("prefix")
+        prefixes = frequent.select(prefix, "steps")
+        matched = longer.join(frequent, ["prefix", "step"])
+        matches = matched.select("moves", "copies", prefix, "position")
+    return reduce(DataFrame.union, found)
+
+
+def _moves(sequences: DataFrame, least: int) -> DataFrame:
+    """Per position of a sequence, each frequent ``step`` to come and the ``position`` after it."""
+    kinds = (
+        sequences.select("copies", F.explode(F.array_distinct("actions")).alias("kind"))
+        .groupBy("kind")
+        .agg(F.sum("copies").alias("sessions"))
+        .where(F.col("sessions") >= least)
+        .agg(F.collect_list("kind").alias("kinds"))
+    )
+    size = F.size("actions")
+
+    def moves_in(rest: Column) -> Column:
+        def move(step: Column) -> Column:
+            from_end = F.array_position(rest, step).cast("int") - F.size(rest) - 1
+            position = size - F.element_at("later", from_end)
+            return F.struct(step.alias("step"), position.alias("position"))
+
+        return F.transform(F.array_intersect("kinds", rest), move)
+
+    moves = F.transform("actions", lambda _, n: let(F.slice("actions", n + 1, size), moves_in))
+    return sequences.crossJoin(F.broadcast(kinds)).select(moves.alias("moves"), "copies")
+
+
 def _telling_actions(actions: DataFrame, group: Sequence[str], max_steps: int) -> DataFrame:
     """The actions that complete a pattern of up to ``max_steps`` for the first time in a group."""
     moment = F.dense_rank().over(Window.partitionBy(*group).orderBy("event_time"))

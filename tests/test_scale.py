@@ -11,9 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from clickloom import schemas
+from clickloom.operators.action_patterns import mine_action_patterns
 from clickloom.plans.catalog import named_queries
 from clickloom.settings import sql_settings
-from tests.helpers import run_sql
+from tests.helpers import at, rows_of, run_sql, table
 
 QUERIES = named_queries()
 THIRD = 20_000
@@ -106,6 +108,23 @@ def test_no_task_gets_half_of_a_busy_key_or_of_a_rows_copies(
     assert 0 < rows < THIRD / 2
 
 
+def test_no_task_gets_half_of_the_sessions_that_share_a_first_action(spark, event_log_dir):
+    sessions, mined = 2000, []
+    rows = [
+        ("lights", "lamp", f"u{user}", at(second), kind)
+        for user in range(sessions)
+        for second, kind in enumerate(["upvote", "downvote"])
+    ]
+
+    def mine() -> DataFrame:
+        mined.append(mine_action_patterns(table(spark, rows, schemas.CLICKS)))
+        return mined[0]
+
+    with sql_settings(spark, MANY_TASKS):
+        assert largest_shuffle_read(spark, event_log_dir, mine) < sessions / 2
+    assert rows_of(mined[0]) == [("upvote", "downvote", None, None, None, sessions, 1.0)]
+
+
 @pytest.mark.parametrize(
     ("name", "scans", "shuffles"),
     [
