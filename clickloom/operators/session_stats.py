@@ -115,20 +115,41 @@ def active_time_percentiles(
 
 
 def sweep_gaps(clicks: DataFrame, gaps_s: Sequence[int] = (60, 300, 900, 1800, 3600)) -> DataFrame:
-    """Session counts and sizes per category for several timeouts, from one pass over the clicks."""
-    keys = (*SESSION_KEYS, "gap_s")
-    # Sessions of the shortest timeout are whole parts of those of every longer one.
-    shortest = min(gaps_s)
-    slots = number_sessions(click_slots(clicks, gap_s=shortest), gap_s=shortest)
-    spans = total_sessions(slots).select(
-        *SESSION_KEYS,
-        F.col("session_start").alias("first_event"),
-        "last_event",
-        "event_count",
-        F.explode(F.lit(sorted(set(gaps_s)))).alias("gap_s"),
+    """Session counts and sizes per category for several timeouts, from one pass over the clicks.
+
+    The slots of the shortest timeout are sorted once for all timeouts. Each session is read off at
+    its last slot from running totals, so no task keeps a table of sessions or sorts a slot twice.
+    """
+    in_order = Window.partitionBy(*SESSION_KEYS).orderBy("first_s")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first, last, seen = F.col("first_s"), F.col("last_s"), F.col("events_seen")
+
+    def session_so_far(gap_s: int) -> Column:
+        opens = ~holds(F.col("pause_before") <= gap_s)
+        start = F.max(F.when(opens, first)).over(so_far)
+        seen_before = F.max(F.when(opens, seen - F.col("event_count"))).over(so_far)
+        return F.struct(
+            F.lit(gap_s).alias("gap_s"),
+            (last - start).alias("active_s"),
+            (seen - seen_before).alias("event_count"),
+        )
+
+    slots = (
+        click_slots(clicks, gap_s=min(gaps_s))
+        .withColumn("first_s", F.unix_seconds("first_event"))
+        .withColumn("last_s", F.unix_seconds("last_event"))
+        .withColumns(
+            {
+                "pause_before": first - F.lag(last).over(in_order),
+                "pause_after": F.lead(first).over(in_order) - last,
+                "events_seen": F.sum("event_count").over(so_far),
+            }
+        )
     )
     return (
-        total_sessions(number_sessions(spans, keys, F.col("gap_s")), keys=keys)
+        slots.withColumn("by_gap", F.array(*map(session_so_far, sorted(set(gaps_s)))))
+        .select("category", "pause_after", F.inline("by_gap"))
+        .where(~holds(F.col("pause_after") <= F.col("gap_s")))
         .groupBy("gap_s", "category")
         .agg(
             F.count("*").alias("sessions"),
