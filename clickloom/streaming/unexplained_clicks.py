@@ -1,12 +1,15 @@
 """Clicks that no recent view of the same category from the same address explains."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickloom.functions.columns import holds
+from clickloom.functions.columns import floor_to, holds
 from clickloom.operators.activity import CLICK, VIEW, complete_events
 from clickloom.sinks.connectors import Destination
+from clickloom.streaming.bundles import closed_bundles, unbundle, with_bundle_no
 from clickloom.streaming.clock import DEFAULT_CLOCK, EventClock
 from clickloom.streaming.run import StreamRun
 from clickloom.streaming.windows import start_on_trusted_events
@@ -14,6 +17,7 @@ from clickloom.streaming.windows import start_on_trusted_events
 UNEXPLAINED_CLICKS = "event_id bigint, ip string, category_id bigint, unix_time bigint"
 LOOK_BACK_S = 300
 
+_CLICK_COLUMNS = ("event_id", "ip", "category_id", "unix_time")
 _SALTS = 32
 
 
@@ -31,52 +35,78 @@ def start_unexplained_clicks(
     explained by the first view of its slot or the last view of the slot before, or by none. So each
     click joins one summary of those two slots, and both leave the state when the slot closes.
 
-    The clicks of a slot are salted over many tasks, and the summary goes to the salts in use.
+    Clicks and summaries wait in bundles and are joined only then, so the join keeps no state. The
+    clicks of a slot are salted over many tasks, and the summary goes to the salts in use.
     """
 
-    def start(trusted: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.append(_unexplained(trusted, run, look_back_s, clock), "clicks", clicks)
+    def start(condensed: DataFrame, run: StreamRun) -> StreamingQuery:
+        closed = _closed_slots(condensed, run, look_back_s, clock)
+        return run.append(closed, "clicks", clicks, partial(_unexplained, look_back_s=look_back_s))
 
-    return start_on_trusted_events(events, run, clock, quarantine, start)
+    condense = partial(_clicks_and_summaries, look_back_s=look_back_s)
+    return start_on_trusted_events(events, run, clock, quarantine, start, condense)
 
 
-def _unexplained(
-    events: DataFrame, run: StreamRun, look_back_s: int, clock: EventClock
-) -> DataFrame:
+def _clicks_and_summaries(events: DataFrame, look_back_s: int) -> DataFrame:
+    """A batch's clicks, and per address, category and slot its outer views and salts in use."""
     time, is_click = F.col("unix_time"), F.col("event_type") == CLICK
+    chosen = complete_events(events).where(F.col("event_type").isin(CLICK, VIEW))
+    summaries = chosen.groupBy("ip", "category_id", floor_to(time, look_back_s).alias("slot")).agg(
+        F.max(time).alias("unix_time"),
+        F.min(F.when(~is_click, time)).alias("first_view"),
+        F.max(F.when(~is_click, time)).alias("last_view"),
+        F.bit_or(F.when(is_click, F.call_function("shiftleft", F.lit(1), _salt()))).alias("salts"),
+        F.lit(False).alias("is_click"),
+    )
+    clicks = chosen.where(is_click).select(*_CLICK_COLUMNS, F.lit(True).alias("is_click"))
+    both = clicks.unionByName(summaries.drop("slot"), allowMissingColumns=True)
+    return with_bundle_no(both, look_back_s)
+
+
+def _closed_slots(
+    condensed: DataFrame, run: StreamRun, look_back_s: int, clock: EventClock
+) -> DataFrame:
+    """The bundled rows of each slot that closes, with the views of the slot before it."""
+    time, is_click = F.col("unix_time"), F.col("is_click")
+    # Clicks have a watermark of their own, so views that run ahead make no click late.
+    clicks = clock.stamp(condensed.where(is_click), time, run)
+    summaries = clock.stamp(condensed.where(~is_click), time, run)
     in_slot = time >= clock.seconds("window.start") + look_back_s
-    key = ["window", "ip", "category_id"]
-
-    def in_slot_pairs(*event_types: str) -> DataFrame:
-        chosen = complete_events(events).where(F.col("event_type").isin(*event_types))
-        columns = ["event_id", "event_type", "ip", "category_id", "unix_time"]
-        return clock.stamp(chosen.select(*columns), time, run).select(
-            *columns,
-            clock.window(2 * look_back_s, look_back_s),
-            F.pmod(F.hash("event_id"), F.lit(_SALTS)).alias("salt"),
-        )
+    in_slot_pairs = (
+        clicks.union(summaries)
+        .select(*condensed.columns, clock.window(2 * look_back_s, look_back_s))
+        .where(in_slot | F.col("last_view").isNotNull())
+    )
+    return closed_bundles(in_slot_pairs, clock, condensed.drop("bundle").columns)
+
 
-    salt_bit = F.call_function("shiftleft", F.lit(1), F.col("salt"))
+def _unexplained(closed: DataFrame, look_back_s: int) -> DataFrame:
+    rows, time, is_click = unbundle(closed), F.col("unix_time"), F.col("is_click")
+    in_slot = time >= F.col("window_start") + look_back_s
+    key = ["window_start", "ip", "category_id"]
     salts_in_use = F.filter(
         F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda salt: F.bit_get("salts", salt) == 1
     )
     summaries = (
-        in_slot_pairs(CLICK, VIEW)
-        .where(~is_click | in_slot)
+        rows.where(~is_click)
         .groupBy(*key)
         .agg(
-            F.max(F.when(~is_click & ~in_slot, time)).alias("last_view_before"),
-            F.min(F.when(~is_click & in_slot, time)).alias("first_view"),
-            F.bit_or(F.when(is_click, salt_bit)).alias("salts"),
+            F.max(F.when(~in_slot, F.col("last_view"))).alias("last_view_before"),
+            F.min(F.when(in_slot, F.col("first_view"))).alias("first_view"),
+            F.bit_or(F.when(in_slot, F.col("salts"))).alias("salts"),
         )
         .where(F.col("salts").isNotNull())
         .withColumn("salt", F.explode(salts_in_use))
     )
     explained = (F.col("first_view") <= time) | (F.col("last_view_before") >= time - look_back_s)
     return (
-        in_slot_pairs(CLICK)
-        .where(in_slot)
+        rows.where(is_click)
+        .select("window_start", *_CLICK_COLUMNS, _salt().alias("salt"))
         .join(summaries, [*key, "salt"])
         .where(~holds(explained))
-        .select("event_id", "ip", "category_id", "unix_time")
+        .select(*_CLICK_COLUMNS)
     )
+
+
+def _salt() -> Column:
+    return F.pmod(F.hash("event_id"), F.lit(_SALTS))

@@ -13,6 +13,7 @@ from clickloom.streaming.alerts import start_sliding_alerts
 from clickloom.streaming.blocklist import block_table, start_blocklist
 from clickloom.streaming.bundles import BUNDLE_ROWS, with_bundle_no
 from clickloom.streaming.replay import replay
+from clickloom.streaming.unexplained_clicks import start_unexplained_clicks
 from tests.helpers import T0, events, in_order, rows_of
 
 
@@ -74,3 +75,20 @@ def test_the_blocklist_writes_few_state_rows(spark, tmp_path, traffic):
     written = state_rows_written(spark, traffic, partial(start_blocklist, blocks=blocks))
     assert not blocks.read().isEmpty()
     assert 0 < written < len(traffic) / 10
+
+
+def test_unexplained_clicks_are_exact_with_few_state_rows(spark, tmp_path, traffic):
+    views = defaultdict(list)
+    for kind, ip, second, category in traffic:
+        if kind == "view":
+            views[ip, category].append(second)
+    expected = [
+        (number, ip, category, T0 + second)
+        for number, (kind, ip, second, category) in enumerate(traffic)
+        if kind == "click" and category is not None
+        if not any(second - 300 <= view <= second for view in views[ip, category])
+    ]
+    job = partial(start_unexplained_clicks, clicks=str(tmp_path))
+    written = state_rows_written(spark, traffic, job, drain=True)
+    assert rows_of(spark.read.parquet(str(tmp_path)).drop("batch")) == expected
+    assert 0 < written < len(traffic) / 10
