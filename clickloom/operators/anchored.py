stream_anchored_sessions: process each delivery once

Symptom: Every delivery was joined and shuffled several times over, even when none of its clicks was late.
Evidence: The stage log shows the salted join for late clicks running three times per delivery and the hourly blocks being built twice, as Spark reuses no shuffle above a cached batch.
Fix: Only clicks earlier than the furthest time any key has reached enter that join, and the blocks are kept until the delivery is written. The viewing-time and funnel streams share the narrower join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1708 -> 1015 s, shuffle 5.78 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 5.80 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6452 -> 3208 s, shuffle 35.06 -> 13.18 GB, spill 4.38 -> 4.42 GB, read 33.67 -> 34.77 GB, longest task 31 -> 22 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1522 -> 1084 s, shuffle 5.43 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 5.50 -> 5.70 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -25,6 +25,7 @@ from clickloom.functions.columns import floor_to
 from clickloom.functions.times import HOUR, utc_text
 from clickloom.operators.sessions import SESSION_KEYS
 from clickloom.shipping import ship_with_tasks
+from clickloom.workspace import Keep
 
 ship_with_tasks(__name__)
 
@@ -54,8 +55,13 @@ def anchor_moments(
     keys: Sequence[str] = SESSION_KEYS,
     length_s: int = LENGTH_S,
     block_s: int = HOUR,
+    keep: Keep | None = None,
 ) -> DataFrame:
-    """As :func:`anchor_clicks`, for rows that each stand for ``event_count`` clicks."""
+    """As :func:`anchor_clicks`, for rows that each stand for ``event_count`` clicks.
+
+    The blocks are read twice. If ``moments`` comes from a cached table, pass ``keep`` from
+    ``workspace.keeping`` to have them built only once.
+    """
     if length_s <= 0:
         raise ValueError("the session length must be positive")
     length_ms, block_ms = length_s * 1000, block_s * 1000
@@ -66,6 +72,8 @@ def anchor_moments(
         .groupBy(floor_to("ms", block_ms).alias("block"), F.struct(*keys).alias("key"))
         .agg(F.sort_array(F.collect_list(F.struct("ms", "event_count"))).alias("moments"))
     )
+    if keep is not None:
+        blocks = keep(blocks)
 
     def add_start(starts: Column, ms: Column) -> Column:
         due = ms >= F.element_at(starts, -1) + length_ms

@@ -6,7 +6,7 @@ delivery. A per-key state function would pass all clicks of a busy login through
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,7 +24,7 @@ from clickloom.sinks.keyed_table import CounterTable, KeyedTable, by_hash
 from clickloom.streaming.clock import DEFAULT_CLOCK, EventClock
 from clickloom.streaming.intake import set_aside, start_behind_intake
 from clickloom.streaming.run import StreamRun
-from clickloom.workspace import cached
+from clickloom.workspace import Keep, cached, keeping
 
 CLOSED_SESSIONS = (
     "user_id string, category string, session_start timestamp, last_event timestamp, "
@@ -107,10 +107,10 @@ def start_anchored_sessions(
     newest = F.max(F.struct("session_start", "last_event", "event_count")).alias("newest")
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        with cached(latest.lookup(batch, before=batch_id)) as carried:
+        with cached(latest.lookup(batch, before=batch_id)) as carried, keeping() as keep:
             fresh, late = _split_off_late(batch, carried.select(*_KEYS, "session_start"))
             set_aside(late, run, quarantine, batch_id)
-            with cached(_extended_sessions(carried, fresh, length_s)) as changed:
+            with cached(_extended_sessions(carried, fresh, length_s, keep)) as changed:
                 sessions.upsert(changed, batch_id)
                 latest.upsert(changed.groupBy(*_KEYS).agg(newest).select("*", "newest.*"), batch_id)
 
@@ -180,22 +180,38 @@ def start_session_funnel(
 
 
 def _split_off_late(clicks: DataFrame, reached: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The clicks from the time that their key has ``reached`` on, and the earlier ones."""
+    """The clicks from the time that their key has ``reached`` on, and the earlier ones.
+
+    A click that no key has moved beyond cannot be late, so only the others are looked up by key.
+    """
     reached = reached.toDF(*_KEYS, "reached")
-    compared = join_salted(clicks, reached, _KEYS, F.col("event_time"), "left")
+    may_be_late = holds(F.col("event_time") < _end_of_overlap(clicks, reached))
+    compared = join_salted(clicks.where(may_be_late), reached, _KEYS, F.col("event_time"), "left")
     is_late = holds(F.col("event_time") < F.col("reached"))
     late = compared.where(is_late).select(*clicks.columns, F.lit(LATE).alias("reason"))
-    return compared.where(~is_late), late
+    fresh = clicks.where(~may_be_late).union(compared.where(~is_late).select(*clicks.columns))
+    return fresh, late
+
+
+def _end_of_overlap(clicks: DataFrame, reached: DataFrame) -> Column:
+    """The furthest time that a key has ``reached``, as a constant; null if no click is earlier."""
+    times = clicks.select("event_time").unionByName(reached, allowMissingColumns=True)
+    end = F.when(F.min("event_time") < F.max("reached"), F.max("reached"))
+    # Fetched as a number, since Python's datetime ends with the year 9999.
+    [micros] = times.agg(F.unix_micros(end)).first()
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
 
-def _extended_sessions(carried: DataFrame, clicks: DataFrame, length_s: int) -> DataFrame:
+def _extended_sessions(
+    carried: DataFrame, clicks: DataFrame, length_s: int, keep: Keep
+) -> DataFrame:
     moments = (
         carried.select(*_KEYS, F.col("session_start").alias("event_time"), "event_count")
         .union(carried.select(*_KEYS, "last_event", F.lit(0)))
         .union(clicks.select(*_KEYS, "event_time", F.lit(1)))
     )
     return (
-        anchor_moments(moments, _KEYS, length_s)
+        anchor_moments(moments, _KEYS, length_s, keep=keep)
         .groupBy(*_KEYS, "session_start")
         .agg(F.max("event_time").alias("last_event"), F.sum("event_count").alias("event_count"))
     )

@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.filesystem import OwnFolder
 
+Keep = Callable[[DataFrame], DataFrame]
+
 _JOB_FOLDER: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
 
@@ -83,6 +85,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def keeping() -> Iterator[Keep]:
+    """A function that keeps what it is given :func:`cached` until the block ends.
+
+    It is for operators that read one of their steps twice. Spark usually shares that step's
+    shuffles between both reads, but not above a cached table such as a held micro-batch.
+    """
+    with ExitStack() as held:
+        yield lambda rows: held.enter_context(cached(rows))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage while keeping the partitions and the order of their rows."""
     checkpoint_root(rows.sparkSession)

@@ -2,9 +2,12 @@
 
 import json
 import math
-from collections.abc import Iterable
+import re
+import uuid
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from time import monotonic, sleep
 
 import duckdb
 import pyarrow as pa
@@ -111,6 +114,34 @@ def crash_before_commit(progress: Path | str) -> None:
             (commits / name).unlink(missing_ok=True)
 
 
+def task_metrics(spark: SparkSession, log_dir: Path, action: Callable[[], object]) -> list[dict]:
+    """What Spark's event log says of each task that runs during ``action``."""
+    [log] = log_dir.glob("[!.]*")
+    with log.open(errors="replace") as entries:
+
+        def catch_up() -> str:
+            # The log is written in the background; a later job shows that it has caught up.
+            marker, text = uuid.uuid4().hex, ""
+            spark.range(1).toDF(marker).collect()
+            deadline = monotonic() + 60
+            while marker not in (text := text + entries.read()):
+                assert monotonic() < deadline
+                sleep(0.05)
+            return text.partition(marker)[0]
+
+        entries.seek(0, 2)
+        catch_up()
+        action()
+        tasks = re.findall(r'^\{"Event":"SparkListenerTaskEnd".*', catch_up(), re.M)
+    return [task["Task Metrics"] for task in map(json.loads, tasks) if "Task Metrics" in task]
+
+
+def rows_shuffled(spark: SparkSession, log_dir: Path, action: Callable[[], object]) -> int:
+    """How many rows are written to shuffles during ``action``."""
+    tasks = task_metrics(spark, log_dir, action)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)

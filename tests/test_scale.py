@@ -1,9 +1,6 @@
 """What the plans read and shuffle, also when one key or one row makes up much of the input."""
 
-import json
 import re
-import time
-import uuid
 from collections.abc import Callable
 from pathlib import Path
 
@@ -15,7 +12,7 @@ from clickloom import schemas
 from clickloom.operators.action_patterns import mine_action_patterns
 from clickloom.plans.catalog import named_queries
 from clickloom.settings import sql_settings
-from tests.helpers import at, rows_of, run_sql, table
+from tests.helpers import at, rows_of, run_sql, table, task_metrics
 
 QUERIES = named_queries()
 THIRD = 20_000
@@ -61,20 +58,8 @@ def plan_of(spark, awkward_dir, capsys) -> Callable[[str], str]:
 
 def largest_shuffle_read(spark, log_dir: Path, build: Callable[[], DataFrame]) -> int:
     """The most rows that any task gets from a shuffle while the result is built and computed."""
-    [log] = log_dir.glob("[!.]*")
-    marker, text = uuid.uuid4().hex, ""
-    with log.open(errors="replace") as events:
-        events.seek(0, 2)
-        build().write.format("noop").mode("append").save()
-        # The log is written in the background; a later job shows that it has caught up.
-        spark.range(1).toDF(marker).collect()
-        deadline = time.monotonic() + 60
-        while marker not in (text := text + events.read()):
-            assert time.monotonic() < deadline
-            time.sleep(0.05)
-    tasks = re.findall(r'^\{"Event":"SparkListenerTaskEnd".*', text.partition(marker)[0], re.M)
-    reads = [json.loads(task)["Task Metrics"]["Shuffle Read Metrics"] for task in tasks]
-    return max(read["Total Records Read"] for read in reads)
+    tasks = task_metrics(spark, log_dir, lambda: build().write.format("noop").mode("append").save())
+    return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
 
 
 @pytest.mark.parametrize(
