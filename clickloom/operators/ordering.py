stream_product_dwell: find next clicks in one pass

Symptom: Every delivery was scanned, totalled and sorted by hour twice.
Evidence: The stage log shows two identical pairs of shuffles per delivery, one for the clicks inside an hour and one for those at its edges, as Spark reuses no shuffle above a cached batch.
Fix: with_next can now link both kinds of click in one window, and the stream asks for that. Inner clicks stay apart by hour, so a busy login is still spread over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1426 -> 767 s, shuffle 8.04 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 4.73 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5031 -> 2698 s, shuffle 48.29 -> 18.31 GB, spill 4.38 -> 4.81 GB, read 41.03 -> 28.21 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 772 -> 940 MB; with hot keys, at 1 GB of input CPU 1272 -> 717 s, shuffle 7.57 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 6.77 -> 4.64 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -60,9 +60,15 @@ def with_next(
     order: Sequence[str],
     stretch: ColumnOrName,
     columns: Sequence[str],
+    one_pass: bool = False,
 ) -> DataFrame:
-    """Add ``next``: as :func:`with_previous`, for the following row."""
-    return _with_neighbour(rows, keys, order, stretch, columns, "next", -1)
+    """Add ``next``: as :func:`with_previous`, for the following row.
+
+    The inner rows of a stretch bypass the last shuffle, which takes a second read of the one
+    before. Above a cached table Spark would compute ``rows`` again for that, so pass ``one_pass``
+    there: the inner rows then go through the last shuffle too, still apart by stretch.
+    """
+    return _with_neighbour(rows, keys, order, stretch, columns, "next", -1, one_pass)
 
 
 def with_range_no(
@@ -121,9 +127,9 @@ def _with_neighbour(
     columns: Sequence[str],
     name: str,
     offset: int,
+    one_pass: bool = False,
 ) -> DataFrame:
     within = Window.partitionBy("_stretch", *keys).orderBy(*order)
-    across = Window.partitionBy(*keys).orderBy(*order)
     neighbour = F.lag(F.struct(*columns), offset)
     marked = rows.withColumn("_stretch", as_column(stretch)).withColumns(
         {
@@ -132,8 +138,16 @@ def _with_neighbour(
         }
     )
     at_edge = F.col(name).isNull() | F.col("_far_edge")
-    edges = marked.where(at_edge).withColumn(name, F.coalesce(name, neighbour.over(across)))
-    return marked.where(~at_edge).unionByName(edges).drop("_stretch", "_far_edge")
+
+    def link(chosen: DataFrame, *apart_by: Column) -> DataFrame:
+        across = Window.partitionBy(*apart_by, *keys).orderBy(*order)
+        return chosen.withColumn(name, F.coalesce(name, neighbour.over(across)))
+
+    if one_pass:
+        linked = link(marked, F.when(~at_edge, F.col("_stretch")))
+    else:
+        linked = marked.where(~at_edge).unionByName(link(marked.where(at_edge)))
+    return linked.drop("_stretch", "_far_edge")
 
 
 def _fold_ranges(

@@ -141,7 +141,8 @@ def start_product_dwell(
             set_aside(late, run, quarantine, batch_id)
             stops = carried.union(fresh.select(*carried.columns)).groupBy(*_KEYS, *order).count()
             hour = period_start("event_time", HOUR)
-            with cached(with_next(stops, _KEYS, order, hour, ["event_time"])) as steps:
+            steps = with_next(stops, _KEYS, order, hour, ["event_time"], one_pass=True)
+            with cached(steps):
                 waiting.upsert(steps.where(F.col("next").isNull()), batch_id)
                 totals.upsert(_viewing_time(steps), batch_id)
         ranking.replace(rank_products(totals.read(), max_rank, longest_first=True), batch_id)

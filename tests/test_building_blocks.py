@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import accumulate, permutations
 
 import numpy as np
@@ -32,7 +33,12 @@ def many_partitions(spark):
 
 
 @pytest.mark.parametrize(
-    ("add", "name", "step"), [(with_previous, "previous", -1), (with_next, "next", 1)]
+    ("add", "name", "step"),
+    [
+        (with_previous, "previous", -1),
+        (with_next, "next", 1),
+        (partial(with_next, one_pass=True), "next", 1),
+    ],
 )
 def test_neighbours_are_found_across_stretches(spark, add, name, step):
     rng = random.Random(1)

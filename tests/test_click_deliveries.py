@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 
 from clickloom import schemas
 from clickloom.jobs.session_table import session_table
+from clickloom.settings import sql_settings
 from clickloom.streaming.replay import replay
-from clickloom.streaming.sessions import LATE, start_anchored_sessions
-from tests.helpers import at, rows_of, rows_shuffled, table
+from clickloom.streaming.sessions import (
+    LATE,
+    ranking_table,
+    start_anchored_sessions,
+    start_product_dwell,
+)
+from tests.helpers import at, rows_of, rows_shuffled, table, task_metrics
 
 USERS, SECONDS = 4, 1200
 
@@ -90,3 +96,31 @@ def test_a_session_after_the_year_9999_makes_only_its_own_clicks_late(spark, tmp
     replay(clicks.withColumn("event_time", time), job)
     assert rows_of(sessions.read(), "user_id", "event_count") == [("far", 1), ("near", 2)]
     assert rows_of(spark.read.parquet(late), "user_id", "event_time") == [("far", at(1))]
+
+
+def test_viewing_time_totals_sorts_and_links_each_click_once(
+    spark, event_log_dir, tmp_path, steady_clicks
+):
+    ranking = ranking_table(spark, str(tmp_path))
+    job = partial(start_product_dwell, ranking=ranking)
+    shuffled = rows_shuffled(spark, event_log_dir, lambda: replay(steady_clicks, job))
+    assert rows_of(ranking.read()) == [("lights", "lamp", USERS * (SECONDS - 1), 1)]
+    assert shuffled < 3.5 * USERS * SECONDS
+
+
+def test_viewing_time_gives_no_task_half_of_a_busy_login(spark, event_log_dir, tmp_path):
+    ranking, minutes = ranking_table(spark, str(tmp_path)), 3000
+    clicks = delivered(spark, [[("guest", "lamp", 60 * minute) for minute in range(minutes)]])
+    job = partial(start_product_dwell, ranking=ranking)
+    with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = task_metrics(spark, event_log_dir, lambda: replay(clicks, job))
+    assert rows_of(ranking.read(), "total_s") == [(60 * (minutes - 1),)]
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < minutes / 2
+
+
+def test_viewing_time_of_null_repeated_tied_and_late_clicks(spark, tmp_path):
+    ranking, late = ranking_table(spark, f"{tmp_path}/ranking"), f"{tmp_path}/late"
+    job = partial(start_product_dwell, ranking=ranking, quarantine=late)
+    replay(delivered(spark, ODD_DELIVERIES), job)
+    assert rows_of(ranking.read()) == [("lights", "bulb", 0, 2), ("lights", "lamp", 400, 1)]
+    assert rows_of(spark.read.parquet(late), "user_id", "event_time") == [("ahead", at(999))] * 2
