@@ -171,7 +171,7 @@ def start_sliding_alerts(
 
     def start(panes: DataFrame, run: StreamRun) -> StreamingQuery:
         closed = closed_panes(clock.stamp(panes, "unix_time", run), clock, MINUTE, slide_s)
-        return run.append(closed, "alerts", alerts, judge)
+        return run.append(closed, "alerts", alerts, judge, one_pass=True)
 
     condense = partial(count_panes, window_s=MINUTE, slide_s=slide_s)
     return start_on_trusted_events(events, run, clock, quarantine, start, condense)

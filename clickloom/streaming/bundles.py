@@ -17,13 +17,20 @@ from clickloom.streaming.clock import EventClock
 BUNDLE_ROWS = 512
 
 
-def with_bundle_no(rows: DataFrame, period_s: int) -> DataFrame:
+def with_bundle_no(rows: DataFrame, period_s: int, sizes: DataFrame | None = None) -> DataFrame:
     """Add ``bundle``, which deals a batch's rows of each period into parts of about equal size.
 
     A busier period gets more bundles rather than larger ones, so a flood is spread over all tasks.
+
+    Counting ``rows`` computes them a second time. Where that is costly, pass ``sizes``: the start
+    of each period, and about how many rows it has.
     """
     timed = rows.withColumn("_period", floor_to("unix_time", period_s))
-    needed = timed.groupBy("_period").agg(F.ceil(F.count("*") / BUNDLE_ROWS).alias("_bundles"))
+    if sizes is None:
+        sizes = timed.groupBy("_period").count()
+    needed = sizes.toDF("_period", "_rows").select(
+        "_period", F.ceil(F.col("_rows") / BUNDLE_ROWS).alias("_bundles")
+    )
     bundle = F.pmod(F.hash(F.monotonically_increasing_id()), F.coalesce("_bundles", F.lit(1)))
     return (
         timed.join(F.broadcast(needed.where(F.col("_bundles") > 1)), "_period", "left")

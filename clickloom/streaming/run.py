@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from clickloom import filesystem
 from clickloom.settings import sql_settings, stream_defaults
 from clickloom.sinks.connectors import Connector, Destination
-from clickloom.sinks.folders import append_batch
+from clickloom.sinks.folders import append_batch, append_unless_empty
 from clickloom.sources.tables import stream_table
 from clickloom.workspace import cached
 
@@ -52,25 +52,35 @@ class StreamRun:
         return stream_table(spark, folder, schema, **self.file_limits)
 
     def append(
-        self, rows: DataFrame, name: str, destination: Destination, finish: BatchStep | None = None
+        self,
+        rows: DataFrame,
+        name: str,
+        destination: Destination,
+        finish: BatchStep | None = None,
+        one_pass: bool = False,
     ) -> StreamingQuery:
         """Append a stream to a Parquet folder, exactly once, or to a connector.
 
         ``finish`` turns each micro-batch into the rows to write, without any state of its own.
+        If it reads the whole batch exactly once, ``one_pass`` writes to a folder without holding
+        the batch first.
 
         Spark's own file sink would skip a repeated batch unread, and so hold the watermark back.
         Its log of all files ever written would also slow the job as it ages.
         """
+        hold = not one_pass or isinstance(destination, Connector)
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            if finish is not None:
-                batch = finish(batch)
+            output = batch if finish is None else finish(batch)
             if isinstance(destination, Connector):
-                destination.append(batch)
-            else:
-                append_batch(batch, destination, batch_id)
-
-        return self.each_batch(rows, name, write, hold=True)
+                destination.append(output)
+            elif hold:
+                append_batch(output, destination, batch_id)
+            elif not append_unless_empty(output, destination, batch_id):
+                # A repeated batch is not written again, but only computing it saves its state.
+                batch.count()
+
+        return self.each_batch(rows, name, write, hold)
 
     def each_batch(
         self, rows: DataFrame, name: str, handle: BatchHandler, hold: bool = False

@@ -60,9 +60,12 @@ def count_panes(events: DataFrame, window_s: int, slide_s: int) -> DataFrame:
     events, and so lies in their windows and moves the watermark as far as they would.
     """
     pane_s = gcd(window_s, slide_s)
-    panes = events.groupBy("ip", "category_id", floor_to("unix_time", pane_s).alias("pane"))
+    pane = floor_to("unix_time", pane_s).alias("pane")
+    panes = events.groupBy("ip", "category_id", pane)
     cells = panes.agg(*counters(), F.max("unix_time").alias("unix_time"))
-    return with_bundle_no(cells.drop("pane"), pane_s)
+    # Only the number of bundles rests on this estimate. All totals are exact.
+    size = F.approx_count_distinct(F.xxhash64("ip", "category_id"), rsd=0.15)
+    return with_bundle_no(cells.drop("pane"), pane_s, events.groupBy(pane).agg(size))
 
 
 def closed_panes(stamped: DataFrame, clock: EventClock, window_s: int, slide_s: int) -> DataFrame:
